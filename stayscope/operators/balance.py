@@ -1,0 +1,37 @@
+"""Keeping all tasks about equally busy."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stayscope.functions.literals import sql_array
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a scan that has fewer splits than there are cores, ahead of costly work on each row.
+
+    A large table has enough splits and is left alone, as is a stream.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot_share: float = 0.005) -> DataFrame:
+    """Inner equi-join in which no key of `facts` can swamp a task, and neither side has to be small.
+
+    A first pass over the key column finds every key with at least `hot_share` of the rows; it returns at
+    most 1 / `hot_share` keys. Their rows are dealt over many tasks, and their `lookup` rows go to each.
+    """
+    facts = facts.where(F.col(key).isNotNull())
+    hot_keys = facts.select(key).freqItems([key], hot_share).first()[0]
+    if not hot_keys:
+        return facts.join(lookup, key)
+    n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.expr(f"{key} IN {sql_array(hot_keys).removeprefix('array')}")
+    # Copies of one row hash alike, so the salt also takes in the partition that a row was read from.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), n_salts)
+    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    last_salt = F.when(is_hot, n_salts - 1).otherwise(0).cast("bigint")
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), last_salt)))
+    return salted.join(copied, [key, "_salt"]).drop("_salt")
