@@ -82,7 +82,8 @@ def bin_label(number: Column) -> Column:
 def summarize(rows: DataFrame, by: Sequence[str], stats: FeatureStats) -> DataFrame:
     """Per group, feature and non-empty bin: `n_rows` and `deviation_sum`, the values' absolute distances
     from the baseline mean. Summaries can be added up, and each task sends only its own to the shuffle."""
-    deviation = F.when(F.col("value").isNull(), 0.0).otherwise(F.abs(F.col("value") - at_ordinal(stats.mean)))
+    mean = at_ordinal(stats.mean)
+    deviation = F.abs(F.coalesce("value", mean) - mean)
     return (
         melt(rows, by, stats.spec.names)
         .groupBy(*by, "ordinal", bin_number(stats).alias("bin"))

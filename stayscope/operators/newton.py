@@ -7,13 +7,16 @@ totals is a 14 × 14 solve. The last coefficient is the intercept, which is pena
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 # How many of its rows a task uses to propose a starting point. Later passes use all rows.
 _START_ROWS = 100_000
-_START_STEPS = 50
+_START_STEPS = 100
+
+_LN_2 = math.log(2)
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,8 +49,20 @@ def unpack(sums: np.ndarray) -> tuple[int, float, np.ndarray, np.ndarray]:
     return int(sums[0]), float(sums[1]), sums[2 : 2 + size], sums[2 + size :].reshape(size, size)
 
 
+class _Probe(NamedTuple):
+    """The objective and its slope at some length along a step."""
+
+    length: float
+    objective: float
+    slope: float
+
+
 class Search:
-    """Newton's method with step halving for one problem. It is fed the sums at `weights`, pass by pass."""
+    """Newton's method for one problem. It is fed the sums at `weights`, pass by pass.
+
+    Whole steps nearly always do. One extreme value on the wrong side of the boundary, though, puts a sharp
+    bend in the objective that the Hessian does not show; a step that overshoots is then cut back to it.
+    """
 
     def __init__(self, problem: Problem):
         self.problem = problem
@@ -56,8 +71,14 @@ class Search:
         self.objective = math.inf
         self.n_rows = 0
         self.converged = False
-        self._accepted = problem.centre
-        self._expected_gain = 0.0
+        self._origin = problem.centre
+        self._step: np.ndarray | None = None
+        self._length = 1.0
+        self._first = self._short = self._long = _Probe(0.0, math.inf, 0.0)
+
+    @property
+    def best(self) -> np.ndarray:
+        return self.weights if self.converged else self._origin
 
     def start_from(self, sums: np.ndarray) -> None:
         """Begin at the minimum of the tasks' added-up quadratic models, given as sums at the centre."""
@@ -66,24 +87,41 @@ class Search:
 
     def advance(self, sums: np.ndarray) -> None:
         objective, gradient, hessian = self._penalised(sums)
-        if not self.n_rows and not self.problem.centre.any():
-            # All-zero weights lose ln 2 on every row; a starting point has to do at least as well.
-            self.objective = self.problem.c * sums[0] * math.log(2)
         self.n_rows = int(sums[0])
-        if not objective <= self.objective * (1 + 1e-12) - 1e-4 * self._expected_gain:
-            self.weights = (self.weights + self._accepted) / 2
-            self._expected_gain /= 2
+        if self._step is None:
+            # All-zero weights lose ln 2 on every row. A start that does worse is given up for them.
+            if self.weights.any() and not self.problem.centre.any() and objective > self.problem.c * self.n_rows * _LN_2:
+                self.weights = self.problem.centre
+                return
+        elif not self._is_good_enough(probe := _Probe(self._length, objective, gradient @ self._step)):
+            self._cut_back(probe)
             return
-        step = _solve(hessian, gradient)
-        self._accepted, self.objective, self.hessian = self.weights, objective, hessian
-        self._expected_gain = gradient @ step
-        self.weights = self.weights - step
-        # Close to the minimum each step doubles the correct digits, so this last one needs no check.
-        self.converged = bool(self._expected_gain <= max(1e-9, 1e-15 * objective))
-
-    @property
-    def best(self) -> np.ndarray:
-        return self.weights if self.converged else self._accepted
+        self._origin, self.objective, self.hessian = self.weights, objective, hessian
+        self._step = -_solve(hessian, gradient)
+        gain, last_gain = -(gradient @ self._step), -self._first.slope
+        self._first = self._short = _Probe(0.0, objective, -gain)
+        self._length, self.weights = 1.0, self._origin + self._step
+        # Close to the minimum each step doubles the correct digits, so the last one needs no check. A gain
+        # that is small but shrinks slowly is no such sign: an extreme value is still holding the step back.
+        self.converged = bool(gain <= max(1e-20 * objective, min(1e-9 * self.problem.c, 1e-3 * last_gain)))
+
+    def _is_good_enough(self, probe: _Probe) -> bool:
+        """A whole step that is still going down, or a lower point where the slope has flattened."""
+        if probe.length == 1 and probe.slope <= 0:
+            return True
+        return probe.objective <= self.objective * (1 + 1e-12) and abs(probe.slope) <= -0.9 * self._first.slope
+
+    def _cut_back(self, probe: _Probe) -> None:
+        """Try where the tangents on either side of the lowest point meet, which is on a bend if there is one."""
+        if probe.slope > 0:
+            self._long = probe
+        else:
+            self._short = probe
+        short, long = self._short, self._long
+        span = long.length - short.length
+        ahead = (short.objective - long.objective + long.slope * span) / (long.slope - short.slope)
+        self._length = short.length + (ahead if 0 < ahead < span else span / 2)
+        self.weights = self._origin + self._length * self._step
 
     def _penalised(self, sums: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         _, loss, gradient, hessian = unpack(sums)

@@ -186,6 +186,8 @@ def build_batched_requests(
     table: DataFrame, by: str = "tariff_plan", batch_size: int = 100, spec: FeatureSpec = CHURN
 ) -> DataFrame:
     """Pack each group's complete rows, in key order, into requests of `batch_size` instances."""
+    if batch_size < 1:
+        raise ValueError(f"A batch holds at least one instance, not {batch_size}")
     rows = table.where(is_complete(spec)).select(by, spec.key, _instance(spec).alias("instance"))
     return (
         with_rank(rows, [by], [spec.key])

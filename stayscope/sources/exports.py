@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayscope.sources.storage import exists, local_table, materialize, require_path
@@ -34,7 +34,7 @@ def read_csv_exports(spark: SparkSession, location: str) -> Exports:
     # Row positions depend on how the scan was cut into tasks, so they are stored before they are used twice.
     scanned = materialize(
         text.select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
+            _file_id("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
             F.monotonically_increasing_id().alias("position"),
@@ -54,7 +54,7 @@ def read_csv_exports(spark: SparkSession, location: str) -> Exports:
     headers = blocks.where("lines_before = 0").selectExpr("file_id", "landed_at", "first_line AS header_line")
     # The listing also names the empty files, which yield no line.
     names = local_table(spark, [(name,) for name in text.inputFiles()], "file_name string")
-    files = names.select(F.xxhash64("file_name").alias("file_id"), "file_name").join(headers, "file_id", "left")
+    files = names.select(_file_id("file_name"), "file_name").join(headers, "file_id", "full")
     starts = blocks.selectExpr("file_id", "block", "lines_before + 1 - first_position AS shift")
     lines = scanned.join(starts, ["file_id", "block"]).selectExpr(
         "file_id", "position + shift AS line_no", "line_text"
@@ -62,6 +62,11 @@ def read_csv_exports(spark: SparkSession, location: str) -> Exports:
     return Exports(files, lines.where("line_no > 1"))
 
 
+def _file_id(path: str) -> Column:
+    """The same number for a path in every run, whether Spark spells it `file:/…` or `file:///…`."""
+    return F.xxhash64(F.replace(path, F.lit(":///"), F.lit(":/"))).alias("file_id")
+
+
 def csv_scan(spark: SparkSession, location: str) -> DataFrame:
     """Read CSV files that share one header, with the types that Spark infers.
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -81,12 +82,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@cache
+def _struct_type(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
 def column_names(schema: str) -> list[str]:
-    return StructType.fromDDL(schema).names
+    return _struct_type(schema).fieldNames()
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of Python rows as a DataFrame. Going through Arrow needs no Python worker to read it."""
-    struct = StructType.fromDDL(schema)
+    struct = _struct_type(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
