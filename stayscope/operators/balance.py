@@ -9,10 +9,10 @@ from stayscope.functions.literals import sql_array
 def spread(scan: DataFrame) -> DataFrame:
     """Share out a scan that has fewer splits than there are cores, ahead of costly work on each row.
 
-    A large table has enough splits and is left alone, as is a stream.
+    Input that is already in enough files, or large enough to be split, is left alone. So is a stream.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.isStreaming or len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores)
 

@@ -18,6 +18,7 @@ from stayscope.sources.tables import (
     ALERT_THRESHOLDS,
     TRAFFIC_LOG,
     feature_table_scan,
+    read_table,
     read_written,
     replace_partitions,
 )
@@ -25,8 +26,6 @@ from stayscope.spec import CHURN, FeatureSpec
 
 log = logging.getLogger(__name__)
 
-_METRIC_KEY = ["day", "feature", "metric"]
-
 
 def build_baseline(spark: SparkSession, feature_table: str, model: str, output: str, spec: FeatureSpec = CHURN) -> None:
     """Save the feature table's profile and histograms, which later monitoring runs take in its place."""
@@ -62,24 +61,44 @@ def monitor_drift(
     """
     loaded = load_model(spark, model)
     expected = load_baseline(spark, baseline).require_values().stored()
-    limits = ALERT_THRESHOLDS.read(spark, thresholds) if thresholds else local_table(spark, [], ALERT_THRESHOLDS.schema)
     rows = TRAFFIC_LOG.read(spark, traffic)
     if day:
-        rows = rows.where((F.col("ts") >= day_start(day - timedelta(1))) & (F.col("ts") < day_start(day + timedelta(1))))
+        since, until = day_start(day - timedelta(1)), day_start(day + timedelta(1))
+        rows = rows.where((F.col("ts") >= since) & (F.col("ts") < until))
     sample = drop_copies(with_day(sample_log(rows, rate=rate)).select("log_id", "day", *CHURN.names))
     metrics = drift_metrics(materialize(summarize(sample, ["day"], expected.stats)), expected, loaded)
-    if day:
-        metrics = metrics.where(F.col("day") == day)
+    return _judge(metrics.where(F.col("day") == day) if day else metrics, output, thresholds, min_rows)
+
+
+def judge_summaries(
+    spark: SparkSession,
+    summaries: str,
+    baseline: str,
+    model: str,
+    output: str,
+    thresholds: str | None = None,
+    min_rows: int = 0,
+) -> DataFrame:
+    """Work out metrics and alerts from the daily summaries that the monitoring stream keeps.
+
+    No traffic is read, so this can run as often as wanted. `baseline` must be the one that the stream uses.
+    The outputs are those of `monitor_drift`.
+    """
+    expected = load_baseline(spark, baseline).require_values().stored()
+    metrics = drift_metrics(read_table(spark, summaries, "summaries"), expected, load_model(spark, model))
+    return _judge(metrics, output, thresholds, min_rows)
 
+
+def _judge(metrics: DataFrame, output: str, thresholds: str | None, min_rows: int) -> DataFrame:
+    spark = metrics.sparkSession
+    no_limits = local_table(spark, [], ALERT_THRESHOLDS.schema)
+    limits = ALERT_THRESHOLDS.read(spark, thresholds) if thresholds else no_limits
     judged = materialize(drift_alerts(metrics, limits, min_rows))
     replace_partitions(judged, f"{output}/metrics")
-    _raise_alerts(spark, judged.where("alert").drop("alert"), f"{output}/alerts")
-    return judged
 
-
-def _raise_alerts(spark: SparkSession, alerts: DataFrame, path: str) -> None:
+    alerts, path = judged.where("alert").drop("alert"), f"{output}/alerts"
     if exists(spark, path):
-        alerts = alerts.join(read_written(spark, path, alerts), _METRIC_KEY, "left_anti")
-    # At most one row per day, feature and metric: one file, so that a run's alerts appear together.
+        alerts = alerts.join(read_written(spark, path, alerts), ["day", "feature", "metric"], "left_anti")
     alerts.hint("rebalance").write.mode("append").parquet(path)
-    log.info("Alerts are up to date in %s", path)
+    log.info("Metrics and alerts are up to date in %s", output)
+    return judged

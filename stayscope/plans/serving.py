@@ -17,15 +17,9 @@ from stayscope.operators.responses import CHECKS, check_responses
 from stayscope.operators.scoring import score
 from stayscope.operators.service_levels import LIMITS, Limits, slo_verdict
 from stayscope.sources.models import load_model
+from stayscope.sources.requests import request_scan
 from stayscope.sources.storage import cached
-from stayscope.sources.tables import (
-    LOAD_RESPONSES,
-    PREDICT_REQUESTS,
-    read_table,
-    read_written,
-    replace_table,
-    require_columns,
-)
+from stayscope.sources.tables import LOAD_RESPONSES, read_table, read_written, replace_table, require_columns
 from stayscope.spec import CHURN, FeatureSpec
 
 
@@ -55,18 +49,22 @@ def write_requests(spark: SparkSession, feature_table: str, target: str, spec: F
     return requests.select(*identity, "body")
 
 
-def answer_requests(spark: SparkSession, requests: str, model: str, output: str, spec: FeatureSpec = CHURN) -> DataFrame:
+def answer_requests(
+    spark: SparkSession, requests: str, model: str, output: str, file_format: str = "parquet", spec: FeatureSpec = CHURN
+) -> DataFrame:
     """Answer each stored request once, however often it was delivered.
 
+    `requests` is a table, or with the format "text" files that hold one request per line.
     `<output>/responses` gets the status and JSON response of every request, and `<output>/refused` the
     body and reason of those that were not accepted.
     """
     loaded = load_model(spark, model, spec)
-    bodies = spread(PREDICT_REQUESTS.read(spark, requests).select("request_id", "body"))
+    bodies = request_scan(spark, requests, file_format)
+    refused_body = F.when(F.col("error_code").isNotNull(), F.col("body")).alias("body")
     # Copies are dropped from the answers, which are far smaller than the bodies they came from.
     answers = (
-        predict_requests(check_requests(bodies, spec), loaded)
-        .select("request_id", *ANSWER_COLUMNS, F.when(F.col("error_code").isNotNull(), F.col("body")).alias("body"))
+        predict_requests(check_requests(spread(bodies), spec), loaded)
+        .select(*bodies.drop("body").columns, *ANSWER_COLUMNS, refused_body)
         .distinct()
     )
     with cached(answers):

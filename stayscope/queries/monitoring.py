@@ -8,7 +8,7 @@ from stayscope.operators.baseline import Baseline, summarize
 from stayscope.operators.root_cause import explain_alerts
 from stayscope.operators.traffic import ks_distance, value_gap, with_day
 from stayscope.operators.two_sample import classify_origin
-from stayscope.plans.monitoring import monitor_drift
+from stayscope.plans.monitoring import judge_summaries, monitor_drift
 from stayscope.sources.baselines import save_histograms, save_profile
 from stayscope.sources.models import newest_model
 from stayscope.sources.storage import materialize, new_folder
@@ -59,6 +59,16 @@ def monitor_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_summaries(spark, output).read().drop("deviation_sum")
 
 
+def stream_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics and alerts, worked out from the monitoring stream's summaries instead of the log."""
+    output = new_folder(spark, "stream_monitoring")
+    traffic, table, registry, thresholds = (
+        table.path_in(data_dir) for table in (TRAFFIC_LOG, CUSTOMER_FEATURES, CHURN_MODELS, ALERT_THRESHOLDS)
+    )
+    monitor_stream(spark, traffic, table, registry, output).awaitTermination()
+    return judge_summaries(spark, daily_summaries(spark, output).path, table, registry, output, thresholds)
+
+
 def feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how far each feature's served values are from the feature table."""
     baseline = _baseline(spark, data_dir).require_values()

@@ -17,6 +17,7 @@ from stayscope.queries.common_sql import (
 )
 
 _SAMPLE = f"(SELECT DISTINCT * FROM traffic_log WHERE {sampled('log_id')})"
+_TIMELY_SAMPLE = f"(FROM {_SAMPLE} WHERE NOT {LATE})"
 _IMPORTANCE = "avg(abs(weight * (x - mean)))"
 
 
@@ -55,8 +56,7 @@ FEATURE_DRIFT = f"WITH {_served()} {_DRIFT}"
 ATTRIBUTION_SKEW = f"WITH {_served()} {_ATTRIBUTION_SKEW}"
 ATTRIBUTION_DRIFT = f"WITH {_served()} {_ATTRIBUTION_DRIFT}"
 
-DAILY_METRICS = f"""
-WITH {_served(_SAMPLE)},
+_JUDGED = f"""
 metrics AS (
     SELECT day, feature, 'feature_skew' AS metric, n_rows, distance AS value FROM ({_SKEW})
     UNION ALL SELECT day, feature, 'feature_drift', n_rows, distance FROM ({_DRIFT})
@@ -66,8 +66,11 @@ SELECT day, feature, metric, n_rows, value, coalesce(t.threshold, 0.1) AS thresh
     coalesce(value - coalesce(t.threshold, 0.1) > 1e-9, false) AS alert
 FROM metrics LEFT JOIN alert_thresholds t USING (metric, feature)"""
 
+DAILY_METRICS = f"WITH {_served(_SAMPLE)}, {_JUDGED}"
+TIMELY_METRICS = f"WITH {_served(_TIMELY_SAMPLE)}, {_JUDGED}"
+
 SAMPLE_SUMMARIES = f"""
-WITH {_served(f"(FROM {_SAMPLE} WHERE NOT {LATE})")}
+WITH {_served(_TIMELY_SAMPLE)}
 SELECT day, feature, bin, count(*) AS n_rows, coalesce(sum(abs(weight * (x - mean))), 0) AS attribution_sum
 FROM served JOIN {WEIGHTS} USING (feature) GROUP BY ALL"""
 

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.sources.storage import exists, local_table, materialize, require_path
+from stayscope.sources.storage import exists, require_path
 from stayscope.sources.tables import EXPORT_FILES, EXPORT_LINES
+from stayscope.sources.text_files import read_numbered_lines
 
 
 @dataclass(frozen=True)
@@ -25,46 +25,9 @@ def read_exports(spark: SparkSession, location: str) -> Exports:
 
 
 def read_csv_exports(spark: SparkSession, location: str) -> Exports:
-    """Read CSV files that each have a header of their own: one file, a glob or a folder tree.
-
-    A large file is read in blocks by many tasks. Its lines are numbered from the line counts of the
-    blocks before them, so no task ever sees a whole file.
-    """
-    text = spark.read.option("recursiveFileLookup", True).text(require_path(spark, location, "exports"))
-    # Row positions depend on how the scan was cut into tasks, so they are stored before they are used twice.
-    scanned = materialize(
-        text.select(
-            _file_id("_metadata.file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = materialize(
-        scanned.groupBy("file_id", "block", "landed_at")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.min("position").alias("first_position"),
-            F.min_by("line_text", "position").alias("first_line"),
-        )
-        .withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
-    )
-    headers = blocks.where("lines_before = 0").selectExpr("file_id", "landed_at", "first_line AS header_line")
-    # The listing also names the empty files, which yield no line.
-    names = local_table(spark, [(name,) for name in text.inputFiles()], "file_name string")
-    files = names.select(_file_id("file_name"), "file_name").join(headers, "file_id", "full")
-    starts = blocks.selectExpr("file_id", "block", "lines_before + 1 - first_position AS shift")
-    lines = scanned.join(starts, ["file_id", "block"]).selectExpr(
-        "file_id", "position + shift AS line_no", "line_text"
-    )
-    return Exports(files, lines.where("line_no > 1"))
-
-
-def _file_id(path: str) -> Column:
-    """The same number for a path in every run, whether Spark spells it `file:/…` or `file:///…`."""
-    return F.xxhash64(F.replace(path, F.lit(":///"), F.lit(":/"))).alias("file_id")
+    """Read CSV files that each have a header of their own: one file, a glob or a folder tree."""
+    files, lines = read_numbered_lines(spark, require_path(spark, location, "exports"))
+    return Exports(files.withColumnRenamed("first_line", "header_line"), lines.where("line_no > 1"))
 
 
 def csv_scan(spark: SparkSession, location: str) -> DataFrame:
@@ -72,4 +35,5 @@ def csv_scan(spark: SparkSession, location: str) -> DataFrame:
 
     A file with another header is an error, where Spark would by default mix up its columns.
     """
-    return spark.read.csv(require_path(spark, location, "exports"), header=True, inferSchema=True, enforceSchema=False)
+    path = require_path(spark, location, "exports")
+    return spark.read.csv(path, header=True, inferSchema=True, enforceSchema=False)

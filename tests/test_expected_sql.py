@@ -68,6 +68,7 @@ EXPECTED = {
     monitoring.baseline_histograms: monitoring_sql.BASELINE_HISTOGRAMS,
     monitoring.monitor_drift_daily: monitoring_sql.DAILY_METRICS,
     monitoring.monitor_traffic_stream: monitoring_sql.SAMPLE_SUMMARIES,
+    monitoring.stream_drift_alerts: monitoring_sql.TIMELY_METRICS,
     monitoring.feature_skew: monitoring_sql.FEATURE_SKEW,
     monitoring.feature_drift: monitoring_sql.FEATURE_DRIFT,
     monitoring.attribution_skew: monitoring_sql.ATTRIBUTION_SKEW,
