@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stayscope.operators.service_levels import Limits
 from stayscope.plans import backfill, ingest, monitoring, release, serving, training
 from stayscope.session import get_session
-from stayscope.streaming import exports, flips, requests, responses, traffic
+from stayscope.streaming import exports, flips, learning, requests, responses, traffic
 from stayscope.streaming.runner import Pace
 
 JOBS: tuple[Callable, ...] = (
@@ -41,7 +41,7 @@ JOBS: tuple[Callable, ...] = (
     backfill.store_daily_summaries,
     backfill.backfill_late_rows,
     exports.ingest_exports,
-    exports.update_model_online,
+    learning.update_model_online,
     requests.score_stream,
     requests.log_requests,
     traffic.land_traffic,

@@ -9,23 +9,25 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.features import finite_or_null
 
+# A field and its comma. The group holds what is inside the quotes, or else the whole field.
 # Possessive quantifiers keep matching linear, however long a field is.
-_FIELD = r'((?:"[^"]*+")*+[^,]*+),'
+_FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=")|(?<!")[^,]*+)"?,'
+_DIGITS = r"\A[0-9]*+\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _ZERO = r"\A[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def csv_fields(line: Column) -> Column:
-    """Split at the commas outside double quotes and unquote each field. Spaces are kept."""
+    """Split at the commas outside double quotes and drop each field's quotes. Spaces and doubled quotes stay."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
-    return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def header_names(line: Column) -> Column:
+    """The names in a header line; none if it is null or empty."""
+    names = F.transform(csv_fields(line), lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(line != "", names).otherwise(F.array().cast("array<string>"))
 
 
 def is_data_line(line: Column) -> Column:
@@ -50,3 +52,9 @@ def whole_number(cell: Column) -> Column:
         .when(cell.rlike(_ZERO), 0)
         .when(in_range & (exact % 1 == 0), exact.try_cast("bigint"))
     )
+
+
+def whole_numbers(cells: Column) -> Column:
+    """`whole_number` of each cell. Most lines hold nothing but digits, and are cast in one go."""
+    only_digits = F.array_join(cells, "").rlike(_DIGITS)
+    return F.when(only_digits, cells.try_cast("array<bigint>")).otherwise(F.transform(cells, whole_number))

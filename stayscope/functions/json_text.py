@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.functions.features import finite_or_null
 from stayscope.functions.once import with_column_once
 
+DOCUMENT = "_document"
+
 _QUOTED_NUMBER = r'\A"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"\z'
 
 
-def with_strict_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add `text` parsed as a variant, or null if it is anything but exactly one strict JSON value.
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Parse `text` into the `DOCUMENT` column, null if it is anything but exactly one strict JSON value.
 
     Of a repeated key the last counts. Spark offers that only as a session setting, which is switched on
     here and must stay on until the result has been computed.
@@ -19,23 +20,28 @@ def with_strict_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     # Spark stops reading after the first value and would accept trailing text. So the text is parsed as
     # the first of two array elements; the second, a hash of the text, is found only if nothing trails.
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = with_column_once(rows, name, F.try_parse_json(sealed))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return parsed.withColumn(name, F.when(intact, F.try_variant_get(name, "$[0]", "variant")))
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]")))
+    intact = F.when(F.try_variant_get(DOCUMENT, "$[1]", "bigint") == seal, F.col(DOCUMENT))
+    return with_column_once(rows.withColumn(DOCUMENT, parsed), DOCUMENT, intact)
+
+
+def top_level(key: str, data_type: str) -> Column:
+    """A member of the parsed document as `data_type`. Whatever is absent or does not fit becomes null."""
+    return F.try_variant_get(DOCUMENT, f"$[0].{key}", data_type)
 
 
 def json_number(value_text: Column) -> Column:
-    """The finite double that the JSON text of one value spells; null for every other kind of value."""
-    return finite_or_null(value_text.try_cast("double"))
+    """The double that the JSON text of one value spells, infinite if it is too large; null for other values."""
+    return value_text.try_cast("double")
 
 
 def coerced_number(value_text: Column) -> Column:
     """Like `json_number`, but a boolean is 1 or 0, and a string that holds exactly a number is read too."""
     unquoted = F.when(value_text.rlike(_QUOTED_NUMBER), F.btrim(value_text, F.lit('"')))
     return json_number(
-        F.when(value_text == "true", "1")
+        # Only a number starts with a character from "-" to "9"; asking for that first is the quick way.
+        F.when(F.ascii(value_text).between(ord("-"), ord("9")), value_text)
+        .when(value_text == "true", "1")
         .when(value_text == "false", "0")
-        .when(value_text.startswith('"'), unquoted)
-        .otherwise(value_text)
+        .otherwise(unquoted)
     )

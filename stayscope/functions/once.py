@@ -9,6 +9,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
     Catalyst pushes a later filter below a projection by pasting the column's expression into it, once
     for every mention; a filter on a request's status would parse its body a dozen times. The output of a
-    generator is never inlined, so the value is exploded from an array of one.
+    generator is never inlined, so the finished value is passed through an explode of one element.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -3,17 +3,26 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayscope.operators.joins import is_small, lookup_join
 
-def with_deployment(rows: DataFrame, time: str, deployments: DataFrame) -> DataFrame:
-    """Add the columns of the deployment in force on each row's endpoint at `time`, or nulls.
 
-    That is the latest one at or before `time`; of equal times, the highest `deployment_id`. Deployments
-    become periods that do not overlap, so a row matches at most one and needs no ranking afterwards.
-    Spark broadcasts the periods while they are small, which leaves `rows` unshuffled.
+def with_deployment(rows: DataFrame, time: str, deployments: DataFrame, details: DataFrame | None = None) -> DataFrame:
+    """Add `deployment_id` and `model_id` of the deployment in force on each row's endpoint at `time`, and
+    the model's row of `details` if given. All are null where there is none.
+
+    In force is the latest deployment at or before `time`; of equal times, the highest `deployment_id`.
+    Deployments become periods that do not overlap, so a row matches at most one and needs no ranking
+    afterwards. While the periods are few enough to broadcast, `rows` is not shuffled.
     """
     succession = Window.partitionBy("endpoint").orderBy("deployed_at", "deployment_id")
-    periods = deployments.withColumn("_until", F.lead("deployed_at").over(succession)).withColumnsRenamed(
-        {"endpoint": "_endpoint", "deployed_at": "_since"}
+    periods = deployments.select(
+        "endpoint",
+        "deployment_id",
+        "model_id",
+        F.col("deployed_at").alias("_since"),
+        F.lead("deployed_at").over(succession).alias("_until"),
     )
-    in_force = F.expr(f"endpoint = _endpoint AND {time} >= _since AND (_until IS NULL OR {time} < _until)")
-    return rows.join(periods, in_force, "left").drop("_endpoint", "_since", "_until")
+    if details is not None:
+        periods = periods.join(details, "model_id", "left")
+    in_force = F.expr(f"{time} >= _since AND (_until IS NULL OR {time} < _until)")
+    return lookup_join(rows, periods, "endpoint", is_small(deployments), "left", in_force).drop("_since", "_until")

@@ -4,17 +4,26 @@ A file is *valid* if its header holds each required name exactly once, in any or
 that is not empty or all spaces. Its *cells* are its fields, unquoted, trimmed and named by the header.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.functions.csv_text import csv_fields, decimal_number, is_data_line, is_integer_text, whole_number
+from stayscope.functions.csv_text import (
+    csv_fields,
+    decimal_number,
+    header_names,
+    is_data_line,
+    is_integer_text,
+    whole_numbers,
+)
 from stayscope.functions.features import at_ordinal
 from stayscope.functions.literals import array_literal, sql_array, sql_literal, sql_name
 from stayscope.functions.once import with_column_once
+from stayscope.operators.joins import is_small, lookup_join
 from stayscope.sources.exports import Exports
 from stayscope.spec import CHURN, FeatureSpec
 
 PROVENANCE = ("landed_at", "file_id", "line_no")
+_LAYOUT = ("file_id", "file_name", "landed_at", "n_expected", "places")
 
 
 def check_headers(files: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
@@ -23,12 +32,10 @@ def check_headers(files: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
     `places` says where the required columns and then the row key stand in a line, counted from 0; a name
     that does not stand exactly once has no place.
     """
-    header = F.col("header_line")
-    fields = F.when(header != "", csv_fields(header)).otherwise(F.array().cast("array<string>"))
     required = sql_array(spec.headers)
     occurrences = "size(filter(header, field -> field = name))"
     return (
-        with_column_once(files, "header", fields)
+        with_column_once(files, "header", header_names(F.col("header_line")))
         .selectExpr(
             "file_id",
             "file_name",
@@ -53,16 +60,14 @@ def header_report(exports: Exports, spec: FeatureSpec = CHURN) -> DataFrame:
 
 def split_cells(exports: Exports, spec: FeatureSpec = CHURN) -> DataFrame:
     """The data lines of valid files with `n_fields` and `cells`: the required columns in order, then the
-    row key. An absent or empty cell is null.
-
-    Spark broadcasts the headers while their table is small, and otherwise splits a long file's partition.
-    """
-    headers = check_headers(exports.files, spec).where("valid").select("file_id", "landed_at", "n_expected", "places")
-    lines = exports.lines.where(is_data_line(F.col("line_text"))).join(headers, "file_id")
-    cells = F.expr("transform(places, place -> nullif(trim(get(fields, place)), ''))")
+    row key. An absent or empty cell is null."""
+    headers = check_headers(exports.files, spec).where("valid").select(*_LAYOUT)
+    data_lines = exports.lines.where(is_data_line(F.col("line_text")))
+    lines = lookup_join(data_lines, headers, "file_id", is_small(exports.files))
+    cells = ", ".join(f"nullif(trim(get(fields, places[{place}])), '')" for place in range(len(spec.fields) + 1))
     return (
-        with_column_once(lines, "fields", csv_fields(F.col("line_text")))
-        .withColumns({"n_fields": F.size("fields"), "cells": cells})
+        lines.withColumn("fields", csv_fields(F.col("line_text")))
+        .withColumns({"n_fields": F.size("fields"), "cells": F.expr(f"array({cells})")})
         .drop("fields", "places")
     )
 
@@ -72,19 +77,17 @@ def _with_values(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
     cell = {name: f"cells[{place}]" for place, name in enumerate([*spec.columns, spec.key])}
     ints = [field.name for field in spec.fields if field.data_type == "int"]
     doubles = [field.name for field in spec.fields if field.data_type == "double"]
-
-    def cells_of(names: list[str]) -> Column:
-        return F.expr(f"array({', '.join(cell[name] for name in names)})").cast("array<string>")
-
+    picked = lines.withColumn("wholes", F.expr(f"array({', '.join(cell[name] for name in [*ints, spec.key])})"))
     numbers = F.struct(
-        F.transform(cells_of([*ints, spec.key]), whole_number).alias("wholes"),
-        F.transform(cells_of(doubles), decimal_number).alias("doubles"),
+        whole_numbers(F.col("wholes")).alias("wholes"),
+        *(decimal_number(F.expr(cell[name])).alias(name) for name in doubles),
     )
-    values = {name: f"try_cast(numbers.wholes[{place}] AS int)" for place, name in enumerate(ints)}
-    values |= {name: f"numbers.doubles[{place}]" for place, name in enumerate(doubles)}
-    values[spec.key] = f"numbers.wholes[{len(ints)}]"
-    typed = [f"{value} AS {name}" for name, value in values.items()]
-    return with_column_once(lines, "numbers", numbers).selectExpr("*", *typed).drop("numbers")
+    typed = [
+        *(f"try_cast(numbers.wholes[{place}] AS int) AS {name}" for place, name in enumerate(ints)),
+        *(f"numbers.{name}" for name in doubles),
+        f"numbers.wholes[{len(ints)}] AS {spec.key}",
+    ]
+    return with_column_once(picked, "numbers", numbers).selectExpr("*", *typed).drop("numbers", "wholes")
 
 
 def export_rows(exports: Exports, spec: FeatureSpec = CHURN) -> DataFrame:
@@ -99,8 +102,8 @@ def faulty_lines(exports: Exports, spec: FeatureSpec = CHURN) -> DataFrame:
     )
     return (
         _with_values(split_cells(exports, spec), spec)
+        .where(f"n_fields != n_expected OR coalesce({unreadable}) IS NOT NULL")
         .withColumn("bad_columns", F.expr(f"array_compact(array({unreadable}))"))
-        .where("n_fields != n_expected OR size(bad_columns) > 0")
         .selectExpr(
             "file_id",
             "line_no",
@@ -108,6 +111,7 @@ def faulty_lines(exports: Exports, spec: FeatureSpec = CHURN) -> DataFrame:
             "n_expected",
             "bad_columns",
             "line_text",
+            "file_name",
             "concat_ws(' and ', if(n_fields != n_expected, 'wrong field count', null), "
             "if(size(bad_columns) > 0, 'unreadable cells', null)) AS reason",
         )

@@ -99,5 +99,7 @@ def merge_updates(table: DataFrame, updates: DataFrame, spec: FeatureSpec = CHUR
         f"CASE WHEN old IS NULL THEN 'inserted' WHEN {applied} AND new.values != old.values THEN 'updated' "
         "ELSE 'unchanged' END"
     )
-    merged = paired.selectExpr(spec.key, f"if({applied}, new, old) AS kept", f"{change} AS change", f"{applied} AS applied")
+    merged = paired.selectExpr(
+        spec.key, f"if({applied}, new, old) AS kept", f"{change} AS change", f"{applied} AS applied"
+    )
     return merged.select(spec.key, "kept.values.*", "kept.origin.*", "change", "applied")

@@ -34,9 +34,14 @@ cloudpickle.register_pickle_by_value(newton)
 PENALTY_C = 1.0
 MAX_ITERATIONS = 1000
 
+# The settings that cross-validation chooses from.
+C_CANDIDATES = (0.0001, 0.01, 1.0, 100.0)
+
 # Bounds the models, and so the sums, that are collected in one pass.
 SEGMENTS_PER_WAVE = 1_000
 
+_SEGMENT_MODEL = "_group bigint, objective double, intercept double, weights array<double>"
+
 
 @dataclass(frozen=True, eq=False)
 class Fit:
@@ -144,7 +149,7 @@ def adjust(table: DataFrame, belief: Belief, spec: FeatureSpec = CHURN) -> tuple
 
 
 def cross_validate(
-    table: DataFrame, c_values: Sequence[float] = (0.0001, 0.01, 1.0, 100.0), n_folds: int = 5, spec: FeatureSpec = CHURN
+    table: DataFrame, c_values: Sequence[float] = C_CANDIDATES, n_folds: int = 5, spec: FeatureSpec = CHURN
 ) -> DataFrame:
     """Held-out `log_loss` and `accuracy` for each penalty setting; `best` marks the lowest loss.
 
@@ -191,6 +196,6 @@ def fit_segments(
             groups = [group for (group,) in fittable.where(in_wave).collect()]
             fits = solve(design.where(in_wave), [ridge_problem(spec, c, [group]) for group in groups], spec)
             rows = [(group, fit.objective, fit.model.intercept, fit.model.weights) for group, fit in zip(groups, fits)]
-            models = local_table(spark, rows, "_group bigint, objective double, intercept double, weights array<double>")
+            models = local_table(spark, rows, _SEGMENT_MODEL)
             waves.append(models if n_waves == 1 else materialize(models))
     return sizes.join(reduce(DataFrame.unionByName, waves), "_group", "left").drop("_group")

@@ -16,8 +16,6 @@ import pyarrow as pa
 _START_ROWS = 100_000
 _START_STEPS = 100
 
-_LN_2 = math.log(2)
-
 
 @dataclass(frozen=True, eq=False)
 class Problem:
@@ -90,7 +88,8 @@ class Search:
         self.n_rows = int(sums[0])
         if self._step is None:
             # All-zero weights lose ln 2 on every row. A start that does worse is given up for them.
-            if self.weights.any() and not self.problem.centre.any() and objective > self.problem.c * self.n_rows * _LN_2:
+            at_zero = math.inf if self.problem.centre.any() else self.problem.c * self.n_rows * math.log(2)
+            if objective > at_zero and self.weights.any():
                 self.weights = self.problem.centre
                 return
         elif not self._is_good_enough(probe := _Probe(self._length, objective, gradient @ self._step)):

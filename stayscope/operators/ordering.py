@@ -18,6 +18,12 @@ def _in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Data
     return materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
 
 
+def _with_carried(ranged: DataFrame, carried: DataFrame) -> DataFrame:
+    """Each range with its extra rows, in a task of its own. Hashing would put some ranges together."""
+    combined = ranged.unionByName(carried, allowMissingColumns=True)
+    return combined.repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
+
+
 def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """For each count column, add `<count>_upto`, its sum over the group's rows up to and including this
     one, and `<count>_total`, its sum over the whole group.
@@ -46,7 +52,7 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], cou
     )
     totals = {f"{name}_upto": F.sum(name).over(so_far) for name in counts}
     totals |= {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in counts}
-    combined = ranged.unionByName(carried, allowMissingColumns=True).withColumns(totals)
+    combined = _with_carried(ranged, carried).withColumns(totals)
     return combined.where("_carried IS NULL").drop("_carried", "_range")
 
 
@@ -66,8 +72,7 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], colu
         .where("_row IS NOT NULL")
     )
     in_order = Window.partitionBy(*by, "_range").orderBy(F.desc_nulls_last("_carried"), *order)
-    combined = ranged.unionByName(carried, allowMissingColumns=True)
-    linked = combined.withColumn("previous", F.lag("_row").over(in_order))
+    linked = _with_carried(ranged, carried).withColumn("previous", F.lag("_row").over(in_order))
     return linked.where("_carried IS NULL").drop("_carried", "_range", "_row")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.clock import utc_day
 from stayscope.functions.features import finite_or_null_sql, is_complete
-from stayscope.functions.json_text import coerced_number, with_strict_json
+from stayscope.functions.json_text import DOCUMENT, coerced_number, top_level, with_document
 from stayscope.functions.literals import array_literal, sql_array, sql_literal, sql_name
 from stayscope.functions.once import with_column_once
 from stayscope.functions.scoring import model_margin_sql, predicted_class, probability
@@ -35,46 +35,55 @@ ANSWER_COLUMNS = ("http_status", "error_code", "faulty_features", "predictions")
 
 
 def validate_envelope(requests: DataFrame) -> DataFrame:
-    """Add `envelope`, which is "ok" or an error code, and for "ok" the `instances` and `n_instances`."""
-    wrapped = F.try_variant_get("document", "$.instances", "variant")
-    parsed = with_column_once(
-        with_strict_json(requests, "body", "document"),
-        "instances",
-        F.try_variant_get("document", "$.instances", "array<variant>"),
-    )
+    """Parse each `body` and add `envelope`, which is "ok" or an error code, and for "ok" `n_instances`."""
+    # Read as booleans, the elements are counted without being copied.
+    count = F.array_size(top_level("instances", "array<boolean>"))
     envelope = (
-        F.when(F.col("instances").isNotNull(), OK)
-        .when(F.col("document").isNull(), "malformed_json")
-        .when(wrapped.isNull(), "invalid_envelope")
+        F.when(F.col("n_instances").isNotNull(), OK)
+        .when(F.col(DOCUMENT).isNull(), "malformed_json")
+        .when(top_level("instances", "variant").isNull(), "invalid_envelope")
         .otherwise("invalid_instances")
     )
-    return parsed.withColumns({"envelope": envelope, "n_instances": F.array_size("instances")}).drop("document")
+    return with_document(requests, "body").withColumn("n_instances", count).withColumn("envelope", envelope)
 
 
 def align_features(validated: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
     """Pick the features out of each instance by their exact names, ignoring all other keys.
 
-    `vectors` holds each instance's values in model order, null where there is no good one. By JSON name,
-    `missing_features` are those that no instance has as a key, and `invalid_features` the others for which
-    some instance has no good value. `n_bad_instances` counts the instances with a gap.
+    `vectors` holds each instance's values in model order. By JSON name, `missing_features` are those that
+    no instance has as a key, and `invalid_features` the others for which some instance has no good value.
+    `n_bad_instances` counts the instances with a gap.
     """
-    names = sql_array(spec.json_names)
-    shape = f"struct<{', '.join(f'{sql_name(name)}: variant' for name in spec.json_names)}>"
+    shape = f"array<struct<{', '.join(f'{sql_name(name)}: variant' for name in spec.json_names)}>>"
     picked = ", ".join(f"to_json(instance.{sql_name(name)})" for name in spec.json_names)
-    objects = f"transform(instances, element -> try_variant_get(element, '$', {sql_literal(shape)}))"
-    with_texts = with_column_once(validated, "texts", F.expr(f"transform({objects}, instance -> array({picked}))"))
-    vectors = F.transform("texts", lambda texts: F.transform(texts, coerced_number))
-    present = "exists(texts, row -> row[place] IS NOT NULL)"
+    aligned = (
+        validated.withColumn("texts", top_level("instances", shape))
+        .withColumn("texts", F.expr(f"transform(texts, instance -> array({picked}))"))
+        .withColumn("vectors", F.transform("texts", lambda texts: F.transform(texts, coerced_number)))
+        .withColumn("ordered", F.sort_array(F.flatten("vectors")))
+    )
+
+    def is_bad(value: str) -> str:
+        return f"{finite_or_null_sql(value)} IS NULL"
+
+    names, present = sql_array(spec.json_names), "exists(texts, row -> row[place] IS NOT NULL)"
+    # Nulls and infinities sort to the ends, so two looks spare nearly every request the search for faults.
+    faults = f"""CASE WHEN {is_bad("get(ordered, 0)")} OR {is_bad("try_element_at(ordered, -1)")} THEN struct(
+        filter({names}, (name, place) -> NOT {present}) AS missing_features,
+        filter({names}, (name, place) -> {present} AND exists(vectors, row -> {is_bad("row[place]")}))
+            AS invalid_features,
+        array_size(filter(vectors, row -> exists(row, value -> {is_bad("value")}))) AS n_bad_instances) END"""
     return (
-        with_column_once(with_texts, "vectors", vectors)
+        with_column_once(aligned, "aligned", F.expr(f"struct(vectors, {faults} AS faults)"))
+        .drop(DOCUMENT, "texts", "vectors", "ordered")
         .selectExpr(
             "*",
-            f"filter({names}, (name, place) -> NOT {present}) AS missing_features",
-            f"filter({names}, (name, place) -> {present} AND exists(vectors, row -> row[place] IS NULL))"
-            " AS invalid_features",
-            "array_size(filter(vectors, row -> exists(row, value -> value IS NULL))) AS n_bad_instances",
+            "aligned.vectors",
+            "coalesce(aligned.faults.missing_features, array()) AS missing_features",
+            "coalesce(aligned.faults.invalid_features, array()) AS invalid_features",
+            "coalesce(aligned.faults.n_bad_instances, 0) AS n_bad_instances",
         )
-        .drop("texts", "instances")
+        .drop("aligned")
     )
 
 
@@ -152,11 +161,12 @@ def ignored_keys(requests: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
         return F.lower(F.regexp_replace(key, "[^A-Za-z0-9]", ""))
 
     names = array_literal(spec.json_names)
-    keys = F.map_keys(F.try_variant_get("instance", "$", "map<string, variant>"))
+    instances = F.posexplode(top_level("instances", "array<map<string, variant>>")).alias("instance_no", "instance")
+    unknown = F.explode(F.array_except(F.map_keys("instance"), names)).alias("instance_key")
     return (
-        validate_envelope(requests)
-        .select("request_id", "caller", F.posexplode("instances").alias("instance_no", "instance"))
-        .select("request_id", "caller", "instance_no", F.explode(F.array_except(keys, names)).alias("instance_key"))
+        with_document(requests, "body")
+        .select("request_id", "caller", instances)
+        .select("request_id", "caller", "instance_no", unknown)
         .distinct()
         .groupBy("instance_key")
         .agg(

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.functions.json_text import json_number, with_strict_json
+from stayscope.functions.json_text import DOCUMENT, json_number, top_level, with_document
 from stayscope.functions.once import with_column_once
 
 CHECKS = ("status_ok", "has_predictions", "classes_ok", "probabilities_ok")
@@ -13,16 +13,14 @@ CHECKS = ("status_ok", "has_predictions", "classes_ok", "probabilities_ok")
 
 def read_predictions(responses: DataFrame, body: str = "body") -> DataFrame:
     """Add the response's `predictions` array, or null if it has none. What is not a number is null."""
-    entries = F.try_variant_get(
-        "document", "$.predictions", "array<struct<prediction: variant, probability_churn: variant>>"
-    )
-    numbers = F.transform(
-        entries,
-        lambda entry: F.struct(
-            *(json_number(F.to_json(entry[name])).alias(name) for name in ("prediction", "probability_churn"))
-        ),
-    )
-    return with_column_once(with_strict_json(responses, body, "document"), "predictions", numbers).drop("document")
+    entries = top_level("predictions", "array<struct<prediction: variant, probability_churn: variant>>")
+
+    def numbers(entry: Column) -> Column:
+        names = ("prediction", "probability_churn")
+        return F.struct(*(json_number(F.to_json(entry[name])).alias(name) for name in names))
+
+    parsed = with_document(responses, body).withColumn("predictions", entries).drop(DOCUMENT)
+    return with_column_once(parsed, "predictions", F.transform("predictions", numbers))
 
 
 def check_responses(responses: DataFrame, body: str = "body") -> DataFrame:

@@ -49,7 +49,8 @@ def costliest_departures(
     return (
         predict_probability(table.where(is_complete(spec)), model)
         .withColumn("value_at_risk", F.col("probability_churn") * F.col(value))
-        .select(spec.key, *segment, F.row_number().over(ranking).alias("risk_rank"), "probability_churn", "value_at_risk")
+        .withColumn("risk_rank", F.row_number().over(ranking))
+        .select(spec.key, *segment, "risk_rank", "probability_churn", "value_at_risk")
         .where(F.col("risk_rank") <= top)
     )
 

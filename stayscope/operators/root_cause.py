@@ -119,5 +119,7 @@ def _best_slices(cells: DataFrame, n_traits: int, unexplained: DataFrame, baseli
         .where(F.col("excess") >= MIN_EXCESS)
         .withColumn("place", F.row_number().over(ranking))
         .where("place = 1")
-        .selectExpr(*_ALERT, "threshold", "slice", "n_before", "n_before - n_rows AS n_rows", "distance AS distance_after")
+        .selectExpr(
+            *_ALERT, "threshold", "slice", "n_before", "n_before - n_rows AS n_rows", "distance AS distance_after"
+        )
     )

@@ -45,10 +45,10 @@ def score_as_deployed(
     """Score each row with the model that served its endpoint at `time`, adding `deployment_id` and
     `model_id` too. Without a deployment, or if the registry lacks its model, the score is null."""
     terms = ", ".join([*(f"w_{name}" for name in spec.names), "intercept"])
-    served_by = deployments.join(registry.selectExpr("model_id", f"array({terms}) AS coefficients"), "model_id", "left")
+    models = registry.selectExpr("model_id", f"array({terms}) AS coefficients")
     z = column_margin("coefficients", spec.names)
     scores = {"prediction": predicted_class(z), "probability_churn": probability(z)}
-    return with_deployment(rows, time, served_by).withColumns(scores).drop("coefficients")
+    return with_deployment(rows, time, deployments, models).withColumns(scores).drop("coefficients")
 
 
 def shadow_comparison(traffic: DataFrame, new: Model, old: Model, spec: FeatureSpec = CHURN) -> DataFrame:

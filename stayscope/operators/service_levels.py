@@ -10,6 +10,7 @@ from stayscope.functions.clock import hour_number, hour_start, utc_day
 from stayscope.operators.deployments import with_deployment
 from stayscope.operators.ordering import with_streak
 from stayscope.operators.percentiles import exact_percentiles
+from stayscope.sources.storage import local_table
 
 
 @dataclass(frozen=True)
@@ -56,8 +57,10 @@ def hourly_error_rate(responses: DataFrame, trailing_hours: int = 24) -> DataFra
 def latency_percentile(responses: DataFrame, percents: Sequence[int] = (50, 90, 95)) -> DataFrame:
     """Exact latency figures per endpoint, and over all responses in a row whose endpoint is null."""
     twice = responses.select(F.explode(F.array("endpoint", F.lit(None))).alias("endpoint"), "duration_ms")
+    # One untimed row, so that the overall figures are there even without responses.
+    untimed = local_table(responses.sparkSession, [(None, None)], "endpoint string, duration_ms double")
     quantiles = {f"p{percent}_ms": percent / 100 for percent in percents}
-    return exact_percentiles(twice, ["endpoint"], "duration_ms", quantiles).selectExpr(
+    return exact_percentiles(twice.unionByName(untimed), ["endpoint"], "duration_ms", quantiles).selectExpr(
         "endpoint", "n_values AS n_timed", "least AS min_ms", "mean AS mean_ms", *quantiles, "greatest AS max_ms"
     )
 

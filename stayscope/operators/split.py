@@ -24,7 +24,8 @@ MIN_ROWS = 2
 
 _CLASSES = (0, 1)
 _SHIFTS = (52, 40, 28, 16, 4, 0)
-_COPIES_PER_TASK = 100_000
+_FEW_COPIES = 100
+_COPIES_PER_PIECE = 100_000
 
 
 @dataclass(frozen=True)
@@ -119,11 +120,13 @@ def _narrow(counts: Counter, shift: int, wanted: int) -> _Bracket:
 def _number_copies(rows: DataFrame) -> DataFrame:
     """Add `_copy`, counting from 0 among equal rows. A row with very many copies is unfolded in pieces."""
     groups = rows.groupBy(*map(sql_name, rows.columns)).agg(F.count("*").alias("_copies"))
-    pieces = groups.withColumn("_first", _count_up(F.lit(0), F.col("_copies"), _COPIES_PER_TASK))
-    few = pieces.where(F.col("_copies") <= _COPIES_PER_TASK)
-    many = pieces.where(F.col("_copies") > _COPIES_PER_TASK).repartition("_first")
-    end = F.least(F.col("_copies"), F.col("_first") + _COPIES_PER_TASK)
-    return few.unionByName(many).withColumn("_copy", _count_up(F.col("_first"), end, 1)).drop("_copies", "_first")
+    pieces = groups.withColumn("_first", _count_up(F.lit(0), F.col("_copies"), _COPIES_PER_PIECE))
+    # The pieces are tiny until they are unfolded, so Spark must be told into how many tasks to put them.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_heavy = F.col("_copies") > _FEW_COPIES
+    dealt = pieces.where(~is_heavy).unionByName(pieces.where(is_heavy).repartition(n_tasks))
+    end = F.least(F.col("_copies"), F.col("_first") + _COPIES_PER_PIECE)
+    return dealt.withColumn("_copy", _count_up(F.col("_first"), end, 1)).drop("_copies", "_first")
 
 
 def _count_up(start: Column, end: Column, step: int) -> Column:

@@ -9,8 +9,8 @@ from stayscope.functions.clock import utc_day
 from stayscope.functions.features import at_ordinal, feature_array, finite_or_null, is_complete
 from stayscope.functions.literals import array_literal
 from stayscope.functions.sampling import SAMPLE_RATE, SEED, in_sample
-from stayscope.operators.balance import salted_join
 from stayscope.operators.baseline import melt
+from stayscope.operators.joins import salted_join
 from stayscope.operators.ordering import running_totals
 from stayscope.sources.storage import materialize
 from stayscope.spec import CHURN, FeatureSpec
@@ -37,7 +37,7 @@ def drop_copies(log: DataFrame, key: str = "log_id") -> DataFrame:
 
 def value_gap(traffic: DataFrame, table: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
     """Per day and feature, how the served values differ from the same customers' stored ones."""
-    served = traffic.select(spec.key, utc_day("ts").alias("day"), *spec.names)
+    served = traffic.where(F.col(spec.key).isNotNull()).select(spec.key, utc_day("ts").alias("day"), *spec.names)
     stored = table.selectExpr(spec.key, *(f"{name} AS stored_{name}" for name in spec.names))
     pairs = salted_join(served, stored, spec.key).withColumn(
         "stored", feature_array([f"stored_{name}" for name in spec.names])
@@ -170,6 +170,11 @@ def value_summaries(traffic: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
     return (
         melt(traffic, ["day"], spec.names)
         .groupBy("day", "ordinal")
-        .agg(F.count("value").alias("n"), F.sum("value").alias("total"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+        .agg(
+            F.count("value").alias("n"),
+            F.sum("value").alias("total"),
+            F.min("value").alias("lo"),
+            F.max("value").alias("hi"),
+        )
         .select("day", at_ordinal(spec.names).alias("feature"), "n", "total", "lo", "hi")
     )

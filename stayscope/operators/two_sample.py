@@ -36,7 +36,8 @@ def classify_origin(
     )
     with cached(both):
         forest = learner.fit(assembler.transform(both.where(~held_out)))
-        scored = materialize(forest.transform(assembler.transform(both.where(held_out))).select("label", "row_id", "score"))
+        predicted = forest.transform(assembler.transform(both.where(held_out)))
+        scored = materialize(predicted.select("label", "row_id", "score"))
     auc = area_under_curve(scored, [], "score", "label").first().auc
     origin = F.when(F.col("label") == 1, "traffic").otherwise("baseline")
     return scored.select(origin.alias("origin"), "row_id", "score", F.lit(auc).cast("double").alias("auc"))

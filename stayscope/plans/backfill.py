@@ -27,9 +27,12 @@ def _distinct_rows(spark: SparkSession, traffic: str, late: bool) -> DataFrame:
 
 
 def _set_part(table: VersionedTable, part: str, rows: DataFrame, version: int) -> None:
-    """Summarise `rows` as the on-time or late part of their days. Only rows that change are written."""
+    """Summarise `rows` as the on-time or late part of their days.
+
+    Rows are only ever added to a day, so figures with the same count are the same, and are not written again.
+    """
     figures = value_summaries(rows).select(*_KEY, F.struct("n", "total", "lo", "hi").alias("figures"))
-    changed = figures.join(table.read(before=version), _KEY, "left").where(f"NOT figures <=> {part}")
+    changed = figures.join(table.read(before=version), _KEY, "left").where(f"NOT figures.n <=> {part}.n")
     table.upsert(changed.withColumn(part, F.col("figures")).drop("figures"), version)
 
 

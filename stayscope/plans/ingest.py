@@ -79,15 +79,15 @@ def _replace_and_report(rows: DataFrame, target: str, file_format: str, n_refuse
 
 def quarantine_bad_lines(spark: SparkSession, exports: str, target: str, spec: FeatureSpec = CHURN) -> DataFrame:
     """Replace the quarantine table with the faulty lines of valid exports, each with its file and reason."""
-    found = read_exports(spark, exports)
-    lines = faulty_lines(found, spec).join(found.files.select("file_id", "file_name"), "file_id")
+    lines = faulty_lines(read_exports(spark, exports), spec)
     replace_table(lines, target)
     return read_written(spark, target, lines)
 
 
 def merged_features(spark: SparkSession, path: str, spec: FeatureSpec = CHURN) -> VersionedTable:
     """The table that `upsert_feature_table` keeps: each row with its export line and latest change."""
-    schema = f"{spec.key} bigint, {spec.columns_ddl}, landed_at timestamp, file_id bigint, line_no bigint, change string"
+    origin = "landed_at timestamp, file_id bigint, line_no bigint"
+    schema = f"{spec.key} bigint, {spec.columns_ddl}, {origin}, change string"
     return VersionedTable(spark, path, schema, [spec.key])
 
 

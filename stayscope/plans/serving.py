@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.functions.features import is_complete
-from stayscope.operators.balance import spread
 from stayscope.operators.requests import (
     ANSWER_COLUMNS,
     build_requests,
@@ -19,7 +18,7 @@ from stayscope.operators.service_levels import LIMITS, Limits, slo_verdict
 from stayscope.sources.models import load_model
 from stayscope.sources.requests import request_scan
 from stayscope.sources.storage import cached
-from stayscope.sources.tables import LOAD_RESPONSES, read_table, read_written, replace_table, require_columns
+from stayscope.sources.tables import LOAD_RESPONSES, read_table, read_written, replace_table, require_columns, spread
 from stayscope.spec import CHURN, FeatureSpec
 
 
@@ -63,7 +62,7 @@ def answer_requests(
     refused_body = F.when(F.col("error_code").isNotNull(), F.col("body")).alias("body")
     # Copies are dropped from the answers, which are far smaller than the bodies they came from.
     answers = (
-        predict_requests(check_requests(spread(bodies), spec), loaded)
+        predict_requests(check_requests(bodies, spec), loaded)
         .select(*bodies.drop("body").columns, *ANSWER_COLUMNS, refused_body)
         .distinct()
     )

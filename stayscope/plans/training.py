@@ -21,7 +21,7 @@ from stayscope.operators.scoring import score
 from stayscope.operators.split import TEST_SIZE, stratified_split
 from stayscope.sources.exports import read_exports
 from stayscope.sources.models import load_model, save_model
-from stayscope.sources.tables import feature_table_scan, read_written, replace_table, require_columns
+from stayscope.sources.tables import feature_table_scan, read_written, replace_table, require_columns, spread
 from stayscope.spec import CHURN, FeatureSpec
 
 log = logging.getLogger(__name__)
@@ -126,7 +126,7 @@ def training_serving_check(
     A row `passed` if its response has status 200 and one prediction, with a 0/1 class and a probability.
     """
     model = load_model(spark, fit_full_model(spark, feature_table, models_dir, spec=spec), spec)
-    table = feature_table_scan(spark, feature_table, spec)
+    table = spread(feature_table_scan(spark, feature_table, spec))
     key = [spec.key] if spec.key in table.columns else []
     requests = build_requests(table, spec).select(*key, "body")
     responses = build_responses(predict_requests(check_requests(requests, spec), model))

@@ -50,15 +50,19 @@ def scored_as_deployed(rows: str, time: str) -> str:
 
 def long_form(rows: str, keep: str) -> str:
     """One row per row and feature, with its finite value `x`."""
-    return "(" + " UNION ALL ".join(
-        f"SELECT {keep}, '{name}' AS feature, CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE END AS x FROM {rows}"
+    selects = (
+        f"SELECT {keep}, '{name}' AS feature, if(isfinite({name}::DOUBLE), {name}::DOUBLE, NULL) AS x FROM {rows}"
         for name in CHURN.names
-    ) + ")"
+    )
+    return f"({' UNION ALL '.join(selects)})"
 
 
-FEATURE_LIST = f"(SELECT unnest({CHURN.names}) AS feature, unnest({CHURN.json_names}) AS json_name, unnest(range({len(CHURN.names)})) AS ordinal)"
+FEATURE_LIST = f"""(
+    SELECT unnest({CHURN.names}) AS feature, unnest({CHURN.json_names}) AS json_name,
+        unnest(range({len(CHURN.names)})) AS ordinal)"""
 
-WEIGHTS = f"""(SELECT unnest({CHURN.names}) AS feature, unnest([{", ".join(f"w_{name}" for name in CHURN.names)}]) AS weight
+WEIGHTS = f"""(
+    SELECT unnest({CHURN.names}) AS feature, unnest([{", ".join(f"w_{name}" for name in CHURN.names)}]) AS weight
     FROM {NEWEST_MODEL})"""
 
 BIN = f"""CASE WHEN x IS NULL THEN 'missing' WHEN feature IN {CODED} THEN x::BIGINT::VARCHAR
@@ -67,7 +71,9 @@ BIN = f"""CASE WHEN x IS NULL THEN 'missing' WHEN feature IN {CODED} THEN x::BIG
 
 BASELINE = f"""
 stored AS (FROM {long_form("customer_features", "customer_id")}),
-ranges AS (SELECT feature, min(x) AS lo, max(x) AS hi, avg(x) AS mean FROM stored GROUP BY ALL),
+ranges AS (
+    SELECT feature, min(x) AS lo, max(x) AS hi, avg(x) AS mean
+    FROM {FEATURE_LIST} LEFT JOIN stored USING (feature) GROUP BY ALL),
 stored_bins AS (SELECT feature, {BIN} AS bin, count(*) AS n FROM stored JOIN ranges USING (feature) GROUP BY ALL)"""
 
 
@@ -94,7 +100,8 @@ def distances_from_baseline(bins: str, key: str, baseline: str = "stored_bins")
 def strict_json(text: str) -> str:
     """The text as JSON, or null. DuckDB alone would also take trailing commas, NaN and Infinity."""
     outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
-    return rf"CASE WHEN json_valid({text}) AND NOT regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf') THEN {text} END"
+    lenient = r"(?i),\s*[\]}]|nan|inf"
+    return f"CASE WHEN json_valid({text}) AND NOT regexp_matches({outside_strings}, '{lenient}') THEN {text} END"
 
 
 def member(value: str, key: str) -> str:

@@ -22,7 +22,8 @@ FROM churn_models LEFT JOIN {_BY_EVERY_MODEL} USING (model_id) GROUP BY model_id
 
 AUC_BY_MODEL = f"""
 WITH ranked AS (
-    SELECT *, rank() OVER (PARTITION BY model_id ORDER BY z) + (count(*) OVER (PARTITION BY model_id, z) - 1) / 2 AS mid_rank,
+    SELECT *,
+        rank() OVER (PARTITION BY model_id ORDER BY z) + (count(*) OVER (PARTITION BY model_id, z) - 1) / 2 AS mid_rank,
         (1 - 2 * churn) * z AS miss
     FROM {_BY_EVERY_MODEL})
 SELECT model_id, count(*) FILTER (churn = 1) AS n_churned, count(*) FILTER (churn = 0) AS n_stayed,
@@ -54,7 +55,8 @@ DECILE_LIFT = f"""
 WITH deciles AS (
     SELECT decile, count(*) AS n_rows, sum(churn)::BIGINT AS n_churned
     FROM (
-        SELECT churn, (10 * (row_number() OVER (ORDER BY z DESC, customer_id) - 1) // count(*) OVER () + 1)::INT AS decile
+        SELECT churn,
+            (10 * (row_number() OVER (ORDER BY z DESC, customer_id) - 1) // count(*) OVER () + 1)::INT AS decile
         FROM {_BY_NEWEST})
     GROUP BY decile)
 SELECT *, n_churned / n_rows AS churn_rate,
@@ -78,5 +80,6 @@ _LAST_OF_DAY = f"""(
 LIVE_ACCURACY = f"""
 SELECT day, model_id, count(*) AS n_customers, sum(churn)::BIGINT AS n_churned, count(*) FILTER (z > 0) AS n_predicted,
     count(*) FILTER ({PREDICTION} = churn) AS n_correct, n_correct / n_customers AS accuracy
-FROM {scored_as_deployed(_LAST_OF_DAY, "ts")} JOIN (SELECT customer_id, churn FROM customer_features) USING (customer_id)
+FROM {scored_as_deployed(_LAST_OF_DAY, "ts")}
+JOIN (SELECT customer_id, churn FROM customer_features) USING (customer_id)
 WHERE z IS NOT NULL AND churn IN (0, 1) GROUP BY day, model_id"""

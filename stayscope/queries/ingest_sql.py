@@ -28,7 +28,8 @@ cells AS (
     SELECT file_id, line_no, landed_at, column_name, ordinal,
         CASE WHEN len(list_filter(header, lambda f: f = name)) = 1
             THEN nullif(trim(fields[list_position(header, name)], ' '), '') END AS cell,
-        CASE WHEN regexp_full_match(cell, '{_NUMBER}') AND isfinite(try_cast(cell AS DOUBLE)) THEN cell::DOUBLE END AS number,
+        CASE WHEN regexp_full_match(cell, '{_NUMBER}') AND isfinite(try_cast(cell AS DOUBLE))
+            THEN cell::DOUBLE END AS number,
         CASE WHEN regexp_full_match(cell, '[+-]?[0-9]+') THEN try_cast(cell AS BIGINT)
             WHEN number = floor(number) THEN try_cast(number AS BIGINT) END AS whole
     FROM split_lines, wanted)"""
@@ -59,15 +60,15 @@ FROM headers"""
 
 INFERRED_TYPES = f"""
 WITH {_CELLS}
-SELECT h.file_id, w.column_name,
+SELECT file_id, column_name,
     CASE WHEN count(cell) = 0 THEN 'string'
         WHEN count(cell) = count(try_cast(whole AS INT)) FILTER (regexp_full_match(cell, '[+-]?[0-9]+')) THEN 'int'
         WHEN count(cell) = count(whole) FILTER (regexp_full_match(cell, '[+-]?[0-9]+')) THEN 'bigint'
         WHEN count(cell) = count(number) THEN 'double' ELSE 'string' END AS inferred_type,
     count(line_no) AS n_rows, count(line_no) - count(cell) AS n_empty
-FROM headers h CROSS JOIN wanted w LEFT JOIN cells c ON c.file_id = h.file_id AND c.column_name = w.column_name
-WHERE valid AND w.column_name <> 'customer_id'
-GROUP BY h.file_id, w.column_name"""
+FROM (FROM headers, wanted) LEFT JOIN cells USING (file_id, column_name)
+WHERE valid AND column_name <> 'customer_id'
+GROUP BY file_id, column_name"""
 
 FAULTY_LINES = f"""
 WITH {_CELLS},

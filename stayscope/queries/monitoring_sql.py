@@ -37,14 +37,16 @@ stored_importance AS (
 
 _SKEW = f"SELECT day, feature, n_rows, distance FROM {distances_from_baseline('day_bins', 'day')}"
 
-_DAY_PAIRS = "(SELECT day, feature, bin, n AS a, 0 AS b FROM day_bins UNION ALL SELECT day + 1, feature, bin, 0, n FROM day_bins)"
+_DAY_PAIRS = """(
+    SELECT day, feature, bin, n AS a, 0 AS b FROM day_bins
+    UNION ALL SELECT day + 1, feature, bin, 0, n FROM day_bins)"""
 _DRIFT = f"""
 SELECT day, feature, n_rows, n_other AS n_previous, distance FROM {distances(_DAY_PAIRS, "day")}
 WHERE n_rows > 0 AND n_other > 0"""
 
 _ATTRIBUTION_SKEW = """
 SELECT day, feature, n_rows, importance, baseline_importance, abs(importance - baseline_importance) AS difference
-FROM day_importance JOIN stored_importance USING (feature)"""
+FROM day_importance LEFT JOIN stored_importance USING (feature)"""
 
 _ATTRIBUTION_DRIFT = """
 SELECT d.day, d.feature, d.n_rows, d.importance, p.importance AS previous_importance,
@@ -81,7 +83,8 @@ SELECT feature, feature IN {CODED} AS coded, count(x) AS n_finite, count(custome
 FROM {WEIGHTS} LEFT JOIN stored USING (feature) LEFT JOIN ranges USING (feature) GROUP BY feature"""
 
 BASELINE_HISTOGRAMS = f"""
-WITH {BASELINE} SELECT feature, bin, n AS n_rows, n / (SELECT count(*) FROM customer_features) AS share FROM stored_bins"""
+WITH {BASELINE}
+SELECT feature, bin, n AS n_rows, n / (SELECT count(*) FROM customer_features) AS share FROM stored_bins"""
 
 ALERT_EPISODES = f"""
 WITH {_served()},
@@ -95,13 +98,15 @@ FROM (SELECT *, sum(starts) OVER (PARTITION BY feature ORDER BY day) AS episode
 GROUP BY feature, episode"""
 
 _ENDPOINT_PAIRS = """(
-    SELECT e.day, e.endpoint, feature, bin, if(b.endpoint = e.endpoint, n, 0) AS a, if(b.endpoint = e.endpoint, 0, n) AS b
+    SELECT e.day, e.endpoint, feature, bin,
+        if(b.endpoint = e.endpoint, n, 0) AS a, if(b.endpoint = e.endpoint, 0, n) AS b
     FROM (SELECT DISTINCT day, endpoint FROM served) e
     JOIN (SELECT day, endpoint, feature, bin, count(*) AS n FROM served GROUP BY ALL) b USING (day))"""
 
 ENDPOINT_GAP = f"""
 WITH {_served()}
-SELECT day, endpoint, feature, n_rows, n_other AS n_others, distance FROM {distances(_ENDPOINT_PAIRS, "day, endpoint")}"""
+SELECT day, endpoint, feature, n_rows, n_other AS n_others, distance
+FROM {distances(_ENDPOINT_PAIRS, "day, endpoint")}"""
 
 VALUE_ANOMALIES = f"""
 WITH {_served()}
@@ -136,8 +141,10 @@ points AS (
         UNION ALL SELECT day, feature, x, 0, n FROM days, (SELECT feature, x, count(*) AS n FROM stored GROUP BY ALL))
     WHERE x IS NOT NULL GROUP BY ALL),
 curves AS (
-    SELECT *, sum(a) OVER (side ORDER BY x) / nullif(sum(a) OVER side, 0) - sum(b) OVER (side ORDER BY x) / nullif(sum(b) OVER side, 0) AS gap
+    SELECT *, sum(a) OVER (side ORDER BY x) / nullif(sum(a) OVER side, 0)
+        - sum(b) OVER (side ORDER BY x) / nullif(sum(b) OVER side, 0) AS gap
     FROM points WINDOW side AS (PARTITION BY day, feature))
 SELECT day, feature, coalesce(sum(a), 0)::BIGINT AS n_values, coalesce(sum(b), 0)::BIGINT AS n_baseline,
     max(abs(gap)) AS ks_distance
-FROM (FROM days, {FEATURE_LIST}) LEFT JOIN curves USING (day, feature) WHERE feature NOT IN {CODED} GROUP BY day, feature"""
+FROM (FROM days, {FEATURE_LIST}) LEFT JOIN curves USING (day, feature)
+WHERE feature NOT IN {CODED} GROUP BY day, feature"""

@@ -6,11 +6,10 @@ A request may be delivered more than once. Copies are dropped from the results,
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators import requests
-from stayscope.operators.balance import spread
 from stayscope.operators.scoring import score_as_deployed
 from stayscope.plans import serving
 from stayscope.sources.storage import new_folder
-from stayscope.sources.tables import CHURN_MODELS, CUSTOMER_FEATURES, MODEL_DEPLOYMENTS, PREDICT_REQUESTS
+from stayscope.sources.tables import CHURN_MODELS, CUSTOMER_FEATURES, MODEL_DEPLOYMENTS, PREDICT_REQUESTS, spread
 from stayscope.streaming.requests import instance_log, log_requests, response_log, score_stream
 
 

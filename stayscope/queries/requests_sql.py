@@ -23,7 +23,9 @@ envelopes AS (
         CASE WHEN document IS NULL THEN 'malformed_json' WHEN wrapped IS NULL THEN 'invalid_envelope'
             WHEN items IS NULL THEN 'invalid_instances' ELSE 'ok' END AS envelope
     FROM unwrapped),
-items AS (SELECT request_id, caller, unnest(items) AS item, (generate_subscripts(items, 1) - 1)::INT AS instance_no FROM envelopes)"""
+items AS (
+    SELECT request_id, caller, unnest(items) AS item, (generate_subscripts(items, 1) - 1)::INT AS instance_no
+    FROM envelopes)"""
 
 _NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
@@ -35,9 +37,10 @@ cells AS (
         THEN trim(text, '"')::DOUBLE END AS x
     FROM given),
 by_feature AS (
-    SELECT e.request_id, json_name, ordinal, count(text) = 0 AS missing, count(text) > 0 AND count(x) < count(*) AS invalid
-    FROM envelopes e CROSS JOIN {FEATURE_LIST} f LEFT JOIN cells c ON c.request_id = e.request_id AND c.feature = f.feature
-    WHERE envelope = 'ok' GROUP BY e.request_id, json_name, ordinal),
+    SELECT request_id, json_name, ordinal, count(text) = 0 AS missing,
+        count(text) > 0 AND count(x) < count(*) AS invalid
+    FROM (FROM envelopes, {FEATURE_LIST}) LEFT JOIN cells USING (request_id, feature)
+    WHERE envelope = 'ok' GROUP BY request_id, json_name, ordinal),
 faults AS (
     SELECT request_id, coalesce(list(json_name ORDER BY ordinal) FILTER (missing), []) AS missing_features,
         coalesce(list(json_name ORDER BY ordinal) FILTER (invalid), []) AS invalid_features
@@ -62,7 +65,8 @@ ENVELOPE_VERDICTS = f"WITH {_ENVELOPES} SELECT request_id, envelope, n_instances
 FEATURE_FAULTS = f"""
 WITH {_CHECKED}
 SELECT request_id, missing_features, invalid_features,
-    (SELECT count(DISTINCT instance_no) FROM cells c WHERE c.request_id = faults.request_id AND x IS NULL)::INT AS n_bad_instances
+    (SELECT count(DISTINCT instance_no) FROM cells c WHERE c.request_id = faults.request_id AND x IS NULL)::INT
+        AS n_bad_instances
 FROM faults WHERE len(missing_features) + len(invalid_features) > 0"""
 
 ACCEPTED_INSTANCES = f"WITH {_CHECKED} SELECT request_id, instance_no, n_instances, {FEATURES} FROM instances"
@@ -95,7 +99,9 @@ FROM checked GROUP BY 1, 2"""
 IGNORED_KEYS = f"""
 WITH {_ENVELOPES},
 keys AS (SELECT request_id, caller, unnest(list_distinct(json_keys(item))) AS instance_key FROM items)
-SELECT instance_key, count(*) AS n_instances, count(DISTINCT request_id) AS n_requests, count(DISTINCT caller) AS n_callers,
+SELECT instance_key, count(*) AS n_instances, count(DISTINCT request_id) AS n_requests,
+    count(DISTINCT caller) AS n_callers,
     (SELECT json_name FROM {FEATURE_LIST}
-        WHERE lower(replace(json_name, '_', '')) = lower(regexp_replace(instance_key, '[^A-Za-z0-9]', '', 'g'))) AS near_feature
+        WHERE lower(replace(json_name, '_', '')) = lower(regexp_replace(instance_key, '[^A-Za-z0-9]', '', 'g')))
+        AS near_feature
 FROM keys WHERE NOT list_contains({CHURN.json_names}, instance_key) GROUP BY instance_key"""

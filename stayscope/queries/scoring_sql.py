@@ -20,7 +20,8 @@ CUSTOMER_SCORES = f"SELECT customer_id, model_id, {_SCORE} FROM {_CUSTOMERS}"
 RISK_BY_SEGMENT = f"""
 SELECT coalesce(plan::VARCHAR, 'all') AS tariff_plan, coalesce(ages::VARCHAR, 'all') AS age_group,
     count(*) AS n_customers, count(*) FILTER (z > 0) AS n_predicted,
-    coalesce(sum({PROBABILITY}), 0) AS expected_churners, coalesce(sum({PROBABILITY} * customer_value), 0) AS value_at_risk
+    coalesce(sum({PROBABILITY}), 0) AS expected_churners,
+    coalesce(sum({PROBABILITY} * customer_value), 0) AS value_at_risk
 FROM (SELECT tariff_plan AS plan, age_group AS ages, z, customer_value FROM {_CUSTOMERS} WHERE z IS NOT NULL)
 GROUP BY ROLLUP (plan, ages)"""
 

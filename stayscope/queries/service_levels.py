@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators import service_levels
-from stayscope.operators.balance import spread
 from stayscope.operators.responses import CHECKS, check_responses, outcome_counts
 from stayscope.plans import serving
 from stayscope.sources.storage import new_folder
-from stayscope.sources.tables import LOAD_RESPONSES, MODEL_DEPLOYMENTS
+from stayscope.sources.tables import LOAD_RESPONSES, MODEL_DEPLOYMENTS, spread
 from stayscope.streaming.responses import watch_service_levels, window_results
 
 

@@ -49,8 +49,10 @@ FROM checked GROUP BY run_id"""
 DEPLOYMENT_VERDICTS = f"""
 WITH {_CHECKED},
 served AS (SELECT r.* EXCLUDE (endpoint), {deployment_at("sent_at")} AS deployment_id FROM checked r)
-SELECT deployment_id, endpoint, model_id, count(response_id) AS n_requests, count(*) FILTER (served.passed) AS n_successes,
-    count(response_id) FILTER ({_FAILED}) / nullif(n_requests, 0) AS error_rate, quantile_cont(duration_ms, 0.95) AS p95_ms,
+SELECT deployment_id, endpoint, model_id, count(response_id) AS n_requests,
+    count(*) FILTER (served.passed) AS n_successes,
+    count(response_id) FILTER ({_FAILED}) / nullif(n_requests, 0) AS error_rate,
+    quantile_cont(duration_ms, 0.95) AS p95_ms,
     coalesce(error_rate < 0.01 AND p95_ms < 2000 AND n_successes > 10, false) AS passed
 FROM model_deployments LEFT JOIN served USING (deployment_id) GROUP BY deployment_id, endpoint, model_id"""
 
@@ -63,8 +65,8 @@ hours AS (
 HOURLY_ERROR_RATE = f"""
 WITH {_HOURS}
 SELECT endpoint, to_timestamp(hour * 3600) AS hour_start, n_requests, n_failed, n_failed / n_requests AS error_rate,
-    (SELECT sum(n_failed) / sum(n_requests) FROM hours e WHERE e.endpoint = h.endpoint AND e.hour BETWEEN h.hour - 23 AND h.hour)
-        AS error_rate_24h
+    (SELECT sum(n_failed) / sum(n_requests) FROM hours e
+        WHERE e.endpoint = h.endpoint AND e.hour BETWEEN h.hour - 23 AND h.hour) AS error_rate_24h
 FROM hours h"""
 
 BREACH_EPISODES = f"""

@@ -18,7 +18,7 @@ from stayscope.sources.tables import (
     MODEL_DEPLOYMENTS,
     feature_table_scan,
 )
-from stayscope.streaming.exports import online_model, update_model_online
+from stayscope.streaming.learning import online_model, update_model_online
 
 
 def feature_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def penalty_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model of its own for each tariff plan and age group."""
-    return training.train_segment_models(spark, CUSTOMER_FEATURES.path_in(data_dir), new_folder(spark, "segment_models"))
+    return training.train_segment_models(spark, CUSTOMER_FEATURES.path_in(data_dir), new_folder(spark, "segments"))
 
 
 def retrain_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:

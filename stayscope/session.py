@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Long-running streams checkpoint small tables in every batch; let Spark drop the ones it is done with.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One row of state per customer need not fit in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.sources.storage import require_path
-from stayscope.sources.tables import read_table, require_columns
+from stayscope.sources.tables import read_table, require_columns, spread
 from stayscope.sources.text_files import read_numbered_lines
 
 
@@ -17,4 +17,4 @@ def request_scan(spark: SparkSession, source: str, file_format: str = "parquet")
         files, lines = read_numbered_lines(spark, require_path(spark, source, "requests"))
         return lines.join(files, "file_id").selectExpr("file_name", "line_no", "line_text AS body")
     columns = ["request_id", "body"]
-    return require_columns(read_table(spark, source, "requests", file_format), columns).select(*columns)
+    return spread(require_columns(read_table(spark, source, "requests", file_format), columns).select(*columns))

@@ -89,6 +89,15 @@ def read_table(spark: SparkSession, source: str, what: str = "table", file_forma
     return spark.read.format(file_format).load(path)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a plain scan that has fewer splits than there are cores, ahead of costly work on each row.
+
+    A large table has enough splits and is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
 def replace_table(
     rows: DataFrame, target: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
 ) -> None:

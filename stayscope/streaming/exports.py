@@ -1,30 +1,21 @@
-"""Streams over arriving export lines.
+"""A stream that keeps the history of arriving export lines.
 
 The table of export files is read anew for every batch. A file's row must be there before its lines arrive.
 """
 
-import logging
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.functions.clock import utc_day
-from stayscope.model import Model
 from stayscope.operators.exports import check_headers, export_rows
-from stayscope.operators.fitting import Belief, adjust
 from stayscope.sources.daily_log import DailyLog
 from stayscope.sources.exports import Exports
-from stayscope.sources.models import COEFFICIENTS_SCHEMA, INTERCEPT, load_model
-from stayscope.sources.storage import local_table
 from stayscope.sources.tables import EXPORT_FILES, EXPORT_LINES
 from stayscope.sources.versioned import VersionedTable
 from stayscope.spec import CHURN
 from stayscope.streaming.runner import CATCH_UP, Pace, start
 
-log = logging.getLogger(__name__)
-
 
 def feature_history(spark: SparkSession, output: str) -> DailyLog:
     schema = f"file_id bigint, line_no bigint, landed_day date, customer_id bigint, {CHURN.columns_ddl}"
@@ -32,7 +23,8 @@ def feature_history(spark: SparkSession, output: str) -> DailyLog:
 
 
 def refused_files(spark: SparkSession, output: str) -> VersionedTable:
-    schema = "file_id bigint, file_name string, reason string, missing_headers array<string>, doubled_headers array<string>"
+    headers = "missing_headers array<string>, doubled_headers array<string>"
+    schema = f"file_id bigint, file_name string, reason string, {headers}"
     return VersionedTable(spark, f"{output}/refused", schema, ["file_id"])
 
 
@@ -55,42 +47,3 @@ def ingest_exports(spark: SparkSession, lines: str, files: str, output: str, pac
         record.upsert(refused.select(*record.columns), batch_id)
 
     return start(EXPORT_LINES.stream(spark, lines, pace.files_per_batch), write_batch, output, pace)
-
-
-def online_model(spark: SparkSession, output: str) -> VersionedTable:
-    """The adjusted model as a coefficient table, so its path can be given to any job as the model."""
-    schema = f"{COEFFICIENTS_SCHEMA}, start_weight double, n_rows_seen bigint, last_log_loss double, curvature array<double>"
-    return VersionedTable(spark, f"{output}/model", schema, ["ordinal"])
-
-
-def update_model_online(
-    spark: SparkSession, lines: str, files: str, model: str, output: str, memory: int = 50_000, pace: Pace = CATCH_UP
-) -> StreamingQuery:
-    """Adjust a saved model to the labelled lines of each batch, saving a version per batch.
-
-    The model so far counts for `memory` rows against the new ones, so old evidence fades and the model
-    keeps following the data. `last_log_loss` is its loss on the latest batch before it learnt from it.
-    A restart goes on from the last version; use a new `output` after a full retraining.
-    """
-    saved = load_model(spark, model)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table = online_model(batch.sparkSession, output)
-        terms = table.read(before=batch_id).orderBy("ordinal").take(len(saved.coefficients))
-        belief, start_weights, n_seen = Belief(saved, memory), saved.coefficients, 0
-        if terms:
-            *weights, intercept = (term.weight for term in terms)
-            curvature = np.array([term.curvature for term in terms])
-            belief = Belief(Model(saved.features, tuple(weights), intercept), memory, curvature)
-            start_weights, n_seen = [term.start_weight for term in terms], terms[0].n_rows_seen
-
-        adjusted, loss = adjust(export_rows(Exports(EXPORT_FILES.read(batch.sparkSession, files), batch)), belief)
-        if loss is None:
-            return
-        n_seen += adjusted.n_rows - memory
-        log.info("Batch %d had a log loss of %.4f; %d rows learnt so far", batch_id, loss, n_seen)
-        columns = zip((*saved.features, INTERCEPT), adjusted.model.coefficients, start_weights, adjusted.curvature.tolist())
-        rows = [(i, term, weight, first, n_seen, loss, row) for i, (term, weight, first, row) in enumerate(columns)]
-        table.replace(local_table(batch.sparkSession, rows, table.schema).coalesce(1), batch_id)
-
-    return start(EXPORT_LINES.stream(spark, lines, pace.files_per_batch), write_batch, output, pace)

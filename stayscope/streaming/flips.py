@@ -11,17 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.functions.clock import is_late, utc_day
 from stayscope.functions.features import is_complete
+from stayscope.operators.joins import is_small, lookup_join
 from stayscope.operators.ordering import with_previous
 from stayscope.operators.scoring import score
 from stayscope.sources.daily_log import DailyLog
 from stayscope.sources.models import load_model
-from stayscope.sources.storage import cached
+from stayscope.sources.storage import cached, materialize
 from stayscope.sources.tables import TRAFFIC_LOG
 from stayscope.sources.versioned import VersionedTable
 from stayscope.streaming.runner import CATCH_UP, Pace, start
 
-_POINT = ("ts", "log_id", "prediction", "probability_churn")
-_POINT_SCHEMA = "ts timestamp, log_id bigint, prediction int, probability_churn double"
+_ORDER = ("ts", "log_id")
+_SCORE = ("prediction", "probability_churn")
+_ROW = ("customer_id", *_ORDER, *_SCORE)
+_SCORED_SCHEMA = "ts timestamp, log_id bigint, prediction int, probability_churn double"
 _IS_FLIP = "coalesce(prediction != previous.prediction, false)"
 
 
@@ -38,59 +41,74 @@ def current_flips(spark: SparkSession, output: str) -> DataFrame:
     return flip_signals(spark, output).read().where("NOT retracted").drop("retracted")
 
 
+def _links(spark: SparkSession, output: str) -> DailyLog:
+    """Every row with the one before it. A row is appended again whenever that changes."""
+    schema = f"customer_id bigint, {_SCORED_SCHEMA}, previous struct<{_SCORED_SCHEMA}>, day date"
+    return DailyLog(spark, f"{output}/links", schema)
+
+
+def _last_rows(spark: SparkSession, output: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output}/last_rows", f"customer_id bigint, {_SCORED_SCHEMA}", ["customer_id"])
+
+
 def signal_flips(spark: SparkSession, traffic: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Signal every complete, timely row whose class differs from that of the customer's row before it."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            _relink(arrived, output, batch_id)
+        session = batch.sparkSession
+        links, last_rows = _links(session, output), _last_rows(session, output)
+        if links.days():
+            relinked = _link_into_history(batch, links, last_rows, batch_id)
+        else:
+            relinked = _link(batch.distinct()).withColumns({"is_known": F.lit(False), "signalled": F.lit(False)})
+        with cached(relinked):
+            changed = relinked.where("NOT is_known")
+            flip_signals(session, output).upsert(_signals(changed), batch_id)
+            newest = relinked.groupBy("customer_id").agg(F.max(F.struct(*_ORDER, *_SCORE)).alias("newest"))
+            last_rows.upsert(newest.select("customer_id", "newest.*"), batch_id)
+            links.append(changed.withColumn("day", utc_day("ts")).select(*links.columns), batch_id)
 
     rows = TRAFFIC_LOG.stream(spark, traffic, pace.files_per_batch)
     counted = rows.where(F.col("customer_id").isNotNull() & is_complete() & ~is_late())
-    return start(score(counted, load_model(spark, model)).select("customer_id", *_POINT), write_batch, output, pace)
+    return start(score(counted, load_model(spark, model)).select(*_ROW), write_batch, output, pace)
+
 
+def _link(rows: DataFrame) -> DataFrame:
+    return with_previous(rows, ["customer_id"], _ORDER, _SCORE)
 
-def _relink(arrived: DataFrame, output: str, batch_id: int) -> None:
-    spark = arrived.sparkSession
-    row_schema = f"customer_id bigint, {_POINT_SCHEMA}"
-    links = DailyLog(spark, f"{output}/links", f"{row_schema}, previous struct<{_POINT_SCHEMA}>, day date")
-    heads = VersionedTable(spark, f"{output}/last_rows", row_schema, ["customer_id"])
-    first_day = arrived.agg(F.min(utc_day("ts"))).first()[0]
-    if first_day is None:
-        return
 
-    starts = arrived.groupBy("customer_id").agg(F.min("ts").alias("since"))
-    recent = links.read([day for day in links.days() if day >= first_day], before=batch_id)
-    stored = recent.join(starts, "customer_id").where("ts >= since")
+def _link_into_history(arrived: DataFrame, links: DailyLog, last_rows: VersionedTable, batch_id: int) -> DataFrame:
+    """Link the new rows and the stored rows after them. `is_known` marks a link that is stored already,
+    and `signalled` a row that was a flip at some time."""
+    starts = materialize(arrived.groupBy("customer_id").agg(F.min("ts").alias("since")))
+    first_day = starts.agg(F.min(utc_day("since"))).first()[0]
+    recent = links.read([day for day in links.days() if first_day and day >= first_day], before=batch_id)
+    few_customers = is_small(starts)
+    stored = materialize(lookup_join(recent, starts, "customer_id", few_customers).where("ts >= since"))
+
     # The row just before `since` is either linked from a stored row after it, or the customer's last.
     anchors = (
         stored.select("customer_id", "since", "previous.*")
-        .unionByName(heads.read(before=batch_id).join(starts, "customer_id"))
+        .unionByName(last_rows.read(before=batch_id).join(starts, "customer_id"))
         .where("ts < since")
     )
-    chain = arrived.withColumn("is_anchor", F.lit(False))
-    if links.days():
-        older = [stored.withColumn("is_anchor", F.lit(False)), anchors.withColumn("is_anchor", F.lit(True))]
-        chain = chain.unionByName(older[0].select(*chain.columns)).unionByName(older[1].select(*chain.columns)).distinct()
-    linked = with_previous(chain, ["customer_id"], _POINT[:2], _POINT[2:]).where("NOT is_anchor")
+    to_link = arrived.unionByName(stored.select(*_ROW)).withColumn("is_anchor", F.lit(False))
+    linked = _link(to_link.unionByName(anchors.selectExpr(*_ROW, "true AS is_anchor")).distinct())
 
-    # Rows are only ever inserted, so a link never returns to an earlier value.
+    # Rows are only ever inserted, so a link never returns to an earlier value: any version will do.
+    link = F.struct("previous.log_id")
     known = stored.groupBy("log_id").agg(
-        F.collect_set(F.struct("previous.log_id")).alias("known_links"), F.expr(f"bool_or({_IS_FLIP})").alias("signalled")
+        F.collect_set(link).alias("known_links"), F.expr(f"bool_or({_IS_FLIP})").alias("signalled")
+    )
+    return (
+        linked.where("NOT is_anchor")
+        .join(known, "log_id", "left")
+        .withColumn("is_known", F.coalesce(F.array_contains("known_links", link), F.lit(False)))
+        .drop("is_anchor", "known_links")
+    )
+
+
+def _signals(changed: DataFrame) -> DataFrame:
+    return changed.where(f"{_IS_FLIP} OR signalled").selectExpr(
+        "log_id", "customer_id", "ts", "previous.log_id AS previous_log_id", *_SCORE, f"NOT {_IS_FLIP} AS retracted"
     )
-    is_known = F.coalesce(F.array_contains("known_links", F.struct("previous.log_id")), F.lit(False))
-    with cached(linked.join(known, "log_id", "left").withColumn("is_known", is_known)) as relinked:
-        changed = relinked.where("NOT is_known")
-        signals = changed.where(f"{_IS_FLIP} OR signalled").selectExpr(
-            "log_id",
-            "customer_id",
-            "ts",
-            "previous.log_id AS previous_log_id",
-            "prediction",
-            "probability_churn",
-            f"NOT {_IS_FLIP} AS retracted",
-        )
-        flip_signals(spark, output).upsert(signals, batch_id)
-        last_rows = relinked.groupBy("customer_id").agg(F.max(F.struct(*_POINT)).alias("last"))
-        heads.upsert(last_rows.select("customer_id", "last.*"), batch_id)
-        links.append(changed.withColumn("day", utc_day("ts")).select(*links.columns), batch_id)

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from stayscope.functions.clock import utc_day
 from stayscope.functions.features import feature_array
 from stayscope.functions.sampling import SAMPLE_RATE
-from stayscope.operators.balance import spread
 from stayscope.operators.requests import (
     ANSWER_COLUMNS,
     build_responses,
@@ -18,14 +17,16 @@ from stayscope.operators.scoring import score
 from stayscope.operators.traffic import sample_log
 from stayscope.sources.daily_log import DailyLog
 from stayscope.sources.models import load_model
-from stayscope.sources.tables import PREDICT_REQUESTS
+from stayscope.sources.tables import PREDICT_REQUESTS, spread
 from stayscope.spec import CHURN
 from stayscope.streaming.runner import CATCH_UP, Pace, start
 
 
 def response_log(spark: SparkSession, output: str) -> DailyLog:
-    predictions = "array<struct<prediction:int,probability_churn:double>>"
-    schema = f"request_id bigint, day date, http_status int, error_code string, predictions {predictions}, response string"
+    schema = (
+        "request_id bigint, day date, http_status int, error_code string, "
+        "predictions array<struct<prediction: int, probability_churn: double>>, response string"
+    )
     return DailyLog(spark, f"{output}/responses", schema)
 
 

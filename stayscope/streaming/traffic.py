@@ -111,7 +111,8 @@ def track_latest_scores(
     The state is one small row per customer. It is a running maximum, so each task reduces a busy
     customer's rows to one before the shuffle, and an old or repeated row changes nothing.
     """
-    rows = TRAFFIC_LOG.stream(spark, traffic, pace.files_per_batch).where(F.col("customer_id").isNotNull() & is_complete())
+    stream = TRAFFIC_LOG.stream(spark, traffic, pace.files_per_batch)
+    rows = stream.where(F.col("customer_id").isNotNull() & is_complete())
     z = F.col("latest.margin")
     updates = (
         with_margin(rows, load_model(spark, model))

@@ -53,7 +53,8 @@ def _close(actual, expected) -> bool:
     if isinstance(actual, list) and isinstance(expected, list):
         return len(actual) == len(expected) and all(map(_close, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     return type(actual) is type(expected) and actual == expected
 
 

@@ -74,7 +74,8 @@ def _exports() -> tuple[list[tuple], list[tuple]]:
     rng = random.Random(2)
     plain = {**PLAIN, "churn": 0}
     odd_cells = ("12.0", "1.2e1", "+7", " 4 ", '"5"', '" 6 "', "", '""', "NA", "12.5", "2147483647", "2147483648")
-    odd_cells += ("-2147483648", "1e400", "NaN", "Infinity", "7d", "0x1F", "1_000", "٣", '"1,5"', ".5", "5.", "-0", "\t3")
+    odd_cells += ("-2147483648", "1e400", "NaN", "Infinity", "7d", "0x1F", "1_000", "٣", '"1,5"', ".5", "5.", "-0")
+    odd_cells += ("\t3", '"3"""', '"3"4', '3"')
     lines = {
         1: [f"{number},{csv_line(customer(rng))}" for number in range(280, 420)]
         + [f"7,{csv_line(plain, age=cell)}" for cell in odd_cells]
@@ -136,7 +137,8 @@ def request(*instances: str) -> str:
 
 
 _GOOD = request(instance())
-_ODD_VALUES = ('"30"', '"-1.5e2"', "true", "false", "1E2", "-0.0", "3000000000", "1e300", "1e-400", "0.1234567890123456789")
+_ODD_VALUES = ('"30"', '"-1.5e2"', "true", "false", "1E2", "-0.0", "3000000000", "1e300", "1e-400")
+_ODD_VALUES += ("0.1234567890123456789", "-1e999", '"-1e999"', '"-"')
 _ODD_VALUES += ("null", '"true"', '" 30"', '"+1"', '"01"', '"1."', '"7d"', '""', '"NaN"', '"1e999"', "1e999", "9" * 400)
 _ODD_VALUES += ("[30]", '{"a": 1}', "NaN", "-Infinity", "01", "1.", r'"30\n"', r'"\u0033"')
 ODD_BODIES = (
@@ -197,7 +199,8 @@ def response(prediction: str = "0", probability: str = "0.25") -> str:
 
 
 ODD_RESPONSES = (
-    *(None, "", "<html>502</html>", "[]", "{}", response()[:-2], response() + "x", response().replace("pred", "Pred", 1)),
+    *(None, "", "<html>502</html>", "[]", "{}"),
+    *(response()[:-2], response() + "x", response().replace("pred", "Pred", 1)),
     *(f'{{"predictions": {value}}}' for value in ("[]", "null", '"[]"', "{}", "[null]", "[1]", "[{}]", "[[0, 0.5]]")),
     *(response(prediction=text) for text in ("1", "1.0", "1e0", "-0", "2", "0.5", '"1"', "true", "null")),
     *(response(probability=text) for text in ("0", "1", "1e-320", "1.0001", "-0.1", '"0.5"', "false", "NaN", "1e999")),

@@ -38,18 +38,20 @@ def paired(result, data_dir: str, sql: str, *key: str):
 def test_daily_latency_estimates(spark, data_dir):
     sql = f"""SELECT endpoint, {day_of("sent_at")} AS day, list(duration_ms) FILTER (duration_ms IS NOT NULL) AS times
         FROM load_responses GROUP BY 1, 2"""
-    for row, exact in paired(service_levels.latency_percentiles_approx(spark, data_dir), data_dir, sql, "endpoint", "day"):
+    result = service_levels.latency_percentiles_approx(spark, data_dir)
+    for row, exact in paired(result, data_dir, sql, "endpoint", "day"):
         assert row["n_timed"] == len(exact["times"] or [])
         for percent in (50, 95, 99):
             assert_near_quantile(row[f"p{percent}_ms"], exact["times"], percent / 100, 0.002)
 
 
 def test_sliding_windows(spark, data_dir):
-    sql = """SELECT endpoint, to_timestamp((epoch_us(sent_at) // 900000000 - back) * 900) AS window_start, count(*) AS n,
-            count(*) - count(*) FILTER (http_status BETWEEN 200 AND 399) AS failed,
+    sql = """SELECT endpoint, to_timestamp((epoch_us(sent_at) // 900000000 - back) * 900) AS window_start,
+            count(*) AS n, count(*) - count(*) FILTER (http_status BETWEEN 200 AND 399) AS failed,
             list(duration_ms) FILTER (duration_ms IS NOT NULL) AS times
         FROM load_responses, range(4) steps(back) GROUP BY 1, 2"""
-    for row, exact in paired(service_levels.slo_window_stream(spark, data_dir), data_dir, sql, "endpoint", "window_start"):
+    result = service_levels.slo_window_stream(spark, data_dir)
+    for row, exact in paired(result, data_dir, sql, "endpoint", "window_start"):
         assert (row["n_requests"], row["n_failed"]) == (exact["n"], exact["failed"])
         assert_near_quantile(row["p95_ms"], exact["times"], 0.95, 0.01)
         assert row["error_rate_ok"] == (100 * exact["failed"] < exact["n"])
@@ -68,8 +70,8 @@ def test_feature_quantile_estimates(spark, data_dir):
 def test_distinct_customer_estimates(spark, data_dir):
     sql = f"""WITH rows AS (SELECT endpoint, {day_of("ts")} AS day, customer_id FROM traffic_log)
         SELECT endpoint, day, count(*) AS n, count(DISTINCT customer_id) AS customers_day,
-            (SELECT count(DISTINCT customer_id) FROM rows w WHERE w.endpoint = r.endpoint AND w.day BETWEEN r.day - 6 AND r.day)
-                AS customers_7d
+            (SELECT count(DISTINCT customer_id) FROM rows w
+                WHERE w.endpoint = r.endpoint AND w.day BETWEEN r.day - 6 AND r.day) AS customers_7d
         FROM rows r GROUP BY endpoint, day"""
     for row, exact in paired(traffic.distinct_customers_approx(spark, data_dir), data_dir, sql, "endpoint", "day"):
         assert row["n_rows"] == exact["n"]
@@ -78,7 +80,9 @@ def test_distinct_customer_estimates(spark, data_dir):
 
 
 def test_distinct_estimates_hold_for_many_customers(spark):
-    log = spark.range(1_000_000).selectExpr("'a' AS endpoint", "timestamp_seconds(id % 2 * 86400) AS ts", "id div 4 AS customer_id")
+    log = spark.range(1_000_000).selectExpr(
+        "'a' AS endpoint", "timestamp_seconds(id % 2 * 86400) AS ts", "id div 4 AS customer_id"
+    )
     for row in customer_estimates(log).collect():
         assert (row.customers_day, row.customers_7d) == pytest.approx((250_000, 250_000), rel=0.03)
 
@@ -133,7 +137,8 @@ def test_alerts_are_traced_to_the_slices_that_were_altered(spark, tmp_path):
         return changes
 
     log, table, _ = planted(spark, tmp_path, faults)
-    limits = spark.sql("SELECT 'feature_skew' AS metric, explode(array('age_group', 'frequency_of_sms', 'seconds_of_use')) AS feature, 0.025D AS threshold")
+    watched = ("age_group", "frequency_of_sms", "seconds_of_use")
+    limits = spark.createDataFrame([("feature_skew", name, 0.025) for name in watched], ALERT_THRESHOLDS.schema)
     rows = explain_alerts(log, Baseline.of(table), limits).orderBy("feature", "slice_rank").collect()
     assert {row.day for row in rows} == {date(2025, 3, 3)}
     slices = {name: [row.slice for row in rows if row.feature == name] for name in CHURN.names}

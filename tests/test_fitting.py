@@ -28,7 +28,8 @@ from tests.odd_tables import customers
 
 
 def as_table(spark, rows):
-    return local_table(spark, [[row[name] for name in CUSTOMER_FEATURES.columns] for row in rows], CUSTOMER_FEATURES.schema)
+    values = [[row[name] for name in CUSTOMER_FEATURES.columns] for row in rows]
+    return local_table(spark, values, CUSTOMER_FEATURES.schema)
 
 
 def as_arrays(rows):
@@ -108,7 +109,8 @@ def test_cross_validation_equals_separate_fits(spark, data_dir):
         for held in (keys % 5 == fold for fold in range(5)):
             w = exact_minimiser(x[~held], y[~held], row["c_value"])
             z[held], loss[held] = margins(x[held], w), losses(x[held], y[held], w)
-        assert (row["n_rows"], row["log_loss"], row["accuracy"]) == pytest.approx((len(y), loss.mean(), ((z > 0) == y).mean()))
+        assert row["n_rows"] == len(y)
+        assert (row["log_loss"], row["accuracy"]) == pytest.approx((loss.mean(), ((z > 0) == y).mean()))
     assert [row["best"] for row in rows] == [row is min(rows, key=lambda r: r["log_loss"]) for row in rows]
 
 
@@ -145,7 +147,8 @@ def test_retrained_and_newest_model_are_judged_on_unknown_customers(spark, data_
     unknown = f"{USABLE} AND customer_id NOT IN (SELECT customer_id FROM customer_features)"
     test_x, test_y = as_arrays(sql_rows(data_dir, f"WITH {EXPORT_ROWS} FROM export_rows WHERE {unknown}"))
     (saved,) = sql_rows(data_dir, "FROM churn_models ORDER BY model_id DESC LIMIT 1")
-    models = {"newest": [*(saved[f"w_{name}"] for name in CHURN.names), saved["intercept"]], "retrained": exact_minimiser(x, y)}
+    newest = [*(saved[f"w_{name}"] for name in CHURN.names), saved["intercept"]]
+    models = {"newest": newest, "retrained": exact_minimiser(x, y)}
     mean_losses = {name: losses(test_x, test_y, w).mean() for name, w in models.items()}
     for row in rows_of(training.retrain_and_compare(spark, data_dir)):
         w = models.pop(row["candidate"])
@@ -179,5 +182,6 @@ def test_adjusting_batch_by_batch_ends_near_one_fit_on_everything(spark):
         belief, _ = adjust(table.where(F.col("customer_id") % 3 == part), belief)
     x, y = as_arrays(rows)
     assert belief.n_rows == 9000
-    assert probabilities(x, belief.model.coefficients) == pytest.approx(probabilities(x, exact_minimiser(x, y)), abs=0.005)
+    expected = probabilities(x, exact_minimiser(x, y))
+    assert probabilities(x, belief.model.coefficients) == pytest.approx(expected, abs=0.005)
     assert adjust(table.limit(0), belief) == (belief, None)

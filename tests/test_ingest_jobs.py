@@ -60,7 +60,8 @@ def small_blocks(spark):
     ],
 )
 def test_cells_are_read_by_their_decimal_value(spark, cell, whole, decimal):
-    row = local_table(spark, [(cell,)], "cell string").select(whole_number(F.col("cell")), decimal_number(F.col("cell")))
+    column = F.col("cell")
+    row = local_table(spark, [(cell,)], "cell string").select(whole_number(column), decimal_number(column))
     assert tuple(row.first()) == (whole, decimal)
 
 
@@ -79,10 +80,11 @@ def test_csv_files_load_like_their_landed_tables_and_only_once(spark, odd_data,
 @pytest.mark.usefixtures("small_blocks")
 def test_lines_are_numbered_across_blocks(spark, tmp_path):
     lines = [f"line {number}" + "x" * (number % 90) for number in range(1, 400)]
-    write_csv(tmp_path / "windows file.csv", "﻿" + lines[0], *lines[1:], ending="\r\n")
+    write_csv(tmp_path / "windows file.csv", "\N{BYTE ORDER MARK}" + lines[0], *lines[1:], ending="\r\n")
     exports = read_csv_exports(spark, str(tmp_path))
     assert [row.header_line for row in exports.files.collect()] == lines[:1]
-    assert [(row.line_no, row.line_text) for row in exports.lines.orderBy("line_no").collect()] == list(enumerate(lines, 1))[1:]
+    numbered = exports.lines.select("line_no", "line_text").orderBy("line_no").collect()
+    assert list(map(tuple, numbered)) == list(enumerate(lines, 1))[1:]
 
 
 def test_a_missing_location_fails(spark, tmp_path):
@@ -141,7 +143,8 @@ def test_merging_file_by_file_in_any_order_and_again_gives_the_same_values(spark
     write_csv(tmp_path / "merged" / "snapshot-00000004" / "part-0.parquet", "unfinished")
     report = ingest.upsert_feature_table(spark, odd_data, source, target)
     assert (report.n_inserted, report.n_updated) == (0, 0)
-    assert_matches_sql(feature_table_scan(spark, target), odd_data, f"SELECT * EXCLUDE (file_id, change) FROM ({MERGED_FEATURES})")
+    values = f"SELECT * EXCLUDE (file_id, change) FROM ({MERGED_FEATURES})"
+    assert_matches_sql(feature_table_scan(spark, target), odd_data, values)
 
 
 def test_a_merge_reports_its_counts(spark, odd_data, tmp_path):

@@ -20,7 +20,7 @@ from tests.odd_tables import customers, odd_tables, write_odd_tables
 @pytest.fixture
 def monitor(spark, odd_data, tmp_path):
     def run(baseline: str = CUSTOMER_FEATURES.path_in(odd_data), **options):
-        traffic, model, thresholds = (table.path_in(odd_data) for table in (TRAFFIC_LOG, CHURN_MODELS, ALERT_THRESHOLDS))
+        traffic, model, thresholds = (t.path_in(odd_data) for t in (TRAFFIC_LOG, CHURN_MODELS, ALERT_THRESHOLDS))
         return monitoring.monitor_drift(spark, traffic, baseline, model, f"{tmp_path}/out", thresholds, **options)
 
     return run
@@ -69,23 +69,30 @@ def test_the_sample_is_written_whole_and_by_day(spark, odd_data, tmp_path):
     for _ in range(2):
         monitoring.sample_traffic(spark, TRAFFIC_LOG.path_in(odd_data), str(tmp_path))
     assert (tmp_path / "day=2025-03-04").is_dir()
-    assert_matches_sql(spark.read.parquet(str(tmp_path)).drop("day"), odd_data, f"FROM traffic_log WHERE {sampled('log_id')}")
+    sample = f"FROM traffic_log WHERE {sampled('log_id')}"
+    assert_matches_sql(spark.read.parquet(str(tmp_path)).drop("day"), odd_data, sample)
 
 
 def test_late_rows_can_come_in_parts_again_and_after_a_stop(spark, odd_data, tmp_path, monkeypatch):
     output, rows = f"{tmp_path}/out", odd_tables()[TRAFFIC_LOG]
     backfill.store_daily_summaries(spark, TRAFFIC_LOG.path_in(odd_data), output)
-    before = rows_of(backfill.read_daily_summaries(spark, output).where("day != '2025-03-04'").orderBy("day", "feature"))
 
-    one_day = write_rows(tmp_path / "day.parquet", TRAFFIC_LOG.schema, [row for row in rows[:700] if row["ts"].day == 4])
-    backfill.backfill_late_rows(spark, one_day, output)
-    assert {row.day for row in spark.read.parquet(f"{output}/summaries/changes-00000001").collect()} == {date(2025, 3, 4)}
-    assert rows_of(backfill.read_daily_summaries(spark, output).where("day != '2025-03-04'").orderBy("day", "feature")) == before
+    def other_days():
+        summaries = backfill.read_daily_summaries(spark, output)
+        return rows_of(summaries.where("day != '2025-03-04'").orderBy("day", "feature"))
+
+    before = other_days()
+    first = [row for row in rows[:700] if row["ts"].day == 4]
+    backfill.backfill_late_rows(spark, write_rows(tmp_path / "first.parquet", TRAFFIC_LOG.schema, first), output)
+    written = spark.read.parquet(f"{output}/summaries/changes-00000001")
+    assert {row.day for row in written.collect()} == {date(2025, 3, 4)}
+    assert other_days() == before
 
     def stop(*_):
         raise ConnectionError
 
-    rest = write_rows(tmp_path / "rest.parquet", TRAFFIC_LOG.schema, [row for row in rows if row["log_id"] > 600 or row["ts"].day != 4])
+    overlapping = [row for row in rows if row["log_id"] > 600 or row["ts"].day != 4]
+    rest = write_rows(tmp_path / "rest.parquet", TRAFFIC_LOG.schema, overlapping)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(backfill, "_set_part", stop)
         backfill.backfill_late_rows(spark, rest, output)
@@ -104,5 +111,7 @@ def test_runs_exactly_on_a_limit_fail_and_failed_responses_are_kept(spark, odd_d
         (True, True, True),
         (True, False, True),
     ]
-    failed = f"SELECT response_id, http_status, body FROM load_responses JOIN ({RESPONSE_CHECKS}) USING (response_id) WHERE NOT passed"
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/failed").select("response_id", "http_status", "body"), odd_data, failed)
+    failed = f"""SELECT response_id, http_status, body
+        FROM load_responses JOIN ({RESPONSE_CHECKS}) USING (response_id) WHERE NOT passed"""
+    kept = spark.read.parquet(f"{tmp_path}/failed").select("response_id", "http_status", "body")
+    assert_matches_sql(kept, odd_data, failed)

@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stayscope.operators.balance import salted_join
 from stayscope.operators.ordering import running_totals, with_previous, with_rank, with_streak
 from stayscope.operators.percentiles import exact_percentiles
 from stayscope.sources.storage import local_table
@@ -25,7 +24,8 @@ def rows() -> list[tuple]:
     teams = ["hot"] * 600 + [None] * 150 + [f"small {number % 40}" for number in range(200)] + ["alone"]
     values = (7.0, 7.0, 7.0, None, 0.0)
     return [
-        (team, number, rng.choice((*values, rng.uniform(-50, 50))), rng.randrange(4)) for number, team in enumerate(teams)
+        (team, number, rng.choice((*values, rng.uniform(-50, 50))), rng.randrange(4))
+        for number, team in enumerate(teams)
     ]
 
 
@@ -95,10 +95,3 @@ def test_streaks_end_at_a_gap(spark):
     periods = local_table(spark, [("a", 1), ("a", 2), ("a", 4), ("b", 3)], "team string, hour bigint")
     streaks = with_streak(periods, ["team"], F.col("hour")).groupBy("team", "streak").count()
     assert sorted((row.team, row["count"]) for row in streaks.collect()) == [("a", 1), ("a", 2), ("b", 1)]
-
-
-def test_salted_join_keeps_every_pair_once(spark):
-    facts = spark.range(3000, numPartitions=6).selectExpr("if(id % 3 = 0, 5, nullif(id, 7)) AS key", "id")
-    lookup = spark.range(2000).selectExpr("id AS key", "id * 2 AS double")
-    assert sorted(salted_join(facts, lookup, "key").collect()) == sorted(facts.join(lookup, "key").collect())
-    assert salted_join(facts.limit(0), lookup, "key").isEmpty()

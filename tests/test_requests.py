@@ -63,7 +63,8 @@ def damaged_bodies(count: int) -> list[str]:
         text = request(*(instance(Age=rng.choice(("30", '"30"', "true", "-1.5e2"))) for _ in range(rng.randint(1, 2))))
         for _ in range(rng.randint(1, 2)):
             place = rng.choice((rng.randrange(len(text) + 1), len(text) - rng.randrange(4), rng.randrange(18)))
-            text = text[:place] + rng.choice(("", *'{}[]",:.-+eE01 \t\n\\/#x\x00\xa0é')) + text[place + rng.randrange(2) :]
+            inserted = rng.choice(("", *'{}[]",:.-+eE01 \t\n\\/#x\x00\xa0é'))
+            text = text[:place] + inserted + text[place + rng.randrange(2) :]
         bodies.append(text)
     return bodies
 
@@ -114,7 +115,10 @@ def test_the_stream_gives_the_same_answers_as_json(spark, data_dir):
     rows = rows_of(requests.answer_request_stream(spark, data_dir))
     for row in rows:
         response = json.loads(row.pop("response"))
-        assert response == {"predictions": row["predictions"]} if row["http_status"] == 200 else list(response) == ["error"]
+        if row["http_status"] == 200:
+            assert response == {"predictions": row["predictions"]}
+        else:
+            assert list(response) == ["error"] and response["error"]
     assert_same_rows(rows, sql_rows(data_dir, f"SELECT * EXCLUDE (error_code) FROM ({ANSWERS})"))
 
 
@@ -137,8 +141,10 @@ def test_built_requests_are_written_one_per_line(spark, odd_data, tmp_path):
 
 def test_doubles_survive_the_way_there_and_back(spark):
     rng = random.Random(6)
-    values = [5e-324, 1.7976931348623157e308, 2e23, 0.1 + 0.2, *(rng.random() * 10 ** rng.randint(-20, 20) for _ in range(3000))]
-    table = local_table(spark, [(key, *[1] * 12, value, 0) for key, value in enumerate(values)], CUSTOMER_FEATURES.schema)
+    values = [5e-324, 1.7976931348623157e308, 2e23, 0.1 + 0.2]
+    values += [rng.random() * 10 ** rng.randint(-20, 20) for _ in range(3000)]
+    rows = [(key, *[1] * 12, value, 0) for key, value in enumerate(values)]
+    table = local_table(spark, rows, CUSTOMER_FEATURES.schema)
     unpacked = explode_instances(check_requests(build_requests(table).select("customer_id", "body")), ["customer_id"])
     assert [row.customer_value for row in unpacked.orderBy("customer_id").collect()] == values
 

@@ -45,10 +45,13 @@ def test_choice_depends_on_the_seed_and_not_on_the_layout(spark):
     chosen = training_ids(rows)
     assert chosen == training_ids(rows.orderBy(F.desc("id")).repartition(7))
     assert chosen != training_ids(rows, seed=43)
-    assert all(70 <= sum(number in chosen for number in range(start, start + 100)) <= 90 for start in range(0, 900, 100))
+    per_hundred = Counter(number // 100 for number in chosen)
+    assert all(70 <= per_hundred[hundred] <= 90 for hundred in range(9))
 
 
-@pytest.mark.parametrize(("n_stayed", "n_churned", "fault"), [(0, 0, "class"), (1, 1, "class"), (50, 1, "class"), (3, 2, "side")])
+@pytest.mark.parametrize(
+    ("n_stayed", "n_churned", "fault"), [(0, 0, "class"), (1, 1, "class"), (50, 1, "class"), (3, 2, "side")]
+)
 def test_too_few_rows_fail(spark, n_stayed, n_churned, fault):
     with pytest.raises(ValueError, match=f"Each {fault}"):
         stratified_split(labelled(spark, n_stayed, n_churned), "churn", ["id"])
@@ -60,8 +63,9 @@ def test_a_repeated_key_at_the_cut_fails(spark):
 
 
 def test_equal_rows_without_a_key_are_split_exactly(spark, monkeypatch):
-    monkeypatch.setattr(split, "_COPIES_PER_TASK", 64)
-    rows = labelled(spark, 800, 200).selectExpr("churn", "if(id % 2 = 0, null, id % 7) AS a", "if(id % 2 = 0, 1, null) AS b")
+    monkeypatch.setattr(split, "_COPIES_PER_PIECE", 64)
+    values = ("if(id % 2 = 0, null, id % 7) AS a", "if(id % 2 = 0, 1, null) AS b")
+    rows = labelled(spark, 800, 200).selectExpr("churn", *values)
     result = stratified_split(rows, "churn", None).collect()
     assert Counter(row[:3] for row in result) == Counter(map(tuple, rows.collect()))
     assert Counter(row.churn for row in result if row.split == "train") == {0: 640, 1: 160}

@@ -9,7 +9,7 @@ from stayscope.queries import ingest_sql, monitoring_sql, requests_sql, scoring_
 from stayscope.queries.common_sql import LATE, USABLE, sampled
 from stayscope.sources import tables
 from stayscope.sources.models import load_model
-from stayscope.streaming import exports, flips, requests, responses, traffic
+from stayscope.streaming import exports, flips, learning, requests, responses, traffic
 from stayscope.streaming.runner import Pace
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sql_rows, write_rows
 from tests.odd_tables import odd_tables
@@ -26,10 +26,10 @@ def forget_last_commit(output: str) -> None:
 
 
 @pytest.fixture
-def deliver(tmp_path):
+def deliver(spark, tmp_path):
     """Feed a table to a stream in four parts, with a crash and a restart in the middle. Returns the output."""
 
-    def run(table: tables.Table, start, order=None) -> str:
+    def run(table: tables.Table, job, *inputs: str, order=None, **options) -> str:
         rows = odd_tables()[table]
         random.Random(8).shuffle(rows)
         if order:
@@ -39,7 +39,7 @@ def deliver(tmp_path):
         for part in range(4):
             write_rows(source / f"part-{part}.parquet", table.schema, rows[part * size : (part + 1) * size])
             if part % 2:
-                start(str(source), output).awaitTermination()
+                job(spark, str(source), *inputs, output, pace=ONE_FILE_AT_A_TIME, **options).awaitTermination()
             if part == 1:
                 forget_last_commit(output)
         return output
@@ -53,33 +53,27 @@ def model(odd_data) -> str:
 
 
 def test_each_request_is_answered_once(spark, odd_data, model, deliver):
-    output = deliver(
-        tables.PREDICT_REQUESTS, lambda source, out: requests.score_stream(spark, source, model, out, ONE_FILE_AT_A_TIME)
-    )
-    assert_matches_sql(requests.response_log(spark, output).read().drop("day", "response"), odd_data, requests_sql.ANSWERS)
+    output = deliver(tables.PREDICT_REQUESTS, requests.score_stream, model)
+    answers = requests.response_log(spark, output).read().drop("day", "response")
+    assert_matches_sql(answers, odd_data, requests_sql.ANSWERS)
 
 
 def test_each_sampled_request_is_logged_once(spark, odd_data, model, deliver):
-    output = deliver(
-        tables.PREDICT_REQUESTS,
-        lambda source, out: requests.log_requests(spark, source, model, out, pace=ONE_FILE_AT_A_TIME),
-    )
+    output = deliver(tables.PREDICT_REQUESTS, requests.log_requests, model)
     assert_matches_sql(requests.instance_log(spark, output).read(), odd_data, requests_sql.LOGGED_INSTANCES)
     assert list(Path(output, "instances").glob("day=2025-03-*"))
 
 
 def test_traffic_lands_once_and_unchanged(spark, odd_data, deliver):
-    output = deliver(tables.TRAFFIC_LOG, lambda source, out: traffic.land_traffic(spark, source, out, ONE_FILE_AT_A_TIME))
+    output = deliver(tables.TRAFFIC_LOG, traffic.land_traffic)
     assert_matches_sql(traffic.delivery_report(spark, output).read(), odd_data, traffic_sql.DELIVERIES)
-    assert_matches_sql(traffic.landed_log(spark, output).read().drop("day"), odd_data, "SELECT DISTINCT * FROM traffic_log")
+    landed = traffic.landed_log(spark, output).read().drop("day")
+    assert_matches_sql(landed, odd_data, "SELECT DISTINCT * FROM traffic_log")
 
 
 def test_monitoring_counts_timely_rows_once_and_sets_late_ones_aside(spark, odd_data, model, deliver):
     baseline = tables.CUSTOMER_FEATURES.path_in(odd_data)
-    output = deliver(
-        tables.TRAFFIC_LOG,
-        lambda source, out: traffic.monitor_stream(spark, source, baseline, model, out, pace=ONE_FILE_AT_A_TIME),
-    )
+    output = deliver(tables.TRAFFIC_LOG, traffic.monitor_stream, baseline, model)
     summaries = traffic.daily_summaries(spark, output).read().drop("deviation_sum")
     assert_matches_sql(summaries, odd_data, monitoring_sql.SAMPLE_SUMMARIES)
     late = f"SELECT DISTINCT * FROM traffic_log WHERE {sampled('log_id')} AND {LATE}"
@@ -87,9 +81,7 @@ def test_monitoring_counts_timely_rows_once_and_sets_late_ones_aside(spark, odd_
 
 
 def test_an_older_row_never_replaces_a_newer_score(spark, odd_data, model, deliver):
-    output = deliver(
-        tables.TRAFFIC_LOG, lambda source, out: traffic.track_latest_scores(spark, source, model, out, ONE_FILE_AT_A_TIME)
-    )
+    output = deliver(tables.TRAFFIC_LOG, traffic.track_latest_scores, model)
     assert_matches_sql(traffic.latest_scores(spark, output).read(), odd_data, scoring_sql.LATEST_SCORES)
 
 
@@ -104,39 +96,31 @@ ARRIVALS = {
 @pytest.mark.usefixtures("many_ranges")
 @pytest.mark.parametrize("arrival", ARRIVALS)
 def test_flips_are_corrected_when_rows_come_out_of_order(spark, odd_data, model, deliver, arrival):
-    output = deliver(
-        tables.TRAFFIC_LOG,
-        lambda source, out: flips.signal_flips(spark, source, model, out, ONE_FILE_AT_A_TIME),
-        ARRIVALS[arrival],
-    )
+    output = deliver(tables.TRAFFIC_LOG, flips.signal_flips, model, order=ARRIVALS[arrival])
     assert_matches_sql(flips.current_flips(spark, output), odd_data, scoring_sql.CLASS_FLIPS)
     if arrival == "shuffled":
         assert not flips.flip_signals(spark, output).read().where("retracted").isEmpty()
 
 
 def test_late_responses_update_their_windows(spark, odd_data, deliver):
-    output = deliver(
-        tables.LOAD_RESPONSES, lambda source, out: responses.watch_service_levels(spark, source, out, pace=ONE_FILE_AT_A_TIME)
-    )
+    output = deliver(tables.LOAD_RESPONSES, responses.watch_service_levels)
     at_once = service_levels.slo_window_stream(spark, odd_data)
     assert_same_rows(rows_of(responses.window_results(spark, output).read()), rows_of(at_once))
 
 
 def test_export_lines_are_ingested_once_and_bad_files_recorded(spark, odd_data, deliver):
     files = tables.EXPORT_FILES.path_in(odd_data)
-    output = deliver(tables.EXPORT_LINES, lambda source, out: exports.ingest_exports(spark, source, files, out, ONE_FILE_AT_A_TIME))
-    assert_matches_sql(exports.feature_history(spark, output).read().drop("line_no"), odd_data, ingest_sql.FEATURE_HISTORY)
+    output = deliver(tables.EXPORT_LINES, exports.ingest_exports, files)
+    history = exports.feature_history(spark, output).read().drop("line_no")
+    assert_matches_sql(history, odd_data, ingest_sql.FEATURE_HISTORY)
     refused = {row.file_id: row.reason for row in exports.refused_files(spark, output).read().collect()}
     assert refused == {4: "invalid header", 5: "invalid header", 9: "invalid header", 99: "unknown file"}
 
 
 def test_the_online_model_learns_each_line_once_and_can_be_served(spark, odd_data, model, deliver):
     files = tables.EXPORT_FILES.path_in(odd_data)
-    output = deliver(
-        tables.EXPORT_LINES,
-        lambda source, out: exports.update_model_online(spark, source, files, model, out, 500, ONE_FILE_AT_A_TIME),
-    )
-    terms = exports.online_model(spark, output).read().orderBy("ordinal").collect()
+    output = deliver(tables.EXPORT_LINES, learning.update_model_online, files, model, memory=500)
+    terms = learning.online_model(spark, output).read().orderBy("ordinal").collect()
     (usable,) = sql_rows(odd_data, f"SELECT count(*) AS n FROM ({ingest_sql.LOADED_FEATURES}) WHERE {USABLE}")
     assert {term.n_rows_seen for term in terms} == {usable["n"]}
     assert tuple(term.start_weight for term in terms) == load_model(spark, model).coefficients

@@ -55,7 +55,8 @@ def test_the_input_check_says_why_training_would_fail(spark, tmp_path, labels, v
 
 def test_unusable_rows_are_kept_with_their_reason(spark, odd_data, tmp_path):
     training.check_training_input(spark, CUSTOMER_FEATURES.path_in(odd_data), str(tmp_path))
-    assert Counter(row.reason for row in spark.read.parquet(str(tmp_path)).collect()) == {"incomplete": 6, "bad_label": 3}
+    reasons = Counter(row.reason for row in spark.read.parquet(str(tmp_path)).collect())
+    assert reasons == {"incomplete": 6, "bad_label": 3}
 
 
 def test_each_full_fit_gets_a_folder_of_its_own(spark, odd_data, tmp_path):
@@ -114,8 +115,10 @@ def test_a_stopped_release_resumes_without_registering_or_deploying_twice(spark,
     assert [(row.model_id, row.run_id) for row in models[2:]] == [(3, None), (4, "first"), (5, "second")]
     deployments = read_table(spark, f"{workspace}/model_deployments").orderBy("deployment_id").collect()
     assert [row[:3] for row in deployments[len(DEPLOYMENTS) :]] == [(8, "north", 4), (9, "new endpoint", 5)]
-    assert load_model(spark, f"{workspace}/churn_models").coefficients == load_model(spark, f"{workspace}/runs/second/model").coefficients
-    assert load_baseline(spark, f"{workspace}/runs/first/baseline").stats.n_rows == len(sql_rows(odd_data, LOADED_FEATURES))
+    saved = load_model(spark, f"{workspace}/runs/second/model")
+    assert load_model(spark, f"{workspace}/churn_models").coefficients == saved.coefficients
+    baseline = load_baseline(spark, f"{workspace}/runs/first/baseline")
+    assert baseline.stats.n_rows == len(sql_rows(odd_data, LOADED_FEATURES))
 
 
 def test_a_failed_stage_stops_the_release(spark, tmp_path):
