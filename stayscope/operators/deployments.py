@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayscope.operators.joins import is_small, lookup_join
+from stayscope.operators.joins import lookup_join
+from stayscope.sources.storage import is_small
 
 
 def with_deployment(rows: DataFrame, time: str, deployments: DataFrame, details: DataFrame | None = None) -> DataFrame:

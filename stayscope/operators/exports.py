@@ -18,8 +18,9 @@ from stayscope.functions.csv_text import (
 from stayscope.functions.features import at_ordinal
 from stayscope.functions.literals import array_literal, sql_array, sql_literal, sql_name
 from stayscope.functions.once import with_column_once
-from stayscope.operators.joins import is_small, lookup_join
+from stayscope.operators.joins import lookup_join
 from stayscope.sources.exports import Exports
+from stayscope.sources.storage import is_small
 from stayscope.spec import CHURN, FeatureSpec
 
 PROVENANCE = ("landed_at", "file_id", "line_no")

@@ -5,19 +5,11 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.literals import sql_literal
 
-# The most rows of a narrow table that are sent to every executor.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def is_small(table: DataFrame) -> bool:
-    """Whether the table may be broadcast. No more rows are read than it takes to tell."""
-    return table.select(F.lit(1)).offset(MAX_BROADCAST_ROWS).isEmpty()
-
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, small: bool, how: str = "inner", where: Column | None = None
 ) -> DataFrame:
-    """Join on `key` and a further condition: by broadcast if `lookup` is known to be `small`, else salted."""
+    """Join on `key` and a further condition: by broadcast if `lookup` is `small` by `is_small`, else salted."""
     if small:
         return _join(facts, F.broadcast(lookup), [key], how, where)
     return salted_join(facts, lookup, key, how, where)

@@ -16,7 +16,7 @@ HOLD_OUT_EVERY = 5
 
 
 def classify_origin(
-    traffic: DataFrame, table: DataFrame, n_trees: int = 20, depth: int = 6, spec: FeatureSpec = CHURN
+    traffic: DataFrame, table: DataFrame, n_trees: int = 10, depth: int = 6, spec: FeatureSpec = CHURN
 ) -> DataFrame:
     """Score the held-out rows of both origins by how much they look like traffic, with the `auc` of that.
 

@@ -9,9 +9,13 @@ from functools import cache
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The most rows that are sent to every executor.
+MAX_BROADCAST_ROWS = 100_000
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -66,12 +70,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a narrow table may be broadcast. No more rows are read than it takes to tell."""
+    return table.select(F.lit(1)).offset(MAX_BROADCAST_ROWS).isEmpty()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, so that every later use sees the same."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, for bulky rows of which most uses need only a few columns.
+
+    They go to a new Parquet folder, which is removed when the application ends.
+    """
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. The lineage stays, so a lost block is simply computed again."""

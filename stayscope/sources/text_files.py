@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayscope.sources.storage import local_table, materialize
+from stayscope.sources.storage import is_small, local_table, materialize, stage
 
 
 def _file_id(path: str) -> Column:
@@ -20,15 +20,14 @@ def read_numbered_lines(spark: SparkSession, location: str) -> tuple[DataFrame,
     """
     text = spark.read.option("recursiveFileLookup", True).text(location)
     # Row positions depend on how the scan was cut into tasks, so they are stored before they are used twice.
-    scanned = materialize(
-        text.select(
-            _file_id("_metadata.file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
+    positioned = text.select(
+        _file_id("_metadata.file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
     )
+    scanned = stage(positioned, "lines")
     earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = materialize(
         scanned.groupBy("file_id", "block", "landed_at")
@@ -36,8 +35,12 @@ def read_numbered_lines(spark: SparkSession, location: str) -> tuple[DataFrame,
         .withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
         .selectExpr("file_id", "block", "lines_before + 1 - position AS shift")
     )
-    numbered = scanned.join(blocks, ["file_id", "block"]).withColumn("line_no", F.expr("position + shift"))
-    first_lines = numbered.where("line_no = 1").selectExpr("file_id", "landed_at", "line_text AS first_line")
+    # No block is larger than a task's share, so this join needs no salt where it is not a broadcast.
+    shifts = F.broadcast(blocks) if is_small(blocks) else blocks
+    numbered = scanned.join(shifts, ["file_id", "block"]).withColumn("line_no", F.expr("position + shift"))
+    # A file's first line is in its first block; saying so lets the scan skip all others.
+    first = numbered.where("block = 0 AND line_no = 1")
+    first_lines = first.selectExpr("file_id", "landed_at", "line_text AS first_line")
     # The listing also names the empty files, which yield no line.
     names = local_table(spark, [(name,) for name in text.inputFiles()], "file_name string")
     files = names.select(_file_id("file_name"), "file_name").join(first_lines, "file_id", "full")

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.functions.clock import is_late, utc_day
 from stayscope.functions.features import is_complete
-from stayscope.operators.joins import is_small, lookup_join
+from stayscope.operators.joins import lookup_join
 from stayscope.operators.ordering import with_previous
 from stayscope.operators.scoring import score
 from stayscope.sources.daily_log import DailyLog
 from stayscope.sources.models import load_model
-from stayscope.sources.storage import cached, materialize
+from stayscope.sources.storage import cached, is_small, materialize
 from stayscope.sources.tables import TRAFFIC_LOG
 from stayscope.sources.versioned import VersionedTable
 from stayscope.streaming.runner import CATCH_UP, Pace, start

@@ -11,7 +11,8 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        # All cores, and a second attempt for a task that fails.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",

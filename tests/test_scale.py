@@ -3,15 +3,20 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from stayscope.operators import joins, requests
-from stayscope.operators.joins import is_small, salted_join
-from stayscope.operators.split import _number_copies
+from stayscope.operators import requests
+from stayscope.operators.evaluation import decile_lift
+from stayscope.operators.fitting import fit_logistic
+from stayscope.operators.joins import salted_join
+from stayscope.operators.split import _number_copies, stratified_split
 from stayscope.queries import evaluation, ingest, ingest_sql, scoring, scoring_sql, service_levels, service_levels_sql
 from stayscope.queries import requests as request_queries
-from stayscope.sources.tables import PREDICT_REQUESTS
-from tests.helpers import assert_matches_sql
+from stayscope.sources import storage
+from stayscope.sources.storage import is_small
+from stayscope.sources.tables import CUSTOMER_FEATURES, PREDICT_REQUESTS
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
 
 
 def plan_of(result) -> str:
@@ -38,8 +43,8 @@ def test_a_salted_join_deals_a_hot_key_over_many_tasks(spark):
 
 
 def test_the_broadcast_limit_is_exact(spark):
-    assert is_small(spark.range(joins.MAX_BROADCAST_ROWS))
-    assert not is_small(spark.range(joins.MAX_BROADCAST_ROWS + 1))
+    assert is_small(spark.range(storage.MAX_BROADCAST_ROWS))
+    assert not is_small(spark.range(storage.MAX_BROADCAST_ROWS + 1))
 
 
 @pytest.mark.parametrize(
@@ -52,7 +57,7 @@ def test_the_broadcast_limit_is_exact(spark):
     ids=["exports", "traffic", "responses"],
 )
 def test_results_are_the_same_when_a_lookup_is_too_large_to_broadcast(spark, odd_data, monkeypatch, query, sql):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", 2)
     assert_matches_sql(query(spark, odd_data), odd_data, sql)
 
 
@@ -101,3 +106,18 @@ def test_all_models_are_measured_in_one_scan(spark, odd_data):
 def test_only_the_needed_columns_are_read(spark, odd_data):
     plan = plan_of(service_levels.error_rate_hourly(spark, odd_data))
     assert "ReadSchema: struct<endpoint:string,sent_at:timestamp,http_status:int>" in plan
+
+
+@pytest.mark.usefixtures("many_ranges")
+def test_results_survive_tasks_that_fail_half_way(spark, odd_data):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+            raise ConnectionError("made-up failure")
+
+    steady = CUSTOMER_FEATURES.read_from(spark, odd_data).repartition(3)
+    flaky = steady.mapInArrow(fail_first_attempt, steady.schema)
+    model = fit_logistic(steady).model
+    assert fit_logistic(flaky).model.coefficients == pytest.approx(model.coefficients)
+    assert_same_rows(rows_of(decile_lift(flaky, model)), rows_of(decile_lift(steady, model)))
+    assert_same_rows(*(rows_of(stratified_split(rows, "churn", None)) for rows in (flaky, steady)))
