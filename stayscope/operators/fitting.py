@@ -2,12 +2,12 @@
 
 The objective is ½(‖w‖² + b²) + C · Σ ln(1 + exp(−s·(w·x + b))) with s = 2·label − 1. MLlib cannot state
 it, as it never penalises the intercept and zeroes the weight of a constant column, and on unscaled
-features its solver needs some 170 passes over the data. Newton's method needs about four, and any number
+features its solver needs some 170 passes over the data. Newton's method needs about five, and any number
 of models, one per fold or segment, can share those passes.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.features import is_usable
-from stayscope.functions.literals import sql_array
+from stayscope.functions.literals import sql_array, sql_literal
 from stayscope.functions.scoring import column_margin
 from stayscope.model import Model
 from stayscope.operators import newton
@@ -72,15 +72,24 @@ def design_rows(table: DataFrame, spec: FeatureSpec, group: Column | None = None
 def solve(
     design: DataFrame, problems: Sequence[newton.Problem], spec: FeatureSpec, max_iter: int = MAX_ITERATIONS
 ) -> list[Fit]:
-    """Minimise all problems together, with one pass over `design` per iteration. Cache it beforehand."""
+    """Minimise all problems together, with one pass over `design` per iteration. Cache it beforehand.
+
+    Once a problem has converged, rows that only it needs are no longer handed to Python.
+    """
     searches = [newton.Search(problem) for problem in problems]
-    for number, sums in _add_up(design, partial(newton.task_proposal, dict(enumerate(problems)))).items():
+
+    def rows_for(numbers: Iterable[int]) -> DataFrame:
+        groups = sorted({group for number in numbers for group in problems[number].groups})
+        return design.where(f"_group IN ({', '.join(map(sql_literal, groups)) or 'null'})")
+
+    proposal = partial(newton.task_proposal, dict(enumerate(problems)))
+    for number, sums in _add_up(rows_for(range(len(problems))), proposal).items():
         searches[number].start_from(sums)
     no_rows = newton.no_sums(len(spec.features) + 1)
     passes = 0
     while passes < max_iter and (active := [n for n, search in enumerate(searches) if not search.converged]):
         task = partial(newton.task_sums, {n: problems[n] for n in active}, {n: searches[n].weights for n in active})
-        totals = _add_up(design, task)
+        totals = _add_up(rows_for(active), task)
         for number in active:
             searches[number].advance(totals.get(number, no_rows))
         passes += 1
@@ -192,9 +201,8 @@ def fit_segments(
         n_waves = 1 + fittable.count() // SEGMENTS_PER_WAVE
         waves = []
         for wave in range(n_waves):
-            in_wave = F.pmod("_group", n_waves) == wave
-            groups = [group for (group,) in fittable.where(in_wave).collect()]
-            fits = solve(design.where(in_wave), [ridge_problem(spec, c, [group]) for group in groups], spec)
+            groups = [group for (group,) in fittable.where(F.pmod("_group", n_waves) == wave).collect()]
+            fits = solve(design, [ridge_problem(spec, c, [group]) for group in groups], spec)
             rows = [(group, fit.objective, fit.model.intercept, fit.model.weights) for group, fit in zip(groups, fits)]
             models = local_table(spark, rows, _SEGMENT_MODEL)
             waves.append(models if n_waves == 1 else materialize(models))

@@ -14,8 +14,11 @@ from stayscope.sources.storage import materialize
 
 
 def _in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    # Spark sorts quickly on the first key only, and that of the later window is the group, which is
+    # constant in a large group's ranges. Sorting by `order` now leaves that window little to do.
+    ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*order)
     # Spark samples the range limits anew for every plan, so the cut is stored before it is used twice.
-    return materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    return materialize(ranges.withColumn("_range", F.spark_partition_id()))
 
 
 def _with_carried(ranged: DataFrame, carried: DataFrame) -> DataFrame:

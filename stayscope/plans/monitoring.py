@@ -6,7 +6,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.functions.clock import day_start
 from stayscope.functions.sampling import SAMPLE_RATE
 from stayscope.operators.baseline import Baseline, summarize
 from stayscope.operators.drift import drift_alerts, drift_metrics
@@ -19,6 +18,7 @@ from stayscope.sources.tables import (
     TRAFFIC_LOG,
     feature_table_scan,
     read_table,
+    read_traffic_days,
     read_written,
     replace_partitions,
 )
@@ -61,10 +61,7 @@ def monitor_drift(
     """
     loaded = load_model(spark, model)
     expected = load_baseline(spark, baseline).require_values().stored()
-    rows = TRAFFIC_LOG.read(spark, traffic)
-    if day:
-        since, until = day_start(day - timedelta(1)), day_start(day + timedelta(1))
-        rows = rows.where((F.col("ts") >= since) & (F.col("ts") < until))
+    rows = read_traffic_days(spark, traffic, day - timedelta(days=1), day) if day else TRAFFIC_LOG.read(spark, traffic)
     sample = drop_copies(with_day(sample_log(rows, rate=rate)).select("log_id", "day", *CHURN.names))
     metrics = drift_metrics(materialize(summarize(sample, ["day"], expected.stats)), expected, loaded)
     return _judge(metrics.where(F.col("day") == day) if day else metrics, output, thresholds, min_rows)

@@ -3,9 +3,12 @@
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stayscope.functions.clock import day_start
 from stayscope.functions.literals import sql_name
 from stayscope.sources.storage import column_names, is_file, require_path
 from stayscope.sources.versioned import newest_snapshot
@@ -89,6 +92,15 @@ def read_table(spark: SparkSession, source: str, what: str = "table", file_forma
     return spark.read.format(file_format).load(path)
 
 
+def read_traffic_days(spark: SparkSession, source: str, first: date, last: date) -> DataFrame:
+    """The traffic of some days. In a log that is organised by day, no other day's files are opened."""
+    rows = require_columns(read_table(spark, source, TRAFFIC_LOG.name), TRAFFIC_LOG.columns)
+    if "day" in rows.columns:
+        rows = rows.where(F.col("day").between(first, last))
+    served = (F.col("ts") >= day_start(first)) & (F.col("ts") < day_start(last + timedelta(days=1)))
+    return rows.where(served).selectExpr(*TRAFFIC_LOG.columns)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share out a plain scan that has fewer splits than there are cores, ahead of costly work on each row.
 

@@ -73,6 +73,16 @@ def test_the_sample_is_written_whole_and_by_day(spark, odd_data, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path)).drop("day"), odd_data, sample)
 
 
+def test_a_daily_run_opens_no_other_day_of_a_log_that_is_organised_by_day(spark, odd_data, tmp_path):
+    log, day = f"{tmp_path}/log", date(2025, 3, 7)
+    monitoring.sample_traffic(spark, TRAFFIC_LOG.path_in(odd_data), log, rate=1)
+    for file in (tmp_path / "log" / "day=2025-03-08").glob("part-*"):
+        file.write_text("made unreadable for the test")
+    baseline, model, thresholds = (t.path_in(odd_data) for t in (CUSTOMER_FEATURES, CHURN_MODELS, ALERT_THRESHOLDS))
+    metrics = monitoring.monitor_drift(spark, log, baseline, model, f"{tmp_path}/out", thresholds, day)
+    assert_matches_sql(metrics, odd_data, f"FROM ({DAILY_METRICS}) WHERE day = '{day}'")
+
+
 def test_late_rows_can_come_in_parts_again_and_after_a_stop(spark, odd_data, tmp_path, monkeypatch):
     output, rows = f"{tmp_path}/out", odd_tables()[TRAFFIC_LOG]
     backfill.store_daily_summaries(spark, TRAFFIC_LOG.path_in(odd_data), output)

@@ -82,6 +82,21 @@ def test_every_body_gets_the_outcome_of_a_strict_parser(spark):
     assert len({row["error_code"] for row in rows}) == 6
 
 
+def test_no_body_stops_the_job(spark):
+    """Bodies made up to strain a parser."""
+    deep, endless = "[" * 900 + "]" * 900, "[" * 200_000
+    outcomes = {
+        request(instance(note=deep)): None,
+        request(instance(Age=deep)): "invalid_value",
+        request(instance(note=f'"{"x" * 3_000_000}"', **{"\\ud800": "1", "\\ud801": "2", "\\u0000": "3"})): None,
+        request(instance(**{f"extra_{number}": "1" for number in range(5000)})): None,
+        request(instance(Age=f'"{"1" * 100_000}x"')): "invalid_value",
+        request(*[instance()] * 20_000): None,
+        request(instance(note=endless)): "malformed_json",
+    }
+    assert [row["error_code"] for row in answer(spark, list(outcomes))] == list(outcomes.values())
+
+
 def test_a_refusal_names_the_features_at_fault(spark):
     bodies = [request(instance(Age=None, Status=None)), request(instance(Complains='"yes"')), "{"]
     assert [(row["http_status"], json.loads(row["response"])) for row in answer(spark, bodies)] == [
