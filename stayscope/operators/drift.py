@@ -194,23 +194,22 @@ def value_anomalies(summaries: DataFrame, baseline: Baseline, by: Sequence[str])
 
 def score_drift(traffic: DataFrame, table: DataFrame, model: Model, spec: FeatureSpec = CHURN) -> DataFrame:
     """Per day, the model's scores on traffic and their distance from its scores on the feature table."""
-
-    def histogram(rows: DataFrame, *by: Column) -> DataFrame:
-        bins = probability_bin(F.col("probability_churn")).alias("bin")
-        return (
-            score(rows.where(is_complete(spec)), model)
-            .groupBy(*by, F.lit("probability_churn").alias("feature"), bins)
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.sum("prediction").alias("n_predicted"),
-                F.sum("probability_churn").alias("probability_sum"),
-            )
+    # The feature table goes in as one more day, without a date, so that one job scores both.
+    served = traffic.select(utc_day("ts").alias("day"), *spec.names)
+    rows = served.unionByName(table.select(*spec.names), allowMissingColumns=True).where(is_complete(spec))
+    histograms = materialize(
+        score(rows, model)
+        .groupBy("day", F.lit("score").alias("feature"), probability_bin(F.col("probability_churn")).alias("bin"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("prediction").alias("n_predicted"),
+            F.sum("probability_churn").alias("probability_sum"),
         )
-
-    served = materialize(histogram(traffic, utc_day("ts").alias("day")))
-    days = served.groupBy("day").agg(
+    )
+    daily, expected = histograms.where("day IS NOT NULL"), histograms.where("day IS NULL")
+    means = daily.groupBy("day").agg(
         F.expr("sum(n_predicted) / sum(n_rows)").alias("predicted_share"),
         F.expr("sum(probability_sum) / sum(n_rows)").alias("mean_probability"),
     )
-    distances = _distance_from(served, histogram(table), ["day"], spec)
-    return days.join(distances, "day").select("day", "n_rows", "predicted_share", "mean_probability", "distance")
+    distances = _distance_from(daily, expected, ["day"], spec)
+    return means.join(distances, "day").select("day", "n_rows", "predicted_share", "mean_probability", "distance")

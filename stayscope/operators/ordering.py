@@ -24,7 +24,8 @@ def _in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Data
 def _with_carried(ranged: DataFrame, carried: DataFrame) -> DataFrame:
     """Each range with its extra rows, in a task of its own. Hashing would put some ranges together."""
     combined = ranged.unionByName(carried, allowMissingColumns=True)
-    return combined.repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
+    # With at least two partitions, a small table runs through the same plan as a large one.
+    return combined.repartitionById(max(2, ranged.rdd.getNumPartitions()), "_range")
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], counts: Sequence[str]) -> DataFrame:
@@ -33,6 +34,8 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], cou
 
     `order` is ascending and must tell a group's rows apart: aggregate ties first, or end it with a key.
     """
+    if not by:
+        return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, counts).drop("_all")
     ranged = _in_ranges(rows, by, order)
     group = Window.partitionBy(*by).orderBy("_range")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)

@@ -2,62 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.model import Model
 from stayscope.operators import evaluation
 from stayscope.operators.scoring import live_accuracy, shadow_comparison
-from stayscope.sources.models import all_models, newest_model, newest_models
+from stayscope.queries.inputs import newest_in, tables_in
+from stayscope.sources.models import all_models, newest_models
 from stayscope.sources.storage import local_table
 from stayscope.sources.tables import CHURN_MODELS, CUSTOMER_FEATURES, MODEL_DEPLOYMENTS, TRAFFIC_LOG
 
 
-def _table_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Model]]:
-    return CUSTOMER_FEATURES.read_from(spark, data_dir), all_models(CHURN_MODELS.read_from(spark, data_dir))
-
-
-def _table_and_newest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
-    return CUSTOMER_FEATURES.read_from(spark, data_dir), newest_model(CHURN_MODELS.read_from(spark, data_dir))
-
-
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's accuracy on the labelled feature table."""
-    return evaluation.accuracy_by_model(*_table_and_models(spark, data_dir))
+    table, registry = tables_in(spark, data_dir, CUSTOMER_FEATURES, CHURN_MODELS)
+    return evaluation.accuracy_by_model(table, all_models(registry))
 
 
 def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's exact AUC and log loss, which say more than accuracy when few customers churn."""
-    return evaluation.auc_by_model(*_table_and_models(spark, data_dir))
+    table, registry = tables_in(spark, data_dir, CUSTOMER_FEATURES, CHURN_MODELS)
+    return evaluation.auc_by_model(table, all_models(registry))
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved model's probabilities match the observed churn rates."""
-    return evaluation.calibration(*_table_and_models(spark, data_dir))
+    table, registry = tables_in(spark, data_dir, CUSTOMER_FEATURES, CHURN_MODELS)
+    return evaluation.calibration(table, all_models(registry))
 
 
 def confusion_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the newest model errs, by tariff plan and age group."""
-    return evaluation.confusion_matrix(*_table_and_newest(spark, data_dir))
+    return evaluation.confusion_matrix(CUSTOMER_FEATURES.read_from(spark, data_dir), newest_in(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers each probability cut-off would flag, and how many churners it would catch."""
-    return evaluation.cutoff_sweep(*_table_and_newest(spark, data_dir))
+    return evaluation.cutoff_sweep(CUSTOMER_FEATURES.read_from(spark, data_dir), newest_in(spark, data_dir))
 
 
 def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lift and the churners captured in each tenth of the customers, ranked by risk."""
-    return evaluation.decile_lift(*_table_and_newest(spark, data_dir))
+    return evaluation.decile_lift(CUSTOMER_FEATURES.read_from(spark, data_dir), newest_in(spark, data_dir))
 
 
 def model_shadow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that change when the log is replayed through the newest instead of the previous model."""
-    models = newest_models(CHURN_MODELS.read_from(spark, data_dir), 2)
+    traffic, registry = tables_in(spark, data_dir, TRAFFIC_LOG, CHURN_MODELS)
+    models = newest_models(registry, 2)
     if len(models) < 2:
         counts = "n_rows bigint, n_to_churn bigint, n_to_stay bigint"
         return local_table(spark, [], f"day date, endpoint string, {counts}, mean_gap double, max_gap double")
-    return shadow_comparison(TRAFFIC_LOG.read_from(spark, data_dir), *models)
+    return shadow_comparison(traffic, *models)
 
 
 def live_accuracy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's daily accuracy on served traffic, against the labels in the feature table."""
-    tables = (TRAFFIC_LOG, CUSTOMER_FEATURES, MODEL_DEPLOYMENTS, CHURN_MODELS)
-    return live_accuracy(*(table.read_from(spark, data_dir) for table in tables))
+    return live_accuracy(*tables_in(spark, data_dir, TRAFFIC_LOG, CUSTOMER_FEATURES, MODEL_DEPLOYMENTS, CHURN_MODELS))

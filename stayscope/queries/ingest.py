@@ -7,6 +7,7 @@ from stayscope.operators.baseline import Baseline, summarize
 from stayscope.operators.drift import DEFAULT_THRESHOLD, exceeds, feature_skew
 from stayscope.operators.exports import export_rows, header_report, inferred_types
 from stayscope.plans import ingest
+from stayscope.queries.inputs import paths_in
 from stayscope.sources.exports import read_exports
 from stayscope.sources.storage import materialize, new_folder
 from stayscope.sources.tables import CUSTOMER_FEATURES, EXPORT_FILES, EXPORT_LINES, feature_table_scan
@@ -54,5 +55,5 @@ def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature history after the export lines were taken in as a stream."""
     output = new_folder(spark, "feature_history")
-    ingest_exports(spark, EXPORT_LINES.path_in(data_dir), EXPORT_FILES.path_in(data_dir), output).awaitTermination()
+    ingest_exports(spark, *paths_in(data_dir, EXPORT_LINES, EXPORT_FILES), output).awaitTermination()
     return feature_history(spark, output).read().drop("line_no")

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.model import Model
 from stayscope.operators import drift
 from stayscope.operators.baseline import Baseline, summarize
 from stayscope.operators.root_cause import explain_alerts
 from stayscope.operators.traffic import ks_distance, value_gap, with_day
 from stayscope.operators.two_sample import classify_origin
 from stayscope.plans.monitoring import judge_summaries, monitor_drift
+from stayscope.queries.inputs import newest_in, paths_in, tables_in
 from stayscope.sources.baselines import save_histograms, save_profile
-from stayscope.sources.models import newest_model
 from stayscope.sources.storage import materialize, new_folder
 from stayscope.sources.tables import ALERT_THRESHOLDS, CHURN_MODELS, CUSTOMER_FEATURES, TRAFFIC_LOG
 from stayscope.streaming.traffic import daily_summaries, monitor_stream
@@ -20,21 +19,13 @@ def _baseline(spark: SparkSession, data_dir: str) -> Baseline:
     return Baseline.of(CUSTOMER_FEATURES.read_from(spark, data_dir))
 
 
-def _model(spark: SparkSession, data_dir: str) -> Model:
-    return newest_model(CHURN_MODELS.read_from(spark, data_dir))
-
-
 def _summaries(spark: SparkSession, data_dir: str, baseline: Baseline, *by: str) -> DataFrame:
     return summarize(with_day(TRAFFIC_LOG.read_from(spark, data_dir)), ["day", *by], baseline.stats)
 
 
-def _traffic_and_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return TRAFFIC_LOG.read_from(spark, data_dir), CUSTOMER_FEATURES.read_from(spark, data_dir)
-
-
 def baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's counts, range, mean and importance in the feature table."""
-    return save_profile(_baseline(spark, data_dir), _model(spark, data_dir), new_folder(spark, "baseline"))
+    return save_profile(_baseline(spark, data_dir), newest_in(spark, data_dir), new_folder(spark, "baseline"))
 
 
 def baseline_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,26 +36,23 @@ def baseline_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily monitoring run on a tenth of the traffic: four metrics per feature, with their alerts."""
-    traffic, table, registry, thresholds = (
-        table.path_in(data_dir) for table in (TRAFFIC_LOG, CUSTOMER_FEATURES, CHURN_MODELS, ALERT_THRESHOLDS)
-    )
+    traffic, table, registry = paths_in(data_dir, TRAFFIC_LOG, CUSTOMER_FEATURES, CHURN_MODELS)
+    thresholds = ALERT_THRESHOLDS.path_in(data_dir)
     return monitor_drift(spark, traffic, table, registry, new_folder(spark, "monitoring"), thresholds)
 
 
 def monitor_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily histograms and attribution sums of a tenth of the traffic, kept as the log arrives."""
     output = new_folder(spark, "traffic_summaries")
-    sources = (table.path_in(data_dir) for table in (TRAFFIC_LOG, CUSTOMER_FEATURES, CHURN_MODELS))
-    monitor_stream(spark, *sources, output).awaitTermination()
+    monitor_stream(spark, *paths_in(data_dir, TRAFFIC_LOG, CUSTOMER_FEATURES, CHURN_MODELS), output).awaitTermination()
     return daily_summaries(spark, output).read().drop("deviation_sum")
 
 
 def stream_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily metrics and alerts, worked out from the monitoring stream's summaries instead of the log."""
     output = new_folder(spark, "stream_monitoring")
-    traffic, table, registry, thresholds = (
-        table.path_in(data_dir) for table in (TRAFFIC_LOG, CUSTOMER_FEATURES, CHURN_MODELS, ALERT_THRESHOLDS)
-    )
+    traffic, table, registry = paths_in(data_dir, TRAFFIC_LOG, CUSTOMER_FEATURES, CHURN_MODELS)
+    thresholds = ALERT_THRESHOLDS.path_in(data_dir)
     monitor_stream(spark, traffic, table, registry, output).awaitTermination()
     return judge_summaries(spark, daily_summaries(spark, output).path, table, registry, output, thresholds)
 
@@ -83,12 +71,12 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how much each feature's influence on scores differs from that in the feature table."""
     baseline = _baseline(spark, data_dir)
-    return drift.attribution_skew(_summaries(spark, data_dir, baseline), baseline, _model(spark, data_dir))
+    return drift.attribution_skew(_summaries(spark, data_dir, baseline), baseline, newest_in(spark, data_dir))
 
 
 def attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature's influence on served scores changes from one day to the next."""
-    return drift.attribution_drift(_summaries(spark, data_dir, _baseline(spark, data_dir)), _model(spark, data_dir))
+    return drift.attribution_drift(_summaries(spark, data_dir, _baseline(spark, data_dir)), newest_in(spark, data_dir))
 
 
 def drift_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,19 +106,19 @@ def traffic_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how the scores on served traffic move away from those on the feature table."""
-    return drift.score_drift(*_traffic_and_table(spark, data_dir), _model(spark, data_dir))
+    return drift.score_drift(*tables_in(spark, data_dir, TRAFFIC_LOG, CUSTOMER_FEATURES), newest_in(spark, data_dir))
 
 
 def training_serving_value_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the values served for customers differ from their rows in the feature table."""
-    return value_gap(*_traffic_and_table(spark, data_dir))
+    return value_gap(*tables_in(spark, data_dir, TRAFFIC_LOG, CUSTOMER_FEATURES))
 
 
 def feature_ks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily skew of the numeric features without bins, so that outliers in the baseline cannot hide it."""
-    return ks_distance(*_traffic_and_table(spark, data_dir))
+    return ks_distance(*tables_in(spark, data_dir, TRAFFIC_LOG, CUSTOMER_FEATURES))
 
 
 def drift_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows scored by a classifier that has learnt to tell traffic from the feature table."""
-    return classify_origin(*_traffic_and_table(spark, data_dir))
+    return classify_origin(*tables_in(spark, data_dir, TRAFFIC_LOG, CUSTOMER_FEATURES))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.operators import requests
 from stayscope.operators.scoring import score_as_deployed
 from stayscope.plans import serving
+from stayscope.queries.inputs import paths_in, tables_in
 from stayscope.sources.storage import new_folder
 from stayscope.sources.tables import CHURN_MODELS, CUSTOMER_FEATURES, MODEL_DEPLOYMENTS, PREDICT_REQUESTS, spread
 from stayscope.streaming.requests import instance_log, log_requests, response_log, score_stream
@@ -19,14 +20,14 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each stored request: a prediction per instance, or one error for the whole request."""
-    stored, registry = PREDICT_REQUESTS.path_in(data_dir), CHURN_MODELS.path_in(data_dir)
+    stored, registry = paths_in(data_dir, PREDICT_REQUESTS, CHURN_MODELS)
     return serving.answer_requests(spark, stored, registry, new_folder(spark, "answers")).drop("response")
 
 
 def answer_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one response to each request, after the requests were answered as a stream."""
     output = new_folder(spark, "responses")
-    score_stream(spark, PREDICT_REQUESTS.path_in(data_dir), CHURN_MODELS.path_in(data_dir), output).awaitTermination()
+    score_stream(spark, *paths_in(data_dir, PREDICT_REQUESTS, CHURN_MODELS), output).awaitTermination()
     return response_log(spark, output).read().drop("day", "error_code")
 
 
@@ -51,8 +52,7 @@ def score_request_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted instance, scored by the model that served its endpoint when it was received."""
     checked = requests.check_requests(_requests(spark, data_dir))
     instances = requests.explode_instances(checked, ["request_id", "endpoint", "received_at"])
-    registers = (table.read_from(spark, data_dir) for table in (MODEL_DEPLOYMENTS, CHURN_MODELS))
-    scored = score_as_deployed(instances, "received_at", *registers)
+    scored = score_as_deployed(instances, "received_at", *tables_in(spark, data_dir, MODEL_DEPLOYMENTS, CHURN_MODELS))
     return scored.select("request_id", "instance_no", "model_id", "prediction", "probability_churn").distinct()
 
 
@@ -69,7 +69,7 @@ def request_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_logging_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the requests as flat rows with features and answers, logged from the stream."""
     output = new_folder(spark, "request_log")
-    log_requests(spark, PREDICT_REQUESTS.path_in(data_dir), CHURN_MODELS.path_in(data_dir), output).awaitTermination()
+    log_requests(spark, *paths_in(data_dir, PREDICT_REQUESTS, CHURN_MODELS), output).awaitTermination()
     return instance_log(spark, output).read()
 
 

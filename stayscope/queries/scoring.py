@@ -2,66 +2,61 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.model import Model
 from stayscope.operators import risk
 from stayscope.operators.baseline import measure
 from stayscope.operators.scoring import score_as_deployed
 from stayscope.plans import serving
-from stayscope.sources.models import newest_model
+from stayscope.queries.inputs import newest_in, paths_in, tables_in
 from stayscope.sources.storage import new_folder
 from stayscope.sources.tables import CHURN_MODELS, CUSTOMER_FEATURES, MODEL_DEPLOYMENTS, TRAFFIC_LOG
 from stayscope.streaming.flips import current_flips, signal_flips
 from stayscope.streaming.traffic import latest_scores, track_latest_scores
 
 
-def _table_and_newest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
-    return CUSTOMER_FEATURES.read_from(spark, data_dir), newest_model(CHURN_MODELS.read_from(spark, data_dir))
-
-
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's class and churn probability under the newest model."""
-    table, registry = CUSTOMER_FEATURES.path_in(data_dir), CHURN_MODELS.path_in(data_dir)
+    table, registry = paths_in(data_dir, CUSTOMER_FEATURES, CHURN_MODELS)
     return serving.score_customers(spark, table, registry, new_folder(spark, "scores"))
 
 
 def churn_risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers will leave, and how much value with them, by tariff plan and age group."""
-    return risk.risk_by_segment(*_table_and_newest(spark, data_dir))
+    return risk.risk_by_segment(CUSTOMER_FEATURES.read_from(spark, data_dir), newest_in(spark, data_dir))
 
 
 def top_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 customers of each tariff plan and age group whose likely departure would cost most."""
-    return risk.costliest_departures(*_table_and_newest(spark, data_dir))
+    return risk.costliest_departures(CUSTOMER_FEATURES.read_from(spark, data_dir), newest_in(spark, data_dir))
 
 
 def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's part in each customer's margin, relative to the average customer."""
-    table, model = _table_and_newest(spark, data_dir)
-    return risk.feature_attributions(table, model, measure(table))
+    table = CUSTOMER_FEATURES.read_from(spark, data_dir)
+    return risk.feature_attributions(table, newest_in(spark, data_dir), measure(table))
 
 
 def top_churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three main reasons for every customer predicted to leave."""
-    table, model = _table_and_newest(spark, data_dir)
-    return risk.churn_reasons(table, model, measure(table))
+    table = CUSTOMER_FEATURES.read_from(spark, data_dir)
+    return risk.churn_reasons(table, newest_in(spark, data_dir), measure(table))
 
 
 def score_traffic_as_deployed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer each logged instance got, from the model that served its endpoint at that moment."""
-    traffic, *registers = (table.read_from(spark, data_dir) for table in (TRAFFIC_LOG, MODEL_DEPLOYMENTS, CHURN_MODELS))
-    scored = score_as_deployed(traffic, "ts", *registers)
+    traffic, deployments, registry = tables_in(spark, data_dir, TRAFFIC_LOG, MODEL_DEPLOYMENTS, CHURN_MODELS)
+    scored = score_as_deployed(traffic, "ts", deployments, registry)
     return scored.select("log_id", "deployment_id", "model_id", "prediction", "probability_churn").distinct()
 
 
 def latest_score_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's latest score, kept up to date from the traffic stream."""
     output = new_folder(spark, "latest_scores")
-    track_latest_scores(spark, TRAFFIC_LOG.path_in(data_dir), CHURN_MODELS.path_in(data_dir), output).awaitTermination()
+    track_latest_scores(spark, *paths_in(data_dir, TRAFFIC_LOG, CHURN_MODELS), output).awaitTermination()
     return latest_scores(spark, output).read()
 
 
 def churn_flip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a customer's predicted class, as signalled from the traffic stream."""
     output = new_folder(spark, "flips")
-    signal_flips(spark, TRAFFIC_LOG.path_in(data_dir), CHURN_MODELS.path_in(data_dir), output).awaitTermination()
+    signal_flips(spark, *paths_in(data_dir, TRAFFIC_LOG, CHURN_MODELS), output).awaitTermination()
     return current_flips(spark, output)

@@ -8,6 +8,7 @@ from stayscope.operators.feature_table import assemble_features, table_summary
 from stayscope.operators.fitting import cross_validate
 from stayscope.plans import training
 from stayscope.plans.release import release
+from stayscope.queries.inputs import paths_in
 from stayscope.sources.models import COEFFICIENTS_SCHEMA
 from stayscope.sources.storage import new_folder
 from stayscope.sources.tables import (
@@ -67,7 +68,7 @@ def segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """A retrained model against the newest saved one, on exported customers that the table does not hold."""
-    table, registry = CUSTOMER_FEATURES.path_in(data_dir), CHURN_MODELS.path_in(data_dir)
+    table, registry = paths_in(data_dir, CUSTOMER_FEATURES, CHURN_MODELS)
     return training.retrain_and_compare(spark, table, data_dir, registry, new_folder(spark, "models"))
 
 
@@ -78,13 +79,12 @@ def training_serving_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole release from the exports; the result is the loaded rows as the new model scores them."""
-    models, deployments = CHURN_MODELS.path_in(data_dir), MODEL_DEPLOYMENTS.path_in(data_dir)
+    models, deployments = paths_in(data_dir, CHURN_MODELS, MODEL_DEPLOYMENTS)
     return release(spark, data_dir, new_folder(spark, "release"), "churn-prediction", models, deployments)
 
 
 def online_model_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's terms before and after it has learnt from the export lines as a stream."""
     output = new_folder(spark, "online_model")
-    sources = (table.path_in(data_dir) for table in (EXPORT_LINES, EXPORT_FILES, CHURN_MODELS))
-    update_model_online(spark, *sources, output).awaitTermination()
+    update_model_online(spark, *paths_in(data_dir, EXPORT_LINES, EXPORT_FILES, CHURN_MODELS), output).awaitTermination()
     return online_model(spark, output).read().drop("curvature")

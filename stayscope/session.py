@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Without this, a cached batch keeps all shuffle partitions and is written as that many small files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A stream runs the same plans in every batch; with room for all their code, none is compiled twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams checkpoint small tables in every batch; let Spark drop the ones it is done with.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One row of state per customer need not fit in the executors' heaps.

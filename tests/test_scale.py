@@ -11,7 +11,16 @@ from stayscope.operators.evaluation import decile_lift
 from stayscope.operators.fitting import fit_logistic
 from stayscope.operators.joins import salted_join
 from stayscope.operators.split import _number_copies, stratified_split
-from stayscope.queries import evaluation, ingest, ingest_sql, scoring, scoring_sql, service_levels, service_levels_sql
+from stayscope.queries import (
+    evaluation,
+    ingest,
+    ingest_sql,
+    monitoring,
+    scoring,
+    scoring_sql,
+    service_levels,
+    service_levels_sql,
+)
 from stayscope.queries import requests as request_queries
 from stayscope.sources import storage
 from stayscope.sources.storage import is_small
@@ -99,6 +108,23 @@ def test_deployments_are_broadcast_and_traffic_is_shuffled_once(spark, odd_data)
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*log_id", plan)) == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        evaluation.model_auc,
+        evaluation.risk_decile_lift,
+        service_levels.latency_percentiles,
+        request_queries.build_batched_requests,
+        monitoring.feature_ks_distance,
+        monitoring.prediction_drift,
+        monitoring.endpoint_feature_gap,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(spark, odd_data, query):
+    assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(query(spark, odd_data)))
+
+
 def test_all_models_are_measured_in_one_scan(spark, odd_data):
     assert plan_of(evaluation.model_accuracy(spark, odd_data)).count("FileScan") == 1
 
