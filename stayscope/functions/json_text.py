@@ -39,8 +39,8 @@ def coerced_number(value_text: Column) -> Column:
     """Like `json_number`, but a boolean is 1 or 0, and a string that holds exactly a number is read too."""
     unquoted = F.when(value_text.rlike(_QUOTED_NUMBER), F.btrim(value_text, F.lit('"')))
     return json_number(
-        # Only a number starts with a character from "-" to "9"; asking for that first is the quick way.
-        F.when(F.ascii(value_text).between(ord("-"), ord("9")), value_text)
+        # Of all JSON values, only numbers sort between these two characters; asking that first is quickest.
+        F.when(value_text.between("-", ":"), value_text)
         .when(value_text == "true", "1")
         .when(value_text == "false", "0")
         .otherwise(unquoted)

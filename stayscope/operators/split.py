@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.literals import sql_name
 from stayscope.functions.sampling import SEED
-from stayscope.sources.storage import materialize
+from stayscope.sources.storage import cached, materialize
 
 # The share of rows held back for validation, and the fewest rows that a class or a side may have.
 TEST_SIZE = 0.2
@@ -75,9 +75,10 @@ def stratified_split(
     # The hash skips nulls, so it is also told where they are.
     parts = [part for name in map(sql_name, key) for part in (name, f"{name} IS NULL")]
     ticket = F.expr(f"xxhash64({int(seed)}L, {', '.join(parts)})")
-    tickets = labelled.select(F.col(label).cast("int").alias("label"), ticket.alias("ticket"))
+    with cached(labelled.select(F.col(label).cast("int").alias("label"), ticket.alias("ticket"))) as tickets:
+        last_tickets = _last_training_tickets(tickets, test_size)
     in_training = F.lit(False)
-    for value, last_ticket in _last_training_tickets(tickets, test_size).items():
+    for value, last_ticket in last_tickets.items():
         in_training |= (F.col(label) == value) & (ticket <= last_ticket)
     return labelled.withColumn("split", F.when(in_training, "train").otherwise("validation"))
 

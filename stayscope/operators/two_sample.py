@@ -1,8 +1,12 @@
 """Drift across all features at once, measured by how well a classifier tells traffic from the baseline."""
 
+from collections.abc import Sequence
+from itertools import combinations, combinations_with_replacement
+
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.features import is_complete
@@ -13,6 +17,7 @@ from stayscope.sources.storage import cached, materialize
 from stayscope.spec import CHURN, FeatureSpec
 
 HOLD_OUT_EVERY = 5
+N_PAIRS = 3
 
 
 def classify_origin(
@@ -20,7 +25,7 @@ def classify_origin(
 ) -> DataFrame:
     """Score the held-out rows of both origins by how much they look like traffic, with the `auc` of that.
 
-    An AUC near 0.5 means no drift. A forest also sees changes in how features go together, which no
+    An AUC near 0.5 means no drift. The forest also sees changes in how features go together, which no
     per-feature distance shows; it takes one pass over the rows for each level of its trees.
     """
     served = drop_copies(traffic.where(is_complete(spec)).select("log_id", *spec.names))
@@ -29,15 +34,45 @@ def classify_origin(
         stored.selectExpr("0 AS label", f"{spec.key} AS row_id", *spec.names)
     )
     held_out = F.col("row_id") % HOLD_OUT_EVERY == 0
-    assembler = VectorAssembler(inputCols=spec.names, outputCol="features")
     # On 0/1 labels a regression forest splits as a classifier would, and predicts the share of traffic.
     learner = RandomForestRegressor(
         predictionCol="score", numTrees=n_trees, maxDepth=depth, minInstancesPerNode=5, seed=SEED
     )
     with cached(both):
-        forest = learner.fit(assembler.transform(both.where(~held_out)))
-        predicted = forest.transform(assembler.transform(both.where(held_out)))
+        products = _changed_relations(both.where(~held_out), spec.names)
+        assembler = VectorAssembler(inputCols=[*spec.names, *products], outputCol="features")
+        vectors = assembler.transform(both.withColumns(products))
+        predicted = learner.fit(vectors.where(~held_out)).transform(vectors.where(held_out))
         scored = materialize(predicted.select("label", "row_id", "score"))
     auc = area_under_curve(scored, [], "score", "label").first().auc
     origin = F.when(F.col("label") == 1, "traffic").otherwise("baseline")
     return scored.select(origin.alias("origin"), "row_id", "score", F.lit(auc).cast("double").alias("auc"))
+
+
+def _changed_relations(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """Centred products of the feature pairs whose correlation differs most between the two labels.
+
+    Trees split on one feature at a time, so they find a change that shows in neither feature alone only by
+    luck. In the product it shows at once.
+    """
+    means = ", ".join(f"avg({name})" for name in names)
+    products = ", ".join(f"avg(double({a}) * {b})" for a, b in combinations_with_replacement(names, 2))
+    sides = rows.groupBy("label").agg(F.expr(f"array({means})"), F.expr(f"array({products})")).collect()
+    if len(sides) < 2:
+        return {}
+    change = np.abs(_correlations(*sides[0][1:]) - _correlations(*sides[1][1:]))
+    pairs = [pair for pair in combinations(range(len(names)), 2) if change[pair] > 0]
+    centred = [F.col(name) - (first + second) / 2 for name, first, second in zip(names, sides[0][1], sides[1][1])]
+    chosen = sorted(pairs, key=lambda pair: -change[pair])[:N_PAIRS]
+    return {f"{names[a]}_by_{names[b]}": centred[a] * centred[b] for a, b in chosen}
+
+
+def _correlations(means: list[float], mean_products: list[float]) -> np.ndarray:
+    """The upper triangle of the correlation matrix; NaN for a feature that is constant or overflows."""
+    moments = np.zeros((len(means), len(means)))
+    moments[np.triu_indices(len(means))] = mean_products
+    with np.errstate(all="ignore"):
+        covariances = moments - np.outer(means, means)
+        spreads = np.sqrt(np.diag(covariances))
+        correlations = covariances / np.outer(spreads, spreads)
+    return np.where(np.isfinite(correlations) & np.isfinite(np.outer(spreads, spreads)), correlations, np.nan)
