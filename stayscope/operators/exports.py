@@ -35,20 +35,17 @@ def check_headers(files: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
     """
     required = sql_array(spec.headers)
     occurrences = "size(filter(header, field -> field = name))"
-    return (
-        with_column_once(files, "header", header_names(F.col("header_line")))
-        .selectExpr(
-            "file_id",
-            "file_name",
-            "landed_at",
-            "size(header) AS n_expected",
-            f"forall({required}, name -> {occurrences} = 1) AS valid",
-            f"array_except({required}, header) AS missing_headers",
-            f"filter({required}, name -> {occurrences} > 1) AS doubled_headers",
-            f"filter(header, field -> NOT array_contains({required}, field)) AS extra_headers",
-            f"transform(array_append({required}, {sql_literal(spec.key_header)}), "
-            f"name -> if({occurrences} = 1, int(array_position(header, name)) - 1, null)) AS places",
-        )
+    return with_column_once(files, "header", header_names(F.col("header_line"))).selectExpr(
+        "file_id",
+        "file_name",
+        "landed_at",
+        "size(header) AS n_expected",
+        f"forall({required}, name -> {occurrences} = 1) AS valid",
+        f"array_except({required}, header) AS missing_headers",
+        f"filter({required}, name -> {occurrences} > 1) AS doubled_headers",
+        f"filter(header, field -> NOT array_contains({required}, field)) AS extra_headers",
+        f"transform(array_append({required}, {sql_literal(spec.key_header)}), "
+        f"name -> if({occurrences} = 1, int(array_position(header, name)) - 1, null)) AS places",
     )
 
 

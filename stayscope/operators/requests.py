@@ -56,34 +56,42 @@ def align_features(validated: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame
     """
     shape = f"array<struct<{', '.join(f'{sql_name(name)}: variant' for name in spec.json_names)}>>"
     picked = ", ".join(f"to_json(instance.{sql_name(name)})" for name in spec.json_names)
-    aligned = (
-        validated.withColumn("texts", top_level("instances", shape))
-        .withColumn("texts", F.expr(f"transform(texts, instance -> array({picked}))"))
-        .withColumn("vectors", F.transform("texts", lambda texts: F.transform(texts, coerced_number)))
-        .withColumn("ordered", F.sort_array(F.flatten("vectors")))
+    read = (
+        validated.withColumn("_texts", top_level("instances", shape))
+        .withColumn("_texts", F.expr(f"transform(_texts, instance -> array({picked}))"))
+        .withColumn("vectors", F.transform("_texts", lambda texts: F.transform(texts, coerced_number)))
+        .withColumn("_sorted", F.sort_array(F.flatten("vectors")))
     )
-
-    def is_bad(value: str) -> str:
-        return f"{finite_or_null_sql(value)} IS NULL"
-
-    names, present = sql_array(spec.json_names), "exists(texts, row -> row[place] IS NOT NULL)"
     # Nulls and infinities sort to the ends, so two looks spare nearly every request the search for faults.
-    faults = f"""CASE WHEN {is_bad("get(ordered, 0)")} OR {is_bad("try_element_at(ordered, -1)")} THEN struct(
-        filter({names}, (name, place) -> NOT {present}) AS missing_features,
-        filter({names}, (name, place) -> {present} AND exists(vectors, row -> {is_bad("row[place]")}))
-            AS invalid_features,
-        array_size(filter(vectors, row -> exists(row, value -> {is_bad("value")}))) AS n_bad_instances) END"""
+    has_fault = F.expr(f"{_is_bad('get(_sorted, 0)')} OR {_is_bad('try_element_at(_sorted, -1)')}")
+    aligned = F.struct("vectors", F.when(has_fault, _faults(spec)).alias("faults"))
     return (
-        with_column_once(aligned, "aligned", F.expr(f"struct(vectors, {faults} AS faults)"))
-        .drop(DOCUMENT, "texts", "vectors", "ordered")
+        with_column_once(read, "_aligned", aligned)
+        .drop(DOCUMENT, "_texts", "vectors", "_sorted")
         .selectExpr(
             "*",
-            "aligned.vectors",
-            "coalesce(aligned.faults.missing_features, array()) AS missing_features",
-            "coalesce(aligned.faults.invalid_features, array()) AS invalid_features",
-            "coalesce(aligned.faults.n_bad_instances, 0) AS n_bad_instances",
+            "_aligned.vectors",
+            "coalesce(_aligned.faults.missing, array()) AS missing_features",
+            "coalesce(_aligned.faults.invalid, array()) AS invalid_features",
+            "coalesce(_aligned.faults.n_bad, 0) AS n_bad_instances",
         )
-        .drop("aligned")
+        .drop("_aligned")
+    )
+
+
+def _is_bad(value: str) -> str:
+    return f"{finite_or_null_sql(value)} IS NULL"
+
+
+def _faults(spec: FeatureSpec) -> Column:
+    """Search a request's values feature by feature. `_texts` is null only where the key itself is absent."""
+    names = sql_array(spec.json_names)
+    present = "exists(_texts, row -> row[place] IS NOT NULL)"
+    has_gap = f"exists(vectors, row -> {_is_bad('row[place]')})"
+    return F.struct(
+        F.expr(f"filter({names}, (name, place) -> NOT {present})").alias("missing"),
+        F.expr(f"filter({names}, (name, place) -> {present} AND {has_gap})").alias("invalid"),
+        F.expr(f"array_size(filter(vectors, row -> exists(row, value -> {_is_bad('value')})))").alias("n_bad"),
     )
 
 

@@ -14,7 +14,7 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A stream runs the same plans in every batch; with room for all their code, none is compiled twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Long-running streams checkpoint small tables in every batch; let Spark drop the ones it is done with.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

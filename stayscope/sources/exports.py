@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.sources.storage import exists, require_path
-from stayscope.sources.tables import EXPORT_FILES, EXPORT_LINES
+from stayscope.sources.tables import EXPORT_FILES, EXPORT_LINES, spread
 from stayscope.sources.text_files import read_numbered_lines
 
 
@@ -20,7 +20,7 @@ class Exports:
 def read_exports(spark: SparkSession, location: str) -> Exports:
     """Read the `export_files` and `export_lines` tables in a folder, or else its files as CSV."""
     if exists(spark, EXPORT_FILES.path_in(location)):
-        return Exports(EXPORT_FILES.read_from(spark, location), EXPORT_LINES.read_from(spark, location))
+        return Exports(EXPORT_FILES.read_from(spark, location), spread(EXPORT_LINES.read_from(spark, location)))
     return read_csv_exports(spark, location)
 
 

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 # The most rows that are sent to every executor.
 MAX_BROADCAST_ROWS = 100_000
 
+# The write option behind `is_written`. It is on by default, but some clusters switch it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

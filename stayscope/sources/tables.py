@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.clock import day_start
 from stayscope.functions.literals import sql_name
-from stayscope.sources.storage import column_names, is_file, require_path
+from stayscope.sources.storage import MARK_SUCCESS, column_names, is_file, require_path
 from stayscope.sources.versioned import newest_snapshot
 from stayscope.spec import CHURN, FeatureSpec
 
@@ -118,7 +118,7 @@ def replace_table(
     if target.startswith(CATALOG_PREFIX):
         writer.saveAsTable(target.removeprefix(CATALOG_PREFIX))
     else:
-        writer.save(target)
+        writer.options(**MARK_SUCCESS).save(target)
 
 
 def replace_partitions(rows: DataFrame, path: str, partitions: Sequence[str] = ("day",)) -> None:

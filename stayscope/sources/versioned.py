@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayscope.sources.storage import column_names, is_written, local_table, matching_names
+from stayscope.sources.storage import MARK_SUCCESS, column_names, is_written, local_table, matching_names
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -101,4 +101,4 @@ class VersionedTable:
         return merged.where("_place = 1").drop("_age", "_place")
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{kind}-{version:08d}")
+        rows.write.options(**MARK_SUCCESS).mode("overwrite").parquet(f"{self.path}/{kind}-{version:08d}")

@@ -6,7 +6,7 @@ import pytest
 
 from stayscope import cli
 from stayscope.functions.sampling import in_sample
-from stayscope.sources.storage import local_table, new_folder, shared_folder
+from stayscope.sources.storage import MARK_SUCCESS, local_table, new_folder, shared_folder
 from stayscope.sources.tables import CHURN_MODELS, LOAD_RESPONSES, PREDICT_REQUESTS, read_table
 from stayscope.sources.versioned import VersionedTable
 from tests.odd_tables import HEADER, csv_line, customers, instance, request
@@ -36,6 +36,17 @@ def test_an_unfinished_version_is_not_read(spark, tmp_path):
     assert table.next_version() == 1
 
 
+def test_versions_are_found_on_a_cluster_that_writes_no_success_markers(spark, tmp_path):
+    (setting,) = MARK_SUCCESS
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    spark.conf.set(setting, "false")
+    try:
+        table.replace(local_table(spark, [(1, "kept")], SCHEMA), 0)
+    finally:
+        spark.conf.unset(setting)
+    assert dict(table.read().collect()) == {1: "kept"}
+
+
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "a").startswith(shared_folder(spark))
     assert new_folder(spark, "a") != new_folder(spark, "a")

@@ -27,7 +27,7 @@ def forget_last_commit(output: str) -> None:
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Feed a table to a stream in four parts, with a crash and a restart in the middle. Returns the output."""
+    """Feed a table to a stream in four parts, with a crash after the first and the third. Returns the output."""
 
     def run(table: tables.Table, job, *inputs: str, order=None, **options) -> str:
         rows = odd_tables()[table]
@@ -38,9 +38,9 @@ def deliver(spark, tmp_path):
         source, output = tmp_path / "source", str(tmp_path / "output")
         for part in range(4):
             write_rows(source / f"part-{part}.parquet", table.schema, rows[part * size : (part + 1) * size])
-            if part % 2:
+            if part != 1:
                 job(spark, str(source), *inputs, output, pace=ONE_FILE_AT_A_TIME, **options).awaitTermination()
-            if part == 1:
+            if part in (0, 2):
                 forget_last_commit(output)
         return output
 
