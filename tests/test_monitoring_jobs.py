@@ -6,11 +6,13 @@ import pytest
 
 from stayscope.operators.baseline import Baseline, summarize
 from stayscope.operators.drift import feature_skew
+from stayscope.operators.responses import check_responses, outcome_counts
+from stayscope.operators.service_levels import error_rate, slo_verdict
 from stayscope.plans import backfill, monitoring, serving
 from stayscope.queries import monitoring as monitoring_queries
 from stayscope.queries.common_sql import sampled
 from stayscope.queries.monitoring_sql import DAILY_METRICS
-from stayscope.queries.service_levels_sql import RESPONSE_CHECKS
+from stayscope.queries.service_levels_sql import PASS_COUNTS, RESPONSE_CHECKS, RUN_VERDICTS
 from stayscope.queries.traffic_sql import CORRECTED_SUMMARIES
 from stayscope.sources.tables import ALERT_THRESHOLDS, CHURN_MODELS, CUSTOMER_FEATURES, LOAD_RESPONSES, TRAFFIC_LOG
 from tests.helpers import assert_matches_sql, rows_of, write_rows
@@ -125,3 +127,12 @@ def test_runs_exactly_on_a_limit_fail_and_failed_responses_are_kept(spark, odd_d
         FROM load_responses JOIN ({RESPONSE_CHECKS}) USING (response_id) WHERE NOT passed"""
     kept = spark.read.parquet(f"{tmp_path}/failed").select("response_id", "http_status", "body")
     assert_matches_sql(kept, odd_data, failed)
+
+
+def test_a_whole_log_can_be_judged_as_one_run(spark, odd_data):
+    checked = check_responses(LOAD_RESPONSES.read_from(spark, odd_data))
+    one_run = """WITH load_responses AS (SELECT * REPLACE (0 AS run_id) FROM main.load_responses)
+        SELECT * EXCLUDE (run_id)"""
+    assert_matches_sql(slo_verdict(checked, []), odd_data, f"{one_run} FROM ({RUN_VERDICTS})")
+    assert_matches_sql(outcome_counts(checked), odd_data, f"{one_run} FROM ({PASS_COUNTS})")
+    assert error_rate(checked).first().error_rate == slo_verdict(checked, []).first().error_rate
