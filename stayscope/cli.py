@@ -1,7 +1,6 @@
 """The command line: `python -m stayscope <job> …`. A job's parameters are its arguments and options."""
 
 import argparse
-import dataclasses
 import inspect
 import logging
 import types
@@ -102,5 +101,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.awaitTermination()
     elif isinstance(result, DataFrame):
         result.show()
-    elif isinstance(result, str) or dataclasses.is_dataclass(result):
+    elif result is not None:
         print(result)

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,15 @@ class Training:
     validation_accuracy: float
     n_read: int
     n_set_aside: int
-    scored: DataFrame
+    scored: DataFrame = field(repr=False)
+
+
+@dataclass(frozen=True)
+class FitReport:
+    folder: str
+    n_rows: int
+    iterations: int
+    converged: bool
 
 
 def new_run_id() -> str:
@@ -85,14 +93,13 @@ def fit_full_model(
     c: float = PENALTY_C,
     max_iter: int = MAX_ITERATIONS,
     spec: FeatureSpec = CHURN,
-) -> str:
-    """Fit on all usable rows and save the coefficients in a new folder under `models_dir`, which is returned."""
+) -> FitReport:
+    """Fit on all usable rows and save the coefficients in a new folder under `models_dir`."""
     fit = fit_logistic(feature_table_scan(spark, feature_table, spec), spec, c, max_iter)
-    outcome = "converged" if fit.converged else "did not converge"
-    log.info("The fit on %d rows %s in %d iterations", fit.n_rows, outcome, fit.passes)
-    folder = f"{models_dir}/{new_run_id()}"
-    save_model(spark, fit.model, folder)
-    return folder
+    report = FitReport(f"{models_dir}/{new_run_id()}", fit.n_rows, fit.passes, fit.converged)
+    save_model(spark, fit.model, report.folder)
+    log.info("Saved the model: %s", report)
+    return report
 
 
 def train_segment_models(spark: SparkSession, feature_table: str, target: str, spec: FeatureSpec = CHURN) -> DataFrame:
@@ -112,7 +119,7 @@ def retrain_and_compare(
     incumbent = load_model(spark, model, spec)
     known = require_columns(feature_table_scan(spark, feature_table, spec), [spec.key]).select(spec.key)
     rows = export_rows(read_exports(spark, exports), spec).where(F.col(spec.key).isNotNull() & is_usable(spec))
-    challenger = load_model(spark, fit_full_model(spark, feature_table, models_dir, spec=spec), spec)
+    challenger = load_model(spark, fit_full_model(spark, feature_table, models_dir, spec=spec).folder, spec)
     # Repeated lines are folded before the join, so that one flooding customer cannot swamp a task.
     folded = rows.groupBy(spec.key, *spec.columns).agg(F.count("*").alias("n_copies"))
     return compare_models(folded.join(known, spec.key, "left_anti"), incumbent, challenger, "n_copies", spec)
@@ -125,7 +132,7 @@ def training_serving_check(
 
     A row `passed` if its response has status 200 and one prediction, with a 0/1 class and a probability.
     """
-    model = load_model(spark, fit_full_model(spark, feature_table, models_dir, spec=spec), spec)
+    model = load_model(spark, fit_full_model(spark, feature_table, models_dir, spec=spec).folder, spec)
     table = spread(feature_table_scan(spark, feature_table, spec))
     key = [spec.key] if spec.key in table.columns else []
     requests = build_requests(table, spec).select(*key, "body")

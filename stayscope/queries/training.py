@@ -52,8 +52,8 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved coefficients of a model fitted on the whole feature table."""
-    folder = training.fit_full_model(spark, CUSTOMER_FEATURES.path_in(data_dir), new_folder(spark, "models"))
-    return spark.read.schema(COEFFICIENTS_SCHEMA).parquet(folder)
+    report = training.fit_full_model(spark, CUSTOMER_FEATURES.path_in(data_dir), new_folder(spark, "models"))
+    return spark.read.schema(COEFFICIENTS_SCHEMA).parquet(report.folder)
 
 
 def penalty_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,9 @@ def test_unusable_rows_are_kept_with_their_reason(spark, odd_data, tmp_path):
 
 
 def test_each_full_fit_gets_a_folder_of_its_own(spark, odd_data, tmp_path):
-    folders = {training.fit_full_model(spark, CUSTOMER_FEATURES.path_in(odd_data), str(tmp_path)) for _ in range(2)}
-    assert {Path(folder).parent for folder in folders} == {tmp_path} and len(folders) == 2
+    first, second = (training.fit_full_model(spark, CUSTOMER_FEATURES.path_in(odd_data), str(tmp_path)) for _ in "ab")
+    assert first.folder != second.folder and Path(first.folder).parent == tmp_path
+    assert (first.n_rows, first.converged) == (441, True)
 
 
 def test_a_model_with_features_in_another_order_is_refused(spark, tmp_path):
