@@ -19,6 +19,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The text as Python can read it: null as empty, and U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else. For pure ASCII, `lower` does the same as `translate` but faster."""
     is_ascii = F.octet_length(text) == F.length(text)

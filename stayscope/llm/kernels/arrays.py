@@ -37,7 +37,8 @@ def byte_sizes(texts: pa.Array) -> np.ndarray:
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an array of strings without nulls, and the offsets of the strings in them."""
-    _, offsets, data = texts.cast(pa.large_binary()).slice(0).buffers()
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 

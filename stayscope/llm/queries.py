@@ -3,15 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.llm.bpe import encode
 from stayscope.llm.exact_dedup import mark_copies
+from stayscope.llm.expressions import fold_of
+from stayscope.llm.language_id import fit_language_model, identify_languages
 from stayscope.llm.line_frequency import remove_frequent_lines
+from stayscope.llm.packing import pack_pieces, token_pieces
 from stayscope.llm.sharding import assign_shards, fill_table, write_shards
 from stayscope.llm.simhash import group_near_copies
-from stayscope.llm.tables import read_documents
+from stayscope.llm.tables import DOCUMENTS, LABELS, read_documents, tokenizer_file
 from stayscope.llm.text_measures import measure_texts
+from stayscope.llm.toxicity import fit_toxicity_model, score_toxicity
+from stayscope.llm.vocabulary import load_vocabulary
 from stayscope.sources.storage import new_folder
 
 N_SHARDS = 64
+REVERSIBLE_TOKENIZER = "byte_bpe_50k.json"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +36,31 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_copies(read_documents(spark, data_dir))
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, and give the number of its tokens and digests of the ids and the text."""
+    vocabulary = load_vocabulary(tokenizer_file(REVERSIBLE_TOKENIZER))
+    return encode(read_documents(spark, data_dir), vocabulary, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the sequences of 4,096 tokens, with a checksum of its ids."""
+    vocabulary = load_vocabulary(tokenizer_file(PACKING_TOKENIZER))
+    pieces = token_pieces(read_documents(spark, data_dir), vocabulary, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by a model of three quarters of them; `held_out` marks the other quarter."""
+    docs = read_documents(spark, data_dir).withColumn("held_out", fold_of(4).eqNullSafe(2))
+    identified = identify_languages(docs, fit_language_model(docs.where(~F.col("held_out"))))
+    return identified.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many have the same text and which of them stays."""
     return mark_copies(read_documents(spark, data_dir))
@@ -37,3 +71,15 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = assign_shards(read_documents(spark, data_dir), fill_table(range(N_SHARDS)))
     written = write_shards(placed, new_folder(spark, "shards"))
     return written.select("doc_id", "slot", "shard", F.octet_length("text").cast("long").alias("text_bytes"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a model of two thirds of the labels; `held_out` marks the other third."""
+    held_out = fold_of(3).eqNullSafe(1)
+    model = fit_toxicity_model(DOCUMENTS.read_from(spark, data_dir), LABELS.read_from(spark, data_dir).where(~held_out))
+    return score_toxicity(read_documents(spark, data_dir), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        F.col("is_toxic").cast("int").alias("predicted"),
+    )
