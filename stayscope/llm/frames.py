@@ -1,5 +1,7 @@
 """Steps on DataFrames that several operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def with_fields(rows: DataFrame, value: Column, **fields: str) -> DataFrame:
     return with_column_once(rows, name, value).withColumns(columns).drop(name)
 
 
+def where_once(rows: DataFrame, value: Column, condition: Callable[[Column], Column]) -> DataFrame:
+    """The rows, unchanged, whose costly `value` meets a condition. The value is computed once per row."""
+    name = unused_name(rows, "result")
+    return with_column_once(rows, name, value).where(condition(F.col(name))).drop(name)
+
+
 def look_up(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join narrow rows with hot keys to a table: by broadcast if a count shows it to be small, else salted.
 

@@ -14,15 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.llm.expressions import valid_text
-from stayscope.llm.frames import look_up, with_fields
-from stayscope.llm.kernels.languages import (
-    UNDETERMINED,
-    WHOLE_WORDS,
-    GainTable,
-    LanguageModel,
-    count_features,
-    identify,
-)
+from stayscope.llm.frames import look_up, where_once, with_fields
+from stayscope.llm.kernels.languages import WHOLE_WORDS, GainTable, LanguageModel, count_features, identify
 from stayscope.sources.storage import stage
 
 # Something unseen counts as this many times rarer than the rarest thing that a model keeps.
@@ -67,20 +60,28 @@ def fit_language_model(
     return _model_of(entries.toArrow(), min_share / _UNSEEN_FACTOR)
 
 
+def _identified(model: LanguageModel) -> Column:
+    @F.arrow_udf("lang string, score double")
+    def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from identify(batches, model)
+
+    return identified(valid_text())
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its confidence `lang_score`, from 0 to 1. Only the text is looked at, and all of it.
 
     A text that is null or has no letter gets `und` and 0, and so does every text if the model has no language.
     Of tied languages the first in the alphabet wins. A text of which nothing is known scores at most 0.5.
     """
+    return with_fields(docs, _identified(model), lang_pred="lang", lang_score="score")
 
-    @F.arrow_udf("lang string, score double")
-    def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from identify(batches, model)
 
-    return with_fields(docs, identified(valid_text()), lang_pred="lang", lang_score="score")
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+    """The rows, unchanged, whose language has a confidence above `min_score`.
 
-
-def is_identified(min_score: float = 0.5) -> Column:
-    """Whether a row from `identify_languages` has a language with a confidence above `min_score`."""
-    return (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") > min_score)
+    A model without languages can rule out nothing, so then only the texts without a letter go.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return where_once(docs, _identified(model), lambda found: found.score > min_score)

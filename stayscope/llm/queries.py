@@ -7,6 +7,7 @@ from stayscope.llm.bpe import encode
 from stayscope.llm.exact_dedup import mark_copies
 from stayscope.llm.expressions import fold_of
 from stayscope.llm.language_id import fit_language_model, identify_languages
+from stayscope.llm.licenses import fit_license_model, scan_licenses
 from stayscope.llm.line_frequency import remove_frequent_lines
 from stayscope.llm.packing import pack_pieces, token_pieces
 from stayscope.llm.sharding import assign_shards, fill_table, write_shards
@@ -83,3 +84,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         F.col("is_toxic").cast("int").alias("predicted"),
     )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, the strictest of their terms, and the evidence per paragraph."""
+    scanned = scan_licenses(read_documents(spark, data_dir), fit_license_model(DOCUMENTS.read_from(spark, data_dir)))
+    return scanned.select("doc_id", "licenses", "license_terms", "license_findings")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.llm.expressions import valid_text
-from stayscope.llm.frames import with_fields
+from stayscope.llm.frames import where_once, with_fields
 from stayscope.llm.kernels.toxicity import (
     ToxicityModel,
     as_lists,
@@ -142,15 +142,23 @@ def fit_toxicity_model(
     return ToxicityModel(keys[used], weights.reshape(-1, 2)[used].ravel(), intercept)
 
 
+def _toxicity(model: ToxicityModel) -> Column:
+    @F.arrow_udf("double")
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from score_texts(batches, model)
+
+    return scored(valid_text())
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add `toxicity`, from 0 to 1, and `is_toxic`, which is true from `threshold` on. There is no shuffle.
 
     Only the text is looked at, and all of it. A null or empty text gets the model's lowest score.
     """
+    scores = with_fields(docs, F.struct(_toxicity(model).alias("score")), toxicity="score")
+    return scores.withColumn("is_toxic", F.col("toxicity") >= threshold)
 
-    @F.arrow_udf("double")
-    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from score_texts(batches, model)
 
-    scores = with_fields(docs, F.struct(scored(valid_text()).alias("score")), toxicity="score")
-    return scores.withColumn("is_toxic", F.col("toxicity") >= threshold)
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows, unchanged, that score below `threshold`."""
+    return where_once(docs, _toxicity(model), lambda score: score < threshold)
