@@ -57,9 +57,13 @@ class Words:
         return ((self._sums[starts + sizes] - self._sums[starts]) * self._inverse_powers[starts]).view(np.int64)
 
     def ngrams(self, words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every stretch of `n` characters in these distinct words: its word and its hash."""
-        counts = np.maximum(self.sizes[words] - n + 1, 0)
-        return np.repeat(words, counts), self._hashes(ranges(self._starts[words], counts), n)
+        """Every stretch of `n` characters in these distinct words: its word and its hash.
+
+        A space alone is left out, since every word of every script has it.
+        """
+        margin = int(n == 1)
+        counts = np.maximum(self.sizes[words] - 2 * margin - n + 1, 0)
+        return np.repeat(words, counts), self._hashes(ranges(self._starts[words] + margin, counts), n)
 
     def stems(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The first `n` letters of each distinct word that has as many: its word and their hash."""
