@@ -74,8 +74,11 @@ def solve(
 ) -> list[Fit]:
     """Minimise all problems together, with one pass over `design` per iteration. Cache it beforehand.
 
+    Every pass uses all rows and counts against `max_iter`, also the first, which finds the starting point.
     Once a problem has converged, rows that only it needs are no longer handed to Python.
     """
+    if max_iter < 1:
+        raise ValueError(f"A fit takes at least one iteration, not {max_iter}")
     searches = [newton.Search(problem) for problem in problems]
 
     def rows_for(numbers: Iterable[int]) -> DataFrame:
@@ -86,7 +89,7 @@ def solve(
     for number, sums in _add_up(rows_for(range(len(problems))), proposal).items():
         searches[number].start_from(sums)
     no_rows = newton.no_sums(len(spec.features) + 1)
-    passes = 0
+    passes = 1
     while passes < max_iter and (active := [n for n, search in enumerate(searches) if not search.converged]):
         task = partial(newton.task_sums, {n: problems[n] for n in active}, {n: searches[n].weights for n in active})
         totals = _add_up(rows_for(active), task)

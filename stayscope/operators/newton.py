@@ -12,9 +12,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# How many of its rows a task uses to propose a starting point. Later passes use all rows.
-_START_ROWS = 100_000
-_START_STEPS = 100
+# In the first pass, a task holds about this many rows at a time and takes at most this many steps on them.
+_BLOCK_ROWS = 200_000
+_BLOCK_STEPS = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,7 +81,8 @@ class Search:
     def start_from(self, sums: np.ndarray) -> None:
         """Begin at the minimum of the tasks' added-up quadratic models, given as sums at the centre."""
         _, gradient, hessian = self._penalised(sums)
-        self.weights = self.problem.centre - _solve(hessian, gradient)
+        self.n_rows = int(sums[0])
+        self.weights = self._origin = self.problem.centre - _solve(hessian, gradient)
 
     def advance(self, sums: np.ndarray) -> None:
         objective, gradient, hessian = self._penalised(sums)
@@ -90,7 +91,7 @@ class Search:
             # All-zero weights lose ln 2 on every row. A start that does worse is given up for them.
             at_zero = math.inf if self.problem.centre.any() else self.problem.c * self.n_rows * math.log(2)
             if objective > at_zero and self.weights.any():
-                self.weights = self.problem.centre
+                self.weights = self._origin = self.problem.centre
                 return
         elif not self._is_good_enough(probe := _Probe(self._length, objective, gradient @ self._step)):
             self._cut_back(probe)
@@ -168,27 +169,34 @@ def task_sums(
 
 
 def task_proposal(problems: dict[int, Problem], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's quadratic model of each loss, taken around the minimum for its own first rows.
+    """One task's quadratic model of each loss: the sum, over all its rows block by block, of the model around
+    each block's own minimum.
 
     Added over all tasks, these put the start so near the true minimum that half the passes are saved.
     """
-    held: dict[int, list[np.ndarray]] = {}
-    n_held = 0
-    for group, rows in _blocks(batches):
-        if n_held < _START_ROWS:
-            held.setdefault(group, []).append(rows)
-            n_held += len(rows)
-    sums = {}
-    for number, problem in problems.items():
-        blocks = [rows for group in problem.groups for rows in held.get(group, ())]
-        if blocks:
-            sums[number] = _quadratic_model(problem, blocks)
+    sums: dict[int, np.ndarray] = {}
+    for held in _held_rows(batches):
+        for number, problem in problems.items():
+            if blocks := [rows for group in problem.groups for rows in held.get(group, ())]:
+                sums[number] = sums.get(number, 0) + _quadratic_model(problem, blocks)
     yield from _as_batch(sums)
 
 
+def _held_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[int, list[np.ndarray]]]:
+    """All rows by group, as many at a time as a task may hold."""
+    held, n_held = {}, 0
+    for group, rows in _blocks(batches):
+        held.setdefault(group, []).append(rows)
+        n_held += len(rows)
+        if n_held >= _BLOCK_ROWS:
+            yield held
+            held, n_held = {}, 0
+    yield held
+
+
 def _quadratic_model(problem: Problem, blocks: list[np.ndarray]) -> np.ndarray:
     search = Search(problem)
-    for _ in range(_START_STEPS):
+    for _ in range(_BLOCK_STEPS):
         weights = search.weights
         sums = sum(row_sums(rows, weights) for rows in blocks)
         search.advance(sums)

@@ -3,11 +3,12 @@
 import logging
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stayscope import CHURN, FeatureSpec, Field, Model
-from stayscope.operators import fitting
+from stayscope.operators import fitting, newton
 from stayscope.operators.fitting import Belief, adjust, fit_logistic, fit_segments
 from stayscope.queries import training
 from stayscope.queries.common_sql import COMPLETE, FEATURES, USABLE
@@ -74,6 +75,19 @@ def test_the_iteration_limit_is_kept_and_reported(spark, caplog):
     assert "not converged" in caplog.text
 
 
+def test_the_first_pass_uses_every_block_of_a_task(monkeypatch):
+    monkeypatch.setattr(newton, "_BLOCK_ROWS", 500)
+    x, y = as_arrays(customers(4000))
+    columns = [np.zeros(len(y), int), 2.0 * y - 1, *x.T]
+    batches = pa.table(columns, names=list("abcdefghijklmno")).to_batches(max_chunksize=250)
+    problem = fitting.ridge_problem(CHURN, 1.0)
+    (proposal,) = newton.task_proposal({0: problem}, batches)
+    search = newton.Search(problem)
+    search.start_from(proposal["value"].to_numpy())
+    assert search.n_rows == 4000
+    assert objective(x, y, search.best) < 1.02 * objective(x, y, exact_minimiser(x, y))
+
+
 @pytest.mark.parametrize("condition", ["churn = 1", "false"])
 def test_fitting_needs_both_classes(spark, condition):
     with pytest.raises(ValueError, match="both classes"):
