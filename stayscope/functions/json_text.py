@@ -1,11 +1,18 @@
 """Strict JSON on Spark's variant type, which keeps numbers, strings, booleans and nulls apart."""
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayscope.functions import json_limits
 from stayscope.functions.once import with_column_once
 
+# The tasks get this small module along with their work, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(json_limits)
+
 DOCUMENT = "_document"
+LAST_KEY_COUNTS = "spark.sql.variant.allowDuplicateKeys"
 
 _QUOTED_NUMBER = r'\A"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"\z'
 
@@ -14,15 +21,27 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Parse `text` into the `DOCUMENT` column, null if it is anything but exactly one strict JSON value.
 
     Of a repeated key the last counts. Spark offers that only as a session setting, which is switched on
-    here and must stay on until the result has been computed.
+    here and must stay on until the result has been computed. Spark's parser also refuses valid JSON beyond
+    its size limits, so the few refused texts that are long enough for that get a second reading in Python.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    rows.sparkSession.conf.set(LAST_KEY_COUNTS, "true")
     # Spark stops reading after the first value and would accept trailing text. So the text is parsed as
     # the first of two array elements; the second, a hash of the text, is found only if nothing trails.
     seal = F.xxhash64(text)
     parsed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.when(F.try_variant_get(DOCUMENT, "$[1]", "bigint") == seal, F.col(DOCUMENT))
-    return with_column_once(rows.withColumn(DOCUMENT, parsed), DOCUMENT, intact)
+    first_reading = with_column_once(rows.withColumn(DOCUMENT, parsed), DOCUMENT, intact)
+
+    @F.arrow_udf("string")
+    def within_limits(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return texts.cast(pa.string())
+        return pa.array([text and json_limits.within_limits(text) for text in texts.to_pylist()], pa.string())
+
+    doubtful = F.col(DOCUMENT).isNull() & (F.octet_length(text) >= json_limits.SHORTEST_AFFECTED)
+    rewritten = within_limits(F.when(doubtful, F.make_valid_utf8(text)))
+    second_reading = F.try_parse_json(F.concat(F.lit("["), rewritten, F.lit("]")))
+    return with_column_once(first_reading, DOCUMENT, F.coalesce(DOCUMENT, second_reading))
 
 
 def top_level(key: str, data_type: str) -> Column:

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from stayscope import CHURN, Model
+from stayscope.functions.json_limits import within_limits
 from stayscope.operators.requests import (
     build_batched_requests,
     build_requests,
@@ -180,3 +181,27 @@ def test_batches_are_full_consecutive_and_complete(spark, data_dir):
 def test_batch_size_must_be_positive(spark, odd_data):
     with pytest.raises(ValueError, match="batch"):
         build_batched_requests(CUSTOMER_FEATURES.read_from(spark, odd_data), batch_size=0)
+
+
+def test_valid_bodies_beyond_the_limits_of_the_parser_are_answered(spark):
+    oversized = [
+        instance(extra="1" * 1001),
+        instance(extra="[" * 1000 + "]" * 1000),
+        instance(extra='{"a":' * 50_000 + "1" + "}" * 50_000),
+        instance(extra='"' + "x" * 21_000_000 + '"'),
+        instance(**{"k" * 60_000: "1"}),
+        instance(Age="30." + "0" * 1100),
+        instance(Age='"30.' + "0" * 21_000_000 + '"'),
+    ]
+    faulty = [instance(Age="1" * 1001), instance(extra="[" * 1000 + "]" * 999), instance(extra="0" * 1001)]
+    table = local_table(spark, list(enumerate(map(request, [instance(Age="30"), *oversized, *faulty]))), "id int, body string")
+    plain, *rest = predict_requests(check_requests(table), MODEL).select("id", "error_code", "predictions").collect()
+    assert [row.predictions for row in rest[: len(oversized)]] == [plain.predictions] * len(oversized)
+    assert [row.error_code for row in rest[len(oversized) :]] == ["invalid_value", "malformed_json", "malformed_json"]
+
+
+def test_the_second_reading_accepts_exactly_strict_json():
+    for body in [*damaged_bodies(5000), *filter(None, ODD_BODIES), "[]", "[,]", "[1,]", "{}", '{"a"}', "1 2", "[}", " "]:
+        rewritten = within_limits(body)
+        assert (rewritten is None) == (outcome(body)[0] == "malformed_json"), body
+        assert outcome(rewritten) == outcome(body), body
