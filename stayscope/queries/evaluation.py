@@ -1,11 +1,13 @@
 """How well the saved models do."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators import evaluation
 from stayscope.operators.scoring import live_accuracy, shadow_comparison
 from stayscope.queries.inputs import newest_in, tables_in
-from stayscope.sources.models import all_models, newest_models
+from stayscope.sources.models import measure_all_models, newest_models
 from stayscope.sources.storage import local_table
 from stayscope.sources.tables import CHURN_MODELS, CUSTOMER_FEATURES, MODEL_DEPLOYMENTS, TRAFFIC_LOG
 
@@ -13,19 +15,19 @@ from stayscope.sources.tables import CHURN_MODELS, CUSTOMER_FEATURES, MODEL_DEPL
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's accuracy on the labelled feature table."""
     table, registry = tables_in(spark, data_dir, CUSTOMER_FEATURES, CHURN_MODELS)
-    return evaluation.accuracy_by_model(table, all_models(registry))
+    return measure_all_models(registry, partial(evaluation.accuracy_by_model, table))
 
 
 def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's exact AUC and log loss, which say more than accuracy when few customers churn."""
     table, registry = tables_in(spark, data_dir, CUSTOMER_FEATURES, CHURN_MODELS)
-    return evaluation.auc_by_model(table, all_models(registry))
+    return measure_all_models(registry, partial(evaluation.auc_by_model, table))
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved model's probabilities match the observed churn rates."""
     table, registry = tables_in(spark, data_dir, CUSTOMER_FEATURES, CHURN_MODELS)
-    return evaluation.calibration(table, all_models(registry))
+    return measure_all_models(registry, partial(evaluation.calibration, table))
 
 
 def confusion_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

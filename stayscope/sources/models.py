@@ -4,19 +4,22 @@ A training run saves a *coefficient table*, one row per term in model order. A *
 model version, with the columns `model_id`, `created_at`, `intercept` and `w_<feature>`.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.model import Model
-from stayscope.sources.storage import local_table
+from stayscope.sources.storage import local_table, materialize
 from stayscope.sources.tables import read_table, replace_table
 from stayscope.spec import CHURN, FeatureSpec
 
 INTERCEPT = "(intercept)"
 COEFFICIENTS_SCHEMA = "ordinal int, term string, weight double"
 
-# Models are compared inside one query plan; this bounds what is collected for that.
-MAX_COMPARED_MODELS = 1_000
+# Models are scored as constants of a query plan; this many share one plan and one scan.
+MODELS_PER_WAVE = 500
 
 
 def coefficient_table(spark: SparkSession, model: Model) -> DataFrame:
@@ -53,11 +56,15 @@ def newest_model(registry: DataFrame, spec: FeatureSpec = CHURN) -> Model:
     return models[0]
 
 
-def all_models(registry: DataFrame, spec: FeatureSpec = CHURN) -> list[Model]:
-    models = newest_models(registry, MAX_COMPARED_MODELS + 1, spec)
-    if len(models) > MAX_COMPARED_MODELS:
-        raise ValueError(f"Compare at most {MAX_COMPARED_MODELS} models at once; filter the registry")
-    return models
+def measure_all_models(
+    registry: DataFrame, measure: Callable[[list[Model]], DataFrame], spec: FeatureSpec = CHURN
+) -> DataFrame:
+    """The rows that `measure` gives for every model of the registry, which it gets in waves of bounded size."""
+    results, models = [], newest_models(registry, MODELS_PER_WAVE, spec)
+    while len(models) == MODELS_PER_WAVE:
+        results.append(materialize(measure(models)))
+        models = newest_models(registry.where(F.col("model_id") < models[-1].model_id), MODELS_PER_WAVE, spec)
+    return reduce(DataFrame.unionByName, results, measure(models))
 
 
 def _registered_model(row: Row, spec: FeatureSpec) -> Model:
