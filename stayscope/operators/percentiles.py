@@ -3,10 +3,14 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.operators.ordering import running_totals
+from stayscope.sources.storage import materialize
+
+# A group with up to this many distinct values is sorted by one task. A larger one is cut into ranges.
+LOCAL_SORT_VALUES = 200_000
 
 
 def exact_percentiles(
@@ -26,7 +30,7 @@ def exact_percentiles(
         F.count(value).alias("n"), *(F.count_if(condition).alias(name) for name, condition in tallies.items())
     )
     return (
-        running_totals(distinct, by, [value], ["n"])
+        _with_positions(materialize(distinct), by, value)
         .groupBy(*by)
         .agg(
             F.sum("n").alias("n_values"),
@@ -39,6 +43,18 @@ def exact_percentiles(
     )
 
 
+def _with_positions(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Add `n_upto` and `n_total` as `running_totals` does, but pay for its range cut only in the large groups."""
+    counts = counts.withColumn("_group", F.struct(F.lit(0).alias("_all"), *by))
+    large = counts.groupBy("_group").count().where(F.col("count") > LOCAL_SORT_VALUES).select("_group")
+    group = Window.partitionBy(*by or ["_group"])
+    totals = {"n_upto": F.sum("n").over(group.orderBy(value)), "n_total": F.sum("n").over(group)}
+    if large.isEmpty():
+        return counts.withColumns(totals)
+    in_ranges = running_totals(counts.join(large, "_group", "left_semi"), by, [value], ["n"])
+    return counts.join(large, "_group", "left_anti").withColumns(totals).unionByName(in_ranges)
+
+
 def _interpolated(value: str, quantile: float) -> Column:
     # The position is kept as a fraction: in doubles, 0.95·(n − 1) can fall just short of a whole number
     # and pull a percentile that is exactly on a limit below it.

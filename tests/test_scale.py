@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from stayscope.operators import requests
+from stayscope.operators import percentiles, requests
 from stayscope.operators.evaluation import decile_lift
 from stayscope.operators.fitting import fit_logistic
 from stayscope.operators.joins import salted_join
@@ -88,14 +88,16 @@ def test_a_row_with_very_many_copies_is_unfolded_by_many_tasks(spark):
 )
 def test_a_request_is_parsed_and_read_once(spark, odd_data, query):
     plan = plan_of(query(spark, odd_data))
-    assert plan.count("parseJson") == 1
+    # Once for every body, and once for what comes back from the second reading of an oversized one.
+    assert plan.count("parseJson") == 2 and plan.count("ArrowEvalPython") == 1
     assert plan.count("Customer_Value,VariantType") == 1
     assert plan.count("RLIKE") == 1
 
 
-def test_checking_requests_needs_no_shuffle_and_no_python(spark, odd_data):
+def test_checking_requests_needs_no_shuffle_and_shows_python_only_long_refused_bodies(spark, odd_data):
     plan = plan_of(requests.check_requests(PREDICT_REQUESTS.read_from(spark, odd_data)))
-    assert "Exchange" not in plan and "Python" not in plan
+    assert "Exchange" not in plan and plan.count("EvalPython") == 1
+    assert re.search(r"within_limits\(CASE WHEN \(isnull\(_document#\d+\) AND \(octet_length\(body#\d+\) >= 1000", plan)
 
 
 def test_each_task_cuts_its_rows_to_the_top_before_the_shuffle(spark, odd_data):
@@ -147,3 +149,12 @@ def test_results_survive_tasks_that_fail_half_way(spark, odd_data):
     assert fit_logistic(flaky).model.coefficients == pytest.approx(model.coefficients)
     assert_same_rows(rows_of(decile_lift(flaky, model)), rows_of(decile_lift(steady, model)))
     assert_same_rows(*(rows_of(stratified_split(rows, "churn", None)) for rows in (flaky, steady)))
+
+
+@pytest.mark.usefixtures("many_ranges")
+@pytest.mark.parametrize("limit", [0, 30])
+def test_percentiles_are_the_same_when_some_or_all_groups_are_cut_into_ranges(spark, odd_data, monkeypatch, limit):
+    monkeypatch.setattr(percentiles, "LOCAL_SORT_VALUES", limit)
+    assert_matches_sql(service_levels.judge_load_tests(spark, odd_data), odd_data, service_levels_sql.RUN_VERDICTS)
+    result = service_levels.latency_percentiles(spark, odd_data)
+    assert_matches_sql(result, odd_data, service_levels_sql.LATENCY_PERCENTILES)
