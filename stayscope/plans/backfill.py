@@ -52,7 +52,7 @@ def backfill_late_rows(spark: SparkSession, traffic: str, output: str) -> None:
     merged = DailyLog(spark, f"{output}/late_rows", f"log_id bigint, day date, {CHURN.features_ddl}")
     with cached(_distinct_rows(spark, traffic, late=True)) as late:
         days = [day for (day,) in late.select("day").distinct().collect()]
-        merged.append_new(late, "log_id", merged.next_batch_id())
+        merged.append_new(late, "log_id", days)
     if days:
         _set_part(table, "late", merged.read(days), table.next_version())
 

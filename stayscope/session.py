@@ -18,7 +18,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Long-running streams checkpoint small tables in every batch; let Spark drop the ones it is done with.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # One row of state per customer need not fit in the executors' heaps.
+    # A key per row and a row per customer need not fit in the executors' heaps, and a batch saves only its changes.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -6,6 +6,7 @@ from stayscope.model import Model
 from stayscope.operators.baseline import Baseline
 from stayscope.sources.storage import is_written
 from stayscope.sources.tables import CATALOG_PREFIX, read_table, read_written, replace_table, require_columns
+from stayscope.sources.versioned import VersionedTable
 from stayscope.spec import CHURN, FeatureSpec
 
 
@@ -28,3 +29,9 @@ def load_baseline(spark: SparkSession, source: str, spec: FeatureSpec = CHURN) -
     if not source.startswith(CATALOG_PREFIX) and is_written(spark, f"{source}/histograms"):
         return Baseline.from_histograms(spark.read.parquet(f"{source}/histograms"), spec)
     return Baseline.of(require_columns(read_table(spark, source, "baseline"), spec.names), spec)
+
+
+def summary_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Daily summaries of traffic on a baseline's scale, as the monitoring stream keeps them."""
+    schema = "day date, feature string, bin string, n_rows bigint, deviation_sum double, attribution_sum double"
+    return VersionedTable(spark, path, schema, ["day", "feature", "bin"])

@@ -1,24 +1,18 @@
-"""An append-only Parquet table, organised by day, that takes each batch and each key exactly once."""
+"""An append-only Parquet table, organised by day, that takes each batch exactly once."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.sources.storage import cached, column_names, exists, local_table, matching_names
+from stayscope.sources.storage import column_names, exists, local_table, matching_names
 from stayscope.sources.tables import replace_partitions
 
 
 @dataclass(frozen=True)
 class DailyLog:
-    """Rows lie under `<day>=…/batch_id=…`, so a batch that is run again replaces its own files.
-
-    Copies of a row fall on the same day. A repeated key is therefore found by reading the key column of
-    the days that a batch touches: no streaming state grows with the log, and no copy can come too late.
-    """
+    """Rows lie under `<day>=…/batch_id=…`, so a batch that is run again replaces its own files."""
 
     spark: SparkSession
     path: str
@@ -56,23 +50,10 @@ class DailyLog:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), self.path, [self.day, "batch_id"])
 
-    def append_new(self, rows: DataFrame, key: str, batch_id: int) -> None:
-        """Append the rows whose key no earlier batch stored. `rows` itself must hold no copies."""
-        if not exists(self.spark, self.path):
-            self.append(rows, batch_id)
-            return
-        with self.marking_new(rows, key, batch_id) as marked:
-            self.append(marked.where("is_new").drop("is_new"), batch_id)
+    def append_new(self, rows: DataFrame, key: str, days: list[date]) -> None:
+        """For a batch job: append the rows whose key is not stored yet. `rows` holds no copies and lies in `days`.
 
-    @contextmanager
-    def marking_new(self, rows: DataFrame, key: str, batch_id: int) -> Iterator[DataFrame]:
-        """The rows, cached, with `is_new`: whether no earlier batch stored their key."""
-        with cached(rows):
-            if not exists(self.spark, self.path):
-                yield rows.withColumn("is_new", F.lit(True))
-                return
-            days = [day for (day,) in rows.select(self.day).distinct().collect()]
-            # Narrowed to the batch's own keys first, the stored keys need no shuffle while batches are small.
-            repeats = self.read(days, before=batch_id).select(key).join(rows.select(key), key, "left_semi")
-            with cached(repeats.distinct().withColumn("is_new", F.lit(False))) as known:
-                yield rows.join(known, key, "left").fillna(True, "is_new")
+        Copies of a row fall on the same day, so only the keys of those days are read.
+        """
+        batch_id = self.next_batch_id()
+        self.append(rows.join(self.read(days, before=batch_id).select(key), key, "left_anti"), batch_id)

@@ -19,13 +19,31 @@ _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
 
+def _folder(path: str, kind: str, version: int) -> str:
+    return f"{path}/{kind}-{version:08d}"
+
+
 def _written_versions(spark: SparkSession, path: str, before: int | None) -> Iterator[tuple[int, str, str]]:
-    """Number, kind and folder of each finished version, newest first."""
-    names = matching_names(spark, f"{path}/{{{_SNAPSHOT},{_CHANGES}}}-[0-9]*")
-    versions = [(int(name.partition("-")[2]), name.partition("-")[0], f"{path}/{name}") for name in names]
-    for version in sorted(versions, reverse=True):
-        if (before is None or version[0] < before) and is_written(spark, version[2]):
-            yield version
+    """Number, kind and folder of each finished version, newest first.
+
+    Going back from a given version needs no listing, so a stream's batch does not pay for all earlier ones.
+    """
+    if before is None:
+        names = matching_names(spark, f"{path}/{{{_SNAPSHOT},{_CHANGES}}}-[0-9]*")
+        before = 1 + max((int(name.partition("-")[2]) for name in names), default=-1)
+    for version in reversed(range(before)):
+        for kind in (_SNAPSHOT, _CHANGES):
+            if is_written(spark, _folder(path, kind, version)):
+                yield version, kind, _folder(path, kind, version)
+
+
+def _next_version(spark: SparkSession, path: str) -> int:
+    return next((number + 1 for number, _, _ in _written_versions(spark, path, None)), 0)
+
+
+def next_snapshot(spark: SparkSession, path: str) -> str:
+    """The folder to write in order to replace the table at `path` while its earlier versions stay readable."""
+    return _folder(path, _SNAPSHOT, _next_version(spark, path))
 
 
 def newest_snapshot(spark: SparkSession, path: str) -> str | None:
@@ -53,11 +71,14 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """0 for a table that was never written."""
-        return next((number + 1 for number, _, _ in _written_versions(self.spark, self.path, None)), 0)
+        return _next_version(self.spark, self.path)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version was written."""
-        return self._merge([self._read_folder(folder) for folder in self._live_folders(before)])
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or the rows as they were before a version was written.
+
+        `narrow` picks rows by their key. It runs before the versions are merged, so the others are not shuffled.
+        """
+        return self._merge([self._read_folder(folder) for folder in self._live_folders(before)], narrow)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table."""
@@ -74,10 +95,12 @@ class VersionedTable:
     def accumulate(self, rows: DataFrame, version: int, **combine: Callable[[str], Column]) -> None:
         """Add `rows` to the totals of their keys; `combine` names another aggregate than the sum for a column.
 
-        The whole table is written again, which suits reports with a few rows per day.
+        Only the keys of `rows` are written, as changes.
         """
         totals = [combine.get(name, F.sum)(name).alias(name) for name in self.columns if name not in self.keys]
-        self.replace(self.read(before=version).unionByName(rows).groupBy(*self.keys).agg(*totals), version)
+        both = rows.withColumn("_touched", F.lit(True)).unionByName(self.read(before=version), allowMissingColumns=True)
+        merged = both.groupBy(*self.keys).agg(*totals, F.max("_touched").alias("_touched"))
+        self.upsert(merged.where("_touched").drop("_touched"), version)
 
     def _live_folders(self, before: int | None) -> list[str]:
         folders = []
@@ -90,15 +113,15 @@ class VersionedTable:
     def _read_folder(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def _merge(self, newest_first: list[DataFrame]) -> DataFrame:
-        if not newest_first:
-            return local_table(self.spark, [], self.schema)
-        if len(newest_first) == 1:
-            return newest_first[0]
+    def _merge(
+        self, newest_first: list[DataFrame], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        if len(newest_first) <= 1:
+            return narrow(newest_first[0] if newest_first else local_table(self.spark, [], self.schema))
         aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first)]
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
-        merged = reduce(DataFrame.unionByName, aged).withColumn("_place", place)
+        merged = narrow(reduce(DataFrame.unionByName, aged)).withColumn("_place", place)
         return merged.where("_place = 1").drop("_age", "_place")
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.options(**MARK_SUCCESS).mode("overwrite").parquet(f"{self.path}/{kind}-{version:08d}")
+        rows.write.options(**MARK_SUCCESS).mode("overwrite").parquet(_folder(self.path, kind, version))

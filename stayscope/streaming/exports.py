@@ -1,9 +1,6 @@
-"""A stream that keeps the history of arriving export lines.
+"""A stream that keeps the history of arriving export lines."""
 
-The table of export files is read anew for every batch. A file's row must be there before its lines arrive.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,10 +8,10 @@ from stayscope.functions.clock import utc_day
 from stayscope.operators.exports import check_headers, export_rows
 from stayscope.sources.daily_log import DailyLog
 from stayscope.sources.exports import Exports
-from stayscope.sources.tables import EXPORT_FILES, EXPORT_LINES
 from stayscope.sources.versioned import VersionedTable
 from stayscope.spec import CHURN
-from stayscope.streaming.runner import CATCH_UP, Pace, start
+from stayscope.streaming.export_feed import feed_exports, waiting_files
+from stayscope.streaming.runner import CATCH_UP, Pace
 
 
 def feature_history(spark: SparkSession, output: str) -> DailyLog:
@@ -29,21 +26,24 @@ def refused_files(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def ingest_exports(spark: SparkSession, lines: str, files: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Append each data line of a valid export to the feature history, once. Other files are recorded."""
+    """Append each data line of a valid export to the feature history, once. Other files are recorded.
+
+    Lines that come before their file's row wait for it, and the file is recorded as unknown until then.
+    """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        exports = Exports(EXPORT_FILES.read(session, files), batch)
+    def write_batch(exports: Exports, batch_id: int) -> None:
+        session = exports.lines.sparkSession
         history = feature_history(session, output)
         rows = export_rows(exports).withColumn("landed_day", utc_day("landed_at"))
         history.append(rows.selectExpr(*history.columns), batch_id)
+        unknown = waiting_files(session, output).read(before=batch_id + 1).select("file_id").distinct()
         refused = (
             check_headers(exports.files)
-            .join(batch.select("file_id").distinct(), "file_id", "full")
-            .where("valid IS NOT TRUE")
+            .where("NOT valid")
+            .unionByName(unknown, allowMissingColumns=True)
             .withColumn("reason", F.when(F.col("valid").isNull(), "unknown file").otherwise("invalid header"))
         )
         record = refused_files(session, output)
-        record.upsert(refused.select(*record.columns), batch_id)
+        record.replace(refused.select(*record.columns), batch_id)
 
-    return start(EXPORT_LINES.stream(spark, lines, pace.files_per_batch), write_batch, output, pace)
+    return feed_exports(spark, lines, files, output, pace, write_batch)

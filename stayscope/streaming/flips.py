@@ -1,8 +1,9 @@
 """Signalling each time a customer's predicted class changes.
 
 A row that arrives out of order can make a flip, move one or undo one, so remembering each customer's last
-class is not enough. Every scored row is stored with a link to the row before it. A batch then relinks
-each of its customers from their earliest new row onwards, and reads no older days of the history.
+class is not enough. Every scored row is stored with a link to the row before it. Copies are dropped
+first, and a customer's new rows are linked to their last one. Only where they are out of order is the history
+read, from the day of the earliest such row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from stayscope.sources.models import load_model
 from stayscope.sources.storage import cached, is_small, materialize
 from stayscope.sources.tables import TRAFFIC_LOG
 from stayscope.sources.versioned import VersionedTable
-from stayscope.streaming.runner import CATCH_UP, Pace, start
+from stayscope.streaming.runner import CATCH_UP, Pace, first_deliveries, start
 
 _ORDER = ("ts", "log_id")
 _SCORE = ("prediction", "probability_churn")
@@ -57,10 +58,12 @@ def signal_flips(spark: SparkSession, traffic: str, model: str, output: str, pac
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         links, last_rows = _links(session, output), _last_rows(session, output)
+        # The linking reads the batch several times, and each reading of its own would update the state again.
+        arrived = materialize(batch)
         if links.days():
-            relinked = _link_into_history(batch, links, last_rows, batch_id)
+            relinked = _link_into_history(arrived, links, last_rows, batch_id)
         else:
-            relinked = _link(batch.distinct()).withColumns({"is_known": F.lit(False), "signalled": F.lit(False)})
+            relinked = _link(arrived).withColumns({"is_known": F.lit(False), "signalled": F.lit(False)})
         with cached(relinked):
             changed = relinked.where("NOT is_known")
             flip_signals(session, output).upsert(_signals(changed), batch_id)
@@ -70,7 +73,8 @@ def signal_flips(spark: SparkSession, traffic: str, model: str, output: str, pac
 
     rows = TRAFFIC_LOG.stream(spark, traffic, pace.files_per_batch)
     counted = rows.where(F.col("customer_id").isNotNull() & is_complete() & ~is_late())
-    return start(score(counted, load_model(spark, model)).select(*_ROW), write_batch, output, pace)
+    scored = score(counted, load_model(spark, model)).select(*_ROW)
+    return start(first_deliveries(scored, "log_id"), write_batch, output, pace)
 
 
 def _link(rows: DataFrame) -> DataFrame:
@@ -81,17 +85,16 @@ def _link_into_history(arrived: DataFrame, links: DailyLog, last_rows: Versioned
     """Link the new rows and the stored rows after them. `is_known` marks a link that is stored already,
     and `signalled` a row that was a flip at some time."""
     starts = materialize(arrived.groupBy("customer_id").agg(F.min("ts").alias("since")))
-    first_day = starts.agg(F.min(utc_day("since"))).first()[0]
-    recent = links.read([day for day in links.days() if first_day and day >= first_day], before=batch_id)
     few_customers = is_small(starts)
-    stored = materialize(lookup_join(recent, starts, "customer_id", few_customers).where("ts >= since"))
+    last = materialize(last_rows.read(batch_id, lambda rows: lookup_join(rows, starts, "customer_id", few_customers)))
+    # A customer whose new rows all come after their last one needs none of the history.
+    out_of_order = last.where("ts >= since").select("customer_id", "since")
+    first_day = out_of_order.agg(F.min(utc_day("since"))).first()[0]
+    recent = links.read([day for day in links.days() if first_day and day >= first_day], before=batch_id)
+    stored = materialize(lookup_join(recent, out_of_order, "customer_id", few_customers).where("ts >= since"))
 
     # The row just before `since` is either linked from a stored row after it, or the customer's last.
-    anchors = (
-        stored.select("customer_id", "since", "previous.*")
-        .unionByName(last_rows.read(before=batch_id).join(starts, "customer_id"))
-        .where("ts < since")
-    )
+    anchors = stored.select("customer_id", "since", "previous.*").unionByName(last).where("ts < since")
     to_link = arrived.unionByName(stored.select(*_ROW)).withColumn("is_anchor", F.lit(False))
     linked = _link(to_link.unionByName(anchors.selectExpr(*_ROW, "true AS is_anchor")).distinct())
 

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.model import Model
@@ -13,9 +13,9 @@ from stayscope.operators.fitting import Belief, adjust
 from stayscope.sources.exports import Exports
 from stayscope.sources.models import COEFFICIENTS_SCHEMA, INTERCEPT, load_model
 from stayscope.sources.storage import local_table
-from stayscope.sources.tables import EXPORT_FILES, EXPORT_LINES
 from stayscope.sources.versioned import VersionedTable
-from stayscope.streaming.runner import CATCH_UP, Pace, start
+from stayscope.streaming.export_feed import feed_exports
+from stayscope.streaming.runner import CATCH_UP, Pace
 
 log = logging.getLogger(__name__)
 
@@ -48,18 +48,17 @@ def update_model_online(
     saved = load_model(spark, model)
     fresh = _Progress(Belief(saved, memory), saved.coefficients)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table = online_model(batch.sparkSession, output)
+    def write_batch(exports: Exports, batch_id: int) -> None:
+        table = online_model(exports.lines.sparkSession, output)
         progress = _restore(table, batch_id, fresh)
-        rows = export_rows(Exports(EXPORT_FILES.read(batch.sparkSession, files), batch))
-        belief, loss = adjust(rows, progress.belief)
+        belief, loss = adjust(export_rows(exports), progress.belief)
         if loss is not None:
             n_seen = progress.n_rows_seen + belief.n_rows - memory
             progress = replace(progress, belief=belief, n_rows_seen=n_seen, last_log_loss=loss)
             log.info("Batch %d had a log loss of %.4f; %d rows learnt so far", batch_id, loss, n_seen)
         _save(table, batch_id, progress)
 
-    return start(EXPORT_LINES.stream(spark, lines, pace.files_per_batch), write_batch, output, pace)
+    return feed_exports(spark, lines, files, output, pace, write_batch)
 
 
 def _restore(table: VersionedTable, batch_id: int, fresh: _Progress) -> _Progress:

@@ -1,33 +1,30 @@
 """Streams over prediction requests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.functions.clock import utc_day
 from stayscope.functions.features import feature_array
 from stayscope.functions.sampling import SAMPLE_RATE
-from stayscope.operators.requests import (
-    ANSWER_COLUMNS,
-    build_responses,
-    check_requests,
-    explode_instances,
-    predict_requests,
-)
+from stayscope.operators.requests import build_responses, check_requests, explode_instances, predict_requests
 from stayscope.operators.scoring import score
 from stayscope.operators.traffic import sample_log
 from stayscope.sources.daily_log import DailyLog
 from stayscope.sources.models import load_model
+from stayscope.sources.storage import require_path
 from stayscope.sources.tables import PREDICT_REQUESTS, spread
 from stayscope.spec import CHURN
-from stayscope.streaming.runner import CATCH_UP, Pace, start
+from stayscope.streaming.runner import CATCH_UP, Pace, first_deliveries, start
+
+_ANSWER_SCHEMA = (
+    "http_status int, error_code string, predictions array<struct<prediction: int, probability_churn: double>>, "
+    "response string"
+)
 
 
 def response_log(spark: SparkSession, output: str) -> DailyLog:
-    schema = (
-        "request_id bigint, day date, http_status int, error_code string, "
-        "predictions array<struct<prediction: int, probability_churn: double>>, response string"
-    )
-    return DailyLog(spark, f"{output}/responses", schema)
+    return DailyLog(spark, f"{output}/responses", f"request_id bigint, day date, {_ANSWER_SCHEMA}")
 
 
 def score_stream(spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -38,12 +35,42 @@ def score_stream(spark: SparkSession, requests: str, model: str, output: str, pa
     loaded = load_model(spark, model)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        answers = predict_requests(check_requests(spread(batch)), loaded).select("request_id", "day", *ANSWER_COLUMNS)
-        responses = build_responses(answers.distinct()).drop("faulty_features")
-        response_log(batch.sparkSession, output).append_new(responses, "request_id", batch_id)
+        log = response_log(batch.sparkSession, output)
+        log.append(build_responses(predict_requests(check_requests(batch), loaded)).select(*log.columns), batch_id)
 
     stream = PREDICT_REQUESTS.stream(spark, requests, pace.files_per_batch)
-    return start(stream.select("request_id", utc_day("received_at").alias("day"), "body"), write_batch, output, pace)
+    arrived = stream.select("request_id", utc_day("received_at").alias("day"), "body")
+    return start(first_deliveries(arrived, "request_id"), write_batch, output, pace)
+
+
+def file_response_log(spark: SparkSession, output: str) -> DailyLog:
+    return DailyLog(spark, f"{output}/responses", f"file_name string, line_no bigint, day date, {_ANSWER_SCHEMA}")
+
+
+def score_file_stream(
+    spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Answer text files with one JSON request per line as they arrive in a folder.
+
+    A response is known by its `file_name` and `line_no`, and lies under the day its file was written. A file is
+    read by one task, so deliver many small ones; `answer_requests` takes files of any size.
+    """
+    loaded = load_model(spark, model)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        log = file_response_log(batch.sparkSession, output)
+        checked = check_requests(spread(batch))
+        log.append(build_responses(predict_requests(checked, loaded)).select(*log.columns), batch_id)
+
+    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
+    files = spark.readStream.options(**limit).text(require_path(spark, requests, "requests"), wholetext=True)
+    lines = files.where("value != ''").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("place", "body"),
+    )
+    numbered = lines.withColumns({"line_no": F.expr("place + 1L"), "day": utc_day("written_at")})
+    return start(numbered, write_batch, output, pace)
 
 
 def instance_log(spark: SparkSession, output: str) -> DailyLog:
@@ -67,8 +94,8 @@ def log_requests(
         log = instance_log(batch.sparkSession, output)
         instances = score(explode_instances(check_requests(batch), ["request_id", "day", "endpoint"]), loaded)
         rows = instances.withColumn("features", feature_array(CHURN.names)).select(*log.columns)
-        log.append_new(rows.distinct(), "request_id", batch_id)
+        log.append(rows, batch_id)
 
     sample = sample_log(PREDICT_REQUESTS.stream(spark, requests, pace.files_per_batch), "request_id", rate)
     stream = sample.select("request_id", utc_day("received_at").alias("day"), "endpoint", "body")
-    return start(stream, write_batch, output, pace)
+    return start(first_deliveries(stream, "request_id"), write_batch, output, pace)

@@ -19,6 +19,15 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's first row. The keys are kept in Spark's state store, so a batch looks up only its own.
+
+    There is no watermark, since a copy may come at any time: the state grows by one key per row. Use the RocksDB
+    state store, as `get_session` does, and cache a batch that is used twice.
+    """
+    return stream.dropDuplicates([key])
+
+
 def start(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], None], output: str, pace: Pace, mode: str = "append"
 ) -> StreamingQuery:

@@ -10,13 +10,14 @@ from stayscope.functions.sampling import SAMPLE_RATE
 from stayscope.functions.scoring import predicted_class, probability
 from stayscope.operators.baseline import attribution_sum, summarize
 from stayscope.operators.scoring import with_margin
-from stayscope.operators.traffic import drop_copies, sample_log, with_day
-from stayscope.sources.baselines import load_baseline
+from stayscope.operators.traffic import sample_log, with_day
+from stayscope.sources.baselines import load_baseline, summary_table
 from stayscope.sources.daily_log import DailyLog
 from stayscope.sources.models import load_model
+from stayscope.sources.storage import cached
 from stayscope.sources.tables import TRAFFIC_LOG
 from stayscope.sources.versioned import VersionedTable
-from stayscope.streaming.runner import CATCH_UP, Pace, start
+from stayscope.streaming.runner import CATCH_UP, Pace, first_deliveries, start
 
 _LOG_SCHEMA = f"{TRAFFIC_LOG.schema}, day date"
 
@@ -38,27 +39,30 @@ def land_traffic(spark: SparkSession, traffic: str, output: str, pace: Pace = CA
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         log = landed_log(batch.sparkSession, output)
-        with log.marking_new(drop_copies(batch), "log_id", batch_id) as rows:
+        with cached(batch):
             is_new = F.col("is_new")
-            deliveries = rows.select(
+            deliveries = batch.select(
                 "day",
                 "endpoint",
                 is_new.cast("bigint").alias("n_stored"),
                 (is_new & is_late()).cast("bigint").alias("n_late"),
-                (F.col("n_deliveries") - is_new.cast("bigint")).alias("n_copies"),
+                F.when(is_new, -1).otherwise(1).alias("n_copies"),
                 F.col("ts").alias("first_ts"),
                 F.col("ts").alias("last_ts"),
             )
             report = delivery_report(batch.sparkSession, output)
             report.accumulate(deliveries, batch_id, first_ts=F.min, last_ts=F.max)
-            log.append(rows.where(is_new).selectExpr(*log.columns), batch_id)
+            log.append(batch.where(is_new).selectExpr(*log.columns), batch_id)
 
-    return start(with_day(TRAFFIC_LOG.stream(spark, traffic, pace.files_per_batch)), write_batch, output, pace)
+    # Every delivery is counted as a copy, and each first one, which comes through a second time, takes one off.
+    stream = with_day(TRAFFIC_LOG.stream(spark, traffic, pace.files_per_batch))
+    every_delivery = stream.select("day", "endpoint", "ts", F.lit(False).alias("is_new"))
+    new_rows = first_deliveries(stream, "log_id").withColumn("is_new", F.lit(True))
+    return start(new_rows.unionByName(every_delivery, allowMissingColumns=True), write_batch, output, pace)
 
 
 def daily_summaries(spark: SparkSession, output: str) -> VersionedTable:
-    schema = "day date, feature string, bin string, n_rows bigint, deviation_sum double, attribution_sum double"
-    return VersionedTable(spark, f"{output}/summaries", schema, ["day", "feature", "bin"])
+    return summary_table(spark, f"{output}/summaries")
 
 
 def late_log(spark: SparkSession, output: str) -> DailyLog:
@@ -83,19 +87,15 @@ def monitor_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        seen = DailyLog(session, f"{output}/seen", "log_id bigint, day date")
-        with seen.marking_new(drop_copies(batch), "log_id", batch_id) as rows:
-            new = rows.where("is_new")
-            summaries = summarize(new.where(~is_late()), ["day"], stats)
+        with cached(batch):
+            summaries = summarize(batch.where(~is_late()), ["day"], stats)
             daily_summaries(session, output).accumulate(
                 summaries.withColumn("attribution_sum", attribution_sum(loaded)), batch_id
             )
-            late = late_log(session, output)
-            late.append(new.where(is_late()).selectExpr(*late.columns), batch_id)
-            seen.append(new.select(*seen.columns), batch_id)
+            late_log(session, output).append(batch.where(is_late()), batch_id)
 
     sample = sample_log(TRAFFIC_LOG.stream(spark, traffic, pace.files_per_batch), rate=rate)
-    return start(with_day(sample), write_batch, output, pace)
+    return start(with_day(first_deliveries(sample, "log_id")), write_batch, output, pace)
 
 
 def latest_scores(spark: SparkSession, output: str) -> VersionedTable:

@@ -12,7 +12,7 @@ from stayscope.sources.models import load_model
 from stayscope.streaming import exports, flips, learning, requests, responses, traffic
 from stayscope.streaming.runner import Pace
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sql_rows, write_rows
-from tests.odd_tables import odd_tables
+from tests.odd_tables import instance, odd_tables, request
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 
@@ -146,3 +146,39 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     finally:
         query.stop()
     assert traffic.landed_log(spark, f"{tmp_path}/out").read().count() == 20
+
+
+@pytest.mark.parametrize("learns", [False, True], ids=["history", "model"])
+def test_lines_that_come_before_their_file_wait_for_it(spark, odd_data, model, tmp_path, learns):
+    files, lines = (odd_tables()[table] for table in (tables.EXPORT_FILES, tables.EXPORT_LINES))
+    inputs, output = (f"{tmp_path}/lines", f"{tmp_path}/files"), f"{tmp_path}/out"
+
+    def run() -> None:
+        job, given = (learning.update_model_online, [model]) if learns else (exports.ingest_exports, [])
+        job(spark, *inputs, *given, output).awaitTermination()
+
+    write_rows(tmp_path / "files" / "first.parquet", tables.EXPORT_FILES.schema, files[:1])
+    write_rows(tmp_path / "lines" / "all.parquet", tables.EXPORT_LINES.schema, lines)
+    run()
+    write_rows(tmp_path / "files" / "rest.parquet", tables.EXPORT_FILES.schema, files[1:])
+    run()
+    forget_last_commit(output)
+    run()
+    if learns:
+        (usable,) = sql_rows(odd_data, f"SELECT count(*) AS n FROM ({ingest_sql.LOADED_FEATURES}) WHERE {USABLE}")
+        assert learning.online_model(spark, output).read().first().n_rows_seen == usable["n"]
+    else:
+        history = exports.feature_history(spark, output).read().drop("line_no")
+        assert_matches_sql(history, odd_data, ingest_sql.FEATURE_HISTORY)
+        assert [row.file_id for row in exports.refused_files(spark, output).read().where("reason LIKE 'unknown%'").collect()] == [99]
+
+
+def test_request_files_are_answered_line_by_line(spark, model, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, text in {"a": f"{request(instance())}\r\n\n{{}}\n", "b": "", "c": request(instance())}.items():
+        (tmp_path / "in" / name).write_text(text)
+        requests.score_file_stream(spark, f"{tmp_path}/in", model, f"{tmp_path}/out").awaitTermination()
+        forget_last_commit(f"{tmp_path}/out")
+    answers = requests.file_response_log(spark, f"{tmp_path}/out").read().collect()
+    statuses = sorted((row.file_name[-1], row.line_no, row.http_status) for row in answers)
+    assert statuses == [("a", 1, 200), ("a", 2, 500), ("a", 3, 400), ("c", 1, 200)]
