@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stayscope.operators.service_levels import Limits
 from stayscope.plans import backfill, ingest, monitoring, release, serving, training
 from stayscope.session import get_session
+from stayscope.sources.tables import Options
 from stayscope.streaming import exports, flips, learning, requests, responses, traffic
 from stayscope.streaming.runner import Pace
 
@@ -42,6 +43,7 @@ JOBS: tuple[Callable, ...] = (
     exports.ingest_exports,
     learning.update_model_online,
     requests.score_stream,
+    requests.score_file_stream,
     requests.log_requests,
     traffic.land_traffic,
     traffic.monitor_stream,
@@ -50,7 +52,13 @@ JOBS: tuple[Callable, ...] = (
     responses.watch_service_levels,
 )
 
-_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
+
+def _options(text: str) -> Options:
+    """Reader or writer options, given as `key=value,key=value`."""
+    return dict(option.split("=", 1) for option in text.split(","))
+
+
+_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, Options: _options}
 
 # Parameters of these types become one option per field.
 _OPTION_GROUPS = (Limits, Pace)

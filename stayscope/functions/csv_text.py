@@ -15,6 +15,7 @@ _FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=")|(?<!")[^,]*+)"?,'
 _DIGITS = r"\A[0-9]*+\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_PARTS = r"\A[+-]?([0-9]*+)\.?([0-9]*+)[eE]?(.*)"
 _ZERO = r"\A[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?[0-9]++)?\z"
 
 
@@ -44,13 +45,18 @@ def decimal_number(cell: Column) -> Column:
 
 
 def whole_number(cell: Column) -> Column:
-    """The cell as a 64-bit integer, or null. "12.0" and "1.2e1" are 12; no digit is lost to a double."""
-    exact = cell.try_cast("decimal(38,18)")
+    """The cell as a 64-bit integer, or null. "12.0" and "1.2e1" are 12; no digit is lost to a double.
+
+    A cast to decimal rounds, so whether a fraction is left is decided from the digits and the exponent.
+    """
+    whole_part, fraction, exponent = (F.regexp_extract(cell, _PARTS, group) for group in (1, 2, 3))
+    n_decimals = F.length(F.rtrim(F.concat(whole_part, fraction), F.lit("0"))) - F.length(whole_part)
+    is_whole = n_decimals <= F.when(exponent == "", 0).otherwise(exponent.try_cast("bigint"))
     in_range = F.abs(decimal_number(cell)).between(1, 1e19)
     return (
         F.when(is_integer_text(cell), cell.try_cast("bigint"))
         .when(cell.rlike(_ZERO), 0)
-        .when(in_range & (exact % 1 == 0), exact.try_cast("bigint"))
+        .when(in_range & is_whole, cell.try_cast("decimal(38,18)").try_cast("bigint"))
     )
 
 

@@ -10,12 +10,15 @@ from stayscope.functions.csv_text import is_data_line
 from stayscope.operators.exports import check_headers, export_rows, faulty_lines, rename_select
 from stayscope.operators.feature_table import merge_updates
 from stayscope.sources.exports import Exports, csv_scan, read_exports
-from stayscope.sources.tables import feature_table_scan, read_written, replace_table, require_columns
+from stayscope.sources.tables import Options, feature_table_scan, read_written, replace_table, require_columns
 from stayscope.sources.versioned import VersionedTable
 from stayscope.spec import CHURN, FeatureSpec
 
 log = logging.getLogger(__name__)
 
+# All refused files are counted, and this many are named in the log. `header_report` lists every one.
+LOGGED_REFUSALS = 20
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -35,43 +38,57 @@ class MergeReport:
 
 
 def load_feature_table(
-    spark: SparkSession, exports: str, target: str, file_format: str = "parquet", spec: FeatureSpec = CHURN
+    spark: SparkSession,
+    exports: str,
+    target: str,
+    file_format: str = "parquet",
+    options: Options | None = None,
+    spec: FeatureSpec = CHURN,
 ) -> LoadReport:
-    """Replace the feature table with the rows of all valid exports.
+    """Replace the feature table with the rows of all valid exports, in any format and with its options.
 
-    A file with a faulty header is refused and logged. If no file is valid, the table is left as it was.
+    Files with a faulty header are refused and counted. If no file is valid, the table is left as it was.
     """
-    found = read_exports(spark, exports)
+    found = read_exports(spark, exports, numbered=False)
     n_refused = _refuse_invalid_files(found, spec)
-    return _replace_and_report(export_rows(found, spec).selectExpr(*spec.columns), target, file_format, n_refused)
+    rows = export_rows(found, spec).selectExpr(*spec.columns)
+    return _replace_and_report(rows, target, file_format, options, n_refused)
 
 
 def load_uniform_csv(
-    spark: SparkSession, exports: str, target: str, file_format: str = "parquet", spec: FeatureSpec = CHURN
+    spark: SparkSession,
+    exports: str,
+    target: str,
+    file_format: str = "parquet",
+    options: Options | None = None,
+    spec: FeatureSpec = CHURN,
 ) -> LoadReport:
     """Replace the feature table from CSV files that share one header, keeping the types Spark infers.
 
     This suits a clean export; one stray cell turns its whole column into text.
     """
     raw = require_columns(csv_scan(spark, exports), spec.headers)
-    return _replace_and_report(rename_select(raw, spec), target, file_format)
+    return _replace_and_report(rename_select(raw, spec), target, file_format, options)
 
 
 def _refuse_invalid_files(exports: Exports, spec: FeatureSpec) -> int:
     headers = check_headers(exports.files, spec)
+    n_valid, n_refused = headers.agg(F.count_if("valid"), F.count_if(~F.col("valid"))).first()
     refused = headers.where("NOT valid").select("file_name", "missing_headers", "doubled_headers")
-    n_refused, last_refusal = 0, "there is no file"
-    for name, missing, doubled in refused.toLocalIterator():
-        n_refused, last_refusal = n_refused + 1, f"{name} lacks the headers {missing} and repeats {doubled}"
-        log.warning("Refused: %s", last_refusal)
-    if headers.where("valid").isEmpty():
-        raise ValueError(f"No export can be loaded ({n_refused} refused): {last_refusal}")
+    refusal = "there is no file"
+    for name, missing, doubled in refused.orderBy("file_name").take(LOGGED_REFUSALS) if n_refused else ():
+        refusal = f"{name} lacks the headers {missing} and repeats {doubled}"
+        log.warning("Refused, as one of %d: %s", n_refused, refusal)
+    if not n_valid:
+        raise ValueError(f"No export can be loaded ({n_refused} refused): {refusal}")
     return n_refused
 
 
-def _replace_and_report(rows: DataFrame, target: str, file_format: str, n_refused: int = 0) -> LoadReport:
+def _replace_and_report(
+    rows: DataFrame, target: str, file_format: str, options: Options | None, n_refused: int = 0
+) -> LoadReport:
     written = Observation()
-    replace_table(rows.observe(written, F.count("*").alias("n_rows")), target, file_format)
+    replace_table(rows.observe(written, F.count("*").alias("n_rows")), target, file_format, options)
     report = LoadReport(rows.schema.simpleString(), written.get["n_rows"], n_refused)
     log.info("Loaded %d rows into %s with schema %s", report.n_rows, target, report.schema)
     return report

@@ -60,13 +60,10 @@ def answer_requests(
     loaded = load_model(spark, model, spec)
     bodies = request_scan(spark, requests, file_format)
     refused_body = F.when(F.col("error_code").isNotNull(), F.col("body")).alias("body")
-    # Copies are dropped from the answers, which are far smaller than the bodies they came from.
-    answers = (
-        predict_requests(check_requests(bodies, spec), loaded)
-        .select(*bodies.drop("body").columns, *ANSWER_COLUMNS, refused_body)
-        .distinct()
-    )
-    with cached(answers):
+    answers = predict_requests(check_requests(bodies, spec), loaded)
+    answers = answers.select(*bodies.drop("body").columns, *ANSWER_COLUMNS, refused_body)
+    # Copies are dropped from the answers, which are far smaller than the bodies. Lines of files are never copies.
+    with cached(answers if file_format == "text" else answers.distinct()) as answers:
         responses = build_responses(answers).drop("body", "faulty_features")
         replace_table(responses, f"{output}/responses")
         refused = answers.where("error_code IS NOT NULL").withColumn("reason", error_message())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.sources.storage import exists, require_path
 from stayscope.sources.tables import EXPORT_FILES, EXPORT_LINES, spread
-from stayscope.sources.text_files import read_numbered_lines
+from stayscope.sources.text_files import read_headed_lines, read_numbered_lines
 
 
 @dataclass(frozen=True)
@@ -17,17 +17,21 @@ class Exports:
     lines: DataFrame
 
 
-def read_exports(spark: SparkSession, location: str) -> Exports:
+def read_exports(spark: SparkSession, location: str, numbered: bool = True) -> Exports:
     """Read the `export_files` and `export_lines` tables in a folder, or else its files as CSV."""
     if exists(spark, EXPORT_FILES.path_in(location)):
         return Exports(EXPORT_FILES.read_from(spark, location), spread(EXPORT_LINES.read_from(spark, location)))
-    return read_csv_exports(spark, location)
+    return read_csv_exports(spark, location, numbered)
 
 
-def read_csv_exports(spark: SparkSession, location: str) -> Exports:
-    """Read CSV files that each have a header of their own: one file, a glob or a folder tree."""
-    files, lines = read_numbered_lines(spark, require_path(spark, location, "exports"))
-    return Exports(files.withColumnRenamed("first_line", "header_line"), lines.where("line_no > 1"))
+def read_csv_exports(spark: SparkSession, location: str, numbered: bool = True) -> Exports:
+    """Read CSV files that each have a header of their own: one file, a glob or a folder tree.
+
+    Numbering the lines takes a stored copy of them. A job that needs no numbers reads the files in place.
+    """
+    read = read_numbered_lines if numbered else read_headed_lines
+    files, lines = read(spark, require_path(spark, location, "exports"))
+    return Exports(files.withColumnRenamed("first_line", "header_line"), lines.where("NOT line_no <=> 1"))
 
 
 def csv_scan(spark: SparkSession, location: str) -> DataFrame:

@@ -16,6 +16,9 @@ from stayscope.spec import CHURN, FeatureSpec
 
 CATALOG_PREFIX = "table:"
 
+# Settings for Spark's reader or writer of a format.
+Options = Mapping[str, str]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -84,12 +87,14 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows
 
 
-def read_table(spark: SparkSession, source: str, what: str = "table", file_format: str = "parquet") -> DataFrame:
+def read_table(
+    spark: SparkSession, source: str, what: str = "table", file_format: str = "parquet", options: Options | None = None
+) -> DataFrame:
     """Read a path, the newest snapshot of a versioned table at that path, or `table:<name>` in the catalog."""
     if source.startswith(CATALOG_PREFIX):
         return spark.table(source.removeprefix(CATALOG_PREFIX))
     path = newest_snapshot(spark, source) or require_path(spark, source, what)
-    return spark.read.format(file_format).load(path)
+    return spark.read.format(file_format).options(**(options or {})).load(path)
 
 
 def read_traffic_days(spark: SparkSession, source: str, first: date, last: date) -> DataFrame:
@@ -110,9 +115,7 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
-def replace_table(
-    rows: DataFrame, target: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
-) -> None:
+def replace_table(rows: DataFrame, target: str, file_format: str = "parquet", options: Options | None = None) -> None:
     """Replace a whole table, at a path or as `table:<name>` in the catalog, in any format Spark can write."""
     writer = rows.write.format(file_format).options(**(options or {})).mode("overwrite")
     if target.startswith(CATALOG_PREFIX):
@@ -136,9 +139,13 @@ def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 
 def feature_table_scan(
-    spark: SparkSession, source: str, spec: FeatureSpec = CHURN, file_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    spec: FeatureSpec = CHURN,
+    file_format: str = "parquet",
+    options: Options | None = None,
 ) -> DataFrame:
     """The features and label of a feature table, after its row key if it has one."""
-    table = require_columns(read_table(spark, source, "feature table", file_format), spec.columns)
+    table = require_columns(read_table(spark, source, "feature table", file_format, options), spec.columns)
     key = [spec.key] if spec.key in table.columns else []
     return table.selectExpr(*key, *spec.columns)

@@ -1,4 +1,4 @@
-"""Text files as numbered lines, however large a single file is."""
+"""Text files as lines, however large a single file is."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,35 @@ def _file_id(path: str) -> Column:
     return F.xxhash64(F.replace(path, F.lit(":///"), F.lit(":/"))).alias("file_id")
 
 
+def _with_empty_files(text: DataFrame, first_lines: DataFrame) -> DataFrame:
+    """Spark's listing also names the empty files, which yield no line."""
+    names = local_table(text.sparkSession, [(name,) for name in text.inputFiles()], "file_name string")
+    return materialize(names.select(_file_id("file_name"), "file_name").join(first_lines, "file_id", "full"))
+
+
+def read_headed_lines(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """The files as `read_numbered_lines` gives them, and the lines after each file's first, read in place.
+
+    Nothing is copied, but `line_no` is null and blank lines are missing.
+    """
+    text = spark.read.option("recursiveFileLookup", True).text(location)
+    first_lines = (
+        text.where("_metadata.file_block_start = 0")
+        .select(
+            _file_id("_metadata.file_path"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.struct(F.monotonically_increasing_id().alias("position"), "value").alias("line"),
+        )
+        .groupBy("file_id", "landed_at")
+        .agg(F.min_by("line.value", "line.position").alias("first_line"))
+    )
+    # The CSV reader skips the first line of each file. Without a separator or quotes it splits nothing.
+    whole_lines = {"header": True, "sep": "\0\1\2\0", "quote": "", "recursiveFileLookup": True}
+    lines = spark.read.options(**whole_lines).schema("line_text string").csv(location)
+    no_number = F.lit(None).cast("bigint").alias("line_no")
+    return _with_empty_files(text, first_lines), lines.select(_file_id("_metadata.file_path"), no_number, "line_text")
+
+
 def read_numbered_lines(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     """Read one file, a glob or a folder tree. Returns the files and their lines.
 
@@ -41,7 +70,4 @@ def read_numbered_lines(spark: SparkSession, location: str) -> tuple[DataFrame,
     # A file's first line is in its first block; saying so lets the scan skip all others.
     first = numbered.where("block = 0 AND line_no = 1")
     first_lines = first.selectExpr("file_id", "landed_at", "line_text AS first_line")
-    # The listing also names the empty files, which yield no line.
-    names = local_table(spark, [(name,) for name in text.inputFiles()], "file_name string")
-    files = names.select(_file_id("file_name"), "file_name").join(first_lines, "file_id", "full")
-    return materialize(files), numbered.select("file_id", "line_no", "line_text")
+    return _with_empty_files(text, first_lines), numbered.select("file_id", "line_no", "line_text")

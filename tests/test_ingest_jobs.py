@@ -50,6 +50,10 @@ def small_blocks(spark):
         ("-.0e999999999999", 0, 0.0),
         ("12.5", None, 12.5),
         ("12.000000000000000001", None, 12.0),
+        ("12.0000000000000000001", None, 12.0),
+        ("0.99999999999999999999", None, 1.0),
+        ("12." + "0" * 60, 12, 12.0),
+        ("0." + "0" * 50 + "12e52", 12, 12.0),
         ("9007199254740993.0", 9007199254740993, 9007199254740992.0),
         ("9223372036854775808", None, 2.0**63),
         ("1e-999999999", None, 0.0),
@@ -154,3 +158,11 @@ def test_a_merge_reports_its_counts(spark, odd_data, tmp_path):
     n_lines = sum(bool(text.strip(" ")) for _, _, text in odd_tables()[EXPORT_LINES])
     n_applied = sum(row["file_id"] is not None for row in merged)
     assert report == ingest.MergeReport(changes["inserted"], changes["updated"], n_lines - n_applied)
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_a_load_copies_no_text_and_skips_only_the_first_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stayscope.sources.text_files.stage", None)
+    lines = [*map(csv_line, customers(300)), HEADER, "#1,2", '"a,b"\\']
+    report = ingest.load_feature_table(spark, write_csv(tmp_path / "one.csv", HEADER, *lines), f"{tmp_path}/table")
+    assert report.n_rows == len(lines)
