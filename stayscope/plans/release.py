@@ -3,22 +3,26 @@
 import logging
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.model import Model
+from stayscope.operators.fitting import MAX_ITERATIONS
 from stayscope.operators.scoring import score
 from stayscope.plans.ingest import load_feature_table
 from stayscope.plans.monitoring import build_baseline
-from stayscope.plans.training import new_run_id, train_churn_model
+from stayscope.plans.training import new_run_id, serve_rows, train_churn_model
 from stayscope.sources.models import load_model
 from stayscope.sources.storage import is_written, local_table
 from stayscope.sources.tables import CHURN_MODELS, MODEL_DEPLOYMENTS, Table, replace_table
-from stayscope.sources.versioned import VersionedTable
+from stayscope.sources.versioned import VersionedTable, next_snapshot
 
 log = logging.getLogger(__name__)
 
+_LOAD_REPORT = "snapshot string, schema string, n_rows bigint, n_refused_files bigint"
+
 
 def release(
     spark: SparkSession,
@@ -28,16 +32,20 @@ def release(
     models: str | None = None,
     deployments: str | None = None,
     run_id: str | None = None,
+    max_iter: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Load the exports, train, register and deploy the model, and save the monitoring baseline.
 
     `workspace` holds the `feature_table`, the registers `churn_models` and `model_deployments`, which start
     as copies of `models` and `deployments`, and `runs/<run_id>` with this run's model, scores and baseline.
-    A failed stage stops the run. Started again with the same `run_id`, it goes on after the last finished
-    stage. Run one release at a time in a workspace. Returns the scored rows.
+    Each run loads a new snapshot of the feature table and keeps to it, whatever later runs load.
+
+    A failed stage stops the run, and so does a fit that has not converged or a model that answers its
+    validation rows differently as JSON requests. Started again with the same `run_id`, the run goes on after
+    the last finished stage. Run one release at a time in a workspace. Returns the scored rows.
     """
     run_id = run_id or new_run_id()
-    run, feature_table = f"{workspace}/runs/{run_id}", f"{workspace}/feature_table"
+    run = f"{workspace}/runs/{run_id}"
     log.info("Release %s; pass this run id to resume it", run_id)
 
     def stage(result: str, work: Callable[[], object]) -> None:
@@ -47,25 +55,39 @@ def release(
             work()
 
     def load() -> None:
-        report = load_feature_table(spark, exports, feature_table)
-        row = (report.schema, report.n_rows, report.n_refused_files)
-        schema = "schema string, n_rows bigint, n_refused_files bigint"
-        replace_table(local_table(spark, [row], schema), f"{run}/load_report")
+        snapshot = next_snapshot(spark, f"{workspace}/feature_table")
+        report = load_feature_table(spark, exports, snapshot)
+        row = (snapshot.rpartition("/")[2], report.schema, report.n_rows, report.n_refused_files)
+        replace_table(local_table(spark, [row], _LOAD_REPORT), f"{run}/load_report")
+
+    stage("load_report", load)
+    snapshot = spark.read.schema(_LOAD_REPORT).parquet(f"{run}/load_report").first().snapshot
+    feature_table = f"{workspace}/feature_table/{snapshot}"
+    saved_model = cache(lambda: load_model(spark, f"{run}/model"))
 
     def train() -> None:
-        training = train_churn_model(spark, feature_table, f"{run}/model")
-        replace_table(score(training.scored, load_model(spark, f"{run}/model")), f"{run}/scores")
+        training = train_churn_model(spark, feature_table, f"{run}/model", max_iter=max_iter)
+        if not training.converged:
+            raise RuntimeError(f"The fit has not converged in {max_iter} iterations; nothing was registered")
+        _require_same_answers(training.scored.where("split = 'validation'"), saved_model())
+        replace_table(score(training.scored, saved_model()), f"{run}/scores")
 
-    stage("load_report", load)
     stage("scores", train)
     # The baseline comes before the deployment, so that no model serves traffic that cannot be monitored.
     stage("baseline/profile", lambda: build_baseline(spark, feature_table, f"{run}/model", f"{run}/baseline"))
-    model_id = register_model(spark, load_model(spark, f"{run}/model"), workspace, run_id, models)
+    model_id = register_model(spark, saved_model(), workspace, run_id, models)
     deployment_id = record_deployment(spark, model_id, endpoint, workspace, run_id, deployments)
     log.info("Model %d serves %s as deployment %d", model_id, endpoint, deployment_id)
     return spark.read.parquet(f"{run}/scores").withColumn("model_id", F.lit(model_id).cast("bigint"))
 
 
+def _require_same_answers(scored: DataFrame, model: Model) -> None:
+    served = serve_rows(scored.withColumnRenamed("probability_churn", "expected"), model, ["expected"])
+    n_wrong = served.where("(passed AND abs(probability_churn - expected) <= 1e-9) IS NOT TRUE").count()
+    if n_wrong:
+        raise RuntimeError(f"{n_wrong} validation rows get a wrong answer as JSON requests; nothing was registered")
+
+
 def register_model(spark: SparkSession, model: Model, workspace: str, run_id: str, source: str | None = None) -> int:
     """Add the model to the workspace's registry, once per run, and return its `model_id`."""
     weights = {f"w_{name}": weight for name, weight in zip(model.features, model.weights, strict=True)}

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -21,7 +22,7 @@ from stayscope.operators.scoring import score
 from stayscope.operators.split import TEST_SIZE, stratified_split
 from stayscope.sources.exports import read_exports
 from stayscope.sources.models import load_model, save_model
-from stayscope.sources.tables import feature_table_scan, read_written, replace_table, require_columns, spread
+from stayscope.sources.tables import Options, feature_table_scan, read_written, replace_table, require_columns, spread
 from stayscope.spec import CHURN, FeatureSpec
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,7 @@ class Training:
     """`scored` is every usable row with its `split`, `prediction` and `probability_churn`."""
 
     model: Model
+    converged: bool
     validation_accuracy: float
     n_read: int
     n_set_aside: int
@@ -66,13 +68,18 @@ def train_churn_model(
     c: float = PENALTY_C,
     max_iter: int = MAX_ITERATIONS,
     spec: FeatureSpec = CHURN,
+    file_format: str = "parquet",
+    options: Options | None = None,
 ) -> Training:
     """Split the feature table by class, fit on the training rows, report accuracy and save the model.
 
-    Fails if the table is empty, or if a class or a side of the split has under two rows.
+    The table is read in the format and with the options it was loaded with. Fails if it is empty, or if a
+    class or a side of the split has under two rows.
     """
-    table = require_rows(feature_table_scan(spark, feature_table, spec))
+    table = feature_table_scan(spark, feature_table, spec, file_format, options)
     counts = training_verdict(table, spec, test_size).first()
+    if not counts.n_rows:
+        require_rows(table)
     n_set_aside = counts.n_incomplete + counts.n_bad_label
     log.info("Read %d rows and set %d aside as unusable", counts.n_rows, n_set_aside)
 
@@ -83,7 +90,7 @@ def train_churn_model(
     validation_accuracy = accuracy(scored.where("split = 'validation'"), spec.label.name).first().accuracy
     log.info("Validation accuracy: %.4f", validation_accuracy)
     save_model(spark, fit.model, model_dir)
-    return Training(fit.model, validation_accuracy, counts.n_rows, n_set_aside, scored)
+    return Training(fit.model, fit.converged, validation_accuracy, counts.n_rows, n_set_aside, scored)
 
 
 def fit_full_model(
@@ -93,9 +100,11 @@ def fit_full_model(
     c: float = PENALTY_C,
     max_iter: int = MAX_ITERATIONS,
     spec: FeatureSpec = CHURN,
+    file_format: str = "parquet",
+    options: Options | None = None,
 ) -> FitReport:
     """Fit on all usable rows and save the coefficients in a new folder under `models_dir`."""
-    fit = fit_logistic(feature_table_scan(spark, feature_table, spec), spec, c, max_iter)
+    fit = fit_logistic(feature_table_scan(spark, feature_table, spec, file_format, options), spec, c, max_iter)
     report = FitReport(f"{models_dir}/{new_run_id()}", fit.n_rows, fit.passes, fit.converged)
     save_model(spark, fit.model, report.folder)
     log.info("Saved the model: %s", report)
@@ -118,7 +127,8 @@ def retrain_and_compare(
     """
     incumbent = load_model(spark, model, spec)
     known = require_columns(feature_table_scan(spark, feature_table, spec), [spec.key]).select(spec.key)
-    rows = export_rows(read_exports(spark, exports), spec).where(F.col(spec.key).isNotNull() & is_usable(spec))
+    found = read_exports(spark, exports, numbered=False)
+    rows = export_rows(found, spec).where(F.col(spec.key).isNotNull() & is_usable(spec))
     challenger = load_model(spark, fit_full_model(spark, feature_table, models_dir, spec=spec).folder, spec)
     # Repeated lines are folded before the join, so that one flooding customer cannot swamp a task.
     folded = rows.groupBy(spec.key, *spec.columns).agg(F.count("*").alias("n_copies"))
@@ -134,11 +144,15 @@ def training_serving_check(
     """
     model = load_model(spark, fit_full_model(spark, feature_table, models_dir, spec=spec).folder, spec)
     table = spread(feature_table_scan(spark, feature_table, spec))
-    key = [spec.key] if spec.key in table.columns else []
-    requests = build_requests(table, spec).select(*key, "body")
+    return serve_rows(table, model, [spec.key] if spec.key in table.columns else [], spec)
+
+
+def serve_rows(table: DataFrame, model: Model, keep: Sequence[str] = (), spec: FeatureSpec = CHURN) -> DataFrame:
+    """Write each row as a JSON request, answer it, and read the response back as a client would."""
+    requests = build_requests(table, spec).select(*keep, "body")
     responses = build_responses(predict_requests(check_requests(requests, spec), model))
-    return check_responses(responses.select(*key, "http_status", "response"), "response").selectExpr(
-        *key,
+    return check_responses(responses.select(*keep, "http_status", "response"), "response").selectExpr(
+        *keep,
         "http_status",
         "int(get(predictions, 0).prediction) AS prediction",
         "get(predictions, 0).probability_churn AS probability_churn",

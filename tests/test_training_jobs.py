@@ -9,7 +9,7 @@ import pytest
 
 from stayscope import CHURN, Model
 from stayscope.plans import release as release_plan
-from stayscope.plans import serving, training
+from stayscope.plans import ingest, serving, training
 from stayscope.plans.release import release
 from stayscope.queries import training as training_queries
 from stayscope.queries.common_sql import USABLE
@@ -18,7 +18,7 @@ from stayscope.sources.baselines import load_baseline
 from stayscope.sources.models import load_model, save_model
 from stayscope.sources.tables import CHURN_MODELS, CUSTOMER_FEATURES, MODEL_DEPLOYMENTS, read_table
 from tests.helpers import assert_same_rows, exact_minimiser, probabilities, rows_of, sql_rows, write_rows
-from tests.odd_tables import DEPLOYMENTS, WEIGHTS, customers, write_odd_tables
+from tests.odd_tables import DEPLOYMENTS, HEADER, WEIGHTS, csv_line, customers, write_odd_tables
 
 
 def test_training_reports_its_counts_and_saves_the_model(spark, odd_data, tmp_path, caplog):
@@ -122,6 +122,41 @@ def test_a_stopped_release_resumes_without_registering_or_deploying_twice(spark,
     assert baseline.stats.n_rows == len(sql_rows(odd_data, LOADED_FEATURES))
 
 
+def test_a_resumed_release_keeps_to_its_own_data(spark, odd_data, tmp_path, monkeypatch):
+    def fail(*_, **__):
+        raise ConnectionError
+
+    workspace = f"{tmp_path}/workspace"
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(release_plan, "train_churn_model", fail)
+        release(spark, odd_data, workspace, "north", run_id="a")
+    (tmp_path / "other.csv").write_text("\n".join([HEADER, *map(csv_line, customers(77))]))
+    assert release(spark, f"{tmp_path}/other.csv", workspace, "north", run_id="b").count() == 77
+
+    resumed = release(spark, odd_data, workspace, "north", run_id="a")
+    assert resumed.count() == len(sql_rows(odd_data, f"FROM ({LOADED_FEATURES}) WHERE {USABLE}"))
+    assert load_baseline(spark, f"{workspace}/runs/a/baseline").stats.n_rows == len(sql_rows(odd_data, LOADED_FEATURES))
+    assert read_table(spark, f"{workspace}/feature_table").count() == 77
+
+
+def test_an_unfinished_fit_or_a_wrong_answer_registers_nothing(spark, odd_data, tmp_path, monkeypatch):
+    with pytest.raises(RuntimeError, match="not converged"):
+        release(spark, odd_data, str(tmp_path), "north", run_id="only", max_iter=1)
+    other = Model(tuple(CHURN.names), WEIGHTS, 0.1)
+    monkeypatch.setattr(release_plan, "serve_rows", lambda rows, _, keep: training.serve_rows(rows, other, keep))
+    with pytest.raises(RuntimeError, match="wrong answer"):
+        release(spark, odd_data, str(tmp_path), "north", run_id="only")
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["feature_table", "runs"]
+
+
+def test_a_table_in_another_format_is_loaded_and_trained_on(spark, odd_data, tmp_path):
+    table, store = f"{tmp_path}/table", {"file_format": "orc", "options": {"compression": "zlib"}}
+    report = ingest.load_feature_table(spark, odd_data, table, **store)
+    assert list(Path(table).glob("*.zlib.orc"))
+    trained = training.train_churn_model(spark, table, f"{tmp_path}/model", **store)
+    assert trained.converged and trained.n_read == report.n_rows
+
+
 def test_a_failed_stage_stops_the_release(spark, tmp_path):
     data_dir = write_odd_tables(tmp_path / "data", export_lines=[])
     with pytest.raises(ValueError, match="is empty"):
