@@ -1,7 +1,7 @@
 """Jobs that watch served traffic for drift away from the data the model was trained on."""
 
 import logging
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +10,17 @@ from stayscope.functions.sampling import SAMPLE_RATE
 from stayscope.operators.baseline import Baseline, summarize
 from stayscope.operators.drift import drift_alerts, drift_metrics
 from stayscope.operators.traffic import drop_copies, sample_log, with_day
-from stayscope.sources.baselines import load_baseline, save_histograms, save_profile
+from stayscope.sources.baselines import load_baseline, save_histograms, save_profile, summary_table
 from stayscope.sources.models import load_model
-from stayscope.sources.storage import exists, local_table, materialize
+from stayscope.sources.storage import exists, local_table, materialize, require_path
 from stayscope.sources.tables import (
     ALERT_THRESHOLDS,
     TRAFFIC_LOG,
     feature_table_scan,
-    read_table,
     read_traffic_days,
     read_written,
     replace_partitions,
+    replace_table,
 )
 from stayscope.spec import CHURN, FeatureSpec
 
@@ -56,15 +56,19 @@ def monitor_drift(
     """Compare each day's traffic sample with the baseline and with the day before, and raise alerts.
 
     `baseline` is a feature table or a saved baseline. With `day`, only that day is judged, and only it and
-    the day before are read. `<output>/metrics` is replaced day by day. `<output>/alerts` is only added to,
-    and never gets the same alert twice, so whatever delivers alerts can follow it.
+    the day before are read.
+
+    `<output>/metrics` is replaced day by day, and `<output>/alerts` always holds those of its rows that alert.
+    A day that has not ended is `provisional` in both. `<output>/notifications` is only added to: it gets each
+    alert of a finished day once, so whatever delivers alerts can follow it.
     """
     loaded = load_model(spark, model)
     expected = load_baseline(spark, baseline).require_values().stored()
     rows = read_traffic_days(spark, traffic, day - timedelta(days=1), day) if day else TRAFFIC_LOG.read(spark, traffic)
     sample = drop_copies(with_day(sample_log(rows, rate=rate)).select("log_id", "day", *CHURN.names))
     metrics = drift_metrics(materialize(summarize(sample, ["day"], expected.stats)), expected, loaded)
-    return _judge(metrics.where(F.col("day") == day) if day else metrics, output, thresholds, min_rows)
+    metrics = metrics.where(F.col("day") == day) if day else metrics
+    return _judge(metrics, output, thresholds, min_rows, datetime.now(UTC).date())
 
 
 def judge_summaries(
@@ -79,23 +83,29 @@ def judge_summaries(
     """Work out metrics and alerts from the daily summaries that the monitoring stream keeps.
 
     No traffic is read, so this can run as often as wanted. `baseline` must be the one that the stream uses.
-    The outputs are those of `monitor_drift`.
+    The outputs are those of `monitor_drift`. The stream may be behind, so its latest day is provisional too.
     """
     expected = load_baseline(spark, baseline).require_values().stored()
-    metrics = drift_metrics(read_table(spark, summaries, "summaries"), expected, load_model(spark, model))
-    return _judge(metrics, output, thresholds, min_rows)
+    daily = materialize(summary_table(spark, require_path(spark, summaries, "summaries")).read())
+    today = datetime.now(UTC).date()
+    open_day = min(daily.agg(F.max("day")).first()[0] or today, today)
+    return _judge(drift_metrics(daily, expected, load_model(spark, model)), output, thresholds, min_rows, open_day)
 
 
-def _judge(metrics: DataFrame, output: str, thresholds: str | None, min_rows: int) -> DataFrame:
+def _judge(metrics: DataFrame, output: str, thresholds: str | None, min_rows: int, open_day: date) -> DataFrame:
     spark = metrics.sparkSession
     no_limits = local_table(spark, [], ALERT_THRESHOLDS.schema)
     limits = ALERT_THRESHOLDS.read(spark, thresholds) if thresholds else no_limits
     judged = materialize(drift_alerts(metrics, limits, min_rows))
-    replace_partitions(judged, f"{output}/metrics")
+    marked = judged.withColumn("provisional", F.col("day") >= open_day)
+    replace_partitions(marked, f"{output}/metrics")
+    # Taken anew from all stored metrics, the alerts also lose those that a rerun has withdrawn.
+    alerts = read_written(spark, f"{output}/metrics", marked).where("alert").drop("alert")
+    replace_table(alerts.hint("rebalance"), f"{output}/alerts")
 
-    alerts, path = judged.where("alert").drop("alert"), f"{output}/alerts"
+    news, path = marked.where("alert AND NOT provisional").drop("alert", "provisional"), f"{output}/notifications"
     if exists(spark, path):
-        alerts = alerts.join(read_written(spark, path, alerts), ["day", "feature", "metric"], "left_anti")
-    alerts.hint("rebalance").write.mode("append").parquet(path)
+        news = news.join(read_written(spark, path, news), ["day", "feature", "metric"], "left_anti")
+    news.hint("rebalance").write.mode("append").parquet(path)
     log.info("Metrics and alerts are up to date in %s", output)
     return judged

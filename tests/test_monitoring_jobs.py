@@ -15,7 +15,8 @@ from stayscope.queries.monitoring_sql import DAILY_METRICS
 from stayscope.queries.service_levels_sql import PASS_COUNTS, RESPONSE_CHECKS, RUN_VERDICTS
 from stayscope.queries.traffic_sql import CORRECTED_SUMMARIES
 from stayscope.sources.tables import ALERT_THRESHOLDS, CHURN_MODELS, CUSTOMER_FEATURES, LOAD_RESPONSES, TRAFFIC_LOG
-from tests.helpers import assert_matches_sql, rows_of, write_rows
+from stayscope.streaming.traffic import monitor_stream
+from tests.helpers import assert_matches_sql, assert_same_rows, at, rows_of, write_rows
 from tests.odd_tables import customers, odd_tables, write_odd_tables
 
 
@@ -35,7 +36,33 @@ def test_daily_runs_and_reruns_replace_metrics_and_repeat_no_alert(spark, odd_da
     monitor(day=date(2025, 3, 4))
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/metrics").select(*one_day.columns), odd_data, DAILY_METRICS)
     alerts = f"SELECT * EXCLUDE (alert) FROM ({DAILY_METRICS}) WHERE alert"
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/alerts"), odd_data, alerts)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/alerts").drop("provisional"), odd_data, alerts)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/notifications"), odd_data, alerts)
+
+
+def test_alerts_follow_changed_data_and_an_open_day_notifies_nobody(spark, tmp_path):
+    table = customers(300)
+    data_dir, output = write_odd_tables(tmp_path / "data", customer_features=table), f"{tmp_path}/out"
+    inputs = CUSTOMER_FEATURES.path_in(data_dir), CHURN_MODELS.path_in(data_dir)
+
+    def deliver_and_judge(name: str, days: dict[int, list[dict]]) -> tuple[set, list]:
+        rows = [
+            row | {"log_id": day * 1000 + row["customer_id"], "ts": at(day), "logged_at": at(day)}
+            for day, served in days.items()
+            for row in served
+        ]
+        write_rows(tmp_path / "log" / f"{name}.parquet", TRAFFIC_LOG.schema, rows)
+        monitor_stream(spark, f"{tmp_path}/log", *inputs, output, rate=1).awaitTermination()
+        judged = monitoring.judge_summaries(spark, f"{output}/summaries", *inputs, output)
+        alerts, notified = (spark.read.parquet(f"{output}/{name}") for name in ("alerts", "notifications"))
+        assert_same_rows(rows_of(alerts.drop("provisional")), rows_of(judged.where("alert").drop("alert")))
+        keys = [(row.day.day, row.feature, row.metric) for row in notified.collect()]
+        assert len(keys) == len(set(keys))
+        return {(row.day.day, row.provisional) for row in alerts.collect()}, sorted({day for day, _, _ in keys})
+
+    assert deliver_and_judge("first", {3: table[:2]}) == ({(3, True)}, [])
+    assert deliver_and_judge("second", {3: table[2:], 4: table[:2], 6: table}) == ({(4, False)}, [4])
+    assert deliver_and_judge("third", {4: table[2:]}) == (set(), [4])
 
 
 def test_a_saved_baseline_stands_in_for_the_feature_table(spark, odd_data, tmp_path, monitor):
