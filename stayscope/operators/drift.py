@@ -131,11 +131,16 @@ def as_metric(results: DataFrame, metric: str, value: str) -> DataFrame:
     return results.select("day", "feature", F.lit(metric).alias("metric"), "n_rows", F.col(value).alias("value"))
 
 
+def feature_metrics(summaries: DataFrame, baseline: Baseline) -> DataFrame:
+    """Skew and drift of the values, as one table with a `metric` and its `value`."""
+    skew = as_metric(feature_skew(summaries, baseline), "feature_skew", "distance")
+    return skew.unionByName(as_metric(feature_drift(summaries, baseline.spec), "feature_drift", "distance"))
+
+
 def drift_metrics(summaries: DataFrame, baseline: Baseline, model: Model) -> DataFrame:
     """Skew and drift, of values and of attributions, as one table with a `metric` and its `value`."""
     metrics = [
-        as_metric(feature_skew(summaries, baseline), "feature_skew", "distance"),
-        as_metric(feature_drift(summaries, baseline.spec), "feature_drift", "distance"),
+        feature_metrics(summaries, baseline),
         as_metric(attribution_skew(summaries, baseline, model), "attribution_skew", "difference"),
         as_metric(attribution_drift(summaries, model), "attribution_drift", "difference"),
     ]

@@ -1,8 +1,9 @@
-"""Tracing a skew alert back to the slices of traffic that cause it.
+"""Tracing a feature alert back to the slices of traffic that cause it.
 
-A slice is the rows that share one or two traits: the endpoint, the time of day, a coded feature's value.
-It explains an alert to the extent that the day's distance from the baseline falls without it. The best
-slice is taken out and the search repeated on the rest, so the slices of an alert do not overlap.
+A slice is the rows that share one or two traits: the endpoint, the time of day, a coded feature's value. The
+alerting feature is no trait of its own alert, since that would only restate it. A slice explains an alert to
+the extent that the distance falls without it: for skew it is taken out of the day, for drift out of both days.
+The best slice is removed and the search repeated on the rest, so the slices of an alert do not overlap.
 """
 
 from functools import reduce
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from stayscope.functions.clock import hour_number
 from stayscope.functions.features import at_ordinal
 from stayscope.operators.baseline import Baseline, bin_label, bin_number, melt, summarize
-from stayscope.operators.drift import complements, exceeds, feature_skew, skew_alerts
+from stayscope.operators.drift import compare_histograms, drift_alerts, exceeds, feature_metrics
+from stayscope.operators.joins import lookup_join
 from stayscope.operators.traffic import with_day
-from stayscope.sources.storage import materialize
+from stayscope.sources.storage import is_small, materialize
+from stayscope.spec import FeatureSpec
 
 EVERYWHERE = "all traffic"
 HOURS_PER_BLOCK = 6
@@ -24,34 +27,34 @@ HOURS_PER_BLOCK = 6
 # Any large slice explains much. One is named only if it explains this much more than its share of rows.
 MIN_EXCESS = 0.1
 
-_ALERT = ["day", "feature"]
+_ALERT = ["day", "feature", "metric"]
 
 
 def explain_alerts(traffic: DataFrame, baseline: Baseline, thresholds: DataFrame, max_slices: int = 3) -> DataFrame:
-    """For each day and feature whose skew alerts, up to `max_slices` slices in the order they were found.
+    """For each alert of `feature_skew` or `feature_drift`, up to `max_slices` slices in the order they were found.
 
-    `distance_after` is the day's distance without this slice and the earlier ones, and `explained_share`
-    the part of the distance that went with them. The search ends once the rest is within the threshold.
-    An alert that no slice stands out for is a general shift, reported as the slice "all traffic".
+    `distance_after` is the distance without this slice and the earlier ones, and `explained_share` the part of
+    the distance that went with them. The search ends once the rest is within the threshold. An alert that no
+    slice stands out for is a general shift: it has the slice "all traffic", and null for these two figures.
     """
     baseline = baseline.stored()
     daily = materialize(summarize(with_day(traffic), ["day"], baseline.stats))
     alerts = materialize(
-        skew_alerts(daily, baseline, thresholds)
+        drift_alerts(feature_metrics(daily, baseline), thresholds)
         .where("alert")
         .selectExpr(*_ALERT, "value AS distance", "threshold", "n_rows AS n_day")
     )
-    cells, n_traits = _alert_cells(traffic, alerts, baseline)
+    cells = _alert_cells(traffic, alerts, baseline)
     unexplained = alerts.selectExpr(*_ALERT, "threshold", "distance AS distance_before", "n_day AS n_before")
     found = []
     for rank in range(1, max_slices + 1):
-        best = materialize(_best_slices(cells, n_traits, unexplained, baseline))
+        best = materialize(_best_slices(cells, unexplained, baseline.spec))
         found.append(best.withColumn("slice_rank", F.lit(rank)))
         still_alerting = best.where(exceeds(F.col("distance_after"), F.col("threshold")))
         if rank == max_slices or still_alerting.isEmpty():
             break
         outside = F.size(F.array_except("slice", "traits")) > 0
-        cells = cells.join(still_alerting.select(*_ALERT, "slice"), _ALERT).where(outside).drop("slice")
+        cells = materialize(cells.join(still_alerting.select(*_ALERT, "slice"), _ALERT).where(outside).drop("slice"))
         unexplained = still_alerting.selectExpr(
             *_ALERT, "threshold", "distance_after AS distance_before", "n_before - n_rows AS n_before"
         )
@@ -65,56 +68,65 @@ def explain_alerts(traffic: DataFrame, baseline: Baseline, thresholds: DataFrame
         "coalesce(n_rows, n_day) AS n_rows",
         "coalesce(n_rows, n_day) / n_day AS row_share",
         "distance_after",
-        "coalesce(1 - try_divide(distance_after, distance), 1) AS explained_share",
+        "1 - try_divide(distance_after, distance) AS explained_share",
     )
 
 
-def _alert_cells(traffic: DataFrame, alerts: DataFrame, baseline: Baseline) -> tuple[DataFrame, int]:
-    """The alerting histograms by every combination of `traits`, and how many traits there are.
+def _trait_names(spec: FeatureSpec) -> list[str]:
+    return ["endpoint", "hours", *spec.coded_names]
 
-    This is the last look at the log; the search itself runs on these counts.
+
+def _alert_cells(traffic: DataFrame, alerts: DataFrame, baseline: Baseline) -> DataFrame:
+    """Each alert's histogram `n_rows`, and the one it is held against, `n_other`, by every combination of `traits`.
+
+    The baseline's rows have no traits. This is the last look at the log; the search runs on these counts.
     """
-    spec = baseline.spec
-    traits = ["endpoint", "hours", *spec.coded_names]
+    spec, traits = baseline.spec, _trait_names(baseline.spec)
+    days = "if(metric = 'feature_drift', array(day, date_sub(day, 1)), array(day))"
+    needs = alerts.selectExpr(*_ALERT, f"explode({days}) AS served")
+    wanted = needs.groupBy(F.col("served").alias("day")).agg(F.collect_set("feature").alias("alerting"))
     block = F.floor(F.pmod(hour_number("ts"), 24) / HOURS_PER_BLOCK) * HOURS_PER_BLOCK
-    # One row per alerting day, which the calendar bounds.
-    wanted = F.broadcast(alerts.groupBy("day").agg(F.collect_set("feature").alias("alerting")))
-    rows = with_day(traffic).join(wanted, "day").withColumn("hours", block)
+    rows = lookup_join(with_day(traffic), wanted, "day", is_small(alerts)).withColumn("hours", block)
     texts = {name: f"coalesce(string({name}), 'null')" for name in traits}
     texts["hours"] = f"format_string('%02d-%02d', hours, hours + {HOURS_PER_BLOCK})"
-    cells = (
+    served = (
         melt(rows, ["day", "alerting", *traits], spec.names)
         .withColumn("feature", at_ordinal(spec.names))
         .where("array_contains(alerting, feature)")
-        .groupBy(*_ALERT, *traits, bin_number(baseline.stats).alias("bin"))
-        .agg(F.count("*").alias("n_rows"))
+        .groupBy(F.col("day").alias("served"), "feature", *traits, bin_number(baseline.stats).alias("bin"))
+        .agg(F.count("*").alias("n"))
+        .join(needs, ["served", "feature"])
         .select(
             *_ALERT,
-            F.array(*(F.expr(f"'{name}=' || {text}") for name, text in texts.items())).alias("traits"),
-            bin_label(F.col("bin")).alias("bin"),
-            "n_rows",
+            F.array(*(F.expr(f"if(feature = '{name}', null, '{name}=' || {texts[name]})") for name in traits)),
+            bin_label(F.col("bin")),
+            F.expr("if(served = day, n, 0)"),
+            F.expr("if(served = day, 0, n)"),
         )
     )
-    return materialize(cells), len(traits)
+    expected = alerts.where("metric = 'feature_skew'").join(baseline.summaries, "feature")
+    cells = served.union(expected.selectExpr(*_ALERT, "array()", "bin", "0", "n_rows"))
+    return materialize(cells.toDF(*_ALERT, "traits", "bin", "n_rows", "n_other"))
 
 
-def _best_slices(cells: DataFrame, n_traits: int, unexplained: DataFrame, baseline: Baseline) -> DataFrame:
+def _best_slices(cells: DataFrame, unexplained: DataFrame, spec: FeatureSpec) -> DataFrame:
     """For each alert, the slice whose removal helps most beyond what its size accounts for, if any does."""
-    kinds = [kind for size in (1, 2) for kind in combinations(range(n_traits), size)]
-    members = ", ".join(
-        f"struct({number} AS kind, array({', '.join(f'traits[{place}]' for place in kind)}) AS slice)"
-        for number, kind in enumerate(kinds)
-    )
-    # The slices of one kind divide the day's rows among them, so each one's complement lies in its kind.
-    histograms = materialize(
-        cells.select("*", F.inline(F.expr(f"array({members})")))
-        .groupBy(*_ALERT, "kind", "slice", "bin")
-        .agg(F.sum("n_rows").alias("n_rows"))
+    kinds = [kind for size in (1, 2) for kind in combinations(range(len(_trait_names(spec))), size)]
+    members = F.array(*(F.array(*(F.get("traits", place) for place in kind)) for kind in kinds))
+    sums = F.sum("n_rows").alias("n_rows"), F.sum("n_other").alias("n_other")
+    inside = (
+        cells.withColumn("slice", F.explode(members))
+        .where("size(array_compact(slice)) = size(slice)")
+        .groupBy(*_ALERT, "slice", "bin")
+        .agg(*sums)
     )
-    rests = feature_skew(complements(histograms, ["day", "kind"], "slice"), baseline, ["day", "kind", "slice"])
-    ranking = Window.partitionBy(*_ALERT).orderBy(F.round("excess", 9).desc(), "kind", "slice")
+    whole = inside.select(*_ALERT, "slice").distinct().join(cells.groupBy(*_ALERT, "bin").agg(*sums), _ALERT)
+    rests = materialize(whole.unionByName(inside.withColumns({"n_rows": -inside.n_rows, "n_other": -inside.n_other})))
+    others = rests.withColumn("n_rows", F.col("n_other"))
+    ranking = Window.partitionBy(*_ALERT).orderBy(F.round("excess", 9).desc(), F.size("slice"), "slice")
     return (
-        rests.join(unexplained, _ALERT)
+        compare_histograms(rests, others, ["day", "metric", "slice"], spec)
+        .join(unexplained, _ALERT)
         .withColumn("excess", F.expr("n_rows / n_before - try_divide(distance, distance_before)"))
         .where(F.col("excess") >= MIN_EXCESS)
         .withColumn("place", F.row_number().over(ranking))

@@ -12,7 +12,7 @@ from stayscope.functions.sampling import SAMPLE_RATE, SEED, in_sample
 from stayscope.operators.baseline import melt
 from stayscope.operators.joins import salted_join
 from stayscope.operators.ordering import running_totals
-from stayscope.sources.storage import materialize
+from stayscope.sources.storage import is_small, materialize
 from stayscope.spec import CHURN, FeatureSpec
 
 
@@ -150,7 +150,7 @@ def frequent_instances(traffic: DataFrame, min_percent: int = 2, spec: FeatureSp
         F.expr(f"array({values})").alias("features"),
     )
     is_frequent = f"n_estimate >= 2 AND 100 * n_estimate >= {int(min_percent)} * n_day"
-    full_buckets = (
+    full_buckets = materialize(
         instances.groupBy("day", "bucket")
         .agg(F.count("*").alias("n_estimate"))
         .withColumn("n_day", F.sum("n_estimate").over(Window.partitionBy("day")))
@@ -158,7 +158,7 @@ def frequent_instances(traffic: DataFrame, min_percent: int = 2, spec: FeatureSp
         .drop("n_estimate")
     )
     return (
-        instances.join(F.broadcast(full_buckets), ["day", "bucket"])
+        instances.join(F.broadcast(full_buckets) if is_small(full_buckets) else full_buckets, ["day", "bucket"])
         .groupBy("day", "features", "n_day")
         .agg(F.count("*").alias("n_estimate"))
         .where(is_frequent)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators import drift
 from stayscope.operators.baseline import Baseline, summarize
+from stayscope.operators.deployed_drift import skew_by_deployment
 from stayscope.operators.root_cause import explain_alerts
 from stayscope.operators.traffic import ks_distance, value_gap, with_day
 from stayscope.operators.two_sample import classify_origin
@@ -11,7 +12,7 @@ from stayscope.plans.monitoring import judge_summaries, monitor_drift
 from stayscope.queries.inputs import newest_in, paths_in, tables_in
 from stayscope.sources.baselines import save_histograms, save_profile
 from stayscope.sources.storage import materialize, new_folder
-from stayscope.sources.tables import ALERT_THRESHOLDS, CHURN_MODELS, CUSTOMER_FEATURES, TRAFFIC_LOG
+from stayscope.sources.tables import ALERT_THRESHOLDS, CHURN_MODELS, CUSTOMER_FEATURES, MODEL_DEPLOYMENTS, TRAFFIC_LOG
 from stayscope.streaming.traffic import daily_summaries, monitor_stream
 
 
@@ -87,11 +88,17 @@ def drift_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_root_cause_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each skew alert, the few slices of traffic that explain most of it."""
+    """For each skew or drift alert of a feature, the few slices of traffic that explain most of it."""
     baseline = _baseline(spark, data_dir).require_values()
     return explain_alerts(TRAFFIC_LOG.read_from(spark, data_dir), baseline, ALERT_THRESHOLDS.read_from(spark, data_dir))
 
 
+def deployment_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily skew of each endpoint's features, and of their attributions under the model deployed at the time."""
+    traffic, deployments, registry = tables_in(spark, data_dir, TRAFFIC_LOG, MODEL_DEPLOYMENTS, CHURN_MODELS)
+    return skew_by_deployment(traffic, _baseline(spark, data_dir), deployments, registry)
+
+
 def endpoint_feature_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How differently each endpoint sends a feature from all the others on the same day."""
     baseline = _baseline(spark, data_dir).require_values()

@@ -144,15 +144,34 @@ def test_alerts_are_traced_to_the_slices_that_were_altered(spark, tmp_path):
     slices = {name: [row.slice for row in rows if row.feature == name] for name in CHURN.names}
     assert {name: found for name, found in slices.items() if found} == {
         "age": ["all traffic"],
-        "age_group": ["age_group=9"],
+        "age_group": ["endpoint=a & hours=00-06"],
         "frequency_of_sms": ["endpoint=b"],
         "seconds_of_use": ["endpoint=c", "endpoint=d & tariff_plan=2"],
     }
     assert rows[-1].explained_share > 0.95 and rows[-1].distance_after < 0.025
+    assert (rows[0].slice, rows[0].distance_after, rows[0].explained_share) == ("all traffic", None, None)
+
+
+def test_the_start_and_the_end_of_a_fault_are_traced_as_drift(spark, tmp_path):
+    def fault_on_the_middle_day(row):
+        day = 3 + row["log_id"] % 3
+        broken = {"complains": 7} if (day, row["endpoint"]) == (4, "b") else {}
+        return {"ts": row["ts"].replace(day=day), **broken}
+
+    log, table, limits = planted(spark, tmp_path, fault_on_the_middle_day)
+    rows = explain_alerts(log, Baseline.of(table), limits).collect()
+    assert {(row.day.day, row.metric, row.feature, row.slice) for row in rows} == {
+        (4, "feature_skew", "complains", "endpoint=b"),
+        (4, "feature_drift", "complains", "endpoint=b"),
+        (5, "feature_drift", "complains", "endpoint=b"),
+    }
 
 
 def test_every_alert_gets_an_explanation(spark, data_dir):
     episodes = monitoring.drift_alert_episodes(spark, data_dir).collect()
     rows = monitoring.drift_root_cause_slices(spark, data_dir).collect()
-    assert sum(row.slice_rank == 1 for row in rows) == sum(episode.n_days for episode in episodes) > 0
-    assert all(0 < row.row_share <= 1 and 0 < row.explained_share <= 1 for row in rows)
+    firsts = [row.metric for row in rows if row.slice_rank == 1]
+    assert firsts.count("feature_skew") == sum(episode.n_days for episode in episodes) > 0
+    assert "feature_drift" in firsts and not any(f"{row.feature}=" in row.slice for row in rows)
+    named = [row for row in rows if row.slice != "all traffic"]
+    assert all(0 <= row.row_share < 1 and 0 < row.explained_share <= 1 for row in named)
