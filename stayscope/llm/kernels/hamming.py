@@ -1,6 +1,7 @@
 """Bit votes over hashes, and the search for close fingerprints among those that share a key."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from stayscope.llm.kernels.arrays import list_sizes, parts, ranges
 
 _HASHES_PER_STEP = 500_000
 _PAIRS_PER_STEP = 1_000_000
+_CROWDED_PARTNERS = 32
 
 
 def majority_bits(hash_lists: pa.Array) -> pa.Array:
@@ -36,17 +38,44 @@ def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             root[:] = above
 
 
+class _Join(NamedTuple):
+    """Left row `i` has the same key as the `n_partners[i]` rows from `first[i]` on in `right`."""
+
+    right: np.ndarray
+    first: np.ndarray
+    n_partners: np.ndarray
+
+
+def _join(key: np.ndarray, is_right: np.ndarray, node: np.ndarray) -> _Join:
+    order = np.argsort(key[is_right], kind="stable")
+    first, end = (np.searchsorted(key[is_right][order], key[~is_right], side) for side in ("left", "right"))
+    return _Join(node[is_right][order], first, end - first)
+
+
+def _joins(
+    tile: np.ndarray, is_right: np.ndarray, node: np.ndarray, bits: np.ndarray, max_distance: int
+) -> list[_Join]:
+    """Equality joins that together hold every close pair of a tile.
+
+    In a very large corpus many strangers share a signature by chance. Close fingerprints also agree on one of
+    `max_distance + 1` combs of bits, so a crowded tile is joined on each comb as well, if that gives fewer pairs.
+    """
+    plain = _join(tile, is_right, node)
+    if plain.n_partners.sum() <= _CROWDED_PARTNERS * len(tile):
+        return [plain]
+    combs = (sum(1 << bit for bit in range(start, 64, max_distance + 1)) for start in range(max_distance + 1))
+    narrowed = [_join(tile.view(np.uint64) ^ (bits & np.uint64(comb)), is_right, node) for comb in combs]
+    return min([plain], narrowed, key=lambda joins: sum(join.n_partners.sum() for join in joins))
+
+
 def _spanning_links(tile: np.ndarray, is_right: np.ndarray, prints: np.ndarray, max_distance: int) -> pa.RecordBatch:
     nodes, node = np.unique(prints, return_inverse=True)
-    bits = nodes.view(np.uint64)
-    left, right = node[~is_right], node[is_right]
-    first = np.searchsorted(tile[is_right], tile[~is_right], side="left")
-    n_partners = np.searchsorted(tile[is_right], tile[~is_right], side="right") - first
-    root = np.arange(len(nodes))
-    for part in parts(n_partners, _PAIRS_PER_STEP):
-        a, b = np.repeat(left[part], n_partners[part]), right[ranges(first[part], n_partners[part])]
-        close = np.bitwise_count(bits[a] ^ bits[b]) <= max_distance
-        _unite(root, a[close], b[close])
+    bits, left, root = nodes.view(np.uint64), node[~is_right], np.arange(len(nodes))
+    for right, first, n_partners in _joins(tile, is_right, node, bits[node], max_distance):
+        for part in parts(n_partners, _PAIRS_PER_STEP):
+            a, b = np.repeat(left[part], n_partners[part]), right[ranges(first[part], n_partners[part])]
+            close = np.bitwise_count(bits[a] ^ bits[b]) <= max_distance
+            _unite(root, a[close], b[close])
     linked = root != np.arange(len(nodes))
     return pa.record_batch({"a": nodes[linked], "b": nodes[root[linked]]})
 

@@ -27,7 +27,7 @@ from stayscope.sources.storage import stage
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-TILE_SIDE = 4096
+TILE_SIDE = 32_768
 
 
 def _row_key() -> Column:

@@ -3,11 +3,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from stayscope.llm import queries
 from stayscope.llm.components import connected_components
+from stayscope.llm.kernels.hamming import spanning_links
 from stayscope.llm.simhash import drop_near_copies, group_near_copies, link_fingerprints
 from stayscope.sources.storage import local_table
 from tests.helpers import rows_of
@@ -63,6 +65,15 @@ def test_no_link_is_missed_and_none_is_invented(spark, distance, tile_side):
     assert partition(prints, links) == partition(prints, close_pairs(prints, distance))
 
 
+def test_a_tile_crowded_with_strangers_loses_no_link():
+    rng = random.Random(0)
+    lefts = [rng.getrandbits(42) for _ in range(700)]
+    rights = [bits ^ sum(1 << bit for bit in rng.sample(range(42), rng.choice([4, 5]))) for bits in lefts]
+    rows = pa.table({"tile": [-5] * 1400, "is_right": [False] * 700 + [True] * 700, "fingerprint": lefts + rights})
+    links = pa.Table.from_batches(spanning_links(iter(rows.to_batches(max_chunksize=300)), 4)).to_pylist()
+    assert {(link["b"], link["a"]) for link in links} == set(close_pairs(lefts + rights, 4))
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(0).sample(range(100, 140), 40)
     links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 60)), (7, 7)]
