@@ -7,7 +7,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Control strings of other common chat formats. A tokenizer may know them, so they are escaped too.
-COMMON_CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|endoftext|>", "<|im_start|>", "<|im_end|>")
+COMMON_CONTROLS = (
+    "<s>",
+    "</s>",
+    "[INST]",
+    "[/INST]",
+    "<<SYS>>",
+    "<</SYS>>",
+    "<|endoftext|>",
+    "<|im_start|>",
+    "<|im_end|>",
+)
 
 
 def _entity(char: str) -> str:
@@ -18,8 +28,8 @@ def _entity(char: str) -> str:
 class ChatTemplate:
     """A turn is `turn_start`, the role, `role_end`, the text and `turn_end`.
 
-    In roles and texts, the first character of every control string is written as a numeric character
-    reference, and so is an `&` that stands before `#`. All other text is left as it is.
+    In roles and texts, the first character of every control string is written as a numeric entity such as
+    `&#60;`, and so is an `&` that stands before `#`. All other text is left as it is.
     """
 
     turn_start: str = "<|turn|>"

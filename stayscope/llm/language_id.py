@@ -41,7 +41,7 @@ def fit_language_model(
     """Count the words and n-grams of all rows that have a `lang` and a `text`; no row is sampled.
 
     The model keeps what makes up at least `min_share` of a language's words, or of its n-grams of one length,
-    and of those the `max_entries` most frequent. That bounds what reaches the driver and the tasks.
+    and of those the `max_entries` most frequent. That bounds what is collected and sent to the tasks.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", valid_text().alias("text"))
     partial_counts = labelled.mapInArrow(

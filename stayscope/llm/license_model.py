@@ -1,4 +1,4 @@
-"""Fitting a paragraph classifier for licence families. The examples are few, so this runs on the driver."""
+"""Fitting a paragraph classifier for licence families. The examples are few, so this needs no Spark job."""
 
 import random
 import re

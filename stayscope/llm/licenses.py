@@ -76,7 +76,8 @@ def _similarity(words: Column, family: Column, model: LicenseModel) -> Column:
     templates = _constant(pairs_by_family, "map<string, array<array<string>>>")[family]
 
     def best_share(pairs: Column) -> Column:
-        return F.array_max(F.transform(templates, lambda wanted: F.size(F.array_intersect(pairs, wanted)) / F.size(wanted)))
+        shares = F.transform(templates, lambda wanted: F.size(F.array_intersect(pairs, wanted)) / F.size(wanted))
+        return F.array_max(shares)
 
     return let(F.transform(indexes(F.size(words) - 1), lambda at: ngram_at(words, at, 2)), best_share)
 

@@ -51,7 +51,9 @@ def _ancestor_tables(links: DataFrame) -> list[DataFrame]:
     """Table `k` holds each message's ancestor `2 ** k` steps `above`, and sums over the messages up to there.
     In the last one, the sums of all messages outside cycles cover their whole path."""
     score = F.nanvl(F.col("score").cast("double"), F.lit(None))
-    messages = links.groupBy("tree_id", "message_id").agg(F.min("parent_id").alias("parent_id"), F.max(score).alias("best"))
+    messages = links.groupBy("tree_id", "message_id").agg(
+        F.min("parent_id").alias("parent_id"), F.max(score).alias("best")
+    )
     reach = messages.select(
         _node("message_id").alias("node"),
         F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("above"),

@@ -53,7 +53,7 @@ _SPARSE_ROW = "columns array<int>, values array<float>"
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The fit runs on the driver, on a sample that these settings bound: at most `max_per_class` documents of
+    """The fit runs on a collected sample that these settings bound: at most `max_per_class` documents of
     each class and `max_sentences` sentences with an identity term, both picked by hash, and the `max_features`
     features most tied to toxicity, as far as they occur no more than `max_entries` times in those documents.
 

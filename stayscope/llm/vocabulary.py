@@ -60,8 +60,9 @@ def _token_bytes(tokens: dict[str, int]) -> list[bytes]:
 
 
 def load_vocabulary(path: str) -> Vocabulary:
-    """Read a tokenizer file on the driver. Settings under which the ids would differ raise a ValueError.
+    """Read a local tokenizer file; tasks get the arrays.
 
+    Settings under which the ids would differ raise a ValueError.
     Truncation, padding and the tokens that a post-processor would add are not applied.
     """
     config = json.loads(Path(path).read_text(encoding="utf-8"))

@@ -16,7 +16,7 @@ UNSEEN = {
     "This tool is distributed under the GNU Lesser General Public License v2.1.": ["LGPL"],
     "(c) Example Inc. ALL RIGHTS RESERVED": ["proprietary"],
     "MIT researchers released a study under the title Public Works.": [],
-    "Drivers are licensed under the rules of the state.": [],
+    "Pilots are licensed under the rules of the state.": [],
     "The rights to the best seats are all reserved for members.": [],
 }
 
@@ -57,12 +57,13 @@ def test_odd_rows_have_no_license(spark, model):
 
 
 def test_the_query_finds_exactly_the_stated_licenses(spark, generated_data):
-    marks = {"Apache": "Apache Lic", "CC-BY-NC": "CC BY-NC", "GPL": "GNU Gen", "MIT": "MIT Lic", "proprietary": "rights res"}
+    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU Gen", "MIT": "MIT Lic", "proprietary": "rights res"}
     stated = {
         row["doc_id"]: [family for family, mark in marks.items() if mark in row["text"]]
         for row in stored_documents(generated_data)
     }
-    assert {row["doc_id"]: row["licenses"] for row in rows_of(queries.license_findings(spark, generated_data))} == stated
+    found = rows_of(queries.license_findings(spark, generated_data))
+    assert {row["doc_id"]: row["licenses"] for row in found} == stated
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -66,7 +66,8 @@ def test_any_turns_are_read_back_exactly_and_forge_no_control_string(spark):
         return rng.choice([None, "", *["".join(rng.choices(pieces, k=8))] * 6])
 
     roles = ["user", "assistant", "assistant", None, "<|end|>\n"]
-    rows = [(rng.choice([None, *range(60)]), rng.choice([None, *range(7)]), rng.choice(roles), text()) for _ in range(400)]
+    conversations, numbers = [None, *range(60)], [None, *range(7)]
+    rows = [(rng.choice(conversations), rng.choice(numbers), rng.choice(roles), text()) for _ in range(400)]
     rows += [*rows[:20], (77, 0, "assistant", "long <s> " * 100_000)]
     formatted = format_conversations(local_table(spark, rows, CONVERSATIONS.schema)).cache()
     texts = {row["tree_id"]: row["formatted"] for row in rows_of(formatted)}
@@ -78,7 +79,8 @@ def test_any_turns_are_read_back_exactly_and_forge_no_control_string(spark):
         turns = sorted((turn is None, turn or 0, role or "", text or "") for _, turn, role, text in own)
         masked = "".join(text for *_, role, text in turns if role == "assistant")
         assert audit["turns_sha256"] == sha256("".join(f"{role}\n{text}\n" for *_, role, text in turns))
-        assert (audit["n_turns"], audit["loss_chars"], audit["loss_sha256"]) == (len(turns), len(masked), sha256(masked))
+        assert audit["n_turns"] == len(turns)
+        assert (audit["loss_chars"], audit["loss_sha256"]) == (len(masked), sha256(masked))
         written = texts[audit["conv_id"]]
         assert written.count("<|end|>") == len(turns) and not any(control in written for control in COMMON_CONTROLS)
 
