@@ -17,7 +17,9 @@ def _mean_deviation(summaries: DataFrame, by: list[str], name: str) -> DataFrame
     return summaries.groupBy(*by, "feature").agg((F.sum("deviation_sum") / n_finite).alias(name))
 
 
-def skew_by_deployment(traffic: DataFrame, baseline: Baseline, deployments: DataFrame, registry: DataFrame) -> DataFrame:
+def skew_by_deployment(
+    traffic: DataFrame, baseline: Baseline, deployments: DataFrame, registry: DataFrame
+) -> DataFrame:
     """Per day, endpoint, deployment and feature: `feature_skew` from the baseline, the feature's `importance` in
     that traffic and its `baseline_importance`, both by that deployment's weights, and their `attribution_skew`.
 

@@ -18,6 +18,8 @@ from stayscope.sources.storage import MARK_SUCCESS, column_names, is_written, lo
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def _folder(path: str, kind: str, version: int) -> str:
     return f"{path}/{kind}-{version:08d}"
@@ -73,7 +75,7 @@ class VersionedTable:
         """0 for a table that was never written."""
         return _next_version(self.spark, self.path)
 
-    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, before: int | None = None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The current rows, or the rows as they were before a version was written.
 
         `narrow` picks rows by their key. It runs before the versions are merged, so the others are not shuffled.
@@ -113,9 +115,7 @@ class VersionedTable:
     def _read_folder(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def _merge(
-        self, newest_first: list[DataFrame], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def _merge(self, newest_first: list[DataFrame], narrow: Narrowing = lambda rows: rows) -> DataFrame:
         if len(newest_first) <= 1:
             return narrow(newest_first[0] if newest_first else local_table(self.spark, [], self.schema))
         aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first)]

@@ -34,8 +34,8 @@ def _ready_exports(batch: DataFrame, batch_id: int, files: str, output: str) ->
     waiting = waiting_files(spark, output)
     before = waiting.read(before=batch_id)
     newly_parked = spark.read.schema(EXPORT_LINES.schema).parquet(parked).select("file_id").distinct()
-    still_waiting = before.join(known_ids, "file_id", "left_anti")
-    waiting.replace(still_waiting.unionByName(newly_parked.withColumn("batch_id", F.lit(batch_id).cast("bigint"))), batch_id)
+    newly_parked = newly_parked.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    waiting.replace(before.join(known_ids, "file_id", "left_anti").unionByName(newly_parked), batch_id)
 
     due = before.join(known_ids, "file_id", "left_semi")
     folders = [f"{output}/parked/batch_id={number}" for (number,) in due.select("batch_id").distinct().collect()]

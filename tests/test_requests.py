@@ -194,14 +194,16 @@ def test_valid_bodies_beyond_the_limits_of_the_parser_are_answered(spark):
         instance(Age='"30.' + "0" * 21_000_000 + '"'),
     ]
     faulty = [instance(Age="1" * 1001), instance(extra="[" * 1000 + "]" * 999), instance(extra="0" * 1001)]
-    table = local_table(spark, list(enumerate(map(request, [instance(Age="30"), *oversized, *faulty]))), "id int, body string")
+    bodies = map(request, [instance(Age="30"), *oversized, *faulty])
+    table = local_table(spark, list(enumerate(bodies)), "id int, body string")
     plain, *rest = predict_requests(check_requests(table), MODEL).select("id", "error_code", "predictions").collect()
     assert [row.predictions for row in rest[: len(oversized)]] == [plain.predictions] * len(oversized)
     assert [row.error_code for row in rest[len(oversized) :]] == ["invalid_value", "malformed_json", "malformed_json"]
 
 
 def test_the_second_reading_accepts_exactly_strict_json():
-    for body in [*damaged_bodies(5000), *filter(None, ODD_BODIES), "[]", "[,]", "[1,]", "{}", '{"a"}', "1 2", "[}", " "]:
+    fragments = ["[]", "[,]", "[1,]", "{}", '{"a"}', "1 2", "[}", " "]
+    for body in [*damaged_bodies(5000), *filter(None, ODD_BODIES), *fragments]:
         rewritten = within_limits(body)
         assert (rewritten is None) == (outcome(body)[0] == "malformed_json"), body
         assert outcome(rewritten) == outcome(body), body

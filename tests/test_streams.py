@@ -170,7 +170,8 @@ def test_lines_that_come_before_their_file_wait_for_it(spark, odd_data, model, t
     else:
         history = exports.feature_history(spark, output).read().drop("line_no")
         assert_matches_sql(history, odd_data, ingest_sql.FEATURE_HISTORY)
-        assert [row.file_id for row in exports.refused_files(spark, output).read().where("reason LIKE 'unknown%'").collect()] == [99]
+        unknown = exports.refused_files(spark, output).read().where("reason = 'unknown file'")
+        assert [row.file_id for row in unknown.collect()] == [99]
 
 
 def test_request_files_are_answered_line_by_line(spark, model, tmp_path):

@@ -29,7 +29,8 @@ def log(*served: tuple) -> list[dict]:
 
 
 def of_age(result, *columns: str) -> list[tuple]:
-    return [tuple(row) for row in result.where("feature = 'age'").orderBy(*result.columns[:3]).select(*columns).collect()]
+    ordered = result.where("feature = 'age'").orderBy(*result.columns[:3])
+    return [tuple(row) for row in ordered.select(*columns).collect()]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,12 @@ def test_attribution_skew_and_drift(spark, ages):
 def test_each_period_of_a_rollback_uses_its_own_weights(spark, ages):
     columns = ("deployment_id", "model_id", "n_rows", "importance", "baseline_importance", "attribution_skew")
     result = monitoring.deployment_skew(spark, ages)
-    assert of_age(result, *columns) == [(1, 1, 3, 6, 30, 24), (2, 2, 1, 15, 5, 10), (3, 1, 1, 120, 30, 90), (3, 1, 1, 60, 30, 30)]
+    assert of_age(result, *columns) == [
+        (1, 1, 3, 6, 30, 24),
+        (2, 2, 1, 15, 5, 10),
+        (3, 1, 1, 120, 30, 90),
+        (3, 1, 1, 60, 30, 30),
+    ]
     assert of_age(result, "feature_skew")[1:3] == [(1,), (1,)]
 
 
