@@ -54,16 +54,31 @@ def align_features(validated: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame
     no instance has as a key, and `invalid_features` the others for which some instance has no good value.
     `n_bad_instances` counts the instances with a gap.
     """
-    shape = f"array<struct<{', '.join(f'{sql_name(name)}: variant' for name in spec.json_names)}>>"
-    picked = ", ".join(f"to_json(instance.{sql_name(name)})" for name in spec.json_names)
-    read = (
-        validated.withColumn("_texts", top_level("instances", shape))
-        .withColumn("_texts", F.expr(f"transform(_texts, instance -> array({picked}))"))
-        .withColumn("vectors", F.transform("_texts", lambda texts: F.transform(texts, coerced_number)))
-        .withColumn("_sorted", F.sort_array(F.flatten("vectors")))
-    )
+
+    def values(kind: str, wanted: Column) -> Column:
+        shape = f"array<struct<{', '.join(f'{sql_name(name)}: {kind}' for name in spec.json_names)}>>"
+        return F.when(wanted, top_level("instances", shape))
+
+    def in_model_order(instances: str, each: str) -> Column:
+        picked = ", ".join(each.format(f"instance.{sql_name(name)}") for name in spec.json_names)
+        return F.expr(f"transform({instances}, instance -> array({picked}))")
+
     # Nulls and infinities sort to the ends, so two looks spare nearly every request the search for faults.
+    sorted_values = F.sort_array(F.flatten("vectors"))
     has_fault = F.expr(f"{_is_bad('get(_sorted, 0)')} OR {_is_bad('try_element_at(_sorted, -1)')}")
+    # A plain cast is too lenient with strings and hides why a value is null. It serves the usual request, which
+    # has neither; any other is read from the JSON text of each value.
+    has_no_string = F.regexp_instr("body", F.lit(r':\s*+"')) == 0
+    from_text = F.transform("_texts", lambda texts: F.transform(texts, coerced_number))
+    read = (
+        validated.withColumn("vectors", values("double", has_no_string))
+        .withColumn("vectors", in_model_order("vectors", "{}"))
+        .withColumn("_sorted", sorted_values)
+        .withColumn("_texts", values("variant", has_fault))
+        .withColumn("_texts", in_model_order("_texts", "to_json({})"))
+        .withColumn("vectors", F.coalesce(from_text, "vectors"))
+        .withColumn("_sorted", F.when(F.col("_texts").isNull(), F.col("_sorted")).otherwise(sorted_values))
+    )
     aligned = F.struct("vectors", F.when(has_fault, _faults(spec)).alias("faults"))
     return (
         with_column_once(read, "_aligned", aligned)
