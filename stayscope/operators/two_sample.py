@@ -13,7 +13,7 @@ from stayscope.functions.features import is_complete
 from stayscope.functions.sampling import SEED
 from stayscope.operators.evaluation import area_under_curve
 from stayscope.operators.traffic import drop_copies
-from stayscope.sources.storage import cached, materialize
+from stayscope.sources.storage import materialize, stage
 from stayscope.spec import CHURN, FeatureSpec
 
 HOLD_OUT_EVERY = 5
@@ -38,12 +38,13 @@ def classify_origin(
     learner = RandomForestRegressor(
         predictionCol="score", numTrees=n_trees, maxDepth=depth, minInstancesPerNode=5, seed=SEED
     )
-    with cached(both):
-        products = _changed_relations(both.where(~held_out), spec.names)
-        assembler = VectorAssembler(inputCols=[*spec.names, *products], outputCol="features")
-        vectors = assembler.transform(both.withColumns(products))
-        predicted = learner.fit(vectors.where(~held_out)).transform(vectors.where(held_out))
-        scored = materialize(predicted.select("label", "row_id", "score"))
+    # The learner caches its own binned copy, so the rows themselves go to the shared folder and not to memory.
+    both = stage(both, "origins")
+    products = _changed_relations(both.where(~held_out), spec.names)
+    assembler = VectorAssembler(inputCols=[*spec.names, *products], outputCol="features")
+    vectors = assembler.transform(both.withColumns(products))
+    predicted = learner.fit(vectors.where(~held_out)).transform(vectors.where(held_out))
+    scored = materialize(predicted.select("label", "row_id", "score"))
     auc = area_under_curve(scored, [], "score", "label").first().auc
     origin = F.when(F.col("label") == 1, "traffic").otherwise("baseline")
     return scored.select(origin.alias("origin"), "row_id", "score", F.lit(auc).cast("double").alias("auc"))
