@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.llm.expressions import valid_text
-from stayscope.llm.frames import with_fields
+from stayscope.llm.frames import in_small_batches, with_fields
 from stayscope.llm.kernels.arrays import byte_sizes, list_sizes, parts
 from stayscope.llm.kernels.bpe import BYTES_PER_STEP, Encoder, Vocabulary, decode_ids
 
@@ -41,7 +41,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
                 arrays = [lists, decode_ids(lists, vocabulary)] if round_trip else [lists]
                 yield pa.StructArray.from_arrays(arrays, list(fields))
 
-    return with_fields(docs, encoded(valid_text()), **{name: name for name in fields})
+    return with_fields(in_small_batches(docs), encoded(valid_text()), **{name: name for name in fields})
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -57,4 +57,4 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for part in parts(list_sizes(lists), BYTES_PER_STEP):
                 yield decode_ids(lists[part], vocabulary)
 
-    return rows.withColumn("decoded", decoded("ids"))
+    return in_small_batches(rows).withColumn("decoded", decoded("ids"))

@@ -9,6 +9,19 @@ from stayscope.functions.once import with_column_once
 from stayscope.operators.joins import lookup_join
 from stayscope.sources.storage import is_small, stage
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, which Python workers will get 4 MB at a time, unless the session sets a size of its own.
+
+    Spark's default suits short rows. A batch of long texts is held several times over, in the JVM outside its
+    heap and in the worker. Spark offers the size only as a session setting, so this changes the session.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "4m")
+    return rows
+
 
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of the caller's."""

@@ -175,6 +175,8 @@ class Encoder:
         for part in parts(np.diff(cuts), BYTES_PER_STEP):
             part_ids, sizes[part] = self._encode_chunks(chunks[part])
             ids.append(part_ids)
+            # Arrow would keep the hash tables' memory for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
         return np.concatenate(ids), offsets_of(sizes)[np.searchsorted(cuts, offsets)]
 
 

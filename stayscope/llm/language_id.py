@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.llm.expressions import valid_text
-from stayscope.llm.frames import look_up, where_once, with_fields
+from stayscope.llm.frames import in_small_batches, look_up, where_once, with_fields
 from stayscope.llm.kernels.languages import WHOLE_WORDS, GainTable, LanguageModel, count_features, identify
 from stayscope.sources.storage import stage
 
@@ -44,7 +44,7 @@ def fit_language_model(
     and of those the `max_entries` most frequent. That bounds what is collected and sent to the tasks.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", valid_text().alias("text"))
-    partial_counts = labelled.mapInArrow(
+    partial_counts = in_small_batches(labelled).mapInArrow(
         partial(count_features, longest_ngram=longest_ngram), "lang string, table int, key long, count long"
     )
     counts = partial_counts.groupBy("lang", "table", "key").agg(F.sum("count").alias("count"))
@@ -74,7 +74,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets `und` and 0, and so does every text if the model has no language.
     Of tied languages the first in the alphabet wins. A text of which nothing is known scores at most 0.5.
     """
-    return with_fields(docs, _identified(model), lang_pred="lang", lang_score="score")
+    return with_fields(in_small_batches(docs), _identified(model), lang_pred="lang", lang_score="score")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -84,4 +84,4 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return where_once(docs, _identified(model), lambda found: found.score > min_score)
+    return where_once(in_small_batches(docs), _identified(model), lambda found: found.score > min_score)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from stayscope.functions.literals import sql_name
 from stayscope.llm.bin_plan import Run, plan_bins
 from stayscope.llm.expressions import valid_text
-from stayscope.llm.frames import unused_name
+from stayscope.llm.frames import in_small_batches, unused_name
 from stayscope.llm.kernels.arrays import binary_array, byte_sizes, offsets_of, parts, ranges
 from stayscope.llm.kernels.bpe import BYTES_PER_STEP, Encoder, Vocabulary
 from stayscope.sources.storage import local_table, stage
@@ -52,7 +52,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity:
                     }
                 )
 
-    texts = docs.select("doc_id", valid_text().alias("text"))
+    texts = in_small_batches(docs).select("doc_id", valid_text().alias("text"))
     described = StructType.fromDDL("piece int, start long, length long, ids binary")
     return texts.mapInArrow(cut, StructType([texts.schema["doc_id"], *described]))
 

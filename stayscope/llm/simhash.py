@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from stayscope.llm.components import connected_components
 from stayscope.llm.expressions import indexes, let, lower_ascii, ngram_at, text_or_empty, words_of
-from stayscope.llm.frames import first_of_each, look_up, unused_name
+from stayscope.llm.frames import first_of_each, in_small_batches, look_up, unused_name
 from stayscope.llm.kernels.hamming import majority_bits, spanning_links
 from stayscope.sources.storage import stage
 
@@ -49,7 +49,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield batch.set_column(1, "fingerprint", majority_bits(batch["hashes"]))
 
     hashes = let(words_of(lower_ascii(text_or_empty())), shingle_hashes)
-    hashed = docs.select(_row_key().alias("row"), hashes.alias("hashes"))
+    hashed = in_small_batches(docs).select(_row_key().alias("row"), hashes.alias("hashes"))
     return hashed.mapInArrow(vote, StructType([hashed.schema["row"]]).add("fingerprint", "long"))
 
 

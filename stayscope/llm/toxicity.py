@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.llm.expressions import valid_text
-from stayscope.llm.frames import where_once, with_fields
+from stayscope.llm.frames import in_small_batches, where_once, with_fields
 from stayscope.llm.kernels.toxicity import (
     ToxicityModel,
     as_lists,
@@ -124,7 +124,7 @@ def fit_toxicity_model(
     Other labels, and labels without a document, are ignored. Copies of a text count once, as toxic if any of
     them is. Without any label, every text scores 0.5.
     """
-    sample, class_weights = _sample(docs, labels, settings.max_per_class)
+    sample, class_weights = _sample(in_small_batches(docs), labels, settings.max_per_class)
     keys = _select_features(sample, settings)
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,10 +155,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     Only the text is looked at, and all of it. A null or empty text gets the model's lowest score.
     """
-    scores = with_fields(docs, F.struct(_toxicity(model).alias("score")), toxicity="score")
+    scores = with_fields(in_small_batches(docs), F.struct(_toxicity(model).alias("score")), toxicity="score")
     return scores.withColumn("is_toxic", F.col("toxicity") >= threshold)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, that score below `threshold`."""
-    return where_once(docs, _toxicity(model), lambda score: score < threshold)
+    return where_once(in_small_batches(docs), _toxicity(model), lambda score: score < threshold)
