@@ -35,7 +35,7 @@ def test_measures_equal_a_plain_count(spark):
     assert_passed_through(measured)
 
 
-def test_lines_go_only_where_many_different_documents_of_the_host_have_them(spark):
+def test_lines_go_only_where_many_different_documents_of_the_host_have_them(spark, either_join):
     rows = [(n, f"{prose(n, 40)}\n\nCopyright 20{n}, ACME!\n---", "en", "shop") for n in range(10, 16)]
     rows += [(20, "copyright acme\nshort", "en", "shop"), (21, "copyright acme\nshort", "en", "blog")]
     rows += [(n, f"{prose(n, 40)}\nno host here", "en", None) for n in range(30, 36)]

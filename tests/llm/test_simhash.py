@@ -82,7 +82,7 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     assert len(roots) == len(expected) and {row["node"]: row["root"] for row in roots} == expected
 
 
-def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
+def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, either_join):
     long = prose(9, 3000)
     rows = [*ODD_ROWS, (1, long + " end"), (2, long.upper()), (None, long), (3, "one"), (4, "Two  Words"), (5, "É")]
     expected = expected_groups(rows)
