@@ -16,6 +16,7 @@ from stayscope.llm.expressions import indexes, let, ngram_at, text_or_empty
 from stayscope.llm.frames import unused_name
 from stayscope.llm.license_model import NOT_A_WORD, LicenseModel, train_license_model, word_pairs, words_in
 from stayscope.llm.license_texts import TERMS
+from stayscope.llm.sampling import about
 
 # A blank line, or a line break after the end of a sentence. Lines that are merely wrapped stay together.
 PARAGRAPH_BREAK = r"\n[ \t\r]*\n|(?<=[.!?])[ \t\r]*\n"
@@ -28,10 +29,11 @@ def fit_license_model(docs: DataFrame, max_paragraphs: int = 1000) -> LicenseMod
 
     The bounded sample is one paragraph each, up to 2,000 characters, of `max_paragraphs` texts picked by hash.
     """
-    chosen = docs.select(text_or_empty().alias("text")).orderBy(F.xxhash64("text")).limit(max_paragraphs)
+    chosen = about(docs.select(text_or_empty().alias("text")), "text", max_paragraphs, docs.count())
     middle = let(F.split("text", PARAGRAPH_BREAK), lambda found: found[(F.size(found) / 2).cast("int")])
-    sample = chosen.select(F.left(middle, F.lit(_SAMPLED_CHARS))).collect()
-    return train_license_model(sorted(paragraph for (paragraph,) in sample))
+    paragraphs = chosen.select(F.left(middle, F.lit(_SAMPLED_CHARS)).alias("paragraph")).distinct()
+    sample = paragraphs.orderBy(F.xxhash64("paragraph")).take(max_paragraphs)
+    return train_license_model([paragraph for (paragraph,) in sample])
 
 
 def _constant(value: object, kind: str) -> Column:

@@ -150,5 +150,6 @@ def drop_near_copies(
     key = unused_name(docs, "key")
     grouped = _grouped(docs, shingle_words, max_distance, tile_side)
     staying = grouped.where(F.col("row") == F.col("first")).select(F.col("row").alias(key))
-    distinct = first_of_each(docs.withColumn(key, _row_key()), key, F.asc("doc_id"))
-    return distinct.join(staying, key, "left_semi").drop(key)
+    # With exactly the stored key's type, the join reuses the shuffle that drops repeated rows.
+    keyed = docs.withColumn(key, _row_key().cast(staying.schema[key].dataType))
+    return first_of_each(keyed, key, F.asc("doc_id")).join(staying, key, "left_semi").drop(key)

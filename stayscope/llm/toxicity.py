@@ -30,6 +30,7 @@ from stayscope.llm.kernels.toxicity import (
     term_pattern,
 )
 from stayscope.llm.paired_logistic import fit_paired_logistic
+from stayscope.llm.sampling import about
 from stayscope.sources.storage import materialize, stage
 
 THRESHOLD = 0.7
@@ -65,7 +66,7 @@ class ToxicitySettings:
     max_sentences: int = 20_000
     max_features: int = 2_000
     max_entries: int = 2_000_000
-    l1: float = 0.5
+    l1: float = 0.1
     l2: float = 0.01
     pairing: float = 1.0
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS
@@ -78,7 +79,9 @@ def _sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> tuple[Dat
     known = materialize(valid.join(docs.select("doc_id"), "doc_id", "left_semi"))
     sizes = dict(map(tuple, known.groupBy("label").count().collect()))
     clean, toxic = (
-        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class)
+        about(known.where(F.col("label") == label), "doc_id", max_per_class, sizes.get(label, 0))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_per_class)
         for label in (0, 1)
     )
     texts = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")

@@ -92,5 +92,11 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, either_join):
     assert_passed_through(kept)
 
 
+def test_dropping_near_copies_shuffles_the_texts_once(spark):
+    kept = drop_near_copies(documents(spark, ODD_ROWS[:5]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "cast(_key" not in plan and plan.count("Exchange hashpartitioning(_key") <= 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_copies(documents(spark, [])).isEmpty()
