@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayscope.llm.components import connected_components
-from stayscope.llm.expressions import indexes, let, lower_ascii, ngram_at, text_or_empty, words_of
+from stayscope.llm.expressions import text_or_empty
 from stayscope.llm.frames import first_of_each, in_small_batches, look_up, unused_name
 from stayscope.llm.kernels.hamming import majority_bits, spanning_links
+from stayscope.llm.kernels.shingles import shingle_hashes
 from stayscope.sources.storage import stage
 
 SHINGLE_WORDS = 4
@@ -40,17 +41,12 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     A to Z are lower-cased. A text shorter than a shingle is one shingle; one without words gives zero.
     """
 
-    def shingle_hashes(words: Column) -> Column:
-        count = F.greatest(F.size(words) - (shingle_words - 1), F.least(F.size(words), F.lit(1)))
-        return F.transform(indexes(count), lambda start: F.xxhash64(ngram_at(words, start, shingle_words)))
-
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.set_column(1, "fingerprint", majority_bits(batch["hashes"]))
+            yield batch.set_column(1, "fingerprint", majority_bits(shingle_hashes(batch["text"], shingle_words)))
 
-    hashes = let(words_of(lower_ascii(text_or_empty())), shingle_hashes)
-    hashed = in_small_batches(docs).select(_row_key().alias("row"), hashes.alias("hashes"))
-    return hashed.mapInArrow(vote, StructType([hashed.schema["row"]]).add("fingerprint", "long"))
+    texts = in_small_batches(docs).select(_row_key().alias("row"), text_or_empty().cast("binary").alias("text"))
+    return texts.mapInArrow(vote, StructType([texts.schema["row"]]).add("fingerprint", "long"))
 
 
 def _segments(prints: DataFrame, max_distance: int) -> DataFrame:

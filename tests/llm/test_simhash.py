@@ -6,10 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from stayscope.llm import queries
 from stayscope.llm.components import connected_components
+from stayscope.llm.expressions import indexes, lower_ascii, ngram_at, words_of
 from stayscope.llm.kernels.hamming import spanning_links
+from stayscope.llm.kernels.shingles import shingle_hashes
 from stayscope.llm.simhash import drop_near_copies, group_near_copies, link_fingerprints
 from stayscope.sources.storage import local_table
 from tests.helpers import rows_of
@@ -100,3 +103,15 @@ def test_dropping_near_copies_shuffles_the_texts_once(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_copies(documents(spark, [])).isEmpty()
+
+
+def test_shingles_hash_as_they_do_in_spark_sql(spark):
+    rng = random.Random(0)
+    pieces = ["a", "B", "É", "😀", "\xa0", "\x85", "\x1c", "\x00", " ", " ", "\t", "\n", "\x0b", "\x0c", "\r"]
+    texts = local_table(spark, [("".join(rng.choices(pieces, k=size)),) for size in range(200)], "text string")
+    words = words_of(lower_ascii(F.col("text")))
+    count = F.greatest(F.size(words) - 3, F.least(F.size(words), F.lit(1)))
+    hashes = F.transform(indexes(count), lambda start: F.xxhash64(ngram_at(words, start, 4)))
+    stated = texts.select(F.col("text").cast("binary").alias("bytes"), hashes.alias("hashes")).toArrow()
+    assert shingle_hashes(stated["bytes"].combine_chunks(), 4).to_pylist() == stated["hashes"].to_pylist()
+    assert shingle_hashes(pa.array([], pa.binary()), 4).to_pylist() == []
