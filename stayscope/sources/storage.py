@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -19,6 +20,9 @@ MAX_BROADCAST_ROWS = 100_000
 # The write option behind `is_written`. It is on by default, but some clusters switch it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The folders that `stage` has made. No others are ever removed.
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -84,16 +88,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Like `materialize`, for bulky rows of which most uses need only a few columns.
 
-    They go to a new Parquet folder, which is removed when the application ends.
+    They go to a new Parquet folder, which is removed by `discard` or when the application ends.
     """
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Free the space of rows that `stage` returned. Nothing that is yet to be computed may depend on them."""
+    for rows in staged:
+        file_system, location = _locate(rows.sparkSession, _staged_folders.pop(rows))
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for the work inside the block, and put the session's own back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @contextmanager
