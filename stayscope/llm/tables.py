@@ -9,6 +9,7 @@ from stayscope.sources.tables import Table
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
+EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
 
 # A file of up to this size is usually a single row group, which only one task can read.
 _ONE_TASK_BYTES = 64 << 20
