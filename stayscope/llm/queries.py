@@ -1,27 +1,32 @@
-"""The corpus operators with their production settings, as functions of `(spark, data_dir)`."""
+"""The corpus operators with their production settings, as reports on a data folder or on given rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.functions.literals import array_literal
 from stayscope.llm.bpe import encode
 from stayscope.llm.exact_dedup import mark_copies
 from stayscope.llm.expressions import fold_of
+from stayscope.llm.katz import fit_katz, score_texts
 from stayscope.llm.language_id import fit_language_model, identify_languages
 from stayscope.llm.licenses import fit_license_model, scan_licenses
 from stayscope.llm.line_frequency import remove_frequent_lines
 from stayscope.llm.packing import pack_pieces, token_pieces
+from stayscope.llm.prefix_trie import build_prefix_trie, with_ending_digests
 from stayscope.llm.sharding import assign_shards, fill_table, write_shards
 from stayscope.llm.simhash import group_near_copies
 from stayscope.llm.tables import DOCUMENTS, LABELS, read_documents, tokenizer_file
 from stayscope.llm.text_measures import measure_texts
 from stayscope.llm.toxicity import fit_toxicity_model, score_toxicity
 from stayscope.llm.vocabulary import load_vocabulary
+from stayscope.llm.whitening import fit_whitening, identity_error, whiten
 from stayscope.sources.storage import new_folder
 
 N_SHARDS = 64
 REVERSIBLE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+N_COMPONENTS = 8
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +95,54 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, the strictest of their terms, and the evidence per paragraph."""
     scanned = scan_licenses(read_documents(spark, data_dir), fit_license_model(DOCUMENTS.read_from(spark, data_dir)))
     return scanned.select("doc_id", "licenses", "license_terms", "license_findings")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by a trigram model of six sevenths of them; `held_out` marks the others."""
+    docs, held_out = read_documents(spark, data_dir), fold_of(7).eqNullSafe(2)
+    model = fit_katz(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def shared_prefixes(conversations: DataFrame) -> DataFrame:
+    """Every prefix of the conversations with its members, its subtree and a digest of those that end there."""
+    return with_ending_digests(build_prefix_trie(conversations)).drop("node", "parent")
+
+
+def whitened_coordinates(vectors: DataFrame) -> DataFrame:
+    """Embeddings of whole numbers, whitened: a row per vector and component, with figures to check them by.
+
+    `deviation` is the vector's squared distance from the mean, times the squared number of vectors. It is exact,
+    or null where 64 bits cannot hold it.
+    """
+    model = fit_whitening(vectors, N_COMPONENTS)
+    whitened = whiten(vectors, model).where("whitened IS NOT NULL")
+    entries = whitened.select(F.posexplode("embedding").alias("place", "entry"))
+    sums = [total for _, total in sorted(entries.groupBy("place").agg(F.try_sum("entry")).collect())]
+    n = F.lit(model.moments.n).cast("long")
+    gaps = F.zip_with(
+        "embedding", array_literal(sums).cast("array<long>"), lambda x, s: F.try_subtract(F.try_multiply(n, x), s)
+    )
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    return (
+        whitened.withColumn("deviation", deviation)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            array_literal(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+            F.lit(identity_error(whitened)).alias("identity_error"),
+        )
+    )
