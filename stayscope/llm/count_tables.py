@@ -3,12 +3,14 @@
 A Spark row per key would shuffle many times the corpus. Here a row is a *part*: up to about a million entries as
 packed columns, either a block of texts or a hash shard of a table. A part sends each of its distinct keys once,
 so a key that fills a third of the corpus weighs no more on its shard than any other that every part holds.
+
+The shards can be served in several *waves*, one after the other, so that only one wave's shuffle is on disk.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,8 @@ from stayscope.llm.kernels.arrays import offsets_of
 from stayscope.llm.kernels.packets import DistinctKeys, Part, pack, parts_in
 from stayscope.sources.storage import session_settings, stage
 
-ENTRIES_PER_PART = 1_250_000
+ENTRIES_PER_PART = 900_000
+_MAX_PARTS_PER_TASK = 8
 
 # A part is a row of some megabytes, so Parquet must check the size of a row group after every row.
 _LARGE_ROWS = {
@@ -37,10 +40,10 @@ Values = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Parts:
-    """Rows with a `part` number, and the number of tasks that they fill. A table has one shard per task."""
+    """Rows with a `part` number below `count`. For a table, that is the number of its shards."""
 
     rows: DataFrame
-    n_tasks: int
+    count: int
 
     def map(self, work: Callable[[Part], Mapping[str, object]], schema: str) -> DataFrame:
         """The rows that `work` gives for each part, as columns by name."""
@@ -53,11 +56,16 @@ class Parts:
     def receive(self, *packets: DataFrame) -> "Parts":
         """Each part together with the packets that bear its number, in the order of their senders."""
         rows = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), packets, self.rows)
-        return Parts(rows.repartitionById(self.n_tasks, "part").sortWithinPartitions("part", "sender"), self.n_tasks)
+        n_tasks = max(_shuffle_partitions(rows.sparkSession), math.ceil(self.count / _MAX_PARTS_PER_TASK))
+        return Parts(rows.repartitionById(n_tasks, "part").sortWithinPartitions("part", "sender"), self.count)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(spark: SparkSession, n_entries: int) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_entries / ENTRIES_PER_PART))
+def shards_for(spark: SparkSession, n_entries: int) -> int:
+    return max(_shuffle_partitions(spark), math.ceil(n_entries / ENTRIES_PER_PART))
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -66,11 +74,11 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return stage(rows, purpose, _LARGE_ROWS)
 
 
-def _key_names(width: int, prefix: str = "key") -> list[str]:
-    return [f"{prefix}_{place}" for place in range(width)]
+def _key_names(width: int) -> list[str]:
+    return [f"key_{place}" for place in range(width)]
 
 
-def _packed(names: Sequence[str]) -> str:
+def _packed(names: Iterable[str]) -> str:
     return ", ".join(f"{name} binary" for name in names)
 
 
@@ -81,6 +89,7 @@ def add_up(
     names: Sequence[str],
     n_shards: int,
     derived: Mapping[str, Callable[[int, Values], np.ndarray]] | None = None,
+    n_waves: int = 1,
 ) -> Parts:
     """A stored table with the sums of the values `names` for each distinct key of `width` columns.
 
@@ -88,9 +97,9 @@ def add_up(
     """
     derived = derived or {}
 
-    def send(part: Part) -> dict:
+    def send(wave: int, part: Part) -> dict:
         keys, values = entries(part)
-        distinct = DistinctKeys(keys, n_shards)
+        distinct = DistinctKeys(keys, n_shards, (wave, n_waves))
         return distinct.packets(part.number, distinct.columns() | {name: distinct.sums(values[name]) for name in names})
 
     def total(shard: Part) -> dict:
@@ -99,38 +108,45 @@ def add_up(
         columns = distinct.columns() | sums | {name: derive(shard.number, sums) for name, derive in derived.items()}
         return {"part": np.int32([shard.number])} | {name: pack(values) for name, values in columns.items()}
 
-    packets = source.map(send, f"part int, sender int, size long, {_packed([*_key_names(width), *names])}")
-    stored = _packed(list(dict.fromkeys([*_key_names(width), *names, *derived])))
-    return Parts(store(Parts(packets, n_shards).receive().map(total, f"part int, {stored}"), "counts"), n_shards)
+    sent = f"part int, sender int, size long, {_packed([*_key_names(width), *names])}"
+    kept = f"part int, {_packed(dict.fromkeys([*_key_names(width), *names, *derived]))}"
+    waves = (Parts(source.map(partial(send, wave), sent), n_shards).receive() for wave in range(n_waves))
+    return Parts(reduce(DataFrame.union, [store(shards.map(total, kept), "counts") for shards in waves]), n_shards)
 
 
-def look_up(asking: Parts, keys_of: Callable[[Part], Keys], table: Parts, **wanted: str) -> DataFrame:
+def look_up(
+    asking: Parts, keys_of: Callable[[Part], Keys], table: Parts, n_waves: int = 1, **wanted: str
+) -> list[DataFrame]:
     """Stored packets for `asking` to `receive`: for each `name="column of the table"`, its value for every key that
     a part asks for, in the order of `DistinctKeys`. A key that the table lacks gets zeros.
 
     If the asking side is the larger, each shard is copied and the askers are shared out among the copies.
     """
     width = sum(name.startswith("key_") for name in table.rows.columns)
-    n_shards, n_copies = table.n_tasks, max(1, round(asking.n_tasks / table.n_tasks))
+    n_shards, n_copies = table.count, max(1, asking.count // table.count)
 
-    def ask(part: Part) -> dict:
-        distinct = DistinctKeys(keys_of(part), n_shards)
-        return distinct.packets(part.number, distinct.columns("asked"))
+    def ask(wave: int, part: Part) -> dict:
+        distinct = DistinctKeys(keys_of(part), n_shards, (wave, n_waves))
+        return distinct.packets(part.number, distinct.columns())
 
     def answer(shard: Part) -> dict:
-        held, asked, askers = shard.keys(width), shard.keys(width, "asked"), shard.column("sender")
-        place = DistinctKeys([np.concatenate(pair) for pair in zip(held, asked, strict=True)]).of_row
-        n_held, cuts = len(held[0]), offsets_of(shard.column("size").to_numpy())
-        row = np.full(len(place), n_held)
-        row[place[:n_held]] = np.arange(n_held)
-        row = row[place[n_held:]]
-        values = {name: pack(np.append(shard[column], 0)[row], cuts) for name, column in wanted.items()}
+        askers, cuts = shard.column("sender"), offsets_of(shard.column("size").to_numpy())
+        # The shard's own row comes first, so its keys are followed by those that are asked for.
+        held, asked = np.split(DistinctKeys(shard.keys(width)).of_rows(), [len(shard["key_0"]) - cuts[-1]])
+        row = np.full(len(held) + len(asked), len(held), np.int32)
+        row[held] = np.arange(len(held))
+        row = row[asked]
+        values = {name: pack(np.pad(shard[column], (0, 1))[row], cuts) for name, column in wanted.items()}
         return {"part": askers, "sender": np.full(len(askers), shard.number, np.int32)} | values
 
-    first_copy = F.col("part") * n_copies
-    questions = asking.map(ask, f"part int, sender int, size long, {_packed(_key_names(width, 'asked'))}")
-    shards = table.rows.select("part", *_key_names(width), *wanted.values())
-    copies = shards.withColumn("part", F.explode(F.sequence(first_copy, first_copy + n_copies - 1)))
-    dealt = questions.withColumn("part", first_copy + F.col("sender") % n_copies)
-    answers = Parts(copies, n_shards * n_copies).receive(dealt).map(answer, f"part int, sender int, {_packed(wanted)}")
-    return store(answers, "answers")
+    def answers_in(wave: int) -> DataFrame:
+        first_copy = F.col("part") * n_copies
+        questions = asking.map(partial(ask, wave), f"part int, sender int, size long, {_packed(_key_names(width))}")
+        in_wave = table.rows.where(f"part * {n_waves}L div {n_shards} = {wave}")
+        shards = in_wave.select("part", *_key_names(width), *wanted.values())
+        copies = shards.withColumn("part", F.explode(F.sequence(first_copy, first_copy + n_copies - 1)))
+        dealt = questions.withColumn("part", first_copy + F.col("sender") % n_copies)
+        asked = Parts(copies, n_shards * n_copies).receive(dealt)
+        return store(asked.map(answer, f"part int, sender int, {_packed(wanted)}"), "answers")
+
+    return list(map(answers_in, range(n_waves)))

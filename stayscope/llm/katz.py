@@ -13,6 +13,7 @@ The tokens of a text are its words, cut at ASCII white space and with A to Z in
 Every word and n-gram is kept. They lie in sharded tables; only a few totals per order reach the driver.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.llm.count_tables import Keys, Parts, Values, add_up, look_up, store, tasks_for
+from stayscope.llm.count_tables import Keys, Parts, Values, add_up, look_up, shards_for, store
 from stayscope.llm.expressions import valid_text
 from stayscope.llm.frames import in_small_batches
 from stayscope.llm.kernels import ngrams
@@ -40,10 +41,11 @@ class KatzModel:
 
     By order: `counts` has every n-gram, and `losses` what a count gives up. `contexts` has each context's `total`,
     and its backoff weight as whole numbers: the units that its n-grams have `freed`, and those that the same words
-    have `covered` in the shorter context.
+    have `covered` in the shorter context. `training` has the texts that were counted, as ids.
     """
 
     vocabulary: Parts
+    training: Parts
     counts: Mapping[int, Parts]
     contexts: Mapping[int, Parts]
     losses: Mapping[int, np.ndarray]
@@ -53,14 +55,14 @@ class KatzModel:
 
 
 @contextmanager
-def _word_blocks(docs: DataFrame) -> Iterator[tuple[Parts, int, int]]:
+def _word_blocks(docs: DataFrame, first_part: int = 0) -> Iterator[tuple[Parts, int, int]]:
     """The texts as stored blocks, their number of tokens, and the sum of the blocks' numbers of distinct words."""
     texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     blocks = store(texts.mapInArrow(ngrams.split_into_blocks, ngrams.WORD_BLOCK), "words")
-    sizes = blocks.selectExpr("sum(aggregate(n_tokens, 0L, (total, n) -> total + n))", "sum(n_words)", "max(task)")
-    n_tokens, n_words, last_task = (figure or 0 for figure in sizes.first())
-    numbered = blocks.withColumn("part", F.expr(f"int(place * {last_task + 1} + task)"))
-    yield Parts(numbered, tasks_for(docs.sparkSession, n_tokens)), n_tokens, n_words
+    figures = ("sum(aggregate(n_tokens, 0L, (total, n) -> total + n))", "sum(n_words)", "max(task)", "max(place)")
+    n_tokens, n_words, last_task, last_place = (figure or 0 for figure in blocks.selectExpr(*figures).first())
+    numbered = blocks.withColumn("part", F.expr(f"int({first_part} + place * {last_task + 1} + task)"))
+    yield Parts(numbered, first_part + (last_place + 1) * (last_task + 1)), n_tokens, n_words
     discard(blocks)
 
 
@@ -72,27 +74,32 @@ def _count_words(blocks: Parts, n_shards: int) -> Parts:
     return add_up(blocks, uses, 2, ["count"], n_shards, ids)
 
 
-def _id_blocks(blocks: Parts, vocabulary: Parts, order: int, add_one_total: int = 1) -> Parts:
+def _id_blocks(blocks: Parts, vocabulary: Parts, order: int) -> Parts:
     answers = look_up(blocks, ngrams.word_keys, vocabulary, id="id", count="count")
-    encode = partial(ngrams.with_ids, order=order, n_shards=vocabulary.n_tasks, add_one_total=add_one_total)
-    encoded = store(blocks.receive(answers).map(encode, ngrams.ID_BLOCK), "ids")
-    discard(answers)
-    return Parts(encoded, blocks.n_tasks)
+    encode = partial(ngrams.with_ids, order=order, n_shards=vocabulary.count)
+    encoded = store(blocks.receive(*answers).map(encode, ngrams.ID_BLOCK), "ids")
+    discard(*answers)
+    return Parts(encoded, blocks.count)
 
 
-def _count_ngrams(blocks: Parts, order: int) -> dict[int, Parts]:
+def _waves_at(n: int, order: int) -> int:
+    """The longest n-grams make by far the largest shuffles."""
+    return 2 if n == order else 1
+
+
+def _count_ngrams(blocks: Parts, order: int, n_shards: int) -> dict[int, Parts]:
     """Every token ends one n-gram of each order, so the shorter ones are counted from the table of the longer."""
 
     def occurrences(block: Part) -> tuple[Keys, Values]:
         keys = ngrams.open_ngrams(block, order)
-        return keys, {"count": np.ones_like(keys[0])}
+        return keys, {"count": np.ones(len(keys[0]), np.int8)}
 
     def endings(shard: Part, n: int) -> tuple[Keys, Values]:
-        return shard.keys(n + 1)[1:], {"count": shard["count"]}
+        return ngrams.endings(shard, n), {"count": shard["count"]}
 
-    counts = {order: add_up(blocks, occurrences, order, ["count"], blocks.n_tasks)}
+    counts = {order: add_up(blocks, occurrences, order, ["count"], n_shards)}
     for n in range(order - 1, 0, -1):
-        counts[n] = add_up(counts[n + 1], partial(endings, n=n), n, ["count"], blocks.n_tasks)
+        counts[n] = add_up(counts[n + 1], partial(endings, n=n), n, ["count"], n_shards)
     return counts
 
 
@@ -111,20 +118,21 @@ def _counts_of_counts(counts: Mapping[int, Parts], highest: int) -> dict[int, di
 
 
 def _weigh_contexts(counts: Mapping[int, Parts], losses: Mapping[int, np.ndarray], n: int) -> Parts:
-    n_shards = counts[n].n_tasks
+    n_shards, n_waves = counts[n].count, _waves_at(n, len(counts))
 
     def masses(shard: Part) -> tuple[Keys, Values]:
         keys, count = shard.keys(n), shard["count"]
-        covered = ngrams.kept(shard["shorter"], losses[n - 1])[DistinctKeys(keys[1:], n_shards).of_row]
+        covered = ngrams.kept(shard["shorter"], losses[n - 1])[DistinctKeys(keys[1:], n_shards).of_rows()]
         return keys[:-1], {"total": count, "freed": ngrams.lost(count, losses[n]), "covered": covered}
 
     seen_once_more = {
         "total": lambda _, sums: sums["total"] + (sums["freed"] == 0),
         "freed": lambda _, sums: np.where(sums["freed"] == 0, ngrams.UNIT, sums["freed"]),
     }
-    answers = look_up(counts[n], lambda shard: shard.keys(n)[1:], counts[n - 1], shorter="count")
-    table = add_up(counts[n].receive(answers), masses, n - 1, ["total", "freed", "covered"], n_shards, seen_once_more)
-    discard(answers)
+    answers = look_up(counts[n], partial(ngrams.endings, n=n - 1), counts[n - 1], shorter="count")
+    names = ["total", "freed", "covered"]
+    table = add_up(counts[n].receive(*answers), masses, n - 1, names, n_shards, seen_once_more, n_waves)
+    discard(*answers)
     return table
 
 
@@ -137,44 +145,57 @@ def fit_katz(docs: DataFrame, order: int = ORDER, discount_limit: int = DISCOUNT
     if order < 1 or discount_limit < 0:
         raise ValueError(f"The order must be at least 1 and the limit at least 0, not {order} and {discount_limit}")
     with _word_blocks(docs) as (words, n_tokens, n_block_words):
-        vocabulary = _count_words(words, tasks_for(docs.sparkSession, n_block_words))
+        vocabulary = _count_words(words, shards_for(docs.sparkSession, n_block_words))
         blocks = _id_blocks(words, vocabulary, order)
-    counts = _count_ngrams(blocks, order)
-    discard(blocks.rows)
-
+    counts = _count_ngrams(blocks, order, shards_for(docs.sparkSession, n_tokens))
     tallies = _counts_of_counts(counts, discount_limit + 2)
     losses = {n: ngrams.good_turing_losses(tally, discount_limit) for n, tally in tallies.items()}
     contexts = {n: _weigh_contexts(counts, losses, n) for n in range(order, 1, -1)}
     freed = sum(tallies[1].get(count, 0) * loss for count, loss in enumerate(losses[1].tolist()))
-    return KatzModel(vocabulary, counts, contexts, losses, n_tokens, sum(tallies[1].values()), freed)
+    return KatzModel(vocabulary, blocks, counts, contexts, losses, n_tokens, sum(tallies[1].values()), freed)
 
 
-def _back_off(blocks: Parts, model: KatzModel, n: int) -> Parts:
-    """Score the open tokens whose n-gram is known, and then the others by ever shorter ones."""
-    if n == 0:
-        return blocks
-    answers = [look_up(blocks, partial(ngrams.open_ngrams, n=n), model.counts[n], count="count")]
+def _score_at_order(blocks: Parts, model: KatzModel, n: int) -> Parts:
+    n_waves = _waves_at(n, len(model.counts))
+    answers = look_up(blocks, partial(ngrams.open_ngrams, n=n), model.counts[n], n_waves, count="count")
     if n in model.contexts:
-        answers.append(look_up(blocks, partial(ngrams.open_contexts, n=n), model.contexts[n], total="total"))
+        answers += look_up(blocks, partial(ngrams.open_contexts, n=n), model.contexts[n], total="total")
     if n + 1 in model.contexts:
         weight = {"longer_total": "total", "freed": "freed", "covered": "covered"}
-        answers.append(look_up(blocks, partial(ngrams.open_contexts, n=n + 1), model.contexts[n + 1], **weight))
+        answers += look_up(blocks, partial(ngrams.open_contexts, n=n + 1), model.contexts[n + 1], **weight)
     root = (model.n_tokens, model.freed_by_words) if model.freed_by_words else (model.n_tokens + 1, ngrams.UNIT)
-    step = partial(ngrams.score_at_order, n=n, losses=model.losses, n_shards=model.counts[n].n_tasks, root=root)
+    step = partial(ngrams.score_at_order, n=n, losses=model.losses, n_shards=model.counts[n].count, root=root)
     still_open = store(blocks.receive(*answers).map(step, ngrams.ID_BLOCK), "open-tokens")
-    discard(blocks.rows, *answers)
-    return _back_off(Parts(still_open, blocks.n_tasks), model, n - 1)
+    discard(*answers)
+    return Parts(still_open, blocks.count)
 
 
-def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
+def _scored_down_to(blocks: Parts, model: KatzModel, n: int) -> Parts:
+    """The blocks after every token that has a known n-gram of this order or a higher one has been scored."""
+    if n == len(model.counts):
+        return _score_at_order(blocks, model, n)
+    backing_off = _scored_down_to(blocks, model, n + 1)
+    scored = _score_at_order(backing_off, model, n)
+    discard(backing_off.rows)
+    return scored
+
+
+def score_texts(docs: DataFrame, model: KatzModel, with_training: bool = False) -> DataFrame:
     """One row per row: `doc_id`, `n_tokens`, how many of them are `n_known` to the model, the text's log10
     probability as `score`, and its `perplexity`. `unigram_score` is that of add-one word counts, as a yardstick.
 
+    `with_training` adds the rows that the model was fitted on, without reading their texts again.
+
     A null or empty text is one end token. Null and repeated ids stay as they are, and other columns play no part.
-    A text of any length is scored whole; one of over 8 MB is a block of its own and must fit in a task.
+    A text of any length is scored whole; one of over 6 MB is a block of its own and must fit in a task.
     """
-    order = len(model.counts)
-    with _word_blocks(docs) as (words, _, _):
-        blocks = _id_blocks(words, model.vocabulary, order, model.n_tokens + model.n_words + 1)
-    scored = _back_off(blocks, model, order).rows.select(F.inline(F.arrays_zip(*ngrams.PER_TEXT)))
-    return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+    with _word_blocks(docs, model.training.count if with_training else 0) as (words, _, _):
+        new = _id_blocks(words, model.vocabulary, len(model.counts))
+    blocks = Parts(new.rows.union(model.training.rows), new.count) if with_training else new
+    scored = _scored_down_to(blocks, model, 1).rows.select(F.inline(F.arrays_zip(*ngrams.PER_TEXT)))
+    discard(new.rows)
+    unigram_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.n_tokens + model.n_words + 1)
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+    return scored.select(
+        "doc_id", "n_tokens", "n_known", unigram_score.alias("unigram_score"), "score", perplexity.alias("perplexity")
+    )

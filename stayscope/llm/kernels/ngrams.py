@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from xxhash import xxh3_128_digest
 
-from stayscope.llm.kernels.arrays import byte_sizes, list_sizes, parts
+from stayscope.llm.kernels.arrays import byte_sizes, list_sizes, offsets_of, parts
 from stayscope.llm.kernels.packets import DistinctKeys, Part, pack
 
 UNIT = 1 << 14
@@ -22,13 +22,13 @@ START = 1
 WORD_BLOCK = (
     "task long, place long, doc_id array<long>, n_tokens array<long>, n_words long, words string, tokens binary"
 )
-PER_TEXT = ("doc_id", "n_tokens", "n_known", "unigram_score", "score")
-ID_BLOCK = (
-    "part int, doc_id array<long>, n_tokens array<long>, n_known array<long>, unigram_score array<double>, "
-    "score array<double>, ids binary, open binary"
+_PER_TEXT = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "log_counts": "double", "score": "double"}
+PER_TEXT = list(_PER_TEXT)
+ID_BLOCK = "part int, ids binary, is_open binary, n_open binary, " + ", ".join(
+    f"{name} array<{kind}>" for name, kind in _PER_TEXT.items()
 )
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 6 << 20
 
 
 def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
@@ -62,9 +62,10 @@ def split_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 "n_tokens": _one_list(list_sizes(texts).astype(np.int64)),
                 "n_words": [len(by_use)],
                 "words": pc.binary_join(_one_list(encoded.dictionary.take(by_use)), " "),
-                "tokens": pack(np.argsort(by_use)[tokens]),
+                "tokens": pack(np.argsort(by_use).astype(np.int32)[tokens]),
             }
         )
+        pa.default_memory_pool().release_unused()
 
 
 def word_keys(block: Part) -> list[np.ndarray]:
@@ -79,35 +80,39 @@ def word_ids(shard: int, counts: np.ndarray, n_shards: int) -> np.ndarray:
     return START + 1 + shard + n_shards * np.argsort(np.argsort(-counts, kind="stable"))
 
 
-def with_ids(block: Part, order: int, n_shards: int, add_one_total: int) -> dict:
+def with_ids(block: Part, order: int, n_shards: int) -> dict:
     """A block of words that has received their `id` and `count`, as a stream of `ids` with `order - 1` starts before
-    each text. `open` is the number of a token's text, from 1, until the token is scored, and otherwise 0."""
-    word = DistinctKeys(word_keys(block), n_shards).of_row[block["tokens"]]
-    n_tokens = block.column("n_tokens").flatten().to_numpy()
-    text = np.repeat(np.arange(len(n_tokens)), n_tokens)
-    places = np.arange(len(text)) + (text + 1) * (order - 1)
-    ids, is_open = np.full(places[-1] + 1, START), np.zeros(places[-1] + 1, np.int64)
-    ids[places], is_open[places] = block["id"][word], text + 1
+    each text. A token `is_open` until it is scored. `log_counts` adds up log10(count + 1) over a text's tokens."""
+    row, tokens = DistinctKeys(word_keys(block), n_shards).of_rows(), block["tokens"]
+    n_tokens, counts = block.column("n_tokens").flatten().to_numpy(), block["count"][row]
+    starts = offsets_of(n_tokens)[:-1]
+    padded = np.repeat(starts, order - 1)
     return {
         "part": np.int32([block.number]),
+        "ids": pack(np.insert(block["id"][row][tokens], padded, START)),
+        "is_open": pack(np.insert(np.ones(len(tokens), np.int8), padded, 0)),
+        "n_open": pack(n_tokens),
         "doc_id": block.column("doc_id"),
         "n_tokens": block.column("n_tokens"),
-        "n_known": _one_list(n_tokens - np.bincount(text[(block["count"] == 0)[word]], minlength=len(n_tokens))),
-        "unigram_score": _one_list(np.bincount(text, np.log10((block["count"] + 1) / add_one_total)[word])),
+        "n_known": _one_list(np.add.reduceat((counts > 0)[tokens], starts, dtype=np.int64)),
+        "log_counts": _one_list(np.add.reduceat(np.log10(counts + 1.0)[tokens], starts)),
         "score": _one_list(np.zeros(len(n_tokens))),
-        "ids": pack(ids),
-        "open": pack(is_open),
     }
 
 
-def open_ngrams(block: Part, n: int) -> list[np.ndarray]:
-    """The `n` ids that end at each open token."""
-    places = np.flatnonzero(block["open"])
-    return [block["ids"][places - back] for back in reversed(range(n))]
+def open_ngrams(block: Part, n: int, back: int = 0) -> list[np.ndarray]:
+    """The `n` ids that end `back` places before each open token."""
+    ids, is_open = block["ids"], block["is_open"] > 0
+    return [ids[: len(ids) - shift][is_open[shift:]] for shift in reversed(range(back, back + n))]
 
 
 def open_contexts(block: Part, n: int) -> list[np.ndarray]:
-    return open_ngrams(block, n)[:-1]
+    return open_ngrams(block, n - 1, back=1)
+
+
+def endings(shard: Part, n: int) -> list[np.ndarray]:
+    """The last `n` ids of the n-grams in a shard of the next higher order."""
+    return [shard[f"key_{place + 1}"] for place in range(n)]
 
 
 def good_turing_losses(n_with_count: Mapping[int, int], limit: int) -> np.ndarray:
@@ -126,12 +131,16 @@ def good_turing_losses(n_with_count: Mapping[int, int], limit: int) -> np.ndarra
     return losses
 
 
+def _in_units(counts: np.ndarray) -> np.ndarray:
+    return counts * np.int64(UNIT)
+
+
 def lost(counts: np.ndarray, losses: np.ndarray) -> np.ndarray:
     return losses.take(counts, mode="clip")
 
 
 def kept(counts: np.ndarray, losses: np.ndarray) -> np.ndarray:
-    return counts * UNIT - lost(counts, losses)
+    return _in_units(counts) - lost(counts, losses)
 
 
 def score_at_order(block: Part, n: int, losses: Mapping[int, np.ndarray], n_shards: int, root: tuple[int, int]) -> dict:
@@ -143,27 +152,32 @@ def score_at_order(block: Part, n: int, losses: Mapping[int, np.ndarray], n_shar
     """
 
     def row_of(keys: list[np.ndarray]) -> np.ndarray:
-        return DistinctKeys(keys, n_shards).of_row
+        return DistinctKeys(keys, n_shards).of_rows()
 
     share = kept(block["count"], losses[n])[row_of(open_ngrams(block, n))]
     if n == 1:
         total, share = np.full(len(share), root[0] * UNIT), np.where(share, share, root[1])
     else:
-        total = block["total"][row_of(open_contexts(block, n))] * UNIT
+        total = _in_units(block["total"][row_of(open_contexts(block, n))])
     factor = np.divide(share, total, out=np.ones(len(share)), where=share > 0)
     if n + 1 in losses:
         row = row_of(open_contexts(block, n + 1))
         known = np.flatnonzero(block["longer_total"][row])
         row, total = row[known], total[known]
-        left_over = block["freed"][row] / (block["longer_total"][row] * UNIT)
+        left_over = block["freed"][row] / _in_units(block["longer_total"][row])
         factor[known] *= left_over / ((total - block["covered"][row]) / total)
 
-    is_open, places = block["open"].copy(), np.flatnonzero(block["open"])
-    scores = block.column("score").flatten().to_numpy()
-    scores = scores + np.bincount(is_open[places] - 1, np.log10(factor), len(scores))
-    is_open[places[share > 0]] = 0
-    needed = np.zeros(len(is_open), bool)
+    scores, unseen = block.column("score").flatten().to_numpy(), np.flatnonzero(share == 0)
+    text, places = np.repeat(np.arange(len(scores)), block["n_open"]), np.flatnonzero(block["is_open"] > 0)[unseen]
+    is_open, is_needed = np.zeros((2, len(block["ids"])), bool)
+    is_open[places] = True
     for back in range(n):
-        needed[places[share == 0] - back] = True
-    unchanged = {"part": np.int32([block.number])} | {name: block.column(name) for name in PER_TEXT}
-    return unchanged | {"score": _one_list(scores), "ids": pack(block["ids"][needed]), "open": pack(is_open[needed])}
+        is_needed[places - back] = True
+    return {
+        "part": np.int32([block.number]),
+        "ids": pack(block["ids"][is_needed]),
+        "is_open": pack(is_open[is_needed]),
+        "n_open": pack(np.bincount(text[unseen], minlength=len(scores))),
+        **{name: block.column(name) for name in PER_TEXT},
+        "score": _one_list(scores + np.bincount(text, np.log10(factor), len(scores))),
+    }

@@ -1,21 +1,24 @@
 """Columns of whole numbers, none negative, packed into bytes and dealt to shards by the hash of a key."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import cached_property
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from stayscope.llm.kernels.arrays import binary_array, flat_bytes, offsets_of
+from stayscope.llm.kernels.arrays import binary_array, flat_bytes, offsets_of, ranges
 
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_MIXER = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
+_COMMON_BITS = 14
 
 
-def pack(values: np.ndarray, cuts: Sequence[int] = (0, -1)) -> pa.Array:
+def pack(values: np.ndarray, cuts: np.ndarray | None = None) -> pa.Array:
     """The values between neighbouring cuts as base-128 varints, so that a small number takes one byte."""
-    sizes = np.ones(len(values), np.uint8)
-    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
+    n_bits, cuts = int(values.max(initial=0)).bit_length(), np.asarray((0, len(values)) if cuts is None else cuts)
+    if n_bits <= 7:
+        return binary_array(values.astype(np.uint8), cuts).cast(pa.binary())
+    values, sizes = values.astype(np.int32 if n_bits < 32 else np.int64, copy=False), np.ones(len(values), np.uint8)
+    for shift in range(7, n_bits, 7):
         sizes += values >= 1 << shift
     offsets = offsets_of(sizes)
     data, place = np.empty(offsets[-1], np.uint8), offsets[:-1]
@@ -24,20 +27,25 @@ def pack(values: np.ndarray, cuts: Sequence[int] = (0, -1)) -> pa.Array:
         data[place] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
         longer = np.flatnonzero(goes_on)
         place, values = place[longer] + 1, values[longer] >> 7
-    return binary_array(data, offsets[np.asarray(cuts)]).cast(pa.binary())
+    return binary_array(data, offsets[cuts]).cast(pa.binary())
 
 
 def unpack(packed: pa.Array) -> np.ndarray:
-    """The values of all the byte strings, end to end."""
+    """The values of all the byte strings, end to end. They have 32 bits unless one is too long for that."""
     data, _ = flat_bytes(packed)
+    if data.max(initial=0) < 128:
+        return data.astype(np.int32)
     place = np.flatnonzero(data < 128)
-    values = data[place].astype(np.int64)
-    longer = np.flatnonzero(data[place - 1] >= 128)
-    place = place[longer] - 1
+    values = data[place].astype(np.int32)
+    place -= 1
+    longer = np.flatnonzero(data[place] >= 128)
+    place, n_bits = place[longer], 14
     while len(longer):
+        values = values.astype(np.int32 if n_bits < 32 else np.int64, copy=False)
         values[longer] = values[longer] << 7 | data[place] & 127
-        goes_on = np.flatnonzero(data[place - 1] >= 128)
-        longer, place = longer[goes_on], place[goes_on] - 1
+        place -= 1
+        goes_on = np.flatnonzero(data[place] >= 128)
+        longer, place, n_bits = longer[goes_on], place[goes_on], n_bits + 7
     return values
 
 
@@ -55,8 +63,8 @@ class Part:
             self._unpacked[name] = unpack(self.column(name))
         return self._unpacked[name]
 
-    def keys(self, width: int, prefix: str = "key") -> list[np.ndarray]:
-        return [self[f"{prefix}_{place}"] for place in range(width)]
+    def keys(self, width: int) -> list[np.ndarray]:
+        return [self[f"key_{place}"] for place in range(width)]
 
 
 def parts_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
@@ -69,68 +77,85 @@ def parts_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
 
     for number, rows in groupby(runs(), lambda run: run["part"][0].as_py()):
         yield Part(number, pa.Table.from_batches(list(rows)))
-
-
-def _shard_of(keys: Sequence[np.ndarray], n_shards: int) -> np.ndarray:
-    mixed = np.zeros(len(keys[0]), np.uint64)
-    for column in keys if n_shards > 1 else ():
-        mixed ^= column.view(np.uint64)
-        mixed *= _MIXER
-    return ((mixed >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
-
-
-def _sorting_order(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """Like `np.lexsort`, first column first. Sorting values with their place in the low bits is four times faster."""
-    order = places = np.arange(len(columns[0]))
-    bits = len(places).bit_length()
-    for column in reversed(columns):
-        for shift in range(0, int(column.max(initial=0)).bit_length(), 64 - bits):
-            tagged = column[order]
-            tagged >>= shift
-            tagged <<= bits
-            tagged |= places
-            tagged.view(np.uint64).sort()
-            tagged &= (1 << bits) - 1
-            order = order[tagged]
-    return order
+    pa.default_memory_pool().release_unused()
 
 
 class DistinctKeys:
-    """The distinct rows of some key columns, ordered by shard and key. The same keys always give the same order."""
-
-    def __init__(self, keys: Sequence[np.ndarray], n_shards: int = 1):
-        self._shard = _shard_of(keys, n_shards)
-        self._order = _sorting_order([self._shard, *keys])
-        self._is_first = np.arange(len(self._order)) == 0
+    """The distinct rows of some key columns, by shard. Any two keys come in the same order, whatever the others are.
+
+    With `wave` as `(i, n)`, the shards are cut into n ranges and only the keys of range i are kept.
+    """
+
+    def __init__(self, keys: Sequence[np.ndarray], n_shards: int = 1, wave: tuple[int, int] = (0, 1)):
+        self._shard_shift = 63 - n_shards.bit_length()
+        rank, n_bits = self._ranks(keys, n_shards), len(keys[0]).bit_length()
+        # Sorting the ranks with each row's place in their low bits is many times faster than `np.lexsort`.
+        tagged = rank & -1 << n_bits
+        tagged |= np.arange(len(tagged))
+        if wave[1] > 1:
+            tagged = tagged[np.flatnonzero((tagged >> self._shard_shift) * wave[1] // n_shards == wave[0])]
+        tagged.sort()
+        order = tagged & (1 << n_bits) - 1
+        tagged -= order
+        self._arrange(keys, order)
+        # The few different keys whose ranks agree but for those bits are then put in order exactly.
+        clashing = np.unique(tagged[1:][self._is_first[1:] & (tagged[1:] == tagged[:-1])])
+        starts = np.searchsorted(tagged, clashing)
+        places = ranges(starts, np.searchsorted(tagged, clashing, side="right") - starts)
+        self._rearrange(keys, places, order[places][np.lexsort([column[order[places]] for column in (*keys, rank)])])
+        self._starts = np.flatnonzero(self._is_first)
+        self._shard = tagged[self._starts] >> self._shard_shift
+
+    def _ranks(self, keys: Sequence[np.ndarray], n_shards: int) -> np.ndarray:
+        """A key's shard, then its first column if that is small, so that packets compress well, then its hash."""
+        rank = np.zeros(len(keys[0]), np.int64)
         for column in keys:
-            ordered = column[self._order]
-            self._is_first[1:] |= ordered[1:] != ordered[:-1]
-        self._keys = keys
-
-    @cached_property
-    def _first_rows(self) -> np.ndarray:
-        return self._order[self._is_first]
-
-    @cached_property
-    def of_row(self) -> np.ndarray:
+            rank ^= column
+            rank *= _MIXER
+        hashes = rank.view(np.uint64)
+        head = ((hashes >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
+        head <<= _COMMON_BITS
+        head |= np.minimum(keys[0], (1 << _COMMON_BITS) - 1)
+        head <<= self._shard_shift - _COMMON_BITS
+        hashes <<= n_shards.bit_length()
+        hashes >>= 64 - self._shard_shift + _COMMON_BITS
+        rank |= head
+        return rank
+
+    def _arrange(self, keys: Sequence[np.ndarray], order: np.ndarray) -> None:
+        self._order, self._ordered = order, [column[order] for column in keys]
+        self._is_first = _differs_from_previous(self._ordered)
+
+    def _rearrange(self, keys: Sequence[np.ndarray], places: np.ndarray, rows: np.ndarray) -> None:
+        self._order[places] = rows
+        for ordered, column in zip(self._ordered, keys, strict=True):
+            ordered[places] = column[rows]
+        self._is_first[places] = _differs_from_previous([column[rows] for column in keys])
+
+    def of_rows(self) -> np.ndarray:
         """For each of the given rows, the place of its key among the distinct ones."""
-        places = np.empty_like(self._order)
-        places[self._order] = np.cumsum(self._is_first) - 1
+        places = np.empty(len(self._order), np.int32)
+        places[self._order] = np.cumsum(self._is_first, dtype=np.int32) - 1
         return places
 
-    def columns(self, prefix: str = "key") -> dict[str, np.ndarray]:
-        return {f"{prefix}_{place}": column[self._first_rows] for place, column in enumerate(self._keys)}
+    def columns(self) -> dict[str, np.ndarray]:
+        return {f"key_{place}": column[self._starts] for place, column in enumerate(self._ordered)}
 
     def sums(self, values: np.ndarray) -> np.ndarray:
-        return np.diff(offsets_of(values[self._order])[np.append(self._is_first, True)])
+        return np.diff(offsets_of(values[self._order])[np.append(self._starts, len(self._order))])
 
     def packets(self, sender: int, columns: Mapping[str, np.ndarray]) -> dict[str, pa.Array]:
         """Columns with a value per distinct key, as one row for each shard that has any of the keys."""
-        shard = self._shard[self._first_rows]
-        cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-2))
+        cuts = np.append(np.flatnonzero(_differs_from_previous([self._shard])), len(self._shard))
         header = {
-            "part": shard[cuts[:-1]].astype(np.int32),
+            "part": self._shard[cuts[:-1]].astype(np.int32),
             "sender": np.full(len(cuts) - 1, sender, np.int32),
             "size": np.diff(cuts),
         }
         return header | {name: pack(values, cuts) for name, values in columns.items()}
+
+
+def _differs_from_previous(columns: Sequence[np.ndarray]) -> np.ndarray:
+    differs = np.ones(len(columns[0]), bool)
+    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return differs

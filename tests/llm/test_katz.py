@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from stayscope.llm import count_tables
 from stayscope.llm.katz import fit_katz, score_texts
-from stayscope.llm.kernels import ngrams
+from stayscope.llm.kernels import ngrams, packets
 from stayscope.llm.kernels.packets import DistinctKeys, pack, unpack
 from stayscope.llm.queries import text_probabilities
 from tests.helpers import assert_same_rows, rows_of
@@ -139,7 +139,17 @@ def test_packets_hold_each_distinct_key_once(pairs):
     keys = list(np.array(pairs, np.int64).reshape(-1, 2).T.copy())
     assert unpack(pa.concat_arrays([pack(keys[0]), pack(keys[1])])).tolist() == [*keys[0], *keys[1]]
     distinct = DistinctKeys(keys, 5)
-    packets = distinct.packets(0, distinct.columns() | {"n": distinct.sums(np.ones_like(keys[0]))})
-    sent = list(zip(unpack(packets["key_0"]).tolist(), unpack(packets["key_1"]).tolist()))
-    assert sorted(zip(sent, unpack(packets["n"]))) == sorted(Counter(pairs).items())
-    assert [sent[place] for place in distinct.of_row] == pairs
+    dealt = distinct.packets(0, distinct.columns() | {"n": distinct.sums(np.ones_like(keys[0]))})
+    sent = list(zip(unpack(dealt["key_0"]).tolist(), unpack(dealt["key_1"]).tolist()))
+    assert sorted(zip(sent, unpack(dealt["n"]))) == sorted(Counter(pairs).items())
+    assert [sent[place] for place in distinct.of_rows()] == pairs
+
+
+def test_keys_with_the_same_hash_stay_apart_and_waves_keep_their_order(monkeypatch):
+    monkeypatch.setattr(packets, "_MIXER", np.int64(1 << 61))
+    keys = list(np.random.default_rng(0).integers(20_000, 20_030, (2, 5_000)))
+    whole = DistinctKeys(keys, 4)
+    distinct = np.stack(list(whole.columns().values()))
+    assert distinct.shape[1] == len(set(zip(*keys))) and (distinct[:, whole.of_rows()] == keys).all()
+    waves = [np.stack(list(DistinctKeys(keys, 4, (wave, 2)).columns().values())) for wave in (0, 1)]
+    assert all(wave.size for wave in waves) and (np.hstack(waves) == distinct).all()
