@@ -101,7 +101,7 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by a trigram model of six sevenths of them; `held_out` marks the others."""
     docs, held_out = read_documents(spark, data_dir), fold_of(7).eqNullSafe(2)
     model = fit_katz(docs.where(~held_out))
-    return score_texts(docs, model).select(
+    return score_texts(docs.where(held_out), model, with_training=True).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
