@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayscope.sources.storage import exists, require_path
 from stayscope.sources.tables import EXPORT_FILES, EXPORT_LINES, spread
-from stayscope.sources.text_files import read_headed_lines, read_numbered_lines
+from stayscope.sources.text_files import read_first_lines, read_lines_after_first, read_numbered_lines
 
 
 @dataclass(frozen=True)
@@ -27,11 +28,14 @@ def read_exports(spark: SparkSession, location: str, numbered: bool = True) -> E
 def read_csv_exports(spark: SparkSession, location: str, numbered: bool = True) -> Exports:
     """Read CSV files that each have a header of their own: one file, a glob or a folder tree.
 
-    Numbering the lines takes a stored copy of them. A job that needs no numbers reads the files in place.
+    Numbering the lines takes a counting pass. Without it, `line_no` is null and the files are read once.
     """
-    read = read_numbered_lines if numbered else read_headed_lines
-    files, lines = read(spark, require_path(spark, location, "exports"))
-    return Exports(files.withColumnRenamed("first_line", "header_line"), lines.where("NOT line_no <=> 1"))
+    files = read_first_lines(spark, require_path(spark, location, "exports"))
+    if numbered:
+        lines = read_numbered_lines(spark, location).where("line_no > 1")
+    else:
+        lines = read_lines_after_first(spark, location).withColumn("line_no", F.lit(None).cast("bigint"))
+    return Exports(files.withColumnRenamed("first_line", "header_line"), lines.select(*EXPORT_LINES.columns))
 
 
 def csv_scan(spark: SparkSession, location: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.operators.joins import lookup_join
-from stayscope.sources.storage import is_small, require_path
+from stayscope.sources.storage import require_path
 from stayscope.sources.tables import read_table, require_columns, spread
 from stayscope.sources.text_files import read_numbered_lines
 
@@ -15,8 +14,7 @@ def request_scan(spark: SparkSession, source: str, file_format: str = "parquet")
     known by its `file_name` and `line_no`.
     """
     if file_format == "text":
-        files, lines = read_numbered_lines(spark, require_path(spark, source, "requests"))
-        named = lookup_join(lines, files.select("file_id", "file_name"), "file_id", is_small(files))
-        return named.selectExpr("file_name", "line_no", "line_text AS body")
+        lines = read_numbered_lines(spark, require_path(spark, source, "requests"))
+        return lines.selectExpr("file_name", "line_no", "line_text AS body")
     columns = ["request_id", "body"]
     return spread(require_columns(read_table(spark, source, "requests", file_format), columns).select(*columns))

@@ -77,9 +77,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def is_small(table: DataFrame) -> bool:
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `file_name` of everything in the index that Spark has made for a scan, empty files included."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("file_name")
+
+
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows, cut into tasks now and for good. Nothing is stored; a lost task reads its split again.
+
+    Otherwise Spark cuts the files anew for every action, by the number of cores that it has at that moment.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
+def first_of_each_task(rows: DataFrame) -> DataFrame:
+    """Every task's first row; it reads no further. This is `limit(1)` without the step that gathers the tasks."""
+    spark, per_task = rows.sparkSession, rows.limit(1)._jdf.queryExecution().analyzed().child()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, per_task), spark)
+
+
+def is_small(table: DataFrame, max_rows: int | None = None) -> bool:
     """Whether a narrow table may be broadcast. No more rows are read than it takes to tell."""
-    return table.select(F.lit(1)).offset(MAX_BROADCAST_ROWS).isEmpty()
+    return table.select(F.lit(1)).offset(MAX_BROADCAST_ROWS if max_rows is None else max_rows).isEmpty()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,73 +1,96 @@
-"""Text files as lines, however large a single file is."""
+"""Text files as lines. They are read in place, and a large file is read in blocks by many tasks.
+
+A location is one file, a glob or a folder tree. A line ends at a line feed, a carriage return or both, and a byte
+order mark at the start of a file is not part of it.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayscope.sources.storage import is_small, local_table, materialize, stage
+from stayscope.sources.storage import (
+    first_of_each_task,
+    is_small,
+    listed_files,
+    materialize,
+    session_settings,
+    with_fixed_splits,
+)
 
+# A block's line count takes three numbers. At 128 MB a block, this many cover 256 TB.
+MAX_BROADCAST_BLOCKS = 2_000_000
 
-def _file_id(path: str) -> Column:
-    """The same number for a path in every run, whether Spark spells it `file:/…` or `file:///…`."""
-    return F.xxhash64(F.replace(path, F.lit(":///"), F.lit(":/"))).alias("file_id")
+_TERABYTE = str(1 << 40)
+_TASK_PER_BLOCK = {"spark.sql.files.openCostInBytes": _TERABYTE, "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
+_TASK_PER_FILE = _TASK_PER_BLOCK | {"spark.sql.files.maxPartitionBytes": _TERABYTE}
+# The low bits of `monotonically_increasing_id` count a task's rows.
+_ROWS_OF_TASK = 1 << 33
 
 
-def _with_empty_files(text: DataFrame, first_lines: DataFrame) -> DataFrame:
-    """Spark's listing also names the empty files, which yield no line."""
-    names = local_table(text.sparkSession, [(name,) for name in text.inputFiles()], "file_name string")
-    return materialize(names.select(_file_id("file_name"), "file_name").join(first_lines, "file_id", "full"))
+def _file_id() -> Column:
+    """The same number for a `file_name` in every run, whether Spark spells it `file:/…` or `file:///…`."""
+    return F.xxhash64(F.replace("file_name", F.lit(":///"), F.lit(":/")))
 
 
-def read_headed_lines(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """The files as `read_numbered_lines` gives them, and the lines after each file's first, read in place.
+def _text(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", True).text(location)
 
-    Nothing is copied, but `line_no` is null and blank lines are missing.
-    """
-    text = spark.read.option("recursiveFileLookup", True).text(location)
-    first_lines = (
-        text.where("_metadata.file_block_start = 0")
-        .select(
-            _file_id("_metadata.file_path"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.struct(F.monotonically_increasing_id().alias("position"), "value").alias("line"),
-        )
-        .groupBy("file_id", "landed_at")
-        .agg(F.min_by("line.value", "line.position").alias("first_line"))
-    )
-    # The CSV reader skips the first line of each file. Without a separator or quotes it splits nothing.
-    whole_lines = {"header": True, "sep": "\0\1\2\0", "quote": "", "recursiveFileLookup": True}
-    lines = spark.read.options(**whole_lines).schema("line_text string").csv(location)
-    no_number = F.lit(None).cast("bigint").alias("line_no")
-    return _with_empty_files(text, first_lines), lines.select(_file_id("_metadata.file_path"), no_number, "line_text")
+
+def _lines_in_blocks(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_modification_time AS landed_at",
+        "_metadata.file_block_start AS block",
+        "value AS line_text",
+    ).withColumn("file_id", _file_id())
 
 
-def read_numbered_lines(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """Read one file, a glob or a folder tree. Returns the files and their lines.
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the files that arrive in a folder tree, in batches that `number_lines` takes."""
+    # By default, Spark would pass over a file that was written a week before the newest one.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _lines_in_blocks(reader.text(folder))
 
-    A file has a `file_id`, `file_name`, `landed_at` and `first_line`; the last two are null if it is empty.
-    A line has a `file_id`, `line_no`, counted from 1, and `line_text`. A large file is read in blocks by
-    many tasks, and its lines are numbered from the line counts of the blocks before them.
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Each line's `file_id`, `file_name`, `landed_at`, `line_text` and `line_no`, its place in the file from 1.
+
+    A first pass counts the lines of each block, and the second adds the counts of the blocks before. Both must
+    see the same splits, as those of a stream's batch do. The numbers do not depend on what the splits are.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(location)
-    # Row positions depend on how the scan was cut into tasks, so they are stored before they are used twice.
-    positioned = text.select(
-        _file_id("_metadata.file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
-    scanned = stage(positioned, "lines")
-    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    positioned = lines.withColumn("position", F.monotonically_increasing_id())
+    so_far = Window.partitionBy("file_id").orderBy("block")
     blocks = materialize(
-        scanned.groupBy("file_id", "block", "landed_at")
-        .agg(F.count("*").alias("n_lines"), F.min("position").alias("position"))
-        .withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
-        .selectExpr("file_id", "block", "lines_before + 1 - position AS shift")
+        positioned.groupBy("file_id", "block")
+        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))
+        .select("file_id", "block", (F.sum("n_lines").over(so_far) - F.col("last")).alias("shift"))
     )
     # No block is larger than a task's share, so this join needs no salt where it is not a broadcast.
-    shifts = F.broadcast(blocks) if is_small(blocks) else blocks
-    numbered = scanned.join(shifts, ["file_id", "block"]).withColumn("line_no", F.expr("position + shift"))
-    # A file's first line is in its first block; saying so lets the scan skip all others.
-    first = numbered.where("block = 0 AND line_no = 1")
-    first_lines = first.selectExpr("file_id", "landed_at", "line_text AS first_line")
-    return _with_empty_files(text, first_lines), numbered.select("file_id", "line_no", "line_text")
+    shifts = F.broadcast(blocks) if is_small(blocks, MAX_BROADCAST_BLOCKS) else blocks
+    numbered = positioned.join(shifts, ["file_id", "block"])
+    return numbered.selectExpr("file_id", "file_name", "landed_at", "position + shift AS line_no", "line_text")
+
+
+def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
+    return number_lines(with_fixed_splits(_lines_in_blocks(_text(spark, location))))
+
+
+def read_lines_after_first(spark: SparkSession, location: str) -> DataFrame:
+    """The `file_id` and `line_text` of all but each file's first line, in one pass."""
+    with session_settings(spark, _TASK_PER_BLOCK):
+        lines = with_fixed_splits(_lines_in_blocks(_text(spark, location)).select("file_id", "block", "line_text"))
+    positioned = lines.withColumn("position", F.monotonically_increasing_id() % _ROWS_OF_TASK)
+    return positioned.where("block > 0 OR position > 0").select("file_id", "line_text")
+
+
+def read_first_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Each file's `file_id`, `file_name`, `landed_at` and `first_line`; the last two are null if it is empty.
+
+    Every file is opened by a task of its own, which stops after the first line.
+    """
+    text = _text(spark, location)
+    with session_settings(spark, _TASK_PER_FILE):
+        firsts = with_fixed_splits(first_of_each_task(_lines_in_blocks(text)))
+    found = firsts.where("block = 0").selectExpr("file_id", "landed_at", "line_text AS first_line")
+    return materialize(listed_files(text).withColumn("file_id", _file_id()).join(found, "file_id", "full"))

@@ -49,3 +49,11 @@ def many_ranges(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Read small files in many blocks, as large ones are."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
