@@ -1,50 +1,27 @@
-"""Rewriting valid JSON that exceeds the limits of Spark's parser so that it fits them.
+"""Reading the fields of valid JSON that exceeds the limits of Spark's parser.
 
-The parser refuses 1,000 levels of nesting, numbers of over 1,000 digits, keys of over 50,000 characters and
-strings of over 20 million. None of these makes a document invalid.
+That parser refuses 1,000 levels of nesting, numbers of over 1,000 digits, keys of over 50,000 characters, strings
+of over 20 million and documents of over 128 MB. None of these makes a document invalid. The functions here give
+the same fields as the expressions do for all other documents.
 """
 
 import json
 import math
 import re
-import zlib
+from collections.abc import Sequence
 
-# No shorter text can reach any of the limits.
-SHORTEST_AFFECTED = 1_000
+MALFORMED = Ellipsis
 
 _DEEPEST = 16
-_LONGEST_NUMBER = 400
-_LONGEST_STRING = 49_000
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _TOKEN = re.compile(rf"[ \t\r\n]*+({_STRING}|{_NUMBER}|true|false|null|[][{{}}:,])")
 _CLOSERS = {"[": "]", "{": "}"}
 
 
-def _short_number(number: str) -> str:
-    value = float(number)
-    return repr(value) if math.isfinite(value) else repr(value).replace("inf", "1e999")
-
-
-def _shortened(token: str) -> str:
-    if token[0] != '"':
-        return _short_number(token) if len(token) > _LONGEST_NUMBER else token
-    if len(token) <= _LONGEST_STRING:
-        return token
-    text = json.loads(token)
-    if re.fullmatch(_NUMBER, text):
-        return f'"{_short_number(text)}"'
-    if len(text) > _LONGEST_STRING:
-        text = f"{text[:1000]}…{zlib.crc32(text.encode(errors='surrogatepass')):08x}"
-    return json.dumps(text)
-
-
-def within_limits(text: str) -> str | None:
-    """The same document within the limits, or None if it is not strict JSON.
-
-    A long number becomes the double that it spells, an overlong string or key its beginning and a checksum, and
-    a container far below anything that is read becomes empty. Nesting is followed without recursion.
-    """
+def flattened(text: str) -> str | None:
+    """The document with every container emptied that lies far below anything that is read, or None if it is not
+    strict JSON. Unlike Python's parser, this follows nesting of any depth."""
     kept, closers, expected, may_close, position = [], [], "value", False, 0
     while match := _TOKEN.match(text, position):
         token, position, depth = match[1], match.end(), len(closers)
@@ -64,6 +41,65 @@ def within_limits(text: str) -> str | None:
             return None
         may_close = expected == "," or token in _CLOSERS
         if depth <= _DEEPEST:
-            kept.append(_shortened(token))
+            kept.append(token)
     is_whole = expected == "," and not closers and not text[position:].strip(" \t\r\n")
     return "".join(kept) if is_whole else None
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def parse(text: str) -> object:
+    """The document with all its numbers as doubles, or `MALFORMED`."""
+    try:
+        return json.loads(text, parse_int=float, parse_constant=_refuse)
+    except RecursionError:
+        return parse(flattened(text) or "")
+    except ValueError:
+        return MALFORMED
+
+
+def _objects_in(document: object, key: str) -> list[dict] | None:
+    """The elements of the array under a top-level key, those that are no objects as empty ones."""
+    items = document.get(key) if isinstance(document, dict) else None
+    return [item if isinstance(item, dict) else {} for item in items] if isinstance(items, list) else None
+
+
+def _good_value(value: object) -> float | None:
+    is_numeric = isinstance(value, (float, bool)) or (isinstance(value, str) and re.fullmatch(_NUMBER, value))
+    return float(value) if is_numeric and math.isfinite(float(value)) else None
+
+
+def envelope_fields(document: object) -> dict:
+    if (instances := _objects_in(document, "instances")) is not None:
+        return {"envelope": "ok", "n_instances": len(instances)}
+    if document is MALFORMED:
+        return {"envelope": "malformed_json"}
+    has_key = isinstance(document, dict) and "instances" in document
+    return {"envelope": "invalid_instances" if has_key else "invalid_envelope"}
+
+
+def feature_fields(document: object, names: Sequence[str]) -> dict:
+    fields = envelope_fields(document) | {"missing_features": [], "invalid_features": [], "n_bad_instances": 0}
+    if (instances := _objects_in(document, "instances")) is None:
+        return fields
+    vectors = [[_good_value(instance.get(name)) for name in names] for instance in instances]
+    for place, name in enumerate(names):
+        if not any(name in instance for instance in instances):
+            fields["missing_features"].append(name)
+        elif any(vector[place] is None for vector in vectors):
+            fields["invalid_features"].append(name)
+    return fields | {"vectors": vectors, "n_bad_instances": sum(None in vector for vector in vectors)}
+
+
+def key_fields(document: object) -> dict:
+    # UTF-8 cannot hold half of a surrogate pair. As in the JVM, it becomes a question mark.
+    instances = _objects_in(document, "instances") or []
+    return {"instance_keys": [[key.encode(errors="replace").decode() for key in instance] for instance in instances]}
+
+
+def prediction_fields(document: object, names: Sequence[str]) -> dict:
+    entries = _objects_in(document, "predictions")
+    numbers = [{name: entry[name] for name in names if isinstance(entry.get(name), float)} for entry in entries or ()]
+    return {"predictions": entries and numbers}

@@ -1,11 +1,16 @@
 """Strict JSON on Spark's variant type, which keeps numbers, strings, booleans and nulls apart."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from stayscope.functions import json_limits
+from stayscope.functions.literals import sql_name
 from stayscope.functions.once import with_column_once
 
 # The tasks get this small module along with their work, so executors need not have the package installed.
@@ -17,12 +22,49 @@ LAST_KEY_COUNTS = "spark.sql.variant.allowDuplicateKeys"
 _QUOTED_NUMBER = r'\A"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"\z'
 
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
+def read_json(
+    rows: DataFrame,
+    text: str,
+    fields: str,
+    from_variant: Callable[[DataFrame], DataFrame],
+    from_python: Callable[[object], dict] | None,
+) -> DataFrame:
+    """Add the columns of the schema `fields`, read from the JSON in `text`.
+
+    `from_variant` adds them from the `DOCUMENT` column. Spark's parser also refuses valid JSON beyond its limits, so
+    a refused text that may exceed one takes a side branch, on which `from_python` gives them for the document
+    that Python has parsed. No other row meets Python, but `rows` is scanned by both branches. Pass None for texts
+    that are known to be within the limits.
+    """
+    schema = StructType.fromDDL(fields)
+    kept = [sql_name(name) for name in rows.columns if name not in schema.names]
+    if from_python is None:
+        return from_variant(_with_document(rows, text)).selectExpr(*kept, *schema.names)
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def beyond_limits(texts: pa.Array) -> pa.Array:
+        return pa.array([from_python(json_limits.parse(text.as_py())) for text in texts], arrow_type)
+
+    is_refused, is_suspect = F.col(DOCUMENT).isNull(), _may_exceed_limits(F.col(text))
+    ordinary = from_variant(_with_document(rows, text).where(~(is_refused & is_suspect)))
+    doubtful = _with_document(rows.where(is_suspect), text).where(is_refused)
+    reread = with_column_once(doubtful, DOCUMENT, beyond_limits(F.make_valid_utf8(text)))
+    return ordinary.selectExpr(*kept, *schema.names).union(reread.selectExpr(*kept, f"{DOCUMENT}.*"))
+
+
+def _may_exceed_limits(text: Column) -> Column:
+    """A text that is too short for an overlong key must hold a long run of digits or very many brackets."""
+    size = F.coalesce(F.octet_length(text), F.lit(0))
+    is_odd = text.rlike("[0-9]{300}") | (F.regexp_count(text, F.lit(r"[\[{]")) >= 990)
+    return (size >= 1_000) & ((size >= 49_000) | is_odd)
+
+
+def _with_document(rows: DataFrame, text: str) -> DataFrame:
     """Parse `text` into the `DOCUMENT` column, null if it is anything but exactly one strict JSON value.
 
     Of a repeated key the last counts. Spark offers that only as a session setting, which is switched on
-    here and must stay on until the result has been computed. Spark's parser also refuses valid JSON beyond
-    its size limits, so the few refused texts that are long enough for that get a second reading in Python.
+    here and must stay on until the result has been computed.
     """
     rows.sparkSession.conf.set(LAST_KEY_COUNTS, "true")
     # Spark stops reading after the first value and would accept trailing text. So the text is parsed as
@@ -30,18 +72,7 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     seal = F.xxhash64(text)
     parsed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.when(F.try_variant_get(DOCUMENT, "$[1]", "bigint") == seal, F.col(DOCUMENT))
-    first_reading = with_column_once(rows.withColumn(DOCUMENT, parsed), DOCUMENT, intact)
-
-    @F.arrow_udf("string")
-    def within_limits(texts: pa.Array) -> pa.Array:
-        if texts.null_count == len(texts):
-            return texts.cast(pa.string())
-        return pa.array([text and json_limits.within_limits(text) for text in texts.to_pylist()], pa.string())
-
-    doubtful = F.col(DOCUMENT).isNull() & (F.octet_length(text) >= json_limits.SHORTEST_AFFECTED)
-    rewritten = within_limits(F.when(doubtful, F.make_valid_utf8(text)))
-    second_reading = F.try_parse_json(F.concat(F.lit("["), rewritten, F.lit("]")))
-    return with_column_once(first_reading, DOCUMENT, F.coalesce(DOCUMENT, second_reading))
+    return with_column_once(rows.withColumn(DOCUMENT, parsed), DOCUMENT, intact)
 
 
 def top_level(key: str, data_type: str) -> Column:

@@ -6,16 +6,18 @@ other. Checking and answering happen inside the row, so they run unchanged on a
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.clock import utc_day
 from stayscope.functions.features import finite_or_null_sql, is_complete
-from stayscope.functions.json_text import DOCUMENT, coerced_number, top_level, with_document
+from stayscope.functions.json_limits import envelope_fields, feature_fields, key_fields
+from stayscope.functions.json_text import DOCUMENT, coerced_number, read_json, top_level
 from stayscope.functions.literals import array_literal, sql_array, sql_literal, sql_name
 from stayscope.functions.once import with_column_once
-from stayscope.functions.scoring import model_margin_sql, predicted_class, probability
+from stayscope.functions.scoring import margin_sql, model_margin_sql, predicted_class, probability
 from stayscope.model import Model
 from stayscope.operators.ordering import with_rank
 from stayscope.spec import CHURN, FeatureSpec
@@ -33,9 +35,19 @@ ERRORS = {
 
 ANSWER_COLUMNS = ("http_status", "error_code", "faulty_features", "predictions")
 
+_ENVELOPE = "n_instances int, envelope string"
+_FEATURES = (
+    f"{_ENVELOPE}, vectors array<array<double>>, missing_features array<string>, invalid_features array<string>, "
+    "n_bad_instances int"
+)
+
 
 def validate_envelope(requests: DataFrame) -> DataFrame:
     """Parse each `body` and add `envelope`, which is "ok" or an error code, and for "ok" `n_instances`."""
+    return read_json(requests, "body", _ENVELOPE, _with_envelope, envelope_fields)
+
+
+def _with_envelope(parsed: DataFrame) -> DataFrame:
     # Read as booleans, the elements are counted without being copied.
     count = F.array_size(top_level("instances", "array<boolean>"))
     envelope = (
@@ -44,17 +56,22 @@ def validate_envelope(requests: DataFrame) -> DataFrame:
         .when(top_level("instances", "variant").isNull(), "invalid_envelope")
         .otherwise("invalid_instances")
     )
-    return with_document(requests, "body").withColumn("n_instances", count).withColumn("envelope", envelope)
+    return parsed.withColumn("n_instances", count).withColumn("envelope", envelope)
 
 
-def align_features(validated: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
-    """Pick the features out of each instance by their exact names, ignoring all other keys.
+def align_features(requests: DataFrame, spec: FeatureSpec = CHURN, any_size: bool = True) -> DataFrame:
+    """Validate the envelope and pick the features out of each instance by their exact names, ignoring other keys.
 
     `vectors` holds each instance's values in model order. By JSON name, `missing_features` are those that
     no instance has as a key, and `invalid_features` the others for which some instance has no good value.
-    `n_bad_instances` counts the instances with a gap.
+    `n_bad_instances` counts the instances with a gap. Switch `any_size` off only for bodies that are known to be
+    small, such as those of `build_requests`; that saves a scan.
     """
+    oversized = partial(feature_fields, names=spec.json_names) if any_size else None
+    return read_json(requests, "body", _FEATURES, lambda parsed: _with_vectors(_with_envelope(parsed), spec), oversized)
 
+
+def _with_vectors(validated: DataFrame, spec: FeatureSpec) -> DataFrame:
     def values(kind: str, wanted: Column) -> Column:
         shape = f"array<struct<{', '.join(f'{sql_name(name)}: {kind}' for name in spec.json_names)}>>"
         return F.when(wanted, top_level("instances", shape))
@@ -126,14 +143,21 @@ def route_errors(aligned: DataFrame) -> DataFrame:
     )
 
 
-def check_requests(requests: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
+def check_requests(requests: DataFrame, spec: FeatureSpec = CHURN, any_size: bool = True) -> DataFrame:
     """All checks on rows with a JSON `body`. The other columns stay."""
-    return route_errors(align_features(validate_envelope(requests), spec))
+    return route_errors(align_features(requests, spec, any_size))
+
 
+def predict_requests(checked: DataFrame, model: Model | str, spec: FeatureSpec = CHURN) -> DataFrame:
+    """Add `predictions`: class and probability per instance in request order, or null if refused.
 
-def predict_requests(checked: DataFrame, model: Model) -> DataFrame:
-    """Add `predictions`: class and probability per instance in request order, or null if refused."""
-    z = model_margin_sql(model, [f"row[{place}]" for place in range(len(model.features))])
+    `model` may also name a column in which each request brings its own weights and intercept.
+    """
+    if isinstance(model, str):
+        places = range(len(spec.features) + 1)
+        z = margin_sql([f"{model}[{place}]" for place in places], [f"row[{place}]" for place in places[:-1]])
+    else:
+        z = model_margin_sql(model, [f"row[{place}]" for place in range(len(model.features))])
     predictions = F.transform(
         F.expr(f"transform(vectors, row -> {z})"),
         lambda z: F.struct(predicted_class(z).alias("prediction"), probability(z).alias("probability_churn")),
@@ -184,11 +208,12 @@ def ignored_keys(requests: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
         return F.lower(F.regexp_replace(key, "[^A-Za-z0-9]", ""))
 
     names = array_literal(spec.json_names)
-    instances = F.posexplode(top_level("instances", "array<map<string, variant>>")).alias("instance_no", "instance")
-    unknown = F.explode(F.array_except(F.map_keys("instance"), names)).alias("instance_key")
+    keys = F.transform(top_level("instances", "array<map<string, variant>>"), F.map_keys)
+    fields = "instance_keys array<array<string>>"
+    unknown = F.explode(F.array_except("keys", names)).alias("instance_key")
     return (
-        with_document(requests, "body")
-        .select("request_id", "caller", instances)
+        read_json(requests, "body", fields, lambda parsed: parsed.withColumn("instance_keys", keys), key_fields)
+        .select("request_id", "caller", F.posexplode("instance_keys").alias("instance_no", "keys"))
         .select("request_id", "caller", "instance_no", unknown)
         .distinct()
         .groupBy("instance_key")

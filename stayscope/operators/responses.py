@@ -1,29 +1,37 @@
 """Checks on the responses of the prediction service."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.functions.json_text import DOCUMENT, json_number, top_level, with_document
+from stayscope.functions.json_limits import prediction_fields
+from stayscope.functions.json_text import json_number, read_json, top_level
 from stayscope.functions.once import with_column_once
 
 CHECKS = ("status_ok", "has_predictions", "classes_ok", "probabilities_ok")
 
 
-def read_predictions(responses: DataFrame, body: str = "body") -> DataFrame:
-    """Add the response's `predictions` array, or null if it has none. What is not a number is null."""
-    entries = top_level("predictions", "array<struct<prediction: variant, probability_churn: variant>>")
+def read_predictions(responses: DataFrame, body: str = "body", any_size: bool = True) -> DataFrame:
+    """Add the response's `predictions` array, or null if it has none. What is not a number is null.
+
+    Switch `any_size` off only for bodies that are known to be small; that saves a scan.
+    """
+    names, shape = ("prediction", "probability_churn"), "array<struct<prediction: {0}, probability_churn: {0}>>"
 
     def numbers(entry: Column) -> Column:
-        names = ("prediction", "probability_churn")
         return F.struct(*(json_number(F.to_json(entry[name])).alias(name) for name in names))
 
-    parsed = with_document(responses, body).withColumn("predictions", entries).drop(DOCUMENT)
-    return with_column_once(parsed, "predictions", F.transform("predictions", numbers))
+    def with_predictions(parsed: DataFrame) -> DataFrame:
+        entries = parsed.withColumn("predictions", top_level("predictions", shape.format("variant")))
+        return with_column_once(entries, "predictions", F.transform("predictions", numbers))
+
+    oversized = partial(prediction_fields, names=names) if any_size else None
+    return read_json(responses, body, f"predictions {shape.format('double')}", with_predictions, oversized)
 
 
-def check_responses(responses: DataFrame, body: str = "body") -> DataFrame:
+def check_responses(responses: DataFrame, body: str = "body", any_size: bool = True) -> DataFrame:
     """Add four checks that are never null, and `passed` for all of them together.
 
     The status is 200; the body has a `predictions` array; every class in it is the number 0 or 1; every
@@ -39,7 +47,7 @@ def check_responses(responses: DataFrame, body: str = "body") -> DataFrame:
         every(lambda entry: entry["prediction"].isin(0, 1)),
         every(lambda entry: entry["probability_churn"].between(0, 1)),
     ]
-    checked = read_predictions(responses, body).withColumns(dict(zip(CHECKS, checks, strict=True)))
+    checked = read_predictions(responses, body, any_size).withColumns(dict(zip(CHECKS, checks, strict=True)))
     return checked.withColumn("passed", F.expr(" AND ".join(CHECKS)))
 
 

@@ -147,11 +147,14 @@ def training_serving_check(
     return serve_rows(table, model, [spec.key] if spec.key in table.columns else [], spec)
 
 
-def serve_rows(table: DataFrame, model: Model, keep: Sequence[str] = (), spec: FeatureSpec = CHURN) -> DataFrame:
-    """Write each row as a JSON request, answer it, and read the response back as a client would."""
-    requests = build_requests(table, spec).select(*keep, "body")
-    responses = build_responses(predict_requests(check_requests(requests, spec), model))
-    return check_responses(responses.select(*keep, "http_status", "response"), "response").selectExpr(
+def serve_rows(table: DataFrame, model: Model | str, keep: Sequence[str] = (), spec: FeatureSpec = CHURN) -> DataFrame:
+    """Write each row as a JSON request, answer it, and read the response back as a client would.
+
+    `model` is one model, or the name of a column in `keep` that holds each row's weights and intercept.
+    """
+    checked = check_requests(build_requests(table, spec).select(*keep, "body"), spec, any_size=False)
+    responses = build_responses(predict_requests(checked, model, spec)).select(*keep, "http_status", "response")
+    return check_responses(responses, "response", any_size=False).selectExpr(
         *keep,
         "http_status",
         "int(get(predictions, 0).prediction) AS prediction",

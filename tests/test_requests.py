@@ -8,15 +8,17 @@ import re
 import pytest
 
 from stayscope import CHURN, Model
-from stayscope.functions.json_limits import within_limits
+from stayscope.functions import json_limits
 from stayscope.operators.requests import (
     build_batched_requests,
     build_requests,
     build_responses,
     check_requests,
     explode_instances,
+    ignored_keys,
     predict_requests,
 )
+from stayscope.operators.responses import CHECKS, check_responses
 from stayscope.plans import serving
 from stayscope.queries import requests
 from stayscope.queries.common_sql import COMPLETE, FEATURES
@@ -24,7 +26,7 @@ from stayscope.queries.requests_sql import ANSWERS
 from stayscope.sources.storage import local_table
 from stayscope.sources.tables import CHURN_MODELS, CUSTOMER_FEATURES, PREDICT_REQUESTS
 from tests.helpers import assert_same_rows, rows_of, sql_rows
-from tests.odd_tables import ODD_BODIES, WEIGHTS, instance, request
+from tests.odd_tables import ODD_BODIES, ODD_RESPONSES, WEIGHTS, instance, request
 
 MODEL = Model(tuple(CHURN.names), WEIGHTS, 0.1)
 
@@ -196,7 +198,8 @@ def test_valid_bodies_beyond_the_limits_of_the_parser_are_answered(spark):
     faulty = [instance(Age="1" * 1001), instance(extra="[" * 1000 + "]" * 999), instance(extra="0" * 1001)]
     bodies = map(request, [instance(Age="30"), *oversized, *faulty])
     table = local_table(spark, list(enumerate(bodies)), "id int, body string")
-    plain, *rest = predict_requests(check_requests(table), MODEL).select("id", "error_code", "predictions").collect()
+    answers = predict_requests(check_requests(table), MODEL).select("id", "error_code", "predictions")
+    plain, *rest = sorted(answers.collect())
     assert [row.predictions for row in rest[: len(oversized)]] == [plain.predictions] * len(oversized)
     assert [row.error_code for row in rest[len(oversized) :]] == ["invalid_value", "malformed_json", "malformed_json"]
 
@@ -204,6 +207,36 @@ def test_valid_bodies_beyond_the_limits_of_the_parser_are_answered(spark):
 def test_the_second_reading_accepts_exactly_strict_json():
     fragments = ["[]", "[,]", "[1,]", "{}", '{"a"}', "1 2", "[}", " "]
     for body in [*damaged_bodies(5000), *filter(None, ODD_BODIES), *fragments]:
-        rewritten = within_limits(body)
+        rewritten = json_limits.flattened(body)
         assert (rewritten is None) == (outcome(body)[0] == "malformed_json"), body
         assert outcome(rewritten) == outcome(body), body
+
+
+def too_deep(body: str) -> str:
+    """The same object with one more member, which Spark's parser cannot read."""
+    return f'{{"note": {"[" * 1000}{"]" * 1000}, {body[1:]}'
+
+
+def test_oversized_bodies_get_the_same_fields_as_ordinary_ones(spark):
+    def both_ways(bodies, fields) -> list[list[dict]]:
+        objects = [body for body in bodies if body and body.startswith('{"')]
+        tables = (list(enumerate(texts)) for texts in (objects, map(too_deep, objects)))
+        return [rows_of(fields(local_table(spark, rows, "request_id int, body string")).drop("body")) for rows in tables]
+
+    def answers(table):
+        return predict_requests(check_requests(table), MODEL).drop("vectors")
+
+    assert_same_rows(*both_ways([*ODD_BODIES, *damaged_bodies(500)], answers))
+    assert_same_rows(*both_ways(ODD_BODIES, lambda table: ignored_keys(table.selectExpr("*", "'app' AS caller"))))
+    checks = both_ways(
+        ODD_RESPONSES,
+        lambda table: check_responses(table.selectExpr("*", "200 AS http_status")).select("request_id", *CHECKS),
+    )
+    assert_same_rows(*checks)
+
+
+def test_overlong_keys_are_reported_whole(spark):
+    keys = {"k" * 60_000: None, "k" * 60_000 + "2": None, "_" * 60_000 + "age": "Age"}
+    rows = [(1, "app", request(instance(**dict.fromkeys(keys, "1"))))]
+    audit = ignored_keys(local_table(spark, rows, "request_id int, caller string, body string"))
+    assert {row.instance_key: row.near_feature for row in audit.collect()} == keys

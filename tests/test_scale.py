@@ -88,16 +88,18 @@ def test_a_row_with_very_many_copies_is_unfolded_by_many_tasks(spark):
 )
 def test_a_request_is_parsed_and_read_once(spark, odd_data, query):
     plan = plan_of(query(spark, odd_data))
-    # Once for every body, and once for what comes back from the second reading of an oversized one.
+    # Once for every body, and once more on the side branch, for the few that may exceed a limit.
     assert plan.count("parseJson") == 2 and plan.count("ArrowEvalPython") == 1
     assert plan.count("Customer_Value,VariantType") == 1
-    assert plan.count("RLIKE") == 1
+    assert plan.count("RLIKE(lambda") == 1
 
 
 def test_checking_requests_needs_no_shuffle_and_shows_python_only_long_refused_bodies(spark, odd_data):
     plan = plan_of(requests.check_requests(PREDICT_REQUESTS.read_from(spark, odd_data)))
     assert "Exchange" not in plan and plan.count("EvalPython") == 1
-    assert re.search(r"within_limits\(CASE WHEN \(isnull\(_document#\d+\) AND \(octet_length\(body#\d+\) >= 1000", plan)
+    ordinary, side_branch = plan.split("FileScan")[:2]
+    assert "Union" in ordinary and "Python" not in ordinary
+    assert re.search(r"ArrowEvalPython.*Filter isnull\(_document.*octet_length\(body#\d+\)", side_branch, re.DOTALL)
 
 
 def test_each_task_cuts_its_rows_to_the_top_before_the_shuffle(spark, odd_data):
