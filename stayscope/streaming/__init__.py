@@ -1,5 +1,5 @@
-"""Structured Streaming jobs. Each follows a folder of Parquet files and keeps its tables under `output`.
+"""Structured Streaming jobs. Each follows a folder of files and keeps its tables under `output`.
 
-No job uses a watermark, so no row is ever too late, and results do not depend on arrival order, batch
+No watermark runs on event time, so no row is ever too late, and results do not depend on arrival order, batch
 boundaries or restarts. Each returns its running query; see `Pace` for when that ends.
 """

@@ -20,7 +20,7 @@ from stayscope.sources.models import load_model
 from stayscope.sources.storage import cached, is_small, materialize
 from stayscope.sources.tables import TRAFFIC_LOG
 from stayscope.sources.versioned import VersionedTable
-from stayscope.streaming.runner import CATCH_UP, Pace, first_deliveries, start
+from stayscope.streaming.runner import CATCH_UP, Pace, start_without_copies
 
 _ORDER = ("ts", "log_id")
 _SCORE = ("prediction", "probability_churn")
@@ -58,8 +58,7 @@ def signal_flips(spark: SparkSession, traffic: str, model: str, output: str, pac
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         links, last_rows = _links(session, output), _last_rows(session, output)
-        # The linking reads the batch several times, and each reading of its own would update the state again.
-        arrived = materialize(batch)
+        arrived = batch.drop("day")
         if links.days():
             relinked = _link_into_history(arrived, links, last_rows, batch_id)
         else:
@@ -73,8 +72,8 @@ def signal_flips(spark: SparkSession, traffic: str, model: str, output: str, pac
 
     rows = TRAFFIC_LOG.stream(spark, traffic, pace.files_per_batch)
     counted = rows.where(F.col("customer_id").isNotNull() & is_complete() & ~is_late())
-    scored = score(counted, load_model(spark, model)).select(*_ROW)
-    return start(first_deliveries(scored, "log_id"), write_batch, output, pace)
+    scored = score(counted, load_model(spark, model)).select(*_ROW, utc_day("ts").alias("day"))
+    return start_without_copies(scored, "log_id", write_batch, output, pace)
 
 
 def _link(rows: DataFrame) -> DataFrame:

@@ -7,15 +7,23 @@ from pyspark.sql.streaming import StreamingQuery
 from stayscope.functions.clock import utc_day
 from stayscope.functions.features import feature_array
 from stayscope.functions.sampling import SAMPLE_RATE
-from stayscope.operators.requests import build_responses, check_requests, explode_instances, predict_requests
+from stayscope.operators.requests import (
+    ANSWER_COLUMNS,
+    build_responses,
+    check_requests,
+    error_message,
+    explode_instances,
+    predict_requests,
+)
 from stayscope.operators.scoring import score
 from stayscope.operators.traffic import sample_log
 from stayscope.sources.daily_log import DailyLog
 from stayscope.sources.models import load_model
-from stayscope.sources.storage import require_path
+from stayscope.sources.storage import cached, require_path
 from stayscope.sources.tables import PREDICT_REQUESTS, spread
+from stayscope.sources.text_files import number_lines, stream_lines
 from stayscope.spec import CHURN
-from stayscope.streaming.runner import CATCH_UP, Pace, first_deliveries, start
+from stayscope.streaming.runner import CATCH_UP, Pace, start, start_without_copies
 
 _ANSWER_SCHEMA = (
     "http_status int, error_code string, predictions array<struct<prediction: int, probability_churn: double>>, "
@@ -30,47 +38,56 @@ def response_log(spark: SparkSession, output: str) -> DailyLog:
 def score_stream(spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Answer requests as they arrive, with one loaded model and one response per request.
 
-    A bad request gets an error response; it never stops the stream.
+    A bad request gets an error response; it never stops the stream. Copies are dropped from the answers, which are
+    far smaller than the bodies.
     """
     loaded = load_model(spark, model)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         log = response_log(batch.sparkSession, output)
-        log.append(build_responses(predict_requests(check_requests(batch), loaded)).select(*log.columns), batch_id)
+        log.append(build_responses(batch).select(*log.columns), batch_id)
 
     stream = PREDICT_REQUESTS.stream(spark, requests, pace.files_per_batch)
     arrived = stream.select("request_id", utc_day("received_at").alias("day"), "body")
-    return start(first_deliveries(arrived, "request_id"), write_batch, output, pace)
+    answers = predict_requests(check_requests(arrived), loaded).select("request_id", "day", *ANSWER_COLUMNS)
+    return start_without_copies(answers, "request_id", write_batch, output, pace)
 
 
 def file_response_log(spark: SparkSession, output: str) -> DailyLog:
     return DailyLog(spark, f"{output}/responses", f"file_name string, line_no bigint, day date, {_ANSWER_SCHEMA}")
 
 
+def refused_line_log(spark: SparkSession, output: str) -> DailyLog:
+    schema = "file_name string, line_no bigint, day date, error_code string, reason string, body string"
+    return DailyLog(spark, f"{output}/refused", schema)
+
+
 def score_file_stream(
     spark: SparkSession, requests: str, model: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Answer text files with one JSON request per line as they arrive in a folder.
+    """Answer text files with one JSON request per line as they arrive in a folder tree.
 
-    A response is known by its `file_name` and `line_no`, and lies under the day its file was written. A file is
-    read by one task, so deliver many small ones; `answer_requests` takes files of any size.
+    Every line gets one response in `<output>/responses`, also an empty or repeated one. It is known by its
+    `file_name` and `line_no`, and lies under the day its file was written. `<output>/refused` has the text and
+    reason of each line that was not accepted. A file of any size is shared among tasks; it is read once it is
+    seen, so move it into the folder only when it is complete.
     """
     loaded = load_model(spark, model)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        log = file_response_log(batch.sparkSession, output)
-        checked = check_requests(spread(batch))
-        log.append(build_responses(predict_requests(checked, loaded)).select(*log.columns), batch_id)
-
-    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
-    files = spark.readStream.options(**limit).text(require_path(spark, requests, "requests"), wholetext=True)
-    lines = files.where("value != ''").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("place", "body"),
-    )
-    numbered = lines.withColumns({"line_no": F.expr("place + 1L"), "day": utc_day("written_at")})
-    return start(numbered, write_batch, output, pace)
+        responses, refusals = (log(batch.sparkSession, output) for log in (file_response_log, refused_line_log))
+        lines = spread(number_lines(batch)).withColumnRenamed("line_text", "body")
+        refused_body = F.when(F.col("error_code").isNotNull(), F.col("body")).alias("body")
+        answers = predict_requests(check_requests(lines), loaded).select(
+            "file_name", "line_no", utc_day("landed_at").alias("day"), *ANSWER_COLUMNS, refused_body
+        )
+        with cached(answers):
+            responses.append(build_responses(answers).select(*responses.columns), batch_id)
+            refused = answers.where("error_code IS NOT NULL").withColumn("reason", error_message())
+            refusals.append(refused.select(*refusals.columns), batch_id)
+
+    arriving = stream_lines(spark, require_path(spark, requests, "requests"), pace.files_per_batch)
+    return start(arriving, write_batch, output, pace)
 
 
 def instance_log(spark: SparkSession, output: str) -> DailyLog:
@@ -98,4 +115,4 @@ def log_requests(
 
     sample = sample_log(PREDICT_REQUESTS.stream(spark, requests, pace.files_per_batch), "request_id", rate)
     stream = sample.select("request_id", utc_day("received_at").alias("day"), "endpoint", "body")
-    return start(first_deliveries(stream, "request_id"), write_batch, output, pace)
+    return start_without_copies(stream, "request_id", write_batch, output, pace)

@@ -6,28 +6,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stayscope.sources.storage import session_settings
+from stayscope.streaming.seen_keys import SeenKeys
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes in files: every `interval`, such as "1 minute", or by default until it has caught
-    up with what is there, after which it stops and can be started again later."""
+    up with what is there, after which it stops and can be started again later.
+
+    A stream that drops copies finds those within `remember_hours` in its state, and later ones on disk.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    remember_hours: float = 24.0
 
 
 CATCH_UP = Pace()
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Each key's first row. The keys are kept in Spark's state store, so a batch looks up only its own.
-
-    There is no watermark, since a copy may come at any time: the state grows by one key per row. Use the RocksDB
-    state store, as `get_session` does, and cache a batch that is used twice.
-    """
-    return stream.dropDuplicates([key])
-
-
 def start(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], None], output: str, pace: Pace, mode: str = "append"
 ) -> StreamingQuery:
@@ -37,4 +35,19 @@ def start(
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_checkpoint")
-    return writer.trigger(**trigger).foreachBatch(write_batch).start()
+    # Old state is dropped by the next batch that has rows, so an empty one would only write empty tables.
+    with session_settings(stream.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return writer.trigger(**trigger).foreachBatch(write_batch).start()
+
+
+def start_without_copies(
+    stream: DataFrame, key: str, write_batch: Callable[[DataFrame, int], None], output: str, pace: Pace
+) -> StreamingQuery:
+    """Like `start`, for only the first delivery of each key. The rows have a `day`, and each batch comes cached."""
+    seen = SeenKeys(output, key, pace.remember_hours)
+
+    def write_first_deliveries(batch: DataFrame, batch_id: int) -> None:
+        with seen.first_deliveries(batch) as fresh:
+            write_batch(fresh, batch_id)
+
+    return start(seen.without_recent_copies(stream), write_first_deliveries, output, pace)

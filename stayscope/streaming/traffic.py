@@ -14,10 +14,10 @@ from stayscope.operators.traffic import sample_log, with_day
 from stayscope.sources.baselines import load_baseline, summary_table
 from stayscope.sources.daily_log import DailyLog
 from stayscope.sources.models import load_model
-from stayscope.sources.storage import cached
 from stayscope.sources.tables import TRAFFIC_LOG
 from stayscope.sources.versioned import VersionedTable
-from stayscope.streaming.runner import CATCH_UP, Pace, first_deliveries, start
+from stayscope.streaming.runner import CATCH_UP, Pace, start, start_without_copies
+from stayscope.streaming.seen_keys import SeenKeys
 
 _LOG_SCHEMA = f"{TRAFFIC_LOG.schema}, day date"
 
@@ -36,10 +36,11 @@ def delivery_report(spark: SparkSession, output: str) -> VersionedTable:
 
 def land_traffic(spark: SparkSession, traffic: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Store every instance exactly once under its day, and keep count of late and repeated deliveries."""
+    seen = SeenKeys(output, "log_id", pace.remember_hours)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        log = landed_log(batch.sparkSession, output)
-        with cached(batch):
+    def write_batch(arrived: DataFrame, batch_id: int) -> None:
+        log = landed_log(arrived.sparkSession, output)
+        with seen.first_deliveries(arrived) as batch:
             is_new = F.col("is_new")
             deliveries = batch.select(
                 "day",
@@ -57,7 +58,7 @@ def land_traffic(spark: SparkSession, traffic: str, output: str, pace: Pace = CA
     # Every delivery is counted as a copy, and each first one, which comes through a second time, takes one off.
     stream = with_day(TRAFFIC_LOG.stream(spark, traffic, pace.files_per_batch))
     every_delivery = stream.select("day", "endpoint", "ts", F.lit(False).alias("is_new"))
-    new_rows = first_deliveries(stream, "log_id").withColumn("is_new", F.lit(True))
+    new_rows = seen.without_recent_copies(stream).withColumn("is_new", F.lit(True))
     return start(new_rows.unionByName(every_delivery, allowMissingColumns=True), write_batch, output, pace)
 
 
@@ -87,15 +88,13 @@ def monitor_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        with cached(batch):
-            summaries = summarize(batch.where(~is_late()), ["day"], stats)
-            daily_summaries(session, output).accumulate(
-                summaries.withColumn("attribution_sum", attribution_sum(loaded)), batch_id
-            )
-            late_log(session, output).append(batch.where(is_late()), batch_id)
+        summaries = summarize(batch.where(~is_late()), ["day"], stats)
+        weighted = summaries.withColumn("attribution_sum", attribution_sum(loaded))
+        daily_summaries(session, output).accumulate(weighted, batch_id)
+        late_log(session, output).append(batch.where(is_late()), batch_id)
 
     sample = sample_log(TRAFFIC_LOG.stream(spark, traffic, pace.files_per_batch), rate=rate)
-    return start(with_day(first_deliveries(sample, "log_id")), write_batch, output, pace)
+    return start_without_copies(with_day(sample), "log_id", write_batch, output, pace)
 
 
 def latest_scores(spark: SparkSession, output: str) -> VersionedTable:

@@ -15,6 +15,7 @@ from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sql_row
 from tests.odd_tables import instance, odd_tables, request
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
+FORGETFUL = Pace(files_per_batch=1, remember_hours=0)
 
 
 def forget_last_commit(output: str) -> None:
@@ -29,7 +30,7 @@ def forget_last_commit(output: str) -> None:
 def deliver(spark, tmp_path):
     """Feed a table to a stream in four parts, with a crash after the first and the third. Returns the output."""
 
-    def run(table: tables.Table, job, *inputs: str, order=None, **options) -> str:
+    def run(table: tables.Table, job, *inputs: str, order=None, pace=ONE_FILE_AT_A_TIME, **options) -> str:
         rows = odd_tables()[table]
         random.Random(8).shuffle(rows)
         if order:
@@ -39,7 +40,7 @@ def deliver(spark, tmp_path):
         for part in range(4):
             write_rows(source / f"part-{part}.parquet", table.schema, rows[part * size : (part + 1) * size])
             if part != 1:
-                job(spark, str(source), *inputs, output, pace=ONE_FILE_AT_A_TIME, **options).awaitTermination()
+                job(spark, str(source), *inputs, output, pace=pace, **options).awaitTermination()
             if part in (0, 2):
                 forget_last_commit(output)
         return output
@@ -64,8 +65,9 @@ def test_each_sampled_request_is_logged_once(spark, odd_data, model, deliver):
     assert list(Path(output, "instances").glob("day=2025-03-*"))
 
 
-def test_traffic_lands_once_and_unchanged(spark, odd_data, deliver):
-    output = deliver(tables.TRAFFIC_LOG, traffic.land_traffic)
+@pytest.mark.parametrize("pace", [ONE_FILE_AT_A_TIME, FORGETFUL], ids=["from the state", "from disk"])
+def test_traffic_lands_once_and_unchanged(spark, odd_data, deliver, pace):
+    output = deliver(tables.TRAFFIC_LOG, traffic.land_traffic, pace=pace)
     assert_matches_sql(traffic.delivery_report(spark, output).read(), odd_data, traffic_sql.DELIVERIES)
     landed = traffic.landed_log(spark, output).read().drop("day")
     assert_matches_sql(landed, odd_data, "SELECT DISTINCT * FROM traffic_log")
