@@ -4,6 +4,8 @@ A file is *valid* if its header holds each required name exactly once, in any or
 that is not empty or all spaces. Its *cells* are its fields, unquoted, trimmed and named by the header.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,10 @@ def check_headers(files: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
     )
 
 
+def header_fault(missing: list[str], doubled: list[str]) -> str:
+    return f"lacks the headers {missing} and repeats {doubled}"
+
+
 def header_report(exports: Exports, spec: FeatureSpec = CHURN) -> DataFrame:
     """Each file's header verdict with its number of data lines."""
     sizes = exports.lines.where(is_data_line(F.col("line_text"))).groupBy("file_id").agg(F.count("*").alias("n_lines"))
@@ -93,6 +99,13 @@ def export_rows(exports: Exports, spec: FeatureSpec = CHURN) -> DataFrame:
     return _with_values(split_cells(exports, spec), spec).selectExpr(*PROVENANCE, spec.key, *spec.columns)
 
 
+def last_per_landing(rows: DataFrame, columns: Sequence[str], spec: FeatureSpec = CHURN) -> DataFrame:
+    """Of each customer's export rows that landed at the same time, the last line of the file with the highest id."""
+    last = F.max(F.struct("file_id", "line_no", *columns)).alias("last")
+    keyed = rows.where(F.col(spec.key).isNotNull())
+    return keyed.groupBy(spec.key, "landed_at").agg(last).select(spec.key, "landed_at", "last.*")
+
+
 def faulty_lines(exports: Exports, spec: FeatureSpec = CHURN) -> DataFrame:
     """The data lines with too few or too many fields, or with a filled cell that cannot be read."""
     unreadable = ", ".join(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.functions.csv_text import is_data_line
-from stayscope.operators.exports import check_headers, export_rows, faulty_lines, rename_select
+from stayscope.operators.exports import check_headers, export_rows, faulty_lines, header_fault, rename_select
 from stayscope.operators.feature_table import merge_updates
 from stayscope.sources.exports import Exports, csv_scan, read_exports
 from stayscope.sources.tables import Options, feature_table_scan, read_written, replace_table, require_columns
@@ -16,9 +16,6 @@ from stayscope.spec import CHURN, FeatureSpec
 
 log = logging.getLogger(__name__)
 
-# All refused files are counted, and this many are named in the log. `header_report` lists every one.
-LOGGED_REFUSALS = 20
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -44,13 +41,15 @@ def load_feature_table(
     file_format: str = "parquet",
     options: Options | None = None,
     spec: FeatureSpec = CHURN,
+    refusals: str | None = None,
 ) -> LoadReport:
     """Replace the feature table with the rows of all valid exports, in any format and with its options.
 
-    Files with a faulty header are refused and counted. If no file is valid, the table is left as it was.
+    Every file with a faulty header is listed, with the headers that it lacks or repeats, in the table `refusals`, by
+    default `<target>_refused`. If no file is valid, the job fails and the feature table is left as it was.
     """
     found = read_exports(spark, exports, numbered=False)
-    n_refused = _refuse_invalid_files(found, spec)
+    n_refused = _refuse_invalid_files(found, refusals or f"{target.rstrip('/')}_refused", spec)
     rows = export_rows(found, spec).selectExpr(*spec.columns)
     return _replace_and_report(rows, target, file_format, options, n_refused)
 
@@ -71,16 +70,16 @@ def load_uniform_csv(
     return _replace_and_report(rename_select(raw, spec), target, file_format, options)
 
 
-def _refuse_invalid_files(exports: Exports, spec: FeatureSpec) -> int:
+def _refuse_invalid_files(exports: Exports, refusals: str, spec: FeatureSpec) -> int:
     headers = check_headers(exports.files, spec)
-    n_valid, n_refused = headers.agg(F.count_if("valid"), F.count_if(~F.col("valid"))).first()
-    refused = headers.where("NOT valid").select("file_name", "missing_headers", "doubled_headers")
-    refusal = "there is no file"
-    for name, missing, doubled in refused.orderBy("file_name").take(LOGGED_REFUSALS) if n_refused else ():
-        refusal = f"{name} lacks the headers {missing} and repeats {doubled}"
-        log.warning("Refused, as one of %d: %s", n_refused, refusal)
-    if not n_valid:
-        raise ValueError(f"No export can be loaded ({n_refused} refused): {refusal}")
+    refused = headers.where("NOT valid").select("file_id", "file_name", "missing_headers", "doubled_headers")
+    replace_table(refused, refusals)
+    n_refused, refusal = 0, "there is no file"
+    for _, name, missing, doubled in refused.toLocalIterator():
+        n_refused, refusal = n_refused + 1, f"{name} {header_fault(missing, doubled)}"
+        log.warning("Refused: %s", refusal)
+    if headers.where("valid").isEmpty():
+        raise ValueError(f"No export can be loaded ({n_refused} refused, listed in {refusals}): {refusal}")
     return n_refused
 
 

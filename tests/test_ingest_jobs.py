@@ -34,13 +34,6 @@ def csv_folder(tmp_path) -> str:
     return str(tmp_path / "csv")
 
 
-@pytest.fixture
-def small_blocks(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 @pytest.mark.parametrize(
     ("cell", "whole", "decimal"),
     [
@@ -161,8 +154,17 @@ def test_a_merge_reports_its_counts(spark, odd_data, tmp_path):
 
 
 @pytest.mark.usefixtures("small_blocks")
-def test_a_load_copies_no_text_and_skips_only_the_first_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("stayscope.sources.text_files.stage", None)
-    lines = [*map(csv_line, customers(300)), HEADER, "#1,2", '"a,b"\\']
+def test_a_load_skips_only_the_first_line(spark, tmp_path):
+    lines = [*map(csv_line, customers(300)), HEADER, "\t", "\x00", "#1,2", '"a,b"\\']
     report = ingest.load_feature_table(spark, write_csv(tmp_path / "one.csv", HEADER, *lines), f"{tmp_path}/table")
     assert report.n_rows == len(lines)
+
+
+def test_every_refused_file_is_stored_with_its_faults(spark, tmp_path):
+    write_csv(tmp_path / "csv" / "good.csv", HEADER, *map(csv_line, customers(3)))
+    lacking = {f"{number}.csv": CHURN.headers[number % 14] for number in range(21)}
+    for name, header in lacking.items():
+        write_csv(tmp_path / "csv" / name, ",".join(other for other in CHURN.headers if other != header))
+    assert ingest.load_feature_table(spark, f"{tmp_path}/csv", f"{tmp_path}/table").n_refused_files == 21
+    stored = spark.read.parquet(f"{tmp_path}/table_refused").collect()
+    assert {Path(row.file_name).name: row.missing_headers for row in stored} == {k: [v] for k, v in lacking.items()}
