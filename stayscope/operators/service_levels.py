@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.clock import hour_number, hour_start, utc_day
 from stayscope.operators.deployments import with_deployment
+from stayscope.operators.intervals import with_open_count
 from stayscope.operators.ordering import with_streak
 from stayscope.operators.percentiles import exact_percentiles
 from stayscope.sources.storage import local_table
@@ -30,6 +31,8 @@ class Limits:
 
 LIMITS = Limits()
 
+_END_OF_TIME = 2**63 - 1
+
 
 def is_failed() -> Column:
     """No answer, or a status outside 200–399. The body plays no part."""
@@ -100,6 +103,26 @@ def slo_verdict(checked: DataFrame, by: Sequence[str], limits: Limits = LIMITS)
     )
 
 
+def with_in_flight(responses: DataFrame) -> DataFrame:
+    """The timed responses with `in_flight`: the requests that their endpoint had open when each was sent, itself
+    included. A request is open for its duration, rounded to whole microseconds."""
+    micros = F.floor(F.col("duration_ms") * 1000 + 0.5)
+    spans = (
+        responses.where("duration_ms IS NOT NULL")
+        .select("response_id", "endpoint", "http_status", "duration_ms", F.unix_micros("sent_at").alias("sent"))
+        .withColumn("answered", F.coalesce(F.try_add("sent", micros), F.lit(_END_OF_TIME)))
+    )
+    counted = with_open_count(spans, ["endpoint"], "sent", "answered", "response_id")
+    return counted.withColumn("in_flight", F.col("n_open") + 1).drop("sent", "answered", "n_open")
+
+
+def service_by_load(responses: DataFrame, limits: Limits = LIMITS) -> DataFrame:
+    """Per endpoint and number of requests in flight: error rate, exact p95, and whether both are within limits."""
+    within = limits.error_rate_ok(F.col("error_rate")) & limits.latency_ok(F.col("p95_ms"))
+    figures = _with_p95(with_in_flight(responses), ["endpoint", "in_flight"])
+    return figures.drop("n_failed").withColumn("within_limits", within)
+
+
 def verdict_by_deployment(checked: DataFrame, deployments: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """Judge every deployment by the responses sent while it was in force; one without any fails."""
     served = with_deployment(checked, "sent_at", deployments).where("deployment_id IS NOT NULL")

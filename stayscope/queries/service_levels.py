@@ -59,3 +59,8 @@ def slo_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "service_windows")
     watch_service_levels(spark, LOAD_RESPONSES.path_in(data_dir), output).awaitTermination()
     return window_results(spark, output).read()
+
+
+def latency_under_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each endpoint's error rate and p95 by the number of requests in flight, to find the load that it can bear."""
+    return service_levels.service_by_load(LOAD_RESPONSES.read_from(spark, data_dir))

@@ -85,3 +85,15 @@ SELECT endpoint, count(duration_ms) AS n_timed, min(duration_ms) AS min_ms, avg(
     quantile_cont(duration_ms, 0.5) AS p50_ms, quantile_cont(duration_ms, 0.9) AS p90_ms,
     quantile_cont(duration_ms, 0.95) AS p95_ms, max(duration_ms) AS max_ms
 FROM load_responses GROUP BY ROLLUP (endpoint)"""
+
+SERVICE_BY_LOAD = f"""
+WITH spans AS (
+    SELECT *, epoch_us(sent_at)::HUGEINT AS sent, sent + floor(duration_ms * 1000 + 0.5)::HUGEINT AS answered
+    FROM load_responses WHERE duration_ms IS NOT NULL),
+others AS (
+    SELECT r.response_id, count(*) FILTER (o.endpoint = r.endpoint AND o.response_id <> r.response_id) AS n_open
+    FROM spans r JOIN spans o ON o.sent <= r.sent AND r.sent < o.answered GROUP BY ALL)
+SELECT endpoint, 1 + coalesce(n_open, 0) AS in_flight, count(*) AS n_requests,
+    count(*) FILTER ({_FAILED}) / n_requests AS error_rate, quantile_cont(duration_ms, 0.95) AS p95_ms,
+    error_rate < 0.01 AND p95_ms < 2000 AS within_limits
+FROM spans LEFT JOIN others USING (response_id) GROUP BY 1, 2"""
