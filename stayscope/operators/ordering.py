@@ -5,9 +5,9 @@ much. Here the rows are cut into ranges of about equal size instead. Each range
 that stands for everything before it in its group, and then a window over the range alone is exact.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stayscope.sources.storage import materialize
@@ -82,6 +82,36 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], colu
     return linked.where("_carried IS NULL").drop("_carried", "_range", "_row")
 
 
+def with_nearest(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], before: Sequence[str], after: Sequence[str]
+) -> DataFrame:
+    """For each column in `before` add `<name>_before`, its nearest value that is not null among the group's earlier
+    rows; likewise `<name>_after` among the later rows. `order` must tell a group's rows apart."""
+    ranged = _in_ranges(rows, by, order)
+
+    def nearest(names: Sequence[str], suffix: str, window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {f"{name}{suffix}": F.last(name, ignorenulls=True).over(earlier) for name in names}
+
+    def carried(names: Sequence[str], outermost: Callable[[str, Column], Column], side: int) -> DataFrame:
+        """For each range of a group, one row with the nearest values in the ranges on one side of it."""
+        edges = (outermost(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in names)
+        towards = Window.partitionBy(*by).orderBy(F.col("_range") * -side)
+        values = ranged.groupBy(*by, "_range").agg(*edges).withColumns(nearest(names, "", towards))
+        return values.dropna("all", subset=list(names)).withColumn("_side", F.lit(side))
+
+    beyond = carried(before, F.max_by, -1).unionByName(carried(after, F.min_by, 1), allowMissingColumns=True)
+    in_range, places = Window.partitionBy(*by, "_range"), ["_side", *order]
+    # A frame that runs to the end is computed anew for every row, so the later rows are walked backwards instead.
+    return (
+        _with_carried(ranged.withColumn("_side", F.lit(0)), beyond)
+        .withColumns(nearest(before, "_before", in_range.orderBy(*places)))
+        .withColumns(nearest(after, "_after", in_range.orderBy(*map(F.desc, places))))
+        .where("_side = 0")
+        .drop("_side", "_range")
+    )
+
+
 def with_streak(periods: DataFrame, by: Sequence[str], number: Column) -> DataFrame:
     """Add `streak`, which is the same for rows of a group whose period numbers follow without a gap.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayscope.operators.baseline import Baseline, summarize
 from stayscope.operators.drift import DEFAULT_THRESHOLD, exceeds, feature_skew
 from stayscope.operators.exports import export_rows, header_report, inferred_types
-from stayscope.plans import ingest
+from stayscope.plans import history, ingest
 from stayscope.queries.inputs import paths_in
 from stayscope.sources.exports import read_exports
 from stayscope.sources.storage import materialize, new_folder
@@ -57,3 +57,9 @@ def export_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "feature_history")
     ingest_exports(spark, *paths_in(data_dir, EXPORT_LINES, EXPORT_FILES), output).awaitTermination()
     return feature_history(spark, output).read().drop("line_no")
+
+
+def customer_feature_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's features with its period of validity, from the table and the exports."""
+    target = new_folder(spark, "feature_versions")
+    return history.record_feature_versions(spark, data_dir, CUSTOMER_FEATURES.path_in(data_dir), target)

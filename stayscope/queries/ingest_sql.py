@@ -102,3 +102,17 @@ SELECT u.customer_id, {", ".join(f"u.{name}" for name in CHURN.columns)}, file_i
 FROM winners u LEFT JOIN customer_features c ON c.customer_id = u.customer_id
 UNION ALL
 SELECT customer_id, {COLUMNS}, NULL, 'unchanged' FROM customer_features ANTI JOIN winners USING (customer_id)"""
+
+FEATURE_VERSIONS = f"""
+WITH {EXPORT_ROWS},
+states AS (
+    SELECT customer_id, landed_at, file_id, {COLUMNS} FROM export_rows WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customer_id, landed_at ORDER BY file_id DESC, line_no DESC) = 1
+    UNION ALL SELECT customer_id, NULL, NULL, {COLUMNS} FROM customer_features),
+changes AS (
+    FROM states WINDOW past AS (PARTITION BY customer_id ORDER BY landed_at NULLS FIRST)
+    QUALIFY row_number() OVER past = 1
+        OR {" OR ".join(f"{name} IS DISTINCT FROM lag({name}) OVER past" for name in CHURN.columns)})
+SELECT customer_id, (row_number() OVER versions)::INT AS version_no, landed_at AS valid_from,
+    lead(landed_at) OVER versions AS valid_to, file_id, {COLUMNS}
+FROM changes WINDOW versions AS (PARTITION BY customer_id ORDER BY landed_at NULLS FIRST)"""

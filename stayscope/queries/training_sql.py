@@ -1,6 +1,7 @@
 """What the queries that prepare for training should return, in DuckDB SQL. Fits have no such form."""
 
 from stayscope.queries.common_sql import COMPLETE, FEATURES, USABLE
+from stayscope.queries.ingest_sql import EXPORT_ROWS
 from stayscope.spec import CHURN
 
 COLUMN_SUMMARY = " UNION ALL ".join(
@@ -25,3 +26,19 @@ FROM customer_features"""
 
 FEATURE_VECTORS = f"""
 SELECT customer_id, [{FEATURES}]::DOUBLE[] AS features, churn::DOUBLE AS label FROM customer_features WHERE {USABLE}"""
+
+LABELLED_TRAFFIC = f"""
+WITH {EXPORT_ROWS},
+reports AS (
+    SELECT customer_id, landed_at, churn FROM export_rows WHERE customer_id IS NOT NULL AND churn IN (0, 1)
+    QUALIFY row_number() OVER (PARTITION BY customer_id, landed_at ORDER BY file_id DESC, line_no DESC) = 1),
+labelled AS (
+    SELECT log_id, customer_id, ts, {COMPLETE} AS complete,
+        arg_max(churn, landed_at) FILTER (landed_at <= ts) AS known_churn,
+        max(landed_at) FILTER (landed_at <= ts) AS known_at,
+        arg_min(churn, landed_at) FILTER (landed_at > ts) AS next_churn,
+        min(landed_at) FILTER (landed_at > ts) AS next_at
+    FROM traffic_log LEFT JOIN reports USING (customer_id) GROUP BY 1, 2, 3, 4)
+SELECT * EXCLUDE (complete), complete AND next_at IS NOT NULL
+    AND row_number() OVER (PARTITION BY customer_id, next_at, complete ORDER BY ts DESC, log_id DESC) = 1 AS trainable
+FROM labelled"""
