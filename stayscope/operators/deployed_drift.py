@@ -1,20 +1,42 @@
-"""Skew of each endpoint's traffic, measured under the model that really served it."""
+"""Skew and drift of each endpoint's traffic, measured under the model that really served it.
 
-from pyspark.sql import DataFrame
+The log is summarised once without any weights, which are applied to the small summaries afterwards.
+"""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.operators.baseline import MISSING, Baseline, summarize
 from stayscope.operators.deployments import with_deployment
-from stayscope.operators.drift import feature_skew
+from stayscope.operators.drift import feature_drift, feature_skew
 from stayscope.operators.traffic import with_day
 from stayscope.sources.storage import materialize
 
 _PERIOD = ["day", "endpoint", "deployment_id", "model_id"]
 
 
+def summarize_by_deployment(traffic: DataFrame, baseline: Baseline, deployments: DataFrame) -> DataFrame:
+    """Stored summaries per day, endpoint and deployment. Rows that no deployment served have a null one."""
+    return materialize(summarize(with_deployment(with_day(traffic), "ts", deployments), _PERIOD, baseline.stats))
+
+
 def _mean_deviation(summaries: DataFrame, by: list[str], name: str) -> DataFrame:
     n_finite = F.sum(F.when(F.col("bin") != MISSING, F.col("n_rows")))
-    return summaries.groupBy(*by, "feature").agg((F.sum("deviation_sum") / n_finite).alias(name))
+    mean = (F.sum("deviation_sum") / n_finite).alias(name)
+    return summaries.groupBy(*by, "feature").agg(mean, F.sum("n_rows").alias("n_rows"))
+
+
+def _weighted_deviations(served: DataFrame, baseline: Baseline, registry: DataFrame) -> DataFrame:
+    """A feature's importance is its `weight`, null if the registry lacks the model, times a mean deviation."""
+    names = baseline.spec.names
+    weights = registry.selectExpr("model_id", *(f"abs(w_{name}) AS {name}" for name in names))
+    return (
+        _mean_deviation(served, _PERIOD, "deviation")
+        .join(_mean_deviation(baseline.summaries, [], "baseline_deviation").drop("n_rows"), "feature")
+        .join(weights.unpivot("model_id", list(names), "feature", "weight"), ["model_id", "feature"], "left")
+    )
 
 
 def skew_by_deployment(
@@ -23,20 +45,14 @@ def skew_by_deployment(
     """Per day, endpoint, deployment and feature: `feature_skew` from the baseline, the feature's `importance` in
     that traffic and its `baseline_importance`, both by that deployment's weights, and their `attribution_skew`.
 
-    Rows that no deployment served are left out; if the registry lacks the model, the importances are null. The
-    log is summarised once without any weights, which are applied to the small summaries afterwards.
+    Rows that no deployment served are left out; if the registry lacks the model, the importances are null.
     """
     baseline = baseline.require_values().stored()
-    served = with_deployment(with_day(traffic), "ts", deployments).where("deployment_id IS NOT NULL")
-    summaries = materialize(summarize(served, _PERIOD, baseline.stats))
-    names = baseline.spec.names
-    weights = registry.selectExpr("model_id", *(f"abs(w_{name}) AS {name}" for name in names))
+    served = summarize_by_deployment(traffic, baseline, deployments).where("deployment_id IS NOT NULL")
     period = ["day", "deployment_id"]
     return (
-        _mean_deviation(summaries, _PERIOD, "deviation")
-        .join(feature_skew(summaries, baseline, period), [*period, "feature"])
-        .join(_mean_deviation(baseline.summaries, [], "baseline_deviation"), "feature")
-        .join(weights.unpivot("model_id", list(names), "feature", "weight"), ["model_id", "feature"], "left")
+        _weighted_deviations(served, baseline, registry)
+        .join(feature_skew(served, baseline, period).drop("n_rows"), [*period, "feature"])
         .selectExpr(
             *_PERIOD,
             "feature",
@@ -47,3 +63,27 @@ def skew_by_deployment(
             "weight * abs(deviation - baseline_deviation) AS attribution_skew",
         )
     )
+
+
+def deployment_metrics(summaries: DataFrame, baseline: Baseline, registry: DataFrame) -> DataFrame:
+    """Skew and drift, of values and of attributions, per deployment, day and feature, as a `metric` and its `value`.
+
+    Drift compares a day with the same deployment's day before, so a deployment's first day has none. Both sides
+    of an attribution metric take the weights of the deployment's model.
+    """
+    served = summaries.where("deployment_id IS NOT NULL")
+    previous = F.lag(F.struct("day", "deviation")).over(Window.partitionBy("deployment_id", "feature").orderBy("day"))
+    deviations = _weighted_deviations(served, baseline, registry)
+    consecutive = deviations.withColumn("previous", previous).where("datediff(day, previous.day) = 1")
+    metrics = {
+        "feature_skew": (feature_skew(served, baseline, _PERIOD), "distance"),
+        "feature_drift": (feature_drift(served, baseline.spec, _PERIOD), "distance"),
+        "attribution_skew": (deviations, "weight * abs(deviation - baseline_deviation)"),
+        "attribution_drift": (consecutive, "weight * abs(deviation - previous.deviation)"),
+    }
+    keys = ("deployment_id", "endpoint", "model_id", "day", "feature")
+    tables = (
+        rows.selectExpr(*keys, f"'{metric}' AS metric", "n_rows", f"{value} AS value")
+        for metric, (rows, value) in metrics.items()
+    )
+    return reduce(DataFrame.unionByName, tables)

@@ -80,9 +80,9 @@ def complements(summaries: DataFrame, within: Sequence[str], part: str) -> DataF
     return _for_each_histogram(summaries, by, whole, [*within, "feature"]).unionByName(negated)
 
 
-def feature_drift(summaries: DataFrame, spec: FeatureSpec = CHURN) -> DataFrame:
+def feature_drift(summaries: DataFrame, spec: FeatureSpec = CHURN, by: Sequence[str] = ("day",)) -> DataFrame:
     """Each day's distance from the day before, per feature. A day after a gap has no row."""
-    compared = compare_histograms(summaries, summaries.withColumn("day", F.date_add("day", 1)), ["day"], spec)
+    compared = compare_histograms(summaries, summaries.withColumn("day", F.date_add("day", 1)), by, spec)
     return compared.where("n_rows > 0 AND n_other > 0").withColumnRenamed("n_other", "n_previous")
 
 

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.sampling import SAMPLE_RATE
 from stayscope.operators.baseline import Baseline, summarize
+from stayscope.operators.deployed_drift import deployment_metrics, summarize_by_deployment
 from stayscope.operators.drift import drift_alerts, drift_metrics
 from stayscope.operators.traffic import drop_copies, sample_log, with_day
 from stayscope.sources.baselines import load_baseline, save_histograms, save_profile, summary_table
 from stayscope.sources.models import load_model
-from stayscope.sources.storage import exists, local_table, materialize, require_path
+from stayscope.sources.storage import column_names, exists, local_table, materialize, require_path
 from stayscope.sources.tables import (
     ALERT_THRESHOLDS,
+    CHURN_MODELS,
+    MODEL_DEPLOYMENTS,
     TRAFFIC_LOG,
     feature_table_scan,
     read_traffic_days,
@@ -22,10 +25,16 @@ from stayscope.sources.tables import (
     replace_partitions,
     replace_table,
 )
+from stayscope.sources.versioned import VersionedTable
 from stayscope.spec import CHURN, FeatureSpec
 
 log = logging.getLogger(__name__)
 
+_VERDICT = (
+    "deployment_id bigint, model_id bigint, feature string, metric string, n_rows bigint, value double, "
+    "threshold double, alert boolean"
+)
+
 
 def build_baseline(spark: SparkSession, feature_table: str, model: str, output: str, spec: FeatureSpec = CHURN) -> None:
     """Save the feature table's profile and histograms, which later monitoring runs take in its place."""
@@ -92,20 +101,77 @@ def judge_summaries(
     return _judge(drift_metrics(daily, expected, load_model(spark, model)), output, thresholds, min_rows, open_day)
 
 
-def _judge(metrics: DataFrame, output: str, thresholds: str | None, min_rows: int, open_day: date) -> DataFrame:
+def monitor_deployments(
+    spark: SparkSession,
+    traffic: str,
+    baseline: str,
+    models: str,
+    deployments: str,
+    output: str,
+    thresholds: str | None = None,
+    endpoint: str | None = None,
+    day: date | None = None,
+    min_rows: int = 0,
+) -> DataFrame:
+    """Judge all of each endpoint's daily traffic under the model deployed on it, and raise alerts per deployment.
+
+    `endpoint` and `day` narrow the run. It replaces the metrics and alerts of the endpoints and days that it finds
+    traffic for, also with none, and touches no others; read them with `deployment_results`.
+    `<output>/notifications` gets each alert of a finished day once.
+    """
+    expected = load_baseline(spark, baseline).require_values().stored()
+    rows = read_traffic_days(spark, traffic, day - timedelta(days=1), day) if day else TRAFFIC_LOG.read(spark, traffic)
+    rows = rows if endpoint is None else rows.where(F.col("endpoint") == endpoint)
+    distinct = drop_copies(rows.select("log_id", "endpoint", "ts", *CHURN.names))
+    summaries = summarize_by_deployment(distinct, expected, MODEL_DEPLOYMENTS.read(spark, deployments))
+    is_due = F.col("day") == day if day else F.lit(True)
+    metrics = deployment_metrics(summaries, expected, CHURN_MODELS.read(spark, models))
+    judged = _with_alerts(metrics.where(is_due), thresholds, min_rows)
+
+    covered = summaries.where(is_due).select("endpoint", "day").unionByName(judged, allowMissingColumns=True)
+    for name, is_listed in {"metrics": F.col("metric").isNotNull(), "alerts": F.col("alert")}.items():
+        verdicts = F.collect_list(F.when(is_listed, F.struct(*column_names(_VERDICT)))).alias("verdicts")
+        table = _verdict_table(spark, f"{output}/{name}")
+        table.upsert(covered.groupBy("endpoint", "day").agg(verdicts), table.next_version())
+    finished = judged.where(F.col("alert") & (F.col("day") < datetime.now(UTC).date()))
+    _notify_once(finished.drop("alert"), ["deployment_id", "day", "feature", "metric"], output)
+    return judged
+
+
+def _verdict_table(spark: SparkSession, path: str) -> VersionedTable:
+    """An endpoint's day is one row, so a rerun replaces all its verdicts at once, even with an empty list."""
+    schema = f"endpoint string, day date, verdicts array<struct<{_VERDICT}>>"
+    return VersionedTable(spark, path, schema, ["endpoint", "day"])
+
+
+def deployment_results(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table `metrics` or `alerts` that `monitor_deployments` keeps."""
+    return _verdict_table(spark, path).read().select("endpoint", "day", F.inline("verdicts"))
+
+
+def _with_alerts(metrics: DataFrame, thresholds: str | None, min_rows: int) -> DataFrame:
     spark = metrics.sparkSession
     no_limits = local_table(spark, [], ALERT_THRESHOLDS.schema)
     limits = ALERT_THRESHOLDS.read(spark, thresholds) if thresholds else no_limits
-    judged = materialize(drift_alerts(metrics, limits, min_rows))
+    return materialize(drift_alerts(metrics, limits, min_rows))
+
+
+def _notify_once(alerts: DataFrame, keys: list[str], output: str) -> None:
+    spark, path = alerts.sparkSession, f"{output}/notifications"
+    if exists(spark, path):
+        alerts = alerts.join(read_written(spark, path, alerts), keys, "left_anti")
+    alerts.hint("rebalance").write.mode("append").parquet(path)
+
+
+def _judge(metrics: DataFrame, output: str, thresholds: str | None, min_rows: int, open_day: date) -> DataFrame:
+    spark, judged = metrics.sparkSession, _with_alerts(metrics, thresholds, min_rows)
     marked = judged.withColumn("provisional", F.col("day") >= open_day)
     replace_partitions(marked, f"{output}/metrics")
     # Taken anew from all stored metrics, the alerts also lose those that a rerun has withdrawn.
     alerts = read_written(spark, f"{output}/metrics", marked).where("alert").drop("alert")
     replace_table(alerts.hint("rebalance"), f"{output}/alerts")
 
-    news, path = marked.where("alert AND NOT provisional").drop("alert", "provisional"), f"{output}/notifications"
-    if exists(spark, path):
-        news = news.join(read_written(spark, path, news), ["day", "feature", "metric"], "left_anti")
-    news.hint("rebalance").write.mode("append").parquet(path)
+    news = marked.where("alert AND NOT provisional").drop("alert", "provisional")
+    _notify_once(news, ["day", "feature", "metric"], output)
     log.info("Metrics and alerts are up to date in %s", output)
     return judged

@@ -8,7 +8,7 @@ from stayscope.operators.deployed_drift import skew_by_deployment
 from stayscope.operators.root_cause import explain_alerts
 from stayscope.operators.traffic import ks_distance, value_gap, with_day
 from stayscope.operators.two_sample import classify_origin
-from stayscope.plans.monitoring import judge_summaries, monitor_drift
+from stayscope.plans.monitoring import judge_summaries, monitor_deployments, monitor_drift
 from stayscope.queries.inputs import newest_in, paths_in, tables_in
 from stayscope.sources.baselines import save_histograms, save_profile
 from stayscope.sources.storage import materialize, new_folder
@@ -129,3 +129,11 @@ def feature_ks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows scored by a classifier that has learnt to tell traffic from the feature table."""
     return classify_origin(*tables_in(spark, data_dir, TRAFFIC_LOG, CUSTOMER_FEATURES))
+
+
+def monitor_deployments_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four drift metrics and their alerts per deployment and day, each under the deployment's own model."""
+    *inputs, limits = paths_in(
+        data_dir, TRAFFIC_LOG, CUSTOMER_FEATURES, CHURN_MODELS, MODEL_DEPLOYMENTS, ALERT_THRESHOLDS
+    )
+    return monitor_deployments(spark, *inputs, new_folder(spark, "deployment_drift"), limits)

@@ -9,12 +9,14 @@ from stayscope.queries.common_sql import (
     PROBABILITY,
     WEIGHTS,
     day_of,
+    deployment_at,
     distances,
     distances_from_baseline,
     long_form,
     sampled,
     scored,
 )
+from stayscope.spec import CHURN
 
 _SAMPLE = f"(SELECT DISTINCT * FROM traffic_log WHERE {sampled('log_id')})"
 _TIMELY_SAMPLE = f"(FROM {_SAMPLE} WHERE NOT {LATE})"
@@ -148,3 +150,37 @@ SELECT day, feature, coalesce(sum(a), 0)::BIGINT AS n_values, coalesce(sum(b), 0
     max(abs(gap)) AS ks_distance
 FROM (FROM days, {FEATURE_LIST}) LEFT JOIN curves USING (day, feature)
 WHERE feature NOT IN {CODED} GROUP BY day, feature"""
+
+_DEPLOYED_DAY_PAIRS = """(
+    SELECT deployment_id, day, feature, bin, n AS a, 0 AS b FROM bins
+    UNION ALL SELECT deployment_id, day + 1, feature, bin, 0, n FROM bins)"""
+
+DEPLOYMENT_METRICS = f"""
+WITH {BASELINE},
+placed AS MATERIALIZED (SELECT r.*, {deployment_at("ts")} AS deployment_id FROM (SELECT DISTINCT * FROM traffic_log) r),
+served AS (
+    SELECT *, {BIN} AS bin FROM {long_form("placed", f"{day_of('ts')} AS day, deployment_id")}
+    JOIN ranges USING (feature) JOIN model_deployments USING (deployment_id)),
+bins AS (SELECT deployment_id, day, feature, bin, count(*) AS n FROM served GROUP BY ALL),
+weights AS (
+    SELECT model_id, unnest({CHURN.names}) AS feature,
+        unnest([{", ".join(f"w_{name}" for name in CHURN.names)}]) AS weight
+    FROM churn_models),
+importances AS (
+    SELECT deployment_id, model_id, day, feature, count(*) AS n_rows, {_IMPORTANCE} AS importance
+    FROM served LEFT JOIN weights USING (model_id, feature) GROUP BY ALL),
+stored_importances AS (
+    SELECT model_id, feature, {_IMPORTANCE} AS expected
+    FROM stored JOIN ranges USING (feature) JOIN weights USING (feature) GROUP BY ALL),
+metrics AS (
+    SELECT deployment_id, day, feature, 'feature_skew' AS metric, n_rows, distance AS value
+    FROM {distances_from_baseline("bins", "deployment_id, day")}
+    UNION ALL SELECT deployment_id, day, feature, 'feature_drift', n_rows, distance
+    FROM {distances(_DEPLOYED_DAY_PAIRS, "deployment_id, day")} WHERE n_rows > 0 AND n_other > 0
+    UNION ALL SELECT deployment_id, day, feature, 'attribution_skew', n_rows, abs(importance - expected)
+    FROM importances LEFT JOIN stored_importances USING (model_id, feature)
+    UNION ALL SELECT deployment_id, d.day, feature, 'attribution_drift', d.n_rows, abs(d.importance - p.importance)
+    FROM importances d JOIN importances p USING (deployment_id, feature) WHERE p.day = d.day - 1)
+SELECT deployment_id, endpoint, model_id, day, feature, metric, n_rows, value, coalesce(t.threshold, 0.1) AS threshold,
+    coalesce(value - coalesce(t.threshold, 0.1) > 1e-9, false) AS alert
+FROM metrics JOIN model_deployments USING (deployment_id) LEFT JOIN alert_thresholds t USING (metric, feature)"""
