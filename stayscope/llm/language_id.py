@@ -5,28 +5,32 @@ its known character n-grams, of the greatest length at which any is known. The l
 all words wins. A word is a run of letters in lower case, so scripts without spaces go by their n-grams.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.llm.expressions import valid_text
 from stayscope.llm.frames import in_small_batches, look_up, where_once, with_fields
 from stayscope.llm.kernels.languages import WHOLE_WORDS, GainTable, LanguageModel, count_features, identify
-from stayscope.sources.storage import stage
+from stayscope.sources.storage import materialize
 
-# Something unseen counts as this many times rarer than the rarest thing that a model keeps.
-_UNSEEN_FACTOR = 10
+MAX_TRAINING_BYTES = 32 << 20
 
+# Something unseen counts as having this share, or a tenth of the rarest thing that was seen if that is less.
+_UNSEEN_SHARE = 2e-7
 
-def _model_of(entries: pa.Table, unseen_share: float) -> LanguageModel:
-    entries = entries.sort_by([("key", "ascending"), ("lang", "ascending")])
+
+def _model_of(counts: pa.Table) -> LanguageModel:
+    totals = counts.group_by(["lang", "table"]).aggregate([("count", "sum")])
+    entries = counts.join(totals, ["lang", "table"]).sort_by([("key", "ascending"), ("lang", "ascending")])
     languages, language = np.unique(entries["lang"].to_numpy(), return_inverse=True)
     table, key = entries["table"].to_numpy(), entries["key"].to_numpy()
-    gain = np.log(entries["share"].to_numpy() / unseen_share).astype(np.float32)
+    share = entries["count"].to_numpy() / entries["count_sum"].to_numpy()
+    gain = np.log(share / min(_UNSEEN_SHARE, share.min(initial=1) / 10)).astype(np.float32)
     tables = {}
     for n in sorted(set(table.tolist()), key=lambda n: (n != WHOLE_WORDS, -n)):
         rows = table == n
@@ -35,29 +39,30 @@ def _model_of(entries: pa.Table, unseen_share: float) -> LanguageModel:
     return LanguageModel(languages.tolist(), tables)
 
 
+def _training_rows(docs: DataFrame, max_bytes: int) -> DataFrame:
+    """Whole rows in the order of their hashes, for each language as many as fit into an equal share of the bytes."""
+    # Steps of a sixteenth of a power of two: a language has about a thousand, however many rows it has.
+    step = F.floor(16 * F.log2(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + 1)).alias("step")
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", step)
+    sizes = materialize(labelled.groupBy("lang", "step").agg(F.sum(F.octet_length("text")).alias("bytes")))
+    share = max_bytes / max(sizes.select("lang").distinct().count(), 1)
+    fitting = F.when(F.sum("bytes").over(Window.partitionBy("lang").orderBy("step")) <= share, F.col("step"))
+    limits = sizes.withColumn("fitting", fitting).groupBy("lang").agg(F.expr("coalesce(max(fitting), min(step)) last"))
+    return look_up(labelled, limits, "lang").where("step <= last").select("lang", valid_text().alias("text"))
+
+
 def fit_language_model(
-    docs: DataFrame, longest_ngram: int = 4, min_share: float = 2e-6, max_entries: int = 2_000_000
+    docs: DataFrame, longest_ngram: int = 4, max_training_bytes: int = MAX_TRAINING_BYTES
 ) -> LanguageModel:
-    """Count the words and n-grams of all rows that have a `lang` and a `text`; no row is sampled.
+    """Count the words and n-grams of the rows that have a `lang` and a `text`. The model keeps all that it counts.
 
-    The model keeps what makes up at least `min_share` of a language's words, or of its n-grams of one length,
-    and of those the `max_entries` most frequent. That bounds what is collected and sent to the tasks.
+    It is fitted on a sample of whole rows, picked by hash, whose texts have at most `max_training_bytes`; that bounds
+    what is collected and sent to the tasks. The languages get equal shares, but each at least one row.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", valid_text().alias("text"))
-    partial_counts = in_small_batches(labelled).mapInArrow(
+    partial_counts = in_small_batches(_training_rows(docs, max_training_bytes)).mapInArrow(
         partial(count_features, longest_ngram=longest_ngram), "lang string, table int, key long, count long"
     )
-    counts = partial_counts.groupBy("lang", "table", "key").agg(F.sum("count").alias("count"))
-    counts = stage(counts.withColumn("family", F.xxhash64("lang", "table")), "language-counts")
-    totals = counts.groupBy("family").agg(F.sum("count").alias("total"))
-    entries = (
-        look_up(counts, totals, "family")
-        .select("lang", "table", "key", (F.col("count") / F.col("total")).alias("share"))
-        .where(F.col("share") >= min_share)
-        .orderBy(F.desc("share"), "lang", "table", "key")
-        .limit(max_entries)
-    )
-    return _model_of(entries.toArrow(), min_share / _UNSEEN_FACTOR)
+    return _model_of(partial_counts.groupBy("lang", "table", "key").agg(F.sum("count").alias("count")).toArrow())
 
 
 def _identified(model: LanguageModel) -> Column:
@@ -77,11 +82,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(in_small_batches(docs), _identified(model), lang_pred="lang", lang_score="score")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose language has a confidence above `min_score`.
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
+) -> DataFrame:
+    """The rows, unchanged, that are in one of `languages`, by default any learned one, with over `min_score`.
 
     A model without languages can rule out nothing, so then only the texts without a letter go.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return where_once(in_small_batches(docs), _identified(model), lambda found: found.score > min_score)
+    wanted = list(model.languages if languages is None else languages)
+    found = _identified(model)
+    return where_once(in_small_batches(docs), found, lambda best: (best.score > min_score) & best.lang.isin(wanted))

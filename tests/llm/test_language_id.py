@@ -1,5 +1,6 @@
 import math
 import zlib
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -57,3 +58,43 @@ def test_without_any_language_nothing_is_predicted_or_ruled_out(spark):
     assert identify_languages(empty, model).isEmpty()
     assert predictions(spark, model, ["some text"]) == [("und", 0.0)]
     assert drop_unidentified(documents(spark, [(1, "some text"), (2, "...")]), model).count() == 1
+
+
+def plain_prediction(training, text) -> tuple[str, float]:
+    def levels(word):
+        padded = f" {word} "
+        return [[padded], *([padded[i : i + n] for i in range(len(padded) - n + 1)] for n in (4, 3, 2)), list(word)]
+
+    counts = defaultdict(Counter)
+    for _, known, lang in training:
+        for level, grams in (pair for word in known.split() for pair in enumerate(levels(word))):
+            counts[lang, level].update(grams)
+    totals = dict.fromkeys(sorted({lang for lang, _ in counts}), 0.0)
+    for word in text.split():
+        for level, grams in enumerate(levels(word)):
+            if seen := [gram for gram in grams if any(gram in counts[lang, level] for lang in totals)]:
+                for lang in totals:
+                    shares = [counts[lang, level][gram] / counts[lang, level].total() for gram in seen]
+                    totals[lang] += sum(math.log(max(share, 2e-7) / 2e-7) for share in shares) / len(seen)
+                break
+    odds = {lang: math.exp(total / math.sqrt(len(text.split()))) for lang, total in totals.items()}
+    return max(odds, key=odds.get), pytest.approx(max(odds.values()) / (1 + sum(odds.values())), abs=1e-5)
+
+
+def test_backoff_scores_equal_those_of_plain_dictionaries(spark):
+    training = [(1, prose(1, 300, "abcdef"), "one"), (2, prose(2, 200, "cdefgh"), "two"), (3, prose(3, 99, "ag"), "3")]
+    texts = [prose(seed, 1 + seed % 4, "abcdefghxyz") for seed in range(10, 70)] + [training[0][1][:30]]
+    model = fit_language_model(documents(spark, training))
+    assert predictions(spark, model, texts) == [plain_prediction(training, text) for text in texts]
+
+
+def test_a_word_seen_once_in_a_million_is_known(spark):
+    rows = [(1, "αβ " * 1_000_000 + "ababab", "gr"), (2, "ab ba abab", "la")]
+    assert predictions(spark, fit_language_model(documents(spark, rows)), ["ababab"])[0][0] == "gr"
+
+
+def test_a_bounded_sample_keeps_rare_languages_and_only_wanted_ones_stay(spark):
+    docs = documents(spark, [*((n, prose(n, 100, LATIN), "la") for n in range(300)), (300, prose(0, 50, GREEK), "gr")])
+    model = fit_language_model(docs, max_training_bytes=20_000)
+    assert 1_000 < len(model.tables[0].keys) < 2_000
+    assert [row.doc_id for row in drop_unidentified(docs, model, languages=["gr"]).collect()] == [300]
