@@ -4,6 +4,7 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ class ToxicityModel:
     keys: np.ndarray
     weights: np.ndarray
     intercept: float
+    converged: bool = True
 
 
 def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -41,18 +43,40 @@ def _occurrences(words: Words, word: np.ndarray, feature: np.ndarray) -> tuple[n
     return np.repeat(words.text, counts), feature[np.argsort(word, kind="stable")][entries]
 
 
-def count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For batches of `text` and `label`, partial counts `(key, toxic, clean)` of the texts with each feature."""
+def _inputs(count: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.log1p(count), np.sqrt(count * _EXTRA_WORDS / (n_words + _EXTRA_WORDS))
+
+
+def _feature_counts(steps: Iterator[Words], n_texts: int) -> tuple[np.ndarray, ...]:
+    """For the steps of some texts: the keys of all their features, and once for each text and feature that it has,
+    the text, the feature, its count and the text's number of words."""
+    n_words, found = np.zeros(n_texts), []
+    for words in steps:
+        n_words += np.bincount(words.text, minlength=n_texts)
+        found.append(_occurrences(words, *_word_features(words)))
+    text, hashes = map(np.concatenate, zip(*found, strict=True))
+    feature, keys = pd.factorize(hashes)
+    cell, count = np.unique(text * len(keys) + feature, return_counts=True)
+    text, feature = np.divmod(cell, max(len(keys), 1))
+    return keys, text, feature, count, n_words[text]
+
+
+def feature_slopes(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    """For batches of `text`, `label` and `weight`, partial sums for every feature: its numbers of `toxic` and `clean`
+    texts, and the slopes of the model's loss along its two weights."""
+    index = pd.Index(model.keys)
+    weights = np.vstack([model.weights.reshape(-1, 2), [0, 0]])
     for batch in batches:
-        labels = batch["label"].to_numpy()
-        for rows, words in words_in_steps(batch["text"]):
-            word, hashes = _word_features(words)
-            feature, keys = pd.factorize(hashes)
-            text, feature = _occurrences(words, word, feature)
-            text, feature = np.divmod(pd.unique(text * len(keys) + feature), max(len(keys), 1))
-            is_toxic = labels[rows][text] == 1
-            toxic, clean = (np.bincount(feature[side], minlength=len(keys)) for side in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"key": keys, "toxic": toxic, "clean": clean})
+        for rows, steps in groupby(words_in_steps(batch["text"]), lambda step: step[0]):
+            label, weight = (batch[name][rows].to_numpy() for name in ("label", "weight"))
+            keys, text, feature, count, n_words = _feature_counts((words for _, words in steps), len(label))
+            inputs, own = _inputs(count, n_words), weights[index.get_indexer(keys)].T
+            terms = own[0][feature] * inputs[0] + own[1][feature] * inputs[1]
+            error = (weight * (sigmoid(model.intercept + np.bincount(text, terms, len(label))) - label))[text]
+            addends = {"toxic": label[text], "clean": 1 - label[text]}
+            addends |= {"by_count": error * inputs[0], "by_density": error * inputs[1]}
+            sums = {name: np.bincount(feature, values, len(keys)).astype(float) for name, values in addends.items()}
+            yield pa.record_batch({"key": keys} | sums)
 
 
 def sparse_rows(texts: pa.Array, index: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,8 +94,7 @@ def sparse_rows(texts: pa.Array, index: pd.Index) -> tuple[np.ndarray, np.ndarra
         cells.append((rows.start + text) * width + feature)
     cell, count = np.unique(np.concatenate(cells), return_counts=True)
     row, feature = np.divmod(cell, width)
-    density = count * _EXTRA_WORDS / (n_words[row] + _EXTRA_WORDS)
-    columns, values = np.stack((2 * feature, 2 * feature + 1), 1), np.stack((np.log1p(count), np.sqrt(density)), 1)
+    columns, values = np.stack((2 * feature, 2 * feature + 1), 1), np.stack(_inputs(count, n_words[row]), 1)
     return np.repeat(row, 2), columns.ravel(), values.ravel()
 
 

@@ -4,10 +4,8 @@ import numpy as np
 import pyarrow as pa
 
 from stayscope.llm.kernels.arrays import list_sizes, offsets_of
-from stayscope.llm.kernels.toxicity import sigmoid
+from stayscope.llm.kernels.toxicity import ToxicityModel, sigmoid
 
-_MAX_SWEEPS = 60
-_TOLERANCE = 1e-3
 # While no margin moves further than this, the curvature less than doubles, so a Newton step lowers the loss.
 _MAX_MOVE = 0.69
 
@@ -23,22 +21,33 @@ def _by_column(rows: pa.Table, width: int) -> list[tuple[np.ndarray, np.ndarray]
 
 
 def fit_paired_logistic(
-    examples: pa.Table, differences: pa.Table, width: int, l1: float, l2: float, pairing: float
-) -> tuple[np.ndarray, float]:
-    """The weights, none negative, and the intercept that minimise by coordinate descent
+    examples: pa.Table,
+    differences: pa.Table,
+    start: ToxicityModel,
+    l1: float,
+    l2: float,
+    pairing: float,
+    tolerance: float,
+    max_sweeps: int,
+) -> ToxicityModel:
+    """The weights, none negative, and the intercept that minimise, by coordinate descent from `start`,
 
         sum(weight * log loss) + pairing * sum(weight) * mean((difference . w) ** 2) + l1 * sum(w) + l2 / 2 * w . w
 
     `examples` has a `label` and a `weight` for each sparse row; `differences` has a sparse row for each pair.
+    The fit has converged once five sweeps lower that objective by less than the share `tolerance`.
     """
     label, weight = examples["label"].to_numpy(), examples["weight"].to_numpy()
+    w, intercept, width = start.weights.copy(), start.intercept, len(start.weights)
     inputs, changes = _by_column(examples, width), _by_column(differences, width)
     stiffness = 2 * pairing * weight.sum() / max(len(differences), 1)
-    w, intercept = np.zeros(width), float(np.log((weight @ label + 0.5) / (weight @ (1 - label) + 0.5)))
-    margin, gap = np.full(len(label), intercept), np.zeros(len(differences))
-    for sweep in range(_MAX_SWEEPS):
+    margin, gap, objective = np.full(len(label), intercept), np.zeros(len(differences)), np.inf
+    for j in np.flatnonzero(w):
+        margin[inputs[j][0]] += w[j] * inputs[j][1]
+        gap[changes[j][0]] += w[j] * changes[j][1]
+    for sweep in range(max_sweeps):
         # Most weights stay at zero, so those are looked at only now and then.
-        is_full, largest_move = sweep % 5 == 0, 0.0
+        is_full = sweep % 5 == 0
         for j in range(width) if is_full else np.flatnonzero(w):
             (row, x), (pair, change) = inputs[j], changes[j]
             if not len(row):
@@ -52,13 +61,15 @@ def fit_paired_logistic(
                 w[j] += step
                 margin[row] += step * x
                 gap[pair] += step * change
-                largest_move = max(largest_move, abs(step))
         # Half an example of each class keeps the intercept finite if the sample has only one.
         p, prior = sigmoid(margin), sigmoid(intercept)
         slope, curvature = weight @ (p - label) + prior - 0.5, weight @ (p * (1 - p)) + prior * (1 - prior)
         step = float(np.clip(-slope / curvature, -_MAX_MOVE, _MAX_MOVE))
         intercept += step
         margin += step
-        if is_full and max(largest_move, abs(step)) < _TOLERANCE:
-            break
-    return w, intercept
+        if is_full:
+            loss = weight @ np.logaddexp(0, (1 - 2 * label) * margin) + np.logaddexp(intercept / 2, -intercept / 2)
+            before, objective = objective, loss + stiffness / 2 * (gap @ gap) + l1 * w.sum() + l2 / 2 * (w @ w)
+            if before - objective < tolerance * objective:
+                return ToxicityModel(start.keys, w, intercept)
+    return ToxicityModel(start.keys, w, intercept, converged=False)

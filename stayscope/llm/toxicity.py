@@ -5,11 +5,13 @@ insults. Here the identity terms in the labelled sentences are swapped, and the
 the margin that a swap causes (Garg et al., "Counterfactual Fairness in Text Classification", 2019).
 
 The model is a logistic regression on words and their stems. No weight is negative, so friendly words cannot
-make up for abuse.
+make up for abuse. Nearly all weights are zero, so the fit keeps a working set: the tasks add up the slope of every
+feature, those that would lower the loss join the set, and this is repeated until none is left.
 """
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,7 +25,7 @@ from stayscope.llm.frames import in_small_batches, where_once, with_fields
 from stayscope.llm.kernels.toxicity import (
     ToxicityModel,
     as_lists,
-    count_by_label,
+    feature_slopes,
     score_texts,
     sparse_rows,
     swap_differences,
@@ -31,7 +33,9 @@ from stayscope.llm.kernels.toxicity import (
 )
 from stayscope.llm.paired_logistic import fit_paired_logistic
 from stayscope.llm.sampling import about
-from stayscope.sources.storage import materialize, stage
+from stayscope.sources.storage import discard, materialize, stage
+
+log = logging.getLogger(__name__)
 
 THRESHOLD = 0.7
 
@@ -54,9 +58,12 @@ _SPARSE_ROW = "columns array<int>, values array<float>"
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The fit runs on a collected sample that these settings bound: at most `max_per_class` documents of
-    each class and `max_sentences` sentences with an identity term, both picked by hash, and the `max_features`
-    features most tied to toxicity, as far as they occur no more than `max_entries` times in those documents.
+    """The fit runs on a sample of at most `max_per_class` whole documents of each class and `max_sentences` sentences
+    with an identity term, both picked by hash. Every feature can get a weight that two toxic texts hold and that is
+    more common among them than among the clean ones.
+
+    A round takes in up to `features_per_round` of those that would lower the loss; the others wait for the next. The
+    model says whether it has `converged`, to the share `tolerance` of its objective, in `max_rounds` of `max_sweeps`.
 
     `pairing` weighs the counterfactual penalty; 0 switches it off. Terms are swapped within their group and
     for `neutral_term`, since otherwise a whole group could still count as an insult.
@@ -64,8 +71,10 @@ class ToxicitySettings:
 
     max_per_class: int = 20_000
     max_sentences: int = 20_000
-    max_features: int = 2_000
-    max_entries: int = 2_000_000
+    features_per_round: int = 500
+    max_rounds: int = 100
+    max_sweeps: int = 2_000
+    tolerance: float = 1e-3
     l1: float = 0.1
     l2: float = 0.01
     pairing: float = 1.0
@@ -73,8 +82,8 @@ class ToxicitySettings:
     neutral_term: str = "people"
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> tuple[DataFrame, dict[int, float]]:
-    """Stored rows `(text, label)`, and for each class how many labelled documents one sampled one stands for."""
+def _sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFrame:
+    """Stored rows of `text`, `label` and `weight`: how many labelled documents a sampled one stands for."""
     valid = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     known = materialize(valid.join(docs.select("doc_id"), "doc_id", "left_semi"))
     sizes = dict(map(tuple, known.groupBy("label").count().collect()))
@@ -84,18 +93,22 @@ def _sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> tuple[Dat
         .limit(max_per_class)
         for label in (0, 1)
     )
-    texts = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(materialize(clean.union(toxic))), "doc_id")
     # Copies would make their rare words look telling, and a repeated id must not outgrow the bound.
-    distinct = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    distinct = distinct.groupBy("text").agg(F.max("label").alias("label"))
-    return stage(distinct, "toxicity-sample"), {label: max(1.0, n / max_per_class) for label, n in sizes.items()}
+    digests = texts.groupBy("doc_id", "label").agg(F.max(F.xxhash64("text")).alias("digest"))
+    chosen = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("xxhash64(text) = digest")
+    weight = F.lit([max(1.0, sizes.get(label, 0) / max_per_class) for label in (0, 1)])[F.col("label")]
+    sample = found.distinct().select(valid_text().alias("text"), "label", weight.alias("weight"))
+    return stage(sample, "toxicity-sample")
 
 
-def _select_features(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    """The keys of the features that toxic texts hold more often than clean ones, by their likelihood ratio."""
+def _joining_features(sample: DataFrame, model: ToxicityModel, settings: ToxicitySettings) -> np.ndarray:
+    """The keys of features outside the model that would lower its objective, by their likelihood ratio."""
     n_toxic, n_all = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    counts = sample.mapInArrow(count_by_label, "key long, toxic long, clean long")
-    counts = counts.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    names = ("toxic", "clean", "by_count", "by_density")
+    sums = sample.mapInArrow(partial(feature_slopes, model=model), f"key long, {' double, '.join(names)} double")
+    totals = sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in names))
     toxic, clean = F.col("toxic"), F.col("clean")
     expected = (toxic + clean) * (n_toxic / max(n_all, 1))
 
@@ -103,9 +116,9 @@ def _select_features(sample: DataFrame, settings: ToxicitySettings) -> np.ndarra
         return F.coalesce(seen * F.log(F.try_divide(seen, due)), F.lit(0.0))
 
     strength = surprise(toxic, expected) + surprise(clean, toxic + clean - expected)
-    telling = counts.where((toxic >= 2) & (toxic > expected)).orderBy(strength.desc(), "key")
-    best = telling.limit(settings.max_features).select("key", (toxic + clean).alias("texts")).toArrow()
-    return best["key"].to_numpy()[np.cumsum(best["texts"].to_numpy()) <= settings.max_entries]
+    helpful = totals.where((toxic >= 2) & (toxic > expected) & (F.least("by_count", "by_density") < -settings.l1))
+    outside = helpful.join(sample.sparkSession.createDataFrame(pa.table({"key": model.keys})), "key", "left_anti")
+    return outside.orderBy(strength.desc(), "key").limit(settings.features_per_round).toArrow()["key"].to_numpy()
 
 
 def _swap_differences(sample: DataFrame, keys: np.ndarray, settings: ToxicitySettings) -> pa.Table:
@@ -119,6 +132,22 @@ def _swap_differences(sample: DataFrame, keys: np.ndarray, settings: ToxicitySet
     return sentences.mapInArrow(differ, _SPARSE_ROW).toArrow()
 
 
+def _refit(sample: DataFrame, model: ToxicityModel, joining: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
+    """The best model on the features of `model` and the joining ones. Only their columns are collected."""
+    keys = np.append(model.keys, joining)
+
+    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(keys)
+        for batch in batches:
+            inputs = as_lists(len(batch), *sparse_rows(batch["text"], index))
+            yield pa.record_batch(inputs | {name: batch[name] for name in ("label", "weight")})
+
+    examples = sample.mapInArrow(featurize, f"{_SPARSE_ROW}, label int, weight double").toArrow()
+    start = ToxicityModel(keys, np.pad(model.weights, (0, 2 * len(joining))), model.intercept)
+    limits = (settings.l1, settings.l2, settings.pairing, settings.tolerance, settings.max_sweeps)
+    return fit_paired_logistic(examples, _swap_differences(sample, keys, settings), start, *limits)
+
+
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
@@ -127,22 +156,19 @@ def fit_toxicity_model(
     Other labels, and labels without a document, are ignored. Copies of a text count once, as toxic if any of
     them is. Without any label, every text scores 0.5.
     """
-    sample, class_weights = _sample(in_small_batches(docs), labels, settings.max_per_class)
-    keys = _select_features(sample, settings)
-
-    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(keys)
-        for batch in batches:
-            inputs = as_lists(len(batch), *sparse_rows(batch["text"], index))
-            yield pa.record_batch(inputs | {"label": batch["label"]})
-
-    weight = F.when(F.col("label") == 1, class_weights.get(1, 1.0)).otherwise(class_weights.get(0, 1.0))
-    examples = sample.mapInArrow(featurize, f"{_SPARSE_ROW}, label int").withColumn("weight", weight).toArrow()
-    weights, intercept = fit_paired_logistic(
-        examples, _swap_differences(sample, keys, settings), 2 * len(keys), settings.l1, settings.l2, settings.pairing
-    )
-    used = weights.reshape(-1, 2).any(axis=1)
-    return ToxicityModel(keys[used], weights.reshape(-1, 2)[used].ravel(), intercept)
+    sample, no_keys = _sample(in_small_batches(docs), labels, settings.max_per_class), np.empty(0, np.int64)
+    model = _refit(sample.withColumn("text", F.lit("")), ToxicityModel(no_keys, np.empty(0), 0.0), no_keys, settings)
+    for _ in range(settings.max_rounds):
+        if not len(joining := _joining_features(sample, model, settings)):
+            break
+        model = _refit(sample, model, joining, settings)
+    else:
+        model = replace(model, converged=False)
+    discard(sample)
+    if not model.converged:
+        log.warning("The toxicity fit has not converged within its limits on rounds and sweeps")
+    used = model.weights.reshape(-1, 2).any(axis=1)
+    return replace(model, keys=model.keys[used], weights=model.weights.reshape(-1, 2)[used].ravel())
 
 
 def _toxicity(model: ToxicityModel) -> Column:

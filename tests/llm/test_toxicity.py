@@ -1,7 +1,10 @@
 import random
+import re
 import zlib
+from collections import Counter
 from dataclasses import replace
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -67,8 +70,8 @@ def test_rows_pass_unchanged_unless_toxic(spark, model):
 
 
 def test_a_bounded_sample_keeps_the_share_of_the_classes(spark, biased):
-    model = fit_toxicity_model(*biased, replace(ToxicitySettings(), max_per_class=30, max_features=0))
-    assert scores(spark, model, ["anything"]) == [pytest.approx(0.25, abs=0.01)]
+    model = fit_toxicity_model(*biased, replace(ToxicitySettings(), max_per_class=30, max_rounds=0))
+    assert not model.converged and scores(spark, model, ["anything"]) == [pytest.approx(0.25, abs=0.01)]
 
 
 def test_held_out_toxic_documents_are_found_and_clean_ones_left_alone(spark, generated_data):
@@ -85,3 +88,35 @@ def test_without_labels_every_text_scores_a_half(spark, biased):
     empty = documents(spark, [])
     model = fit_toxicity_model(empty, biased[1])
     assert score_toxicity(empty, model).isEmpty() and scores(spark, model, ["snarfwit", None]) == [0.5, 0.5]
+
+
+def plain_inputs(text: str) -> dict:
+    words = re.findall("[a-z]+", text)
+    counts = Counter(key for word in words for key in (word + " ", *(word[:n] for n in range(3, min(len(word), 8) + 1))))
+    return {key: (np.log1p(count), np.sqrt(count * 100 / (len(words) + 100))) for key, count in counts.items()}
+
+
+def test_the_working_set_ends_at_the_minimum_over_all_features(spark):
+    rng = random.Random(1)
+    y = np.array([number % 3 == 0 for number in range(90)], float)
+    texts = [f"{prose(n, 8, 'abcde')} {rng.choice(INSULTS) if y[n] and n % 4 else ''}" for n in range(90)]
+    rows = list(map(plain_inputs, texts))
+    held = {key: y[[key in row for row in rows]] for row in rows for key in row}
+    keys = [key for key, labels in held.items() if labels.sum() >= 2 and 3 * labels.sum() > len(labels)]
+    x = np.array([[value for key in keys for value in row.get(key, (0, 0))] + [1] for row in rows])
+    w = np.zeros(x.shape[1])
+    for _ in range(40_000):
+        penalty = np.append(0.1 + 0.01 * w[:-1], 1 / (1 + np.exp(-w[-1])) - 0.5)
+        w -= 0.02 * (x.T @ (1 / (1 + np.exp(-x @ w)) - y) + penalty)
+        w[:-1] = np.maximum(w[:-1], 0)
+
+    labels = local_table(spark, list(enumerate(map(int, y))), "doc_id long, toxic int")
+    settings = ToxicitySettings(features_per_round=len(keys) // 3, tolerance=1e-8)
+    model = fit_toxicity_model(documents(spark, list(enumerate(texts))), labels, settings)
+    assert model.converged and scores(spark, model, texts) == pytest.approx(1 / (1 + np.exp(-x @ w)), abs=2e-3)
+
+
+def test_a_very_long_text_counts_once_for_a_feature(spark):
+    labels = local_table(spark, [(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    model = fit_toxicity_model(documents(spark, [(1, "snarfwit " * 300_000), (2, "fine"), (3, "good")]), labels)
+    assert model.converged and not len(model.keys)
