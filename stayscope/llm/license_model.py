@@ -1,34 +1,40 @@
 """Fitting a paragraph classifier for licence families. The examples are few, so this needs no Spark job."""
 
+import logging
 import random
 import re
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
-from stayscope.llm.license_texts import FAMILIES, LOOKALIKES, Family
+from stayscope.llm.license_texts import DENIALS, FAMILIES, LOOKALIKES, Family
+
+log = logging.getLogger(__name__)
 
 UNKNOWN = "unknown"
 # Licences are matched on English words. Version numbers do not change the family.
 NOT_A_WORD = "[^a-z]+"
 # Features made of these alone say nothing, and most paragraphs would have some.
 _FUNCTION_WORDS = frozenset("a an and any are as at be by for from in is it of on or that the this to with".split())
-_STEPS = 200
-_L2 = 1e-4
+_L2 = 2e-5
+_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A softmax over `classes`, of which the first is `unknown`: `bias` plus the `weights` of each word and word
-    pair that a paragraph has. The weights are already divided by the calibrated `temperature`."""
+    """The log-odds of each of `classes`, of which the first is `unknown`: `bias` plus the `weights` of each word and
+    word pair that a paragraph has. The classes are judged apart, since a paragraph can state several licences. The
+    weights are already divided by the calibrated `temperature`."""
 
     classes: list[str]
     weights: dict[str, list[float]]
     bias: list[float]
     temperature: float
     families: Mapping[str, Family]
+    converged: bool
 
 
 def words_in(text: str) -> list[str]:
@@ -43,54 +49,59 @@ def _features(words: Sequence[str]) -> set[str]:
     return {gram for gram in {*words, *word_pairs(words)} if not _FUNCTION_WORDS.issuperset(gram.split())}
 
 
+def _wordings(families: Mapping[str, Family]) -> list[list[list[str]]]:
+    """The words of each class's wordings. Those of `unknown` are the lookalikes and the denied notices."""
+    notices = [text for family in families.values() for text in family.templates if words_in(text)[1] == "under"]
+    denied = [f"{DENIALS[number % len(DENIALS)]} {notice}" for number, notice in enumerate(notices)]
+    by_class = [[*LOOKALIKES * 4, *denied], *((*family.templates, *family.tags) for family in families.values())]
+    return [[words_in(text) for text in texts] for texts in by_class]
+
+
 def _examples(
-    families: Mapping[str, Family], background: list[list[str]], per_class: int, rng: random.Random
-) -> tuple[list[list[str]], np.ndarray]:
-    """Templates and lookalikes, some with a word missing and some amid other text, and their class numbers."""
-    by_class = [LOOKALIKES, *(family.templates for family in families.values())]
-    by_class = [[words_in(text) for text in texts] for texts in by_class]
-    # A word that only few classes use decides between them, so no example may lose it.
-    vocabularies = [{word for words in texts for word in words} for texts in by_class[1:]]
-    surroundings = [*background, *by_class[0]]
-    examples = [(words, 0) for words in background]
-    for number, texts in enumerate(by_class):
-        for turn in range(per_class * (4 if number == 0 else 1)):
-            words = list(texts[turn % len(texts)])
-            at = rng.randrange(len(words))
-            if rng.random() < 0.4 and sum(words[at] in vocabulary for vocabulary in vocabularies) > 4:
-                del words[at]
+    wordings: list[list[list[str]]], background: list[list[str]], per_class: int, rng: random.Random
+) -> list[tuple[list[str], list[int]]]:
+    """The wordings with their classes: alone, amid other text, or beside the wording of another family."""
+    surroundings = [*background, *(words_in(text) for text in LOOKALIKES if "License" not in text)]
+    examples = [(words, [0]) for words in background]
+    for number, texts in enumerate(wordings):
+        for turn in range(per_class * (6 if number == 0 else 1) if texts else 0):
+            words, classes, other = texts[turn % len(texts)], [number], rng.randrange(1, len(wordings))
+            if number and wordings[other] and rng.random() < 0.3:
+                words, classes = [*words, *rng.choice(wordings[other])], [number, other]
             if rng.random() < 0.5:
                 words = [*rng.choice(surroundings)[-8:], *words, *rng.choice(surroundings)[:8]]
-            examples.append((words, number))
-    rng.shuffle(examples)
-    return [words for words, _ in examples], np.array([number for _, number in examples])
+            examples.append((words, classes))
+    return examples
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
-
-
-def _fit_softmax(inputs: np.ndarray, labels: np.ndarray, n_classes: int) -> np.ndarray:
-    """Multinomial logistic regression with an L2 penalty, by gradient descent with momentum."""
-    targets = np.eye(n_classes, dtype=np.float32)[labels]
-    weights = ahead = np.zeros((inputs.shape[1], n_classes), np.float32)
-    # These step sizes bound the curvature from above, so the descent needs no line search.
-    rates = 1 / (inputs.T @ inputs.sum(axis=1, keepdims=True) / (2 * len(inputs)) + _L2)
-    for step in range(_STEPS):
-        slope = inputs.T @ (_softmax(inputs @ ahead) - targets) / len(inputs) + _L2 * ahead
-        weights, before = ahead - rates * slope, weights
+def _matrices(examples: list, column: Mapping[str, int], n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    inputs, targets = (np.zeros((len(examples), width), np.float32) for width in (len(column) + 1, n_classes))
+    for row, (words, classes) in enumerate(examples):
+        inputs[row, [0, *(column[gram] for gram in _features(words) if gram in column)]] = 1
+        targets[row, classes] = 1
+    return inputs, targets
+
+
+def _fit(inputs: np.ndarray, targets: np.ndarray, max_steps: int) -> tuple[np.ndarray, bool]:
+    """A logistic regression per class with an L2 penalty, and whether its slope has fallen below the tolerance."""
+    weights = ahead = np.zeros((inputs.shape[1], targets.shape[1]), np.float32)
+    # This matrix bounds the curvature from above, so the descent needs no line search.
+    bound = inputs.T @ inputs / (4 * len(inputs)) + _L2 * np.eye(len(weights))
+    rates = np.linalg.inv(bound).astype(np.float32)
+    for step in range(max_steps):
+        slope = inputs.T @ (0.5 + 0.5 * np.tanh(inputs @ ahead / 2) - targets) / len(inputs) + _L2 * ahead
+        if np.abs(slope).max() < _TOLERANCE:
+            return ahead, True
+        weights, before = ahead - rates @ slope, weights
         ahead = weights + step / (step + 3) * (weights - before)
-    return weights
+    log.warning("The licence classifier has not converged in %d steps", max_steps)
+    return weights, False
 
 
-def _temperature(logits: np.ndarray, labels: np.ndarray) -> float:
+def _temperature(logits: np.ndarray, targets: np.ndarray) -> float:
     """The divisor of the logits under which held-out examples are likeliest (Guo et al., 2017)."""
-
-    def log_likelihood(temperature: float) -> float:
-        return np.log(_softmax(logits / temperature)[np.arange(len(labels)), labels] + 1e-12).sum()
-
-    return float(max(np.geomspace(0.25, 4, 41), key=log_likelihood))
+    wrong_way = (1 - 2 * targets) * logits
+    return float(min(np.geomspace(0.25, 4, 41), key=lambda divisor: np.logaddexp(0, wrong_way / divisor).sum()))
 
 
 def _resembles_a_license(words: list[str], template_pairs: list[set[str]]) -> bool:
@@ -99,26 +110,33 @@ def _resembles_a_license(words: list[str], template_pairs: list[set[str]]) -> bo
 
 
 def train_license_model(
-    paragraphs: Sequence[str] = (), families: Mapping[str, Family] = FAMILIES, per_class: int = 150, seed: int = 42
+    paragraphs: Sequence[str] = (),
+    families: Mapping[str, Family] = FAMILIES,
+    per_class: int = 150,
+    max_steps: int = 2_000,
+    seed: int = 42,
 ) -> LicenseModel:
-    """Fit on variants of the families' templates, with lookalikes and ordinary `paragraphs` as `unknown`.
+    """Fit on variants of the families' wordings, with lookalikes, denials and ordinary `paragraphs` as `unknown`.
 
-    Paragraphs that resemble a template have no sure label and are left out. A fifth of the examples is held out
-    to calibrate the probabilities. Only words and pairs from the templates and lookalikes are features.
+    Paragraphs that resemble a template have no sure label and are left out. Only words and pairs of the wordings are
+    features. The probabilities are calibrated by a first fit without a fifth of the wordings, on variants of those.
     """
-    templates = [words_in(text) for family in families.values() for text in family.templates]
-    template_pairs = [word_pairs(words) for words in templates]
+    template_pairs = [word_pairs(words_in(text)) for family in families.values() for text in family.templates]
     background = [words for words in map(words_in, paragraphs) if not _resembles_a_license(words, template_pairs)]
-    texts, labels = _examples(families, background, per_class, random.Random(seed))
-
-    grams = sorted({gram for words in [*templates, *map(words_in, LOOKALIKES)] for gram in _features(words)})
+    wordings, rng = _wordings(families), random.Random(seed)
+    grams = sorted({gram for texts in wordings for words in texts for gram in _features(words)})
     column = {gram: number for number, gram in enumerate(grams, 1)}
-    inputs = np.zeros((len(texts), len(grams) + 1), np.float32)
-    for row, words in enumerate(texts):
-        inputs[row, [0, *(column[gram] for gram in _features(words) if gram in column)]] = 1
 
-    cut = len(texts) // 5
-    weights = _fit_softmax(inputs[cut:], labels[cut:], len(families) + 1)
-    temperature = _temperature(inputs[:cut] @ weights, labels[:cut])
+    def of_fifths(*fifths: int) -> tuple[np.ndarray, np.ndarray]:
+        *by_class, ordinary = (
+            [words for words in texts if zlib.crc32(" ".join(words).encode()) % 5 in fifths]
+            for texts in (*wordings, background)
+        )
+        return _matrices(_examples(by_class, ordinary, per_class * len(fifths) // 5, rng), column, len(wordings))
+
+    inputs, targets = of_fifths(0)
+    temperature = _temperature(inputs @ _fit(*of_fifths(1, 2, 3, 4), max_steps)[0], targets)
+    weights, converged = _fit(*of_fifths(*range(5)), max_steps)
     bias, *rows = (weights.astype(float) / temperature).round(3).tolist()
-    return LicenseModel([UNKNOWN, *families], dict(zip(grams, rows, strict=True)), bias, temperature, families)
+    by_gram = dict(zip(grams, rows, strict=True))
+    return LicenseModel([UNKNOWN, *families], by_gram, bias, temperature, families, converged)

@@ -5,25 +5,37 @@ from typing import NamedTuple
 # What a licence allows, from the most to the least.
 TERMS = ("public-domain", "permissive", "copyleft", "no-derivatives", "non-commercial", "reserved")
 
+# This also heads licences that do grant rights, so it counts only in a document that states no other.
+FORMALITY = "All rights reserved."
+
 
 class Family(NamedTuple):
+    """A template may stand anywhere in a paragraph. A tag is too short for that, and must be the whole of one."""
+
     terms: str
     templates: tuple[str, ...]
+    tags: tuple[str, ...] = ()
+
+
+def _tags(*names: str) -> tuple[str, ...]:
+    return tuple(tag for name in names for tag in (f"License: {name}", f"{name} License", f"The {name} License"))
 
 
 def _notices(*names: str) -> tuple[str, ...]:
     return tuple(f"{verb} under {name}" for name in names for verb in ("Licensed", "Released", "Distributed"))
 
 
-def _gnu(name: str, abbreviation: str) -> Family:
+def _gnu(name: str, abbreviation: str, *versions: str) -> Family:
     grant = (
         "This program is free software: you can redistribute it and/or modify it under the terms of the "
         f"{name} as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version."
     )
     copy = f"You should have received a copy of the {name} along with this program."
-    notices = _notices(f"the {name}", f"the GNU {abbreviation}", f"the {abbreviation}")
-    return Family("copyleft", (grant, copy, *notices, f"SPDX-License-Identifier: {abbreviation}"))
+    notices = _notices(f"the {name}", f"the GNU {abbreviation}", f"the {abbreviation}", f"{abbreviation}v3")
+    titles = (name, *(f"{name} Version {version}" for version in versions))
+    tags = (*titles, *_tags(abbreviation, f"{abbreviation}v3"))
+    return Family("copyleft", (grant, copy, *notices, f"SPDX-License-Identifier: {abbreviation}"), tags)
 
 
 def _creative_commons(terms: str, *variants: tuple[str, str]) -> Family:
@@ -31,7 +43,7 @@ def _creative_commons(terms: str, *variants: tuple[str, str]) -> Family:
     for code, name in variants:
         templates += _notices(f"CC {code}", f"a Creative Commons {name} International License")
         templates += [f"Creative Commons {name} License", f"creativecommons.org/licenses/{code}"]
-    return Family(terms, tuple(templates))
+    return Family(terms, tuple(templates), _tags(*(f"CC {code}" for code, _ in variants)))
 
 
 # Passages of the public licence texts and of their standard notices.
@@ -46,15 +58,18 @@ FAMILIES = {
             "The above copyright notice and this permission notice shall be included in all copies or substantial "
             "portions of the Software.",
         ),
+        (*_tags("MIT"), "The MIT License (MIT)"),
     ),
     "Apache": Family(
         "permissive",
         (
             *_notices("the Apache License", "the Apache License, Version 2.0"),
             "SPDX-License-Identifier: Apache-2.0",
+            "www.apache.org/licenses",
             'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
             "compliance with the License.",
         ),
+        (*_tags("Apache"), "Apache License, Version 2.0", "Apache License Version 2.0, January 2004"),
     ),
     "BSD": Family(
         "permissive",
@@ -66,6 +81,7 @@ FAMILIES = {
             "Redistributions of source code must retain the above copyright notice, this list of conditions and "
             "the following disclaimer.",
         ),
+        _tags("BSD", "BSD 3-Clause"),
     ),
     "ISC": Family(
         "permissive",
@@ -75,10 +91,11 @@ FAMILIES = {
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
             "is hereby granted",
         ),
+        _tags("ISC"),
     ),
-    "GPL": _gnu("GNU General Public License", "GPL"),
-    "LGPL": _gnu("GNU Lesser General Public License", "LGPL"),
-    "AGPL": _gnu("GNU Affero General Public License", "AGPL"),
+    "GPL": _gnu("GNU General Public License", "GPL", "1, February 1989", "3, 29 June 2007"),
+    "LGPL": _gnu("GNU Lesser General Public License", "LGPL", "2.1, February 1999", "3, 29 June 2007"),
+    "AGPL": _gnu("GNU Affero General Public License", "AGPL", "3, 19 November 2007"),
     "MPL": Family(
         "copyleft",
         (
@@ -86,6 +103,7 @@ FAMILIES = {
             "SPDX-License-Identifier: MPL-2.0",
             "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         ),
+        (*_tags("MPL"), "Mozilla Public License Version 2.0"),
     ),
     "CC-BY": _creative_commons("permissive", ("BY", "Attribution")),
     "CC-BY-SA": _creative_commons("copyleft", ("BY-SA", "Attribution-ShareAlike")),
@@ -104,11 +122,12 @@ FAMILIES = {
             "This work has been dedicated to the public domain.",
             "This work is in the public domain.",
         ),
+        ("CC0 1.0 Universal", "License: CC0", "License: Public Domain"),
     ),
     "proprietary": Family(
         "reserved",
         (
-            "All rights reserved.",
+            FORMALITY,
             "No part of this publication may be reproduced, distributed, or transmitted in any form or by any "
             "means without the prior written permission of the publisher.",
             "Unauthorized copying of this file, via any medium, is strictly prohibited.",
@@ -116,7 +135,7 @@ FAMILIES = {
     ),
 }
 
-# Made-up sentences that share words with the licences but state none of them.
+# Sentences that share words with the licences, or name one, but state none.
 LOOKALIKES = (
     "He was licensed under the state medical board.",
     "The prisoner was released under the terms of the agreement.",
@@ -134,4 +153,10 @@ LOOKALIKES = (
     "Licensed under the terms of the vendor's license agreement.",
     "Please send the source code and CC the author by mail.",
     "Mozilla made the new version public.",
+    "You have permission to link or combine it with a work licensed under the GNU Affero General Public License.",
+    "You have permission to link or combine any covered work with a work licensed under the MIT License.",
+    "Most software is covered by the ordinary GNU General Public License, which is compatible with others.",
 )
+
+# Ways to say that a notice does not hold.
+DENIALS = ("This file is not", "It is no longer", "This was never", "The code isn't")

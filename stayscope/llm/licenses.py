@@ -1,6 +1,6 @@
 """Finding the licences that documents state, paragraph by paragraph.
 
-A logistic regression on words and word pairs gives each paragraph a licence family or `unknown`. A predicted
+A logistic regression on words and word pairs gives each paragraph its licence families or `unknown`. A predicted
 family counts only if the paragraph also holds most word pairs of one of that family's templates. The model is
 a constant of the plan, so a scan is built-in expressions inside the row, without a join or a shuffle.
 """
@@ -15,23 +15,22 @@ from stayscope.functions.once import with_column_once
 from stayscope.llm.expressions import indexes, let, ngram_at, text_or_empty
 from stayscope.llm.frames import unused_name
 from stayscope.llm.license_model import NOT_A_WORD, LicenseModel, train_license_model, word_pairs, words_in
-from stayscope.llm.license_texts import TERMS
+from stayscope.llm.license_texts import FORMALITY, TERMS
 from stayscope.llm.sampling import about
 
 # A blank line, or a line break after the end of a sentence. Lines that are merely wrapped stay together.
 PARAGRAPH_BREAK = r"\n[ \t\r]*\n|(?<=[.!?])[ \t\r]*\n"
 _N_BUCKETS = 4096
-_SAMPLED_CHARS = 2000
 
 
 def fit_license_model(docs: DataFrame, max_paragraphs: int = 1000) -> LicenseModel:
     """Train the classifier, with ordinary text from this corpus among the examples of `unknown`.
 
-    The bounded sample is one paragraph each, up to 2,000 characters, of `max_paragraphs` texts picked by hash.
+    The bounded sample is one whole paragraph each of `max_paragraphs` texts picked by hash.
     """
     chosen = about(docs.select(text_or_empty().alias("text")), "text", max_paragraphs, docs.count())
     middle = let(F.split("text", PARAGRAPH_BREAK), lambda found: found[(F.size(found) / 2).cast("int")])
-    paragraphs = chosen.select(F.left(middle, F.lit(_SAMPLED_CHARS)).alias("paragraph")).distinct()
+    paragraphs = chosen.select(middle.alias("paragraph")).distinct()
     sample = paragraphs.orderBy(F.xxhash64("paragraph")).take(max_paragraphs)
     return train_license_model([paragraph for (paragraph,) in sample])
 
@@ -53,77 +52,79 @@ def _probabilities(words: Column, model: LicenseModel) -> Column:
     def add_weights(logits: Column, gram: Column) -> Column:
         return F.zip_with(logits, weights_of(gram), lambda logit, weight: logit + weight)
 
-    def softmax(logits: Column) -> Column:
-        odds = let(F.array_max(logits), lambda top: F.transform(logits, lambda logit: F.exp(logit - top)))
-        return let(odds, lambda odds: let(_sum(odds), lambda total: F.transform(odds, lambda odd: odd / total)))
-
     # A pair is a feature only if both its words are in some feature, so the other pairs are not even built.
     vocabulary = sorted({word for gram in model.weights for word in gram.split()})
     at_known = F.filter(indexes(F.size(words)), lambda at: words[at].isin(vocabulary))
     grams = F.flatten(F.transform(at_known, lambda at: F.array(words[at], ngram_at(words, at, 2))))
     features = F.array_distinct(F.filter(grams, lambda gram: weights_of(gram).isNotNull()))
-    return let(F.aggregate(features, F.lit(model.bias), add_weights), softmax)
-
-
-def _sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
-
-
-def _similarity(words: Column, family: Column, model: LicenseModel) -> Column:
-    """The largest share of a template's word pairs that the paragraph holds, among the family's templates."""
-    pairs_by_family = {
-        name: [sorted(word_pairs(words_in(text))) for text in family.templates]
-        for name, family in model.families.items()
+    return F.transform(F.aggregate(features, F.lit(model.bias), add_weights), lambda logit: 1 / (1 + F.exp(-logit)))
+
+
+def _best_match(pairs: Column, family: Column, model: LicenseModel) -> Column:
+    """The largest share of a wording's word pairs that the paragraph holds, among the family's wordings, and whether
+    that one is more than a formality. For a tag, the paragraph's other pairs count against it."""
+    by_family = {
+        name: [
+            {"pairs": sorted(word_pairs(words_in(text))), "is_tag": text in found.tags, "is_firm": text != FORMALITY}
+            for text in (*found.templates, *found.tags)
+        ]
+        for name, found in model.families.items()
     }
-    templates = _constant(pairs_by_family, "map<string, array<array<string>>>")[family]
+    wordings = _constant(by_family, "map<string, array<struct<pairs array<string>, is_tag boolean, is_firm boolean>>>")
 
-    def best_share(pairs: Column) -> Column:
-        shares = F.transform(templates, lambda wanted: F.size(F.array_intersect(pairs, wanted)) / F.size(wanted))
-        return F.array_max(shares)
+    def match(wording: Column) -> Column:
+        size = F.greatest(F.size(wording.pairs), F.when(wording.is_tag, F.size(pairs)))
+        share = F.size(F.array_intersect(pairs, wording.pairs)) / size
+        return F.struct(share.alias("similarity"), wording.is_firm.alias("is_firm"))
 
-    return let(F.transform(indexes(F.size(words) - 1), lambda at: ngram_at(words, at, 2)), best_share)
+    return F.array_max(F.transform(wordings[family], match))
 
 
-def _finding(paragraph: Column, number: Column, model: LicenseModel, min_probability: float) -> Column:
-    """The predicted family of a paragraph with its evidence, or null if it is `unknown` or too unsure."""
+def _findings(paragraph: Column, number: Column, model: LicenseModel, min_probability: float) -> Column:
+    """The likely families of a paragraph with their evidence, or null if `unknown` is likelier than any."""
 
     def judge(words: Column, probabilities: Column) -> Column:
-        probability = F.array_max(probabilities)
-        best = F.array_position(probabilities, probability).cast("int") - 1
-        family = F.lit(model.classes)[best]
-        finding = F.struct(
-            number.alias("paragraph"),
-            family.alias("family"),
-            probability.alias("probability"),
-            _similarity(words, family, model).alias("similarity"),
-        )
-        return F.when((best > 0) & (probability >= min_probability), finding)
+        def finding(pairs: Column, place: Column) -> Column:
+            family = F.lit(model.classes)[place]
+            predicted = (number.alias("paragraph"), family.alias("family"), probabilities[place].alias("probability"))
+            return let(
+                _best_match(pairs, family, model),
+                lambda best: F.struct(*predicted, *(best[field].alias(field) for field in ("similarity", "is_firm"))),
+            )
+
+        likely = F.filter(F.lit(list(range(1, len(model.classes)))), lambda at: probabilities[at] >= min_probability)
+        pairs = F.transform(indexes(F.size(words) - 1), lambda at: ngram_at(words, at, 2))
+        findings = let(pairs, lambda pairs: F.transform(likely, lambda place: finding(pairs, place)))
+        return F.when(probabilities[0] < F.array_max(probabilities), findings)
 
     words = F.array_remove(F.split(F.lower(paragraph), NOT_A_WORD), "")
     return let(words, lambda words: let(_probabilities(words, model), lambda found: judge(words, found)))
 
 
 def scan_licenses(
-    docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.75
+    docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.8
 ) -> DataFrame:
     """Add these columns to every row, from all paragraphs of its text:
 
     - `license_findings`: each prediction, with `paragraph` (from 0), `family`, `probability` and `similarity`.
-    - `licenses`: the families of the findings that a template confirms, sorted.
+    - `licenses`: the families of the findings that a template confirms, sorted. A bare "All rights reserved" is not
+      `is_firm`, and counts only where nothing else is confirmed.
     - `license_terms`: the strictest of their terms, out of `license_texts.TERMS`.
 
-    A null or empty text, like any without a licence, has empty lists and the terms `unknown`. A paragraph gets
-    at most one family.
+    A null or empty text, like any without a licence, has empty lists and the terms `unknown`. A paragraph gets every
+    family that is likely enough, so tied ones all count.
     """
     name = unused_name(docs, "findings")
     paragraphs = F.split(text_or_empty(), PARAGRAPH_BREAK)
-    findings = F.transform(paragraphs, lambda paragraph, number: _finding(paragraph, number, model, min_probability))
+    findings = F.transform(paragraphs, lambda paragraph, number: _findings(paragraph, number, model, min_probability))
     confirmed = F.filter(name, lambda finding: finding.similarity >= min_similarity)
+    firm = F.filter(confirmed, lambda finding: finding.is_firm)
+    families = F.when(F.size(firm) > 0, firm.family).otherwise(confirmed.family)
     strictness = {family: TERMS.index(found.terms) + 1 for family, found in model.families.items()}
     strictest = F.array_max(F.transform("licenses", lambda family: _constant(strictness, "map<string, int>")[family]))
     return (
-        with_column_once(docs, name, F.filter(findings, lambda finding: finding.isNotNull()))
-        .withColumns({"license_findings": F.col(name), "licenses": F.sort_array(F.array_distinct(confirmed.family))})
+        with_column_once(docs, name, F.flatten(F.filter(findings, lambda found: found.isNotNull())))
+        .withColumns({"license_findings": F.col(name), "licenses": F.sort_array(F.array_distinct(families))})
         .withColumn("license_terms", F.lit([model.classes[0], *TERMS])[F.coalesce(strictest, F.lit(0))])
         .drop(name)
     )

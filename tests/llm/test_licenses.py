@@ -1,10 +1,14 @@
+import math
+import re
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from stayscope.llm import queries
+from stayscope.llm.license_model import word_pairs, words_in
 from stayscope.llm.license_texts import FAMILIES, LOOKALIKES
-from stayscope.llm.licenses import fit_license_model, scan_licenses
+from stayscope.llm.licenses import PARAGRAPH_BREAK, fit_license_model, scan_licenses
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, documents, prose, stored_documents
 
@@ -18,6 +22,14 @@ UNSEEN = {
     "MIT researchers released a study under the title Public Works.": [],
     "Pilots are licensed under the rules of the state.": [],
     "The rights to the best seats are all reserved for members.": [],
+    "This file is not licensed under the MIT License.": [],
+    "The manual is no longer distributed under the GPL.": [],
+    "The client is released under the MIT License, and the server is licensed under the GNU GPL.": ["GPL", "MIT"],
+    "Copyright Example Inc.\nAll rights reserved.\n\nReleased under the BSD License.": ["BSD"],
+    "Released under the BSD License.\n\nUnauthorized copying of this file via any medium is strictly prohibited.": [
+        "BSD",
+        "proprietary",
+    ],
 }
 
 
@@ -31,7 +43,7 @@ def scan(spark, model, texts) -> list[dict]:
 
 
 def test_templates_and_new_wordings_are_recognised_but_no_lookalike(spark, model):
-    expected = {text: [name] for name, family in FAMILIES.items() for text in family.templates}
+    expected = {text: [name] for name, family in FAMILIES.items() for text in (*family.templates, *family.tags)}
     expected |= dict.fromkeys(LOOKALIKES, []) | UNSEEN
     assert {row["text"]: row["licenses"] for row in scan(spark, model, expected)} == expected
 
@@ -69,3 +81,32 @@ def test_the_query_finds_exactly_the_stated_licenses(spark, generated_data):
 def test_an_empty_table_stays_empty(spark):
     empty = documents(spark, [])
     assert scan_licenses(empty, fit_license_model(empty)).isEmpty()
+
+
+def plain_findings(model, text: str) -> list[tuple]:
+    findings = []
+    for number, words in enumerate(map(words_in, re.split(PARAGRAPH_BREAK, text))):
+        pairs = word_pairs(words)
+        rows = [model.bias, *(model.weights[gram] for gram in {*words, *pairs} if gram in model.weights)]
+        unknown, *likelihoods = (1 / (1 + math.exp(-sum(logits))) for logits in zip(*rows))
+        for (name, family), probability in zip(model.families.items(), likelihoods):
+            if probability >= 0.5 and unknown < max(likelihoods):
+                wanted = [(word_pairs(words_in(text)), text in family.tags) for text in (*family.templates, *family.tags)]
+                similarity = max(len(pairs & own) / max(len(own), is_tag * (len(words) - 1)) for own, is_tag in wanted)
+                findings.append((number, name, probability, similarity))
+    return findings
+
+
+def test_findings_equal_those_of_a_plain_scorer(spark, model):
+    assert model.converged
+    for row in scan(spark, model, [*UNSEEN, "\n\n".join(UNSEEN), " ".join(UNSEEN)]):
+        found = [tuple(finding.values())[:4] for finding in row["license_findings"]]
+        assert found == [pytest.approx(finding) for finding in plain_findings(model, row["text"])]
+
+
+@pytest.mark.skipif(not Path("/usr/share/common-licenses").is_dir(), reason="This system has no licence texts")
+def test_whole_licence_texts_are_read_as_themselves(spark, model):
+    expected = {"Apache-2.0": "Apache", "BSD": "BSD", "CC0-1.0": "public-domain", "MPL-2.0": "MPL"}
+    expected |= {"GPL-2": "GPL", "GPL-3": "GPL", "LGPL-2.1": "LGPL", "LGPL-3": "LGPL"}
+    rows = scan(spark, model, [Path("/usr/share/common-licenses", name).read_text() for name in expected])
+    assert [row["licenses"] for row in rows] == [[family] for family in expected.values()]
