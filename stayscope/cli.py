@@ -6,13 +6,13 @@ import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.operators.service_levels import Limits
-from stayscope.plans import backfill, ingest, monitoring, release, serving, training
+from stayscope.plans import backfill, gated_releases, history, ingest, monitoring, release, serving, training
 from stayscope.session import get_session
 from stayscope.sources.tables import Options
 from stayscope.streaming import exports, flips, learning, requests, responses, traffic
@@ -20,10 +20,14 @@ from stayscope.streaming.runner import Pace
 
 JOBS: tuple[Callable, ...] = (
     release.release,
+    gated_releases.release_each_export,
     ingest.load_feature_table,
     ingest.load_uniform_csv,
     ingest.quarantine_bad_lines,
     ingest.upsert_feature_table,
+    history.record_feature_versions,
+    history.restore_feature_table,
+    history.label_served_traffic,
     training.check_training_input,
     training.train_churn_model,
     training.fit_full_model,
@@ -37,6 +41,7 @@ JOBS: tuple[Callable, ...] = (
     monitoring.build_baseline,
     monitoring.sample_traffic,
     monitoring.monitor_drift,
+    monitoring.monitor_deployments,
     monitoring.judge_summaries,
     backfill.store_daily_summaries,
     backfill.backfill_late_rows,
@@ -58,7 +63,14 @@ def _options(text: str) -> Options:
     return dict(option.split("=", 1) for option in text.split(","))
 
 
-_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, Options: _options}
+_PARSERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Options: _options,
+}
 
 # Parameters of these types become one option per field.
 _OPTION_GROUPS = (Limits, Pace)

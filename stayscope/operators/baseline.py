@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from stayscope.functions.features import at_ordinal, feature_array, finite_or_null
 from stayscope.functions.literals import array_literal
 from stayscope.model import Model
-from stayscope.sources.storage import local_table, materialize
+from stayscope.operators.joins import lookup_join
+from stayscope.sources.storage import is_small, local_table, materialize
 from stayscope.spec import CHURN, FeatureSpec
 
 N_BINS = 10
@@ -64,9 +65,13 @@ def attribution(model: Model, stats: FeatureStats) -> Column:
 
 def bin_number(stats: FeatureStats) -> Column:
     """On melted rows: the value's bin as a number, null for a missing value."""
-    value, lo, hi = F.col("value"), at_ordinal(stats.lo), at_ordinal(stats.hi)
+    return _bin_between(at_ordinal(stats.lo), at_ordinal(stats.hi), stats.spec)
+
+
+def _bin_between(lo: Column, hi: Column, spec: FeatureSpec) -> Column:
+    value = F.col("value")
     return (
-        F.when(value.isNull() | at_ordinal(field.coded for field in stats.spec.features), value)
+        F.when(value.isNull() | at_ordinal(field.coded for field in spec.features), value)
         .when(value < lo, -1)
         .when(value > hi, N_BINS)
         .when(value == lo, 0)
@@ -161,3 +166,30 @@ class Baseline:
         columns = (tuple(row[figure] for row in rows) for figure in figures)
         stats = FeatureStats(spec, rows[0].n_finite + rows[0].n_missing, *columns)
         return cls(stats, histograms.select("feature", "bin", "n_rows", "deviation_sum"))
+
+
+def histograms_by_group(table: DataFrame, group: str, spec: FeatureSpec = CHURN) -> DataFrame:
+    """The `Baseline.histograms` of each group's own rows, in two scans for all groups together."""
+    values = melt(table, [group], spec.names)
+    measured = values.groupBy(group, F.col("ordinal").alias("place")).agg(
+        F.count("value").alias("n_finite"),
+        F.count_if(F.col("value").isNull()).alias("n_missing"),
+        F.min("value").alias("lo"),
+        F.max("value").alias("hi"),
+        F.least(F.greatest(F.avg("value"), F.min("value")), F.max("value")).alias("mean"),
+    )
+    ranges = materialize(measured)
+    return (
+        lookup_join(values, ranges, group, is_small(ranges), where=F.expr("ordinal = place"))
+        .groupBy(*ranges.columns, "ordinal", _bin_between(F.col("lo"), F.col("hi"), spec).alias("bin"))
+        .agg(F.count("*").alias("n_rows"), F.expr("sum(abs(coalesce(value, mean) - mean))").alias("deviation_sum"))
+        .withColumns(
+            {
+                "feature": at_ordinal(spec.names),
+                "coded": at_ordinal(field.coded for field in spec.features),
+                "bin": bin_label(F.col("bin")),
+                "share": F.expr("n_rows / (n_finite + n_missing)"),
+            }
+        )
+        .drop("place", "ordinal")
+    )

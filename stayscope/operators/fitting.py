@@ -53,6 +53,7 @@ class Fit:
     passes: int
     converged: bool
     precision: np.ndarray
+    failure: str | None = None
 
 
 def ridge_problem(spec: FeatureSpec, c: float, groups: Sequence[int] = (0,)) -> newton.Problem:
@@ -70,16 +71,32 @@ def design_rows(table: DataFrame, spec: FeatureSpec, group: Column | None = None
 
 
 def solve(
-    design: DataFrame, problems: Sequence[newton.Problem], spec: FeatureSpec, max_iter: int = MAX_ITERATIONS
+    design: DataFrame,
+    problems: Sequence[newton.Problem],
+    spec: FeatureSpec,
+    max_iter: int = MAX_ITERATIONS,
+    keep_going: bool = False,
 ) -> list[Fit]:
     """Minimise all problems together, with one pass over `design` per iteration. Cache it beforehand.
 
     Every pass uses all rows and counts against `max_iter`, also the first, which finds the starting point.
-    Once a problem has converged, rows that only it needs are no longer handed to Python.
+    Once a problem has converged, rows that only it needs are no longer handed to Python. A problem whose sums
+    overflow is an error, unless `keep_going` is set: then its fit has a `failure`, and the others go on.
     """
     if max_iter < 1:
         raise ValueError(f"A fit takes at least one iteration, not {max_iter}")
-    searches = [newton.Search(problem) for problem in problems]
+    searches, failures = [newton.Search(problem) for problem in problems], {}
+
+    def unfinished() -> list[int]:
+        return [n for n, search in enumerate(searches) if not search.converged and n not in failures]
+
+    def take(step: Callable[[np.ndarray], None], number: int, sums: np.ndarray) -> None:
+        try:
+            step(sums)
+        except ValueError as error:
+            if not keep_going:
+                raise
+            failures[number] = str(error)
 
     def rows_for(numbers: Iterable[int]) -> DataFrame:
         groups = sorted({group for number in numbers for group in problems[number].groups})
@@ -87,18 +104,18 @@ def solve(
 
     proposal = partial(newton.task_proposal, dict(enumerate(problems)))
     for number, sums in _add_up(rows_for(range(len(problems))), proposal).items():
-        searches[number].start_from(sums)
+        take(searches[number].start_from, number, sums)
     no_rows = newton.no_sums(len(spec.features) + 1)
     passes = 1
-    while passes < max_iter and (active := [n for n, search in enumerate(searches) if not search.converged]):
+    while passes < max_iter and (active := unfinished()):
         task = partial(newton.task_sums, {n: problems[n] for n in active}, {n: searches[n].weights for n in active})
         totals = _add_up(rows_for(active), task)
         for number in active:
-            searches[number].advance(totals.get(number, no_rows))
+            take(searches[number].advance, number, totals.get(number, no_rows))
         passes += 1
-    if not all(search.converged for search in searches):
+    if unfinished():
         log.warning("The fit has not converged after %d iterations", passes)
-    return [_as_fit(search, spec, passes) for search in searches]
+    return [_as_fit(search, spec, passes, failures.get(n)) for n, search in enumerate(searches)]
 
 
 def _add_up(design: DataFrame, task: Callable) -> dict[int, np.ndarray]:
@@ -111,10 +128,10 @@ def _add_up(design: DataFrame, task: Callable) -> dict[int, np.ndarray]:
     return dict(zip(present, np.split(values[order], len(present)), strict=True)) if present else {}
 
 
-def _as_fit(search: newton.Search, spec: FeatureSpec, passes: int) -> Fit:
+def _as_fit(search: newton.Search, spec: FeatureSpec, passes: int, failure: str | None) -> Fit:
     *weights, intercept = search.best.tolist()
     model = Model(tuple(spec.names), tuple(weights), intercept)
-    return Fit(model, float(search.objective), search.n_rows, passes, search.converged, search.hessian)
+    return Fit(model, float(search.objective), search.n_rows, passes, search.converged, search.hessian, failure)
 
 
 def fit_logistic(
@@ -128,6 +145,15 @@ def fit_logistic(
         return solve(design, [ridge_problem(spec, c)], spec, max_iter)[0]
 
 
+def fit_each_group(
+    table: DataFrame, group: str, groups: Sequence[int], spec: FeatureSpec = CHURN, max_iter: int = MAX_ITERATIONS
+) -> dict[int, Fit]:
+    """One fit for each of the given values of `group`, in shared passes. A fit that fails stops no other."""
+    problems = [ridge_problem(spec, PENALTY_C, [number]) for number in groups]
+    with cached(design_rows(table, spec, F.col(group))) as design:
+        return dict(zip(groups, solve(design, problems, spec, max_iter, keep_going=True), strict=True))
+
+
 @dataclass(frozen=True, eq=False)
 class Belief:
     """A model together with how firmly it is held: `curvature` is the mean Hessian of the loss on the

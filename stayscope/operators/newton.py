@@ -199,7 +199,11 @@ def _quadratic_model(problem: Problem, blocks: list[np.ndarray]) -> np.ndarray:
     for _ in range(_BLOCK_STEPS):
         weights = search.weights
         sums = sum(row_sums(rows, weights) for rows in blocks)
-        search.advance(sums)
+        try:
+            search.advance(sums)
+        except ValueError:
+            # The driver decides what becomes of a problem that overflows; the task's other problems go on.
+            return np.append(sums[0], np.full(len(sums) - 1, np.nan))
         if search.converged:
             break
     _, _, gradient, hessian = unpack(sums)

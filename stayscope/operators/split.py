@@ -11,12 +11,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.literals import sql_name
 from stayscope.functions.sampling import SEED
-from stayscope.sources.storage import cached, materialize
+from stayscope.operators.joins import lookup_join
+from stayscope.sources.storage import cached, is_small, materialize
 
 # The share of rows held back for validation, and the fewest rows that a class or a side may have.
 TEST_SIZE = 0.2
@@ -42,14 +43,25 @@ class _Bracket:
         return ((self.prefix + 1) << self.shift) - 1
 
 
-def training_quotas(class_sizes: Mapping[int, int], test_size: float = TEST_SIZE) -> dict[int, int]:
-    """Training rows per class: its share rounded down, with leftover places for the largest remainders."""
+def _training_share(test_size: float) -> Fraction:
     if not 0 < test_size < 1:
         raise ValueError(f"test_size lies strictly between 0 and 1, not {test_size}")
+    return 1 - Fraction(str(test_size))
+
+
+def _ticket(key: Sequence[str], seed: int) -> Column:
+    # The hash skips nulls, so it is also told where they are.
+    parts = [part for name in map(sql_name, key) for part in (name, f"{name} IS NULL")]
+    return F.expr(f"xxhash64({int(seed)}L, {', '.join(parts)})")
+
+
+def training_quotas(class_sizes: Mapping[int, int], test_size: float = TEST_SIZE) -> dict[int, int]:
+    """Training rows per class: its share rounded down, with leftover places for the largest remainders."""
+    share = _training_share(test_size)
     if min(class_sizes.values()) < MIN_ROWS:
         raise ValueError(f"Each class needs at least {MIN_ROWS} rows, but the classes have {dict(class_sizes)}")
     total = sum(class_sizes.values())
-    n_train = total - math.ceil(Fraction(str(test_size)) * total)
+    n_train = math.floor(share * total)
     if min(n_train, total - n_train) < MIN_ROWS:
         raise ValueError(f"Each side of the split needs at least {MIN_ROWS} rows, but {total} rows give fewer")
     quotas = {label: n_train * size // total for label, size in class_sizes.items()}
@@ -72,9 +84,7 @@ def stratified_split(
         numbered = materialize(_number_copies(labelled))
         return stratified_split(numbered, label, numbered.columns, test_size, seed).drop("_copy")
 
-    # The hash skips nulls, so it is also told where they are.
-    parts = [part for name in map(sql_name, key) for part in (name, f"{name} IS NULL")]
-    ticket = F.expr(f"xxhash64({int(seed)}L, {', '.join(parts)})")
+    ticket = _ticket(key, seed)
     with cached(labelled.select(F.col(label).cast("int").alias("label"), ticket.alias("ticket"))) as tickets:
         last_tickets = _last_training_tickets(tickets, test_size)
     in_training = F.lit(False)
@@ -118,6 +128,52 @@ def _narrow(counts: Counter, shift: int, wanted: int) -> _Bracket:
     raise RuntimeError("The table changed while it was being split")
 
 
+def split_each_group(
+    rows: DataFrame, group: str, label: str, key: Sequence[str], test_size: float = TEST_SIZE, seed: int = SEED
+) -> DataFrame:
+    """What `stratified_split` gives for each `group` on its own, but in passes that all groups share.
+
+    The cut-offs stay in a table, so there can be any number of groups. None is refused for being too small.
+    `group` is never null.
+    """
+    labelled = rows.where(F.col(label).isin(*_CLASSES))
+    drawn = labelled.withColumns({"_label": F.col(label).cast("int"), "_ticket": _ticket(key, seed)})
+    with cached(drawn.select(group, "_label", "_ticket")) as tickets:
+        first_counts = tickets.groupBy(group, "_label", F.shiftright("_ticket", _SHIFTS[0]).alias("_prefix")).count()
+        brackets = materialize(_narrow_each(_with_quotas(first_counts, group, test_size), group, _SHIFTS[0]))
+        few = is_small(brackets)
+        for shift in (*_SHIFTS[1:], None):
+            undecided = brackets.where("_wanted < _size")
+            if undecided.isEmpty():
+                break
+            if shift is None:
+                raise ValueError("The split key is not unique")
+            is_inside = F.expr("_label = _class AND shiftright(_ticket, _shift) = _prefix")
+            inside = lookup_join(tickets, undecided, group, few, where=is_inside)
+            counts = inside.groupBy(group, "_label", "_wanted", F.shiftright("_ticket", shift).alias("_prefix")).count()
+            brackets = materialize(brackets.where("_wanted = _size").unionByName(_narrow_each(counts, group, shift)))
+    placed = lookup_join(drawn, brackets, group, few, "left", F.expr("_label = _class"))
+    side = "if(shiftright(_ticket, _shift) <= _prefix, 'train', 'validation') AS split"
+    return placed.selectExpr(*map(sql_name, rows.drop("split").columns), side)
+
+
+def _with_quotas(counts: DataFrame, group: str, test_size: float) -> DataFrame:
+    """Add `_wanted`, the class's figure of `training_quotas`. With two classes, that is its share rounded."""
+    numerator, denominator = _training_share(test_size).as_integer_ratio()
+    whole = Window.partitionBy(group)
+    sizes = {"_n": F.sum("count").over(whole), "_n_ones": F.expr("sum(count * _label)").over(whole)}
+    n_train = f"(cast(_n AS decimal(19)) * {numerator} div {denominator})"
+    ones = f"((cast(_n_ones AS decimal(19)) * {n_train} * 2 + _n - 1) div (2 * _n))"
+    return counts.withColumns(sizes).withColumn("_wanted", F.expr(f"if(_label = 1, {ones}, {n_train} - {ones})"))
+
+
+def _narrow_each(counts: DataFrame, group: str, shift: int) -> DataFrame:
+    """For each group and class, the prefix at which its quota fills up. A class has at most 4096 prefixes."""
+    n_before = F.sum("count").over(Window.partitionBy(group, "_label").orderBy("_prefix")) - F.col("count")
+    filling = counts.withColumn("_wanted", F.col("_wanted") - n_before).where("_wanted BETWEEN 1 AND count")
+    return filling.selectExpr(group, "_label AS _class", "_prefix", f"{shift} AS _shift", "count AS _size", "_wanted")
+
+
 def _number_copies(rows: DataFrame) -> DataFrame:
     """Add `_copy`, counting from 0 among equal rows. A row with very many copies is unfolded in pieces."""
     groups = rows.groupBy(*map(sql_name, rows.columns)).agg(F.count("*").alias("_copies"))

@@ -1,8 +1,7 @@
 """A whole release: from raw exports to a registered, deployed and monitored model."""
 
 import logging
-from collections.abc import Callable, Mapping
-from datetime import UTC, datetime
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,10 @@ from stayscope.plans.ingest import load_feature_table
 from stayscope.plans.monitoring import build_baseline
 from stayscope.plans.training import new_run_id, serve_rows, train_churn_model
 from stayscope.sources.models import load_model
+from stayscope.sources.registers import record_deployments, register_models
 from stayscope.sources.storage import is_written, local_table
-from stayscope.sources.tables import CHURN_MODELS, MODEL_DEPLOYMENTS, Table, replace_table
-from stayscope.sources.versioned import VersionedTable, next_snapshot
+from stayscope.sources.tables import replace_table
+from stayscope.sources.versioned import next_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def release(
 
     def load() -> None:
         snapshot = next_snapshot(spark, f"{workspace}/feature_table")
-        report = load_feature_table(spark, exports, snapshot)
+        report = load_feature_table(spark, exports, snapshot, refusals=f"{run}/refused_files")
         row = (snapshot.rpartition("/")[2], report.schema, report.n_rows, report.n_refused_files)
         replace_table(local_table(spark, [row], _LOAD_REPORT), f"{run}/load_report")
 
@@ -90,34 +90,11 @@ def _require_same_answers(scored: DataFrame, model: Model) -> None:
 
 def register_model(spark: SparkSession, model: Model, workspace: str, run_id: str, source: str | None = None) -> int:
     """Add the model to the workspace's registry, once per run, and return its `model_id`."""
-    weights = {f"w_{name}": weight for name, weight in zip(model.features, model.weights, strict=True)}
-    entry = {"created_at": datetime.now(UTC), "intercept": model.intercept, **weights}
-    return _enter_once(spark, CHURN_MODELS, workspace, source, run_id, entry)
+    return register_models(spark, {run_id: model}, workspace, source)[run_id]
 
 
 def record_deployment(
     spark: SparkSession, model_id: int, endpoint: str, workspace: str, run_id: str, source: str | None = None
 ) -> int:
     """Record, once per run, that the model gets all of the endpoint's traffic from now on."""
-    entry = {"endpoint": endpoint, "model_id": model_id, "deployed_at": datetime.now(UTC)}
-    return _enter_once(spark, MODEL_DEPLOYMENTS, workspace, source, run_id, entry)
-
-
-def _enter_once(
-    spark: SparkSession, table: Table, workspace: str, source: str | None, run_id: str, entry: Mapping[str, object]
-) -> int:
-    """Append an entry under the next free id, unless the run has one already. Returns the run's id."""
-    key = table.columns[0]
-    register = VersionedTable(spark, f"{workspace}/{table.name}", f"{table.schema}, run_id string", [key])
-    version = register.next_version()
-    if version == 0 and source:
-        entries = table.read(spark, source).withColumn("run_id", F.lit(None).cast("string"))
-    else:
-        entries = register.read()
-    highest, own = entries.agg(F.max(key), F.max(F.when(F.col("run_id") == run_id, F.col(key)))).first()
-    if own is not None:
-        return own
-    new_id = (highest or 0) + 1
-    row = (new_id, *(entry[name] for name in table.columns[1:]), run_id)
-    register.replace(entries.unionByName(local_table(spark, [row], register.schema)), version)
-    return new_id
+    return record_deployments(spark, {run_id: model_id}, endpoint, workspace, source)[run_id]

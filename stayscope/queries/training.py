@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from stayscope.operators import split
 from stayscope.operators.feature_table import assemble_features, table_summary
 from stayscope.operators.fitting import cross_validate
-from stayscope.plans import training
+from stayscope.plans import history, training
+from stayscope.plans.gated_releases import release_each_export
 from stayscope.plans.release import release
 from stayscope.queries.inputs import paths_in
 from stayscope.sources.models import COEFFICIENTS_SCHEMA
@@ -17,6 +18,7 @@ from stayscope.sources.tables import (
     EXPORT_FILES,
     EXPORT_LINES,
     MODEL_DEPLOYMENTS,
+    TRAFFIC_LOG,
     feature_table_scan,
 )
 from stayscope.streaming.learning import online_model, update_model_online
@@ -88,3 +90,16 @@ def online_model_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "online_model")
     update_model_online(spark, *paths_in(data_dir, EXPORT_LINES, EXPORT_FILES, CHURN_MODELS), output).awaitTermination()
     return online_model(spark, output).read().drop("curvature")
+
+
+def gated_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A release for each export through an ORC feature store: its outcome and, if deployed, its scored lines."""
+    models, deployments = paths_in(data_dir, CHURN_MODELS, MODEL_DEPLOYMENTS)
+    workspace = new_folder(spark, "releases")
+    return release_each_export(spark, data_dir, workspace, "churn-prediction", "orc", None, models, deployments)
+
+
+def label_served_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each served instance with the churn label known then and the next one reported, and whether it trains."""
+    target = new_folder(spark, "retraining_table")
+    return history.label_served_traffic(spark, TRAFFIC_LOG.path_in(data_dir), data_dir, target).labelled

@@ -25,10 +25,13 @@ def _save(rows: DataFrame, path: str) -> DataFrame:
 
 
 def load_baseline(spark: SparkSession, source: str, spec: FeatureSpec = CHURN) -> Baseline:
-    """Load a saved baseline, or measure the feature table at `source`."""
+    """Load a saved baseline or just its table of histograms, or measure the feature table at `source`."""
     if not source.startswith(CATALOG_PREFIX) and is_written(spark, f"{source}/histograms"):
         return Baseline.from_histograms(spark.read.parquet(f"{source}/histograms"), spec)
-    return Baseline.of(require_columns(read_table(spark, source, "baseline"), spec.names), spec)
+    table = read_table(spark, source, "baseline")
+    if "deviation_sum" in table.columns:
+        return Baseline.from_histograms(table, spec)
+    return Baseline.of(require_columns(table, spec.names), spec)
 
 
 def summary_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -22,9 +22,13 @@ COEFFICIENTS_SCHEMA = "ordinal int, term string, weight double"
 MODELS_PER_WAVE = 500
 
 
-def coefficient_table(spark: SparkSession, model: Model) -> DataFrame:
+def model_terms(model: Model) -> list[tuple[int, str, float]]:
     terms = zip((*model.features, INTERCEPT), model.coefficients, strict=True)
-    return local_table(spark, [(ordinal, *term) for ordinal, term in enumerate(terms)], COEFFICIENTS_SCHEMA)
+    return [(ordinal, *term) for ordinal, term in enumerate(terms)]
+
+
+def coefficient_table(spark: SparkSession, model: Model) -> DataFrame:
+    return local_table(spark, model_terms(model), COEFFICIENTS_SCHEMA)
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
@@ -37,7 +41,11 @@ def load_model(spark: SparkSession, source: str, spec: FeatureSpec = CHURN) -> M
     table = read_table(spark, source, "model")
     if "term" not in table.columns:
         return newest_model(table, spec)
-    terms = table.orderBy("ordinal").take(len(spec.features) + 2)
+    return model_from_terms(table.orderBy("ordinal").take(len(spec.features) + 2), source, spec)
+
+
+def model_from_terms(terms: list[Row], source: str, spec: FeatureSpec = CHURN) -> Model:
+    """The model in the rows of a coefficient table, given in their order. It must take the features of `spec`."""
     if not terms or terms[-1].term != INTERCEPT:
         raise ValueError(f"The coefficients at {source} are not {len(spec.features)} weights and an intercept")
     names, weights = zip(*((row.term, row.weight) for row in terms))

@@ -43,6 +43,10 @@ def no_customers(tmp_path_factory) -> str:
     traffic.traffic_sample,
     traffic.traffic_landing_stream,
     traffic.late_row_backfill,
+    service_levels.latency_under_load,
+    training.label_served_traffic,
+    monitoring.monitor_deployments_daily,
+    ingest.customer_feature_versions,
 )
 def test_without_traffic_requests_responses_or_export_lines(spark, nothing_served, query):
     assert_matches_sql(query(spark, nothing_served), nothing_served, EXPECTED[query])

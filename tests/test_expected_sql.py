@@ -83,6 +83,10 @@ EXPECTED = {
     traffic.traffic_landing_stream: traffic_sql.DELIVERIES,
     traffic.late_row_backfill: traffic_sql.CORRECTED_SUMMARIES,
     traffic.frequent_instances_approx: traffic_sql.FREQUENT_INSTANCES,
+    service_levels.latency_under_load: service_levels_sql.SERVICE_BY_LOAD,
+    training.label_served_traffic: training_sql.LABELLED_TRAFFIC,
+    monitoring.monitor_deployments_daily: monitoring_sql.DEPLOYMENT_METRICS,
+    ingest.customer_feature_versions: ingest_sql.FEATURE_VERSIONS,
 }
 
 
