@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.literals import sql_literal
 
+# Up to this many keys are named to a scan, which then reads only the pages that can hold them.
+MAX_POINT_LOOKUPS = 500
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, small: bool, how: str = "inner", where: Column | None = None
@@ -15,6 +18,15 @@ def lookup_join(
     return salted_join(facts, lookup, key, how, where)
 
 
+def may_match(keys: DataFrame, key: str) -> Column:
+    """A condition that all the `keys` meet, by which a scan of files sorted on that key can skip the rest."""
+    some = keys.select(key).take(MAX_POINT_LOOKUPS + 1)
+    if len(some) <= MAX_POINT_LOOKUPS:
+        # Parquet judges a long IN list only by its ends.
+        return F.expr(" OR ".join(f"{key} = {sql_literal(value)}" for (value,) in some) or "false")
+    return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

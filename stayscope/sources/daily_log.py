@@ -18,6 +18,7 @@ class DailyLog:
     path: str
     schema: str
     day: str = "day"
+    order: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -48,7 +49,8 @@ class DailyLog:
         return rows.selectExpr(*self.columns)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), self.path, [self.day, "batch_id"])
+        numbered = rows.withColumn("batch_id", F.lit(batch_id))
+        replace_partitions(numbered, self.path, [self.day, "batch_id"], self.order)
 
     def append_new(self, rows: DataFrame, key: str, days: list[date]) -> None:
         """For a batch job: append the rows whose key is not stored yet. `rows` holds no copies and lies in `days`.

@@ -124,12 +124,15 @@ def replace_table(rows: DataFrame, target: str, file_format: str = "parquet", op
         writer.options(**MARK_SUCCESS).save(target)
 
 
-def replace_partitions(rows: DataFrame, path: str, partitions: Sequence[str] = ("day",)) -> None:
-    """Replace the partitions that `rows` fall into and leave all others.
+def replace_partitions(
+    rows: DataFrame, path: str, partitions: Sequence[str] = ("day",), order: Sequence[str] = ()
+) -> None:
+    """Replace the partitions that `rows` fall into and leave all others. Each file is sorted by `order`.
 
     Rebalancing gives a small partition one file and spreads a heavy one over many tasks.
     """
-    writer = rows.hint("rebalance", *partitions).write.partitionBy(*partitions)
+    balanced = rows.hint("rebalance", *partitions)
+    writer = (balanced.sortWithinPartitions(*partitions, *order) if order else balanced).write.partitionBy(*partitions)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 

@@ -2,8 +2,9 @@
 
 A row that arrives out of order can make a flip, move one or undo one, so remembering each customer's last
 class is not enough. Every scored row is stored with a link to the row before it. Copies are dropped
-first, and a customer's new rows are linked to their last one. Only where they are out of order is the history
-read, from the day of the earliest such row.
+first, and a customer's new rows are linked to their last one, which comes from the state store. Only where they
+are out of order is the history read. Its files are sorted by customer, so that scan skips other customers' pages
+as well as all earlier times.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.functions.clock import is_late, utc_day
 from stayscope.functions.features import is_complete
-from stayscope.operators.joins import lookup_join
+from stayscope.operators.joins import lookup_join, may_match
 from stayscope.operators.ordering import with_previous
 from stayscope.operators.scoring import score
 from stayscope.sources.daily_log import DailyLog
@@ -20,7 +21,9 @@ from stayscope.sources.models import load_model
 from stayscope.sources.storage import cached, is_small, materialize
 from stayscope.sources.tables import TRAFFIC_LOG
 from stayscope.sources.versioned import VersionedTable
-from stayscope.streaming.runner import CATCH_UP, Pace, start_without_copies
+from stayscope.streaming.last_rows import last_rows_before
+from stayscope.streaming.runner import CATCH_UP, Pace, start
+from stayscope.streaming.seen_keys import SeenKeys
 
 _ORDER = ("ts", "log_id")
 _SCORE = ("prediction", "probability_churn")
@@ -45,52 +48,54 @@ def current_flips(spark: SparkSession, output: str) -> DataFrame:
 def _links(spark: SparkSession, output: str) -> DailyLog:
     """Every row with the one before it. A row is appended again whenever that changes."""
     schema = f"customer_id bigint, {_SCORED_SCHEMA}, previous struct<{_SCORED_SCHEMA}>, day date"
-    return DailyLog(spark, f"{output}/links", schema)
-
-
-def _last_rows(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output}/last_rows", f"customer_id bigint, {_SCORED_SCHEMA}", ["customer_id"])
+    return DailyLog(spark, f"{output}/links", schema, order=("customer_id",))
 
 
 def signal_flips(spark: SparkSession, traffic: str, model: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Signal every complete, timely row whose class differs from that of the customer's row before it."""
+    seen = SeenKeys(output, "log_id", pace.remember_hours)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        links, last_rows = _links(session, output), _last_rows(session, output)
-        arrived = batch.drop("day")
+        with seen.first_deliveries(batch) as rows:
+            relink(rows.where("last IS NULL").select(*_ROW), rows.where("last IS NOT NULL").select("last.*"), batch_id)
+
+    def relink(arrived: DataFrame, last: DataFrame, batch_id: int) -> None:
+        session = arrived.sparkSession
+        links = _links(session, output)
         if links.days():
-            relinked = _link_into_history(arrived, links, last_rows, batch_id)
+            relinked = _link_into_history(arrived, last, links, batch_id)
         else:
             relinked = _link(arrived).withColumns({"is_known": F.lit(False), "signalled": F.lit(False)})
         with cached(relinked):
             changed = relinked.where("NOT is_known")
             flip_signals(session, output).upsert(_signals(changed), batch_id)
-            newest = relinked.groupBy("customer_id").agg(F.max(F.struct(*_ORDER, *_SCORE)).alias("newest"))
-            last_rows.upsert(newest.select("customer_id", "newest.*"), batch_id)
             links.append(changed.withColumn("day", utc_day("ts")).select(*links.columns), batch_id)
 
     rows = TRAFFIC_LOG.stream(spark, traffic, pace.files_per_batch)
     counted = rows.where(F.col("customer_id").isNotNull() & is_complete() & ~is_late())
-    scored = score(counted, load_model(spark, model)).select(*_ROW, utc_day("ts").alias("day"))
-    return start_without_copies(scored, "log_id", write_batch, output, pace)
+    scored = score(counted, load_model(spark, model)).select(*_ROW)
+    last_rows = last_rows_before(scored.withColumn("ts", F.unix_micros("ts")))
+    lasts = last_rows.withColumn("ts", F.timestamp_micros("ts")).select(F.struct(*_ROW).alias("last"))
+    new_rows = seen.without_recent_copies(scored.withColumn("day", utc_day("ts")))
+    return start(new_rows.unionByName(lasts, allowMissingColumns=True), write_batch, output, pace)
 
 
 def _link(rows: DataFrame) -> DataFrame:
     return with_previous(rows, ["customer_id"], _ORDER, _SCORE)
 
 
-def _link_into_history(arrived: DataFrame, links: DailyLog, last_rows: VersionedTable, batch_id: int) -> DataFrame:
+def _link_into_history(arrived: DataFrame, last: DataFrame, links: DailyLog, batch_id: int) -> DataFrame:
     """Link the new rows and the stored rows after them. `is_known` marks a link that is stored already,
     and `signalled` a row that was a flip at some time."""
-    starts = materialize(arrived.groupBy("customer_id").agg(F.min("ts").alias("since")))
-    few_customers = is_small(starts)
-    last = materialize(last_rows.read(batch_id, lambda rows: lookup_join(rows, starts, "customer_id", few_customers)))
+    starts = arrived.groupBy("customer_id").agg(F.min("ts").alias("since"))
+    last = materialize(last.join(starts, "customer_id"))
     # A customer whose new rows all come after their last one needs none of the history.
     out_of_order = last.where("ts >= since").select("customer_id", "since")
-    first_day = out_of_order.agg(F.min(utc_day("since"))).first()[0]
+    first_day, earliest = out_of_order.agg(F.min(utc_day("since")), F.min(F.unix_micros("since"))).first()
     recent = links.read([day for day in links.days() if first_day and day >= first_day], before=batch_id)
-    stored = materialize(lookup_join(recent, out_of_order, "customer_id", few_customers).where("ts >= since"))
+    is_wanted = may_match(out_of_order, "customer_id") & (F.col("ts") >= F.timestamp_micros(F.lit(earliest or 0)))
+    matched = lookup_join(recent.where(is_wanted), out_of_order, "customer_id", is_small(out_of_order))
+    stored = materialize(matched.where("ts >= since"))
 
     # The row just before `since` is either linked from a stored row after it, or the customer's last.
     anchors = stored.select("customer_id", "since", "previous.*").unionByName(last).where("ts < since")

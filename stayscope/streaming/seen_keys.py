@@ -14,15 +14,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.functions.literals import sql_literal
-from stayscope.operators.joins import lookup_join
+from stayscope.operators.joins import lookup_join, may_match
 from stayscope.sources.storage import cached, is_small, is_written, matching_names, materialize
 from stayscope.sources.tables import replace_table
 
 # Once a lookup would open more batches of a day than this, they are merged into one sorted table.
 MAX_LOOSE_BATCHES = 16
-# Up to this many keys are named to the scan, which then reads only the pages that can hold them.
-MAX_POINT_LOOKUPS = 500
 
 _ARRIVED = "_arrived"
 
@@ -63,7 +60,8 @@ class SeenKeys:
             fresh = batch.drop(_ARRIVED)
             if folders := [folder for of_day in forgotten.values() for folder in of_day]:
                 suspects = keys.where(F.col("day").isin([day for day in forgotten if forgotten[day]])).select(self.key)
-                copies = materialize(self._stored_among(suspects, folders))
+                stored = self._read(keys, folders).where(may_match(suspects, self.key))
+                copies = materialize(stored.join(suspects, self.key, "left_semi"))
                 fresh = lookup_join(fresh, copies, self.key, is_small(copies), "left_anti").select(*fresh.columns)
             writer = keys.hint("rebalance", "day").sortWithinPartitions(*keys.columns).write.mode("overwrite")
             writer.partitionBy("day", "expires").option("partitionOverwriteMode", "dynamic").parquet(self._path)
@@ -93,10 +91,3 @@ class SeenKeys:
         in_order = self._read(keys, folders).repartitionByRange(self.key).sortWithinPartitions(self.key)
         replace_table(in_order, f"{folder}/merged={loose[0]}")
         return [f"{folder}/merged={loose[0]}"]
-
-    def _stored_among(self, suspects: DataFrame, folders: list[str]) -> DataFrame:
-        stored, some = self._read(suspects, folders), suspects.take(MAX_POINT_LOOKUPS + 1)
-        if len(some) <= MAX_POINT_LOOKUPS:
-            return stored.where(" OR ".join(f"{self.key} = {sql_literal(key)}" for (key,) in some))
-        lowest, highest = suspects.agg(F.min(self.key), F.max(self.key)).first()
-        return stored.where(F.col(self.key).between(lowest, highest)).join(suspects, self.key, "left_semi")

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 from pathlib import Path
 
+from stayscope.operators import joins
 from stayscope.streaming import seen_keys
 from stayscope.streaming.runner import Pace, start_without_copies
 from tests.helpers import write_rows
@@ -32,7 +33,7 @@ class Feed:
 
 def test_state_levels_off_and_copies_a_month_late_are_dropped(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(seen_keys, "MAX_LOOSE_BATCHES", 1)
-    monkeypatch.setattr(seen_keys, "MAX_POINT_LOOKUPS", 10)
+    monkeypatch.setattr(joins, "MAX_POINT_LOOKUPS", 10)
     feed = Feed(spark, tmp_path)
     state_rows = [feed.deliver([*range(100 * step, 100 * step + 90)] * 2) for step in range(6)]
     assert state_rows[1:] == [180] * 5

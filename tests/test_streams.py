@@ -1,8 +1,10 @@
 """Streams end with the batch result, whatever the order of arrival, across restarts and replayed batches."""
 
+import os
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stayscope.queries import ingest_sql, monitoring_sql, requests_sql, scoring_sql, service_levels, traffic_sql
@@ -11,8 +13,8 @@ from stayscope.sources import tables
 from stayscope.sources.models import load_model
 from stayscope.streaming import exports, flips, learning, requests, responses, traffic
 from stayscope.streaming.runner import Pace
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sql_rows, write_rows
-from tests.odd_tables import instance, odd_tables, request
+from tests.helpers import assert_matches_sql, assert_same_rows, at, rows_of, sql_rows, write_rows
+from tests.odd_tables import PLAIN, instance, odd_tables, request
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 FORGETFUL = Pace(files_per_batch=1, remember_hours=0)
@@ -185,3 +187,23 @@ def test_request_files_are_answered_line_by_line(spark, model, tmp_path):
     answers = requests.file_response_log(spark, f"{tmp_path}/out").read().collect()
     statuses = sorted((row.file_name[-1], row.line_no, row.http_status) for row in answers)
     assert statuses == [("a", 1, 200), ("a", 2, 500), ("a", 3, 400), ("c", 1, 200)]
+
+
+def test_flips_in_order_read_no_history_and_a_late_row_reads_only_its_customer(spark, model, tmp_path, monkeypatch):
+    n_read, join = [], flips.lookup_join
+
+    def counting_join(history, *rest):
+        n_read.append(history.count())
+        return join(history, *rest)
+
+    monkeypatch.setattr(flips, "lookup_join", counting_join)
+    for part, (hour, customers) in enumerate([(1, 600), (2, 600), (4, 600), (3, 1)]):
+        served = {**PLAIN, "ts": at(3, hour), "logged_at": at(3, hour), "endpoint": "north", "complains": hour % 2}
+        rows = [{**served, "log_id": 1000 * hour - key, "customer_id": key} for key in range(customers)]
+        write_rows(tmp_path / "in" / f"{part}.parquet", tables.TRAFFIC_LOG.schema, rows)
+        os.utime(tmp_path / "in" / f"{part}.parquet", (1e9 + part, 1e9 + part))
+    flips.signal_flips(spark, f"{tmp_path}/in", model, f"{tmp_path}/out", ONE_FILE_AT_A_TIME).awaitTermination()
+    assert n_read == [0, 0, 1] and flips.current_flips(spark, f"{tmp_path}/out").count() == 602
+    for path in tmp_path.glob("out/links/*/*/*.parquet"):
+        keys = pq.ParquetFile(path).read()["customer_id"].to_pylist()
+        assert keys == sorted(keys)
