@@ -2,7 +2,8 @@
 
 A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the corpus tables. All but the last
 return rows of `docs`, with their columns unchanged. Null texts go in the first stage; on their own, the other
-stages treat them as empty. An empty table passes through all stages.
+stages treat them as empty. An empty table passes through all stages. Texts of any length are judged whole. Repeated
+rows are judged alike until exact deduplication keeps one, and extra columns stay, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from stayscope.llm.simhash import drop_near_copies
 from stayscope.llm.tables import LABELS, read_documents, tokenizer_file
 from stayscope.llm.toxicity import drop_toxic, fit_toxicity_model
 from stayscope.llm.vocabulary import load_vocabulary
-from stayscope.sources.storage import stage
+from stayscope.sources.storage import discard, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on `documents`. Each result is written to the shared folder as Parquet and read again."""
+    """Run all stages on `documents`. Each result is written to the shared folder as Parquet and read again, and is
+    removed once the next one is written."""
     docs = read_documents(spark, sf_dir)
-    for name, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir), name)
+    for place, (name, apply_stage) in enumerate(STAGES):
+        before, docs = docs, stage(apply_stage(spark, docs, sf_dir), name)
+        if place:
+            discard(before)
     return docs

@@ -14,7 +14,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     planted = [(200, "1 2 3 !!!"), (201, clean[0][1].upper(), "en"), (202, long, "en"), (203, long + " more", "en")]
     labels = [(number, 1, int(number >= 100)) for number in [*range(1, 30), *range(100, 115)]]
     write_rows(tmp_path / "labels.parquet", LABELS.schema, labels)
-    docs = documents(spark, [*clean, *toxic, *planted, *ODD_ROWS[:-1]])
+    docs = documents(spark, [*clean, *toxic, *planted, *ODD_ROWS])
     left = sorted(row["doc_id"] or -1 for row in rows_of(docs.select("doc_id")))
     removed = {
         "language_id": [200, 901, 902, 903],

@@ -1,9 +1,11 @@
 from collections import Counter
+from itertools import cycle, islice
 
 import pytest
+import xxhash
 
 from stayscope.llm import queries
-from stayscope.llm.sharding import assign_shards, fill_table, write_shards
+from stayscope.llm.sharding import _preference, assign_shards, fill_table, write_shards
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, documents, stored_documents
 
@@ -47,3 +49,14 @@ def test_the_query_places_every_document(spark, generated_data):
 
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert write_shards(assign_shards(documents(spark, []), fill_table([0], 7)), str(tmp_path / "none")).isEmpty()
+
+
+def test_placement_equals_that_from_whole_preference_lists(spark):
+    wishes = {shard: _preference(shard, 101) for shard in (3, 5, 8, 13)}
+    wishes = {shard: [(first + turn * step) % 101 for turn in range(101)] for shard, (first, step) in wishes.items()}
+    owners = {}
+    for shard in islice(cycle(wishes), 101):
+        owners[next(slot for slot in wishes[shard] if slot not in owners)] = shard
+    for row in assign_shards(documents(spark, [(key, "") for key in range(500)]), fill_table(wishes, 101)).collect():
+        slot = int.from_bytes(xxhash.xxh64_digest(row.doc_id.to_bytes(8, "little"), 42), signed=True) % 101
+        assert (row.slot, row.shard) == (slot, owners[slot])
