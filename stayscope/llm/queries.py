@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.functions.literals import array_literal
+from stayscope.functions.once import with_column_once
 from stayscope.llm.bpe import encode
 from stayscope.llm.exact_dedup import mark_copies
 from stayscope.llm.expressions import fold_of
@@ -125,7 +126,7 @@ def whitened_coordinates(vectors: DataFrame) -> DataFrame:
     or null where 64 bits cannot hold it.
     """
     model = fit_whitening(vectors, N_COMPONENTS)
-    whitened = whiten(vectors, model).where("whitened IS NOT NULL")
+    whitened = whiten(vectors.where(model.applies_to(F.col("embedding"))), model)
     entries = whitened.select(F.posexplode("embedding").alias("place", "entry"))
     sums = [total for _, total in sorted(entries.groupBy("place").agg(F.try_sum("entry")).collect())]
     n = F.lit(model.moments.n).cast("long")
@@ -134,7 +135,7 @@ def whitened_coordinates(vectors: DataFrame) -> DataFrame:
     )
     deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
     return (
-        whitened.withColumn("deviation", deviation)
+        with_column_once(whitened.withColumn("deviation", deviation), "whitened", F.col("whitened"))
         .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
         .select(
             "vec_id",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.literals import sql_name
+from stayscope.functions.once import with_column_once
 from stayscope.llm.eigen import leading_eigenpairs
 from stayscope.llm.frames import in_small_batches
 
@@ -45,11 +46,14 @@ class Whitening:
         """Each component's share of the whole variance."""
         return self.variances / np.trace(self.moments.covariance)
 
+    def applies_to(self, vector: Column) -> Column:
+        return is_usable(vector) & (F.size(vector) == len(self.moments.mean))
+
 
 def is_usable(vector: Column) -> Column:
-    # Spark orders NaN above infinity, so the two extremes tell whether all entries are finite.
-    is_finite = (F.array_min(vector) > -np.inf) & (F.array_max(vector) < np.inf)
-    return F.coalesce(is_finite & (F.array_size(F.array_compact(vector)) == F.array_size(vector)), F.lit(False))
+    # The search for a NaN gives null where it finds none but meets a null.
+    has_only_numbers = ~F.array_contains(vector.cast("array<double>"), np.nan)
+    return F.coalesce(has_only_numbers & (F.array_min(vector) > -np.inf) & (F.array_max(vector) < np.inf), F.lit(False))
 
 
 def _doubles(column: str) -> Column:
@@ -73,7 +77,8 @@ def measure_moments(rows: DataFrame, column: str = "embedding") -> Moments:
 
     The mean is found first and taken off before anything is multiplied, so a large offset costs no digits.
     """
-    vectors = in_small_batches(rows).select(_doubles(column).alias("vector")).where(is_usable(F.col("vector")))
+    doubles = with_column_once(in_small_batches(rows).select(sql_name(column)), "vector", _doubles(column))
+    vectors = doubles.select("vector").where(is_usable(F.col("vector")))
     lengths = vectors.groupBy(F.size("vector").alias("size")).count()
     size, n = lengths.orderBy(F.desc("count"), F.desc("size")).first() or (0, 0)
     if not n:
@@ -129,8 +134,7 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
         return pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=vectors.is_null())
 
     vector = _doubles(column)
-    fitting = F.when(is_usable(vector) & (F.size(vector) == size), vector)
-    return in_small_batches(rows).withColumn("whitened", project(fitting))
+    return in_small_batches(rows).withColumn("whitened", project(F.when(model.applies_to(vector), vector)))
 
 
 def identity_error(whitened: DataFrame) -> float:
