@@ -10,13 +10,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from stayscope.llm.kernels.arrays import offsets_of, ranges
+from stayscope.llm.kernels.arrays import byte_sizes, offsets_of, parts, ranges
 from stayscope.llm.kernels.words import Words, words_in_steps
 
 # Stems let the inflections of an insult share their weight.
 _STEM_LETTERS = range(3, 9)
 # A density is taken as if the text had this many more words, so that one word of a short text proves little.
 _EXTRA_WORDS = 100
+_BYTES_PER_SUM = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -43,40 +44,22 @@ def _occurrences(words: Words, word: np.ndarray, feature: np.ndarray) -> tuple[n
     return np.repeat(words.text, counts), feature[np.argsort(word, kind="stable")][entries]
 
 
-def _inputs(count: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.log1p(count), np.sqrt(count * _EXTRA_WORDS / (n_words + _EXTRA_WORDS))
-
-
-def _feature_counts(steps: Iterator[Words], n_texts: int) -> tuple[np.ndarray, ...]:
-    """For the steps of some texts: the keys of all their features, and once for each text and feature that it has,
-    the text, the feature, its count and the text's number of words."""
-    n_words, found = np.zeros(n_texts), []
-    for words in steps:
-        n_words += np.bincount(words.text, minlength=n_texts)
-        found.append(_occurrences(words, *_word_features(words)))
-    text, hashes = map(np.concatenate, zip(*found, strict=True))
-    feature, keys = pd.factorize(hashes)
-    cell, count = np.unique(text * len(keys) + feature, return_counts=True)
-    text, feature = np.divmod(cell, max(len(keys), 1))
-    return keys, text, feature, count, n_words[text]
-
-
-def feature_slopes(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
-    """For batches of `text`, `label` and `weight`, partial sums for every feature: its numbers of `toxic` and `clean`
-    texts, and the slopes of the model's loss along its two weights."""
-    index = pd.Index(model.keys)
-    weights = np.vstack([model.weights.reshape(-1, 2), [0, 0]])
+def count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For batches of `text` and `label`, partial counts `(key, toxic, clean)` of the texts with each feature."""
     for batch in batches:
+        labels = batch["label"].to_numpy()
         for rows, steps in groupby(words_in_steps(batch["text"]), lambda step: step[0]):
-            label, weight = (batch[name][rows].to_numpy() for name in ("label", "weight"))
-            keys, text, feature, count, n_words = _feature_counts((words for _, words in steps), len(label))
-            inputs, own = _inputs(count, n_words), weights[index.get_indexer(keys)].T
-            terms = own[0][feature] * inputs[0] + own[1][feature] * inputs[1]
-            error = (weight * (sigmoid(model.intercept + np.bincount(text, terms, len(label))) - label))[text]
-            addends = {"toxic": label[text], "clean": 1 - label[text]}
-            addends |= {"by_count": error * inputs[0], "by_density": error * inputs[1]}
-            sums = {name: np.bincount(feature, values, len(keys)).astype(float) for name, values in addends.items()}
-            yield pa.record_batch({"key": keys} | sums)
+            # Only a single long text takes several steps, and it counts once for a feature.
+            counted = np.empty(0, np.int64)
+            for _, words in steps:
+                word, hashes = _word_features(words)
+                is_new = ~np.isin(hashes, counted)
+                feature, keys = pd.factorize(hashes[is_new])
+                text, feature = _occurrences(words, word[is_new], feature)
+                text, feature = np.divmod(pd.unique(text * len(keys) + feature), max(len(keys), 1))
+                is_toxic, counted = labels[rows][text] == 1, np.append(counted, keys)
+                toxic, clean = (np.bincount(feature[side], minlength=len(keys)) for side in (is_toxic, ~is_toxic))
+                yield pa.record_batch({"key": keys, "toxic": toxic, "clean": clean})
 
 
 def sparse_rows(texts: pa.Array, index: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,7 +77,8 @@ def sparse_rows(texts: pa.Array, index: pd.Index) -> tuple[np.ndarray, np.ndarra
         cells.append((rows.start + text) * width + feature)
     cell, count = np.unique(np.concatenate(cells), return_counts=True)
     row, feature = np.divmod(cell, width)
-    columns, values = np.stack((2 * feature, 2 * feature + 1), 1), np.stack(_inputs(count, n_words[row]), 1)
+    density = count * _EXTRA_WORDS / (n_words[row] + _EXTRA_WORDS)
+    columns, values = np.stack((2 * feature, 2 * feature + 1), 1), np.stack((np.log1p(count), np.sqrt(density)), 1)
     return np.repeat(row, 2), columns.ravel(), values.ravel()
 
 
@@ -141,6 +125,18 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
+def loss_slopes(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    """For batches of `text`, `label` and `weight`, one row with the slope of their loss along every weight."""
+    index, slopes = pd.Index(model.keys), np.zeros(len(model.weights))
+    for batch in batches:
+        for some in (batch[rows] for rows in parts(byte_sizes(batch["text"]), _BYTES_PER_SUM)):
+            row, column, value = sparse_rows(some["text"], index)
+            margins = model.intercept + np.bincount(row, model.weights[column] * value, len(some))
+            errors = some["weight"].to_numpy() * (sigmoid(margins) - some["label"].to_numpy())
+            slopes += np.bincount(column, errors[row] * value, len(slopes))
+    yield pa.record_batch({"slopes": pa.ListArray.from_arrays([0, len(slopes)], slopes.astype(np.float32))})
+
+
 def score_texts(batches: Iterator[pa.Array], model: ToxicityModel) -> Iterator[pa.Array]:
     index = pd.Index(model.keys)
     for texts in batches:

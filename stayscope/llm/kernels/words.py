@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from stayscope.llm.kernels.arrays import byte_sizes, offsets_of, parts, ranges
 
-_BYTES_PER_STEP = 1 << 20
+_BYTES_PER_STEP = 1 << 19
 _SPACE = 32
 # The base of the polynomial hash. It is odd, so it has an inverse modulo 2 ** 64.
 _BASE = 0x9E3779B97F4A7C15

@@ -25,7 +25,8 @@ from stayscope.llm.frames import in_small_batches, where_once, with_fields
 from stayscope.llm.kernels.toxicity import (
     ToxicityModel,
     as_lists,
-    feature_slopes,
+    count_by_label,
+    loss_slopes,
     score_texts,
     sparse_rows,
     swap_differences,
@@ -54,6 +55,8 @@ IDENTITY_TERMS = (
 )
 _SENTENCE_END = r"[.!?]\s|\n"
 _SPARSE_ROW = "columns array<int>, values array<float>"
+# The sample is bounded, so this many tasks are enough. Each sends one slope per weight.
+_SUMMING_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -103,12 +106,11 @@ def _sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFrame
     return stage(sample, "toxicity-sample")
 
 
-def _joining_features(sample: DataFrame, model: ToxicityModel, settings: ToxicitySettings) -> np.ndarray:
-    """The keys of features outside the model that would lower its objective, by their likelihood ratio."""
+def _candidates(sample: DataFrame) -> np.ndarray:
+    """The keys of all features that toxic texts hold more often than clean ones, by falling likelihood ratio."""
     n_toxic, n_all = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    names = ("toxic", "clean", "by_count", "by_density")
-    sums = sample.mapInArrow(partial(feature_slopes, model=model), f"key long, {' double, '.join(names)} double")
-    totals = sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in names))
+    counts = sample.mapInArrow(count_by_label, "key long, toxic long, clean long")
+    counts = counts.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     expected = (toxic + clean) * (n_toxic / max(n_all, 1))
 
@@ -116,25 +118,35 @@ def _joining_features(sample: DataFrame, model: ToxicityModel, settings: Toxicit
         return F.coalesce(seen * F.log(F.try_divide(seen, due)), F.lit(0.0))
 
     strength = surprise(toxic, expected) + surprise(clean, toxic + clean - expected)
-    helpful = totals.where((toxic >= 2) & (toxic > expected) & (F.least("by_count", "by_density") < -settings.l1))
-    outside = helpful.join(sample.sparkSession.createDataFrame(pa.table({"key": model.keys})), "key", "left_anti")
-    return outside.orderBy(strength.desc(), "key").limit(settings.features_per_round).toArrow()["key"].to_numpy()
+    telling = counts.where((toxic >= 2) & (toxic > expected)).select("key", strength.alias("strength"))
+    return telling.toArrow().sort_by([("strength", "descending"), ("key", "ascending")])["key"].to_numpy()
 
 
-def _swap_differences(sample: DataFrame, keys: np.ndarray, settings: ToxicitySettings) -> pa.Table:
-    sentences = (
+def _helpful(sample: DataFrame, model: ToxicityModel, candidates: np.ndarray, l1: float) -> np.ndarray:
+    """The candidates outside the model that would lower its objective, in their order."""
+    outside = candidates[~np.isin(candidates, model.keys)]
+    add_up = partial(loss_slopes, model=_widened(model, outside))
+    sums = sample.coalesce(_SUMMING_TASKS).mapInArrow(add_up, "slopes array<float>").toArrow()["slopes"]
+    slopes = sum((task.values.to_numpy()[len(model.weights) :] for task in sums), np.zeros(2 * len(outside)))
+    return outside[slopes.reshape(-1, 2).min(axis=1) < -l1]
+
+
+def _widened(model: ToxicityModel, keys: np.ndarray) -> ToxicityModel:
+    return ToxicityModel(np.append(model.keys, keys), np.pad(model.weights, (0, 2 * len(keys))), model.intercept)
+
+
+def _identity_sentences(sample: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    return materialize(
         sample.select(F.explode(F.split("text", _SENTENCE_END)).alias("sentence"))
         .where(F.col("sentence").rlike(term_pattern(settings.identity_terms)))
         .orderBy(F.xxhash64("sentence"))
         .limit(settings.max_sentences)
     )
-    differ = partial(swap_differences, keys=keys, groups=settings.identity_terms, neutral=settings.neutral_term)
-    return sentences.mapInArrow(differ, _SPARSE_ROW).toArrow()
 
 
-def _refit(sample: DataFrame, model: ToxicityModel, joining: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
-    """The best model on the features of `model` and the joining ones. Only their columns are collected."""
-    keys = np.append(model.keys, joining)
+def _refit(sample: DataFrame, sentences: DataFrame, start: ToxicityModel, settings: ToxicitySettings) -> ToxicityModel:
+    """The best model on the features of `start`. Only their columns are collected."""
+    keys = start.keys
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = pd.Index(keys)
@@ -143,9 +155,9 @@ def _refit(sample: DataFrame, model: ToxicityModel, joining: np.ndarray, setting
             yield pa.record_batch(inputs | {name: batch[name] for name in ("label", "weight")})
 
     examples = sample.mapInArrow(featurize, f"{_SPARSE_ROW}, label int, weight double").toArrow()
-    start = ToxicityModel(keys, np.pad(model.weights, (0, 2 * len(joining))), model.intercept)
+    differ = partial(swap_differences, keys=keys, groups=settings.identity_terms, neutral=settings.neutral_term)
     limits = (settings.l1, settings.l2, settings.pairing, settings.tolerance, settings.max_sweeps)
-    return fit_paired_logistic(examples, _swap_differences(sample, keys, settings), start, *limits)
+    return fit_paired_logistic(examples, sentences.mapInArrow(differ, _SPARSE_ROW).toArrow(), start, *limits)
 
 
 def fit_toxicity_model(
@@ -156,12 +168,14 @@ def fit_toxicity_model(
     Other labels, and labels without a document, are ignored. Copies of a text count once, as toxic if any of
     them is. Without any label, every text scores 0.5.
     """
-    sample, no_keys = _sample(in_small_batches(docs), labels, settings.max_per_class), np.empty(0, np.int64)
-    model = _refit(sample.withColumn("text", F.lit("")), ToxicityModel(no_keys, np.empty(0), 0.0), no_keys, settings)
+    sample = _sample(in_small_batches(docs), labels, settings.max_per_class)
+    candidates, no_features = _candidates(sample), ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
+    sentences = _identity_sentences(sample, settings)
+    model = _refit(sample.withColumn("text", F.lit("")), sentences, no_features, settings)
     for _ in range(settings.max_rounds):
-        if not len(joining := _joining_features(sample, model, settings)):
+        if not len(joining := _helpful(sample, model, candidates, settings.l1)):
             break
-        model = _refit(sample, model, joining, settings)
+        model = _refit(sample, sentences, _widened(model, joining[: settings.features_per_round]), settings)
     else:
         model = replace(model, converged=False)
     discard(sample)
