@@ -91,7 +91,7 @@ def plain_findings(model, text: str) -> list[tuple]:
         unknown, *likelihoods = (1 / (1 + math.exp(-sum(logits))) for logits in zip(*rows))
         for (name, family), probability in zip(model.families.items(), likelihoods):
             if probability >= 0.5 and unknown < max(likelihoods):
-                wanted = [(word_pairs(words_in(text)), text in family.tags) for text in (*family.templates, *family.tags)]
+                wanted = [(word_pairs(words_in(own)), own in family.tags) for own in family.templates + family.tags]
                 similarity = max(len(pairs & own) / max(len(own), is_tag * (len(words) - 1)) for own, is_tag in wanted)
                 findings.append((number, name, probability, similarity))
     return findings

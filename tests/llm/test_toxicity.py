@@ -92,7 +92,8 @@ def test_without_labels_every_text_scores_a_half(spark, biased):
 
 def plain_inputs(text: str) -> dict:
     words = re.findall("[a-z]+", text)
-    counts = Counter(key for word in words for key in (word + " ", *(word[:n] for n in range(3, min(len(word), 8) + 1))))
+    counts = Counter(word[:n] for word in words for n in range(3, min(len(word), 8) + 1))
+    counts.update(f"{word} " for word in words)
     return {key: (np.log1p(count), np.sqrt(count * 100 / (len(words) + 100))) for key, count in counts.items()}
 
 
