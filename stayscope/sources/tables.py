@@ -106,13 +106,13 @@ def read_traffic_days(spark: SparkSession, source: str, first: date, last: date)
     return rows.where(served).selectExpr(*TRAFFIC_LOG.columns)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Share out a plain scan that has fewer splits than there are cores, ahead of costly work on each row.
 
-    A large table has enough splits and is left alone.
+    A large table has enough splits and is left alone. A stream is judged by `like`, a scan of what its batch holds.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if (like or scan).rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def replace_table(rows: DataFrame, target: str, file_format: str = "parquet", options: Options | None = None) -> None:

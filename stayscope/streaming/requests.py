@@ -19,7 +19,7 @@ from stayscope.operators.scoring import score
 from stayscope.operators.traffic import sample_log
 from stayscope.sources.daily_log import DailyLog
 from stayscope.sources.models import load_model
-from stayscope.sources.storage import cached, require_path
+from stayscope.sources.storage import cached, is_file, require_path
 from stayscope.sources.tables import PREDICT_REQUESTS, spread
 from stayscope.sources.text_files import number_lines, stream_lines
 from stayscope.spec import CHURN
@@ -49,6 +49,8 @@ def score_stream(spark: SparkSession, requests: str, model: str, output: str, pa
 
     stream = PREDICT_REQUESTS.stream(spark, requests, pace.files_per_batch)
     arrived = stream.select("request_id", utc_day("received_at").alias("day"), "body")
+    if is_file(spark, requests):
+        arrived = spread(arrived, like=spark.read.schema(PREDICT_REQUESTS.schema).parquet(requests))
     answers = predict_requests(check_requests(arrived), loaded).select("request_id", "day", *ANSWER_COLUMNS)
     return start_without_copies(answers, "request_id", write_batch, output, pace)
 

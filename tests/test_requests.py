@@ -220,8 +220,9 @@ def too_deep(body: str) -> str:
 def test_oversized_bodies_get_the_same_fields_as_ordinary_ones(spark):
     def both_ways(bodies, fields) -> list[list[dict]]:
         objects = [body for body in bodies if body and body.startswith('{"')]
-        tables = (list(enumerate(texts)) for texts in (objects, map(too_deep, objects)))
-        return [rows_of(fields(local_table(spark, rows, "request_id int, body string")).drop("body")) for rows in tables]
+        numbered = (list(enumerate(texts)) for texts in (objects, map(too_deep, objects)))
+        tables = (local_table(spark, rows, "request_id int, body string") for rows in numbered)
+        return [rows_of(fields(table).drop("body")) for table in tables]
 
     def answers(table):
         return predict_requests(check_requests(table), MODEL).drop("vectors")

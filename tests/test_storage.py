@@ -6,7 +6,16 @@ import pytest
 
 from stayscope import cli
 from stayscope.functions.sampling import in_sample
-from stayscope.sources.storage import MARK_SUCCESS, local_table, new_folder, shared_folder
+from stayscope.sources.storage import (
+    MARK_SUCCESS,
+    discard,
+    local_table,
+    matching_names,
+    new_folder,
+    session_settings,
+    shared_folder,
+    stage,
+)
 from stayscope.sources.tables import CHURN_MODELS, LOAD_RESPONSES, PREDICT_REQUESTS, read_table
 from stayscope.sources.versioned import VersionedTable
 from tests.odd_tables import HEADER, csv_line, customers, instance, request
@@ -93,3 +102,20 @@ def test_every_job_takes_its_locations_from_the_command_line(capsys):
         with pytest.raises(SystemExit):
             cli.build_parser().parse_args([job.__name__.replace("_", "-")])
         assert "the following arguments are required" in capsys.readouterr().err
+
+
+def test_only_staged_rows_can_be_discarded(spark):
+    staged = stage(spark.range(3), "discarded")
+    with pytest.raises(KeyError):
+        discard(staged.select("id"))
+    assert staged.count() == 3
+    discard(staged)
+    assert not matching_names(spark, f"{shared_folder(spark)}/discarded-*")
+
+
+def test_settings_are_put_back_after_a_failure(spark):
+    changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.openCostInBytes": "1"}
+    with pytest.raises(ZeroDivisionError), session_settings(spark, changed):
+        assert {key: spark.conf.get(key) for key in changed} == changed
+        raise ZeroDivisionError
+    assert [spark.conf.get(key, None) for key in changed] == ["8", None]
