@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.operators.service_levels import Limits
-from stayscope.plans import backfill, gated_releases, history, ingest, monitoring, release, serving, training
+from stayscope.plans import (
+    backfill,
+    gated_releases,
+    history,
+    ingest,
+    monitoring,
+    release,
+    retraining,
+    serving,
+    training,
+)
 from stayscope.session import get_session
 from stayscope.sources.tables import Options
 from stayscope.streaming import exports, flips, learning, requests, responses, traffic
@@ -21,6 +31,7 @@ from stayscope.streaming.runner import Pace
 JOBS: tuple[Callable, ...] = (
     release.release,
     gated_releases.release_each_export,
+    retraining.retrain_on_drift,
     ingest.load_feature_table,
     ingest.load_uniform_csv,
     ingest.quarantine_bad_lines,

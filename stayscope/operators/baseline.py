@@ -193,3 +193,22 @@ def histograms_by_group(table: DataFrame, group: str, spec: FeatureSpec = CHURN)
         )
         .drop("place", "ordinal")
     )
+
+
+def bins_on_each_scale(
+    rows: DataFrame, by: Sequence[str], histograms: DataFrame, group: str, spec: FeatureSpec = CHURN
+) -> DataFrame:
+    """`n_rows` per `by`, feature and bin, on the scale of every `group` of some stored `histograms_by_group`.
+
+    Baselines often agree on a feature's range, so the rows are binned once per distinct range, not once per baseline.
+    """
+    scale = ["feature", "lo", "hi"]
+    scales = histograms.select(group, *scale).distinct()
+    distinct = materialize(scales.select(scale).distinct())
+    values = melt(rows, by, spec.names).withColumn("feature", at_ordinal(spec.names))
+    binned = (
+        lookup_join(values, distinct, "feature", is_small(distinct))
+        .groupBy(*by, *scale, _bin_between(F.col("lo"), F.col("hi"), spec).alias("bin"))
+        .agg(F.count("*").alias("n_rows"))
+    )
+    return binned.join(scales, scale).select(group, *by, "feature", bin_label(F.col("bin")).alias("bin"), "n_rows")

@@ -17,7 +17,7 @@ from stayscope.functions.clock import utc_day
 from stayscope.functions.features import is_complete
 from stayscope.functions.scoring import probability_bin
 from stayscope.model import Model
-from stayscope.operators.baseline import ABOVE, BELOW, MISSING, Baseline, importances
+from stayscope.operators.baseline import ABOVE, BELOW, MISSING, Baseline, bins_on_each_scale, importances
 from stayscope.operators.ordering import with_streak
 from stayscope.operators.scoring import score
 from stayscope.sources.storage import materialize
@@ -72,6 +72,15 @@ def feature_skew(summaries: DataFrame, baseline: Baseline, by: Sequence[str] = (
     return _distance_from(summaries, baseline.require_values().summaries, by, baseline.spec)
 
 
+def skew_from_each(
+    rows: DataFrame, histograms: DataFrame, group: str, by: Sequence[str] = ("day",), spec: FeatureSpec = CHURN
+) -> DataFrame:
+    """The `feature_skew` of raw rows from every `group` of some stored `histograms_by_group`, in one scan of them."""
+    bins = materialize(bins_on_each_scale(rows, by, histograms, group, spec))
+    repeated = _for_each_histogram(bins, [group, *by], histograms, [group, "feature"])
+    return compare_histograms(bins, repeated, [group, *by], spec).drop("n_other")
+
+
 def complements(summaries: DataFrame, within: Sequence[str], part: str) -> DataFrame:
     """For each `part` of a group, the histograms of the rest of the group: the whole less the part."""
     by = [*within, part]

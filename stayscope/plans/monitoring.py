@@ -13,7 +13,7 @@ from stayscope.operators.drift import drift_alerts, drift_metrics
 from stayscope.operators.traffic import drop_copies, sample_log, with_day
 from stayscope.sources.baselines import load_baseline, save_histograms, save_profile, summary_table
 from stayscope.sources.models import load_model
-from stayscope.sources.storage import column_names, exists, local_table, materialize, require_path
+from stayscope.sources.storage import column_names, exists, materialize, require_path
 from stayscope.sources.tables import (
     ALERT_THRESHOLDS,
     CHURN_MODELS,
@@ -150,9 +150,7 @@ def deployment_results(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_alerts(metrics: DataFrame, thresholds: str | None, min_rows: int) -> DataFrame:
-    spark = metrics.sparkSession
-    no_limits = local_table(spark, [], ALERT_THRESHOLDS.schema)
-    limits = ALERT_THRESHOLDS.read(spark, thresholds) if thresholds else no_limits
+    limits = ALERT_THRESHOLDS.read_or_empty(metrics.sparkSession, thresholds)
     return materialize(drift_alerts(metrics, limits, min_rows))
 
 

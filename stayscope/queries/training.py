@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from stayscope.operators import split
 from stayscope.operators.feature_table import assemble_features, table_summary
 from stayscope.operators.fitting import cross_validate
-from stayscope.plans import history, training
+from stayscope.plans import history, retraining, training
 from stayscope.plans.gated_releases import release_each_export
 from stayscope.plans.release import release
 from stayscope.queries.inputs import paths_in
 from stayscope.sources.models import COEFFICIENTS_SCHEMA
 from stayscope.sources.storage import new_folder
 from stayscope.sources.tables import (
+    ALERT_THRESHOLDS,
     CHURN_MODELS,
     CUSTOMER_FEATURES,
     EXPORT_FILES,
@@ -99,6 +100,12 @@ def gated_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_each_export(spark, data_dir, workspace, "churn-prediction", "orc", None, models, deployments)
 
 
+def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's skew alerts and what came of them; for a day that retrained, every usable customer's new score."""
+    traffic, table, models, limits = paths_in(data_dir, TRAFFIC_LOG, CUSTOMER_FEATURES, CHURN_MODELS, ALERT_THRESHOLDS)
+    return retraining.retrain_on_drift(spark, traffic, data_dir, table, models, new_folder(spark, "retraining"), limits)
+
+
 def label_served_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served instance with the churn label known then and the next one reported, and whether it trains."""
     target = new_folder(spark, "retraining_table")

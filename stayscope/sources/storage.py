@@ -111,13 +111,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Like `materialize`, for bulky rows of which most uses need only a few columns.
+def stage(
+    rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None, partitions: Sequence[str] | None = None
+) -> DataFrame:
+    """Like `materialize`, for bulky rows of which most uses need only a few columns, or a few `partitions`.
 
     They go to a new Parquet folder, which is removed by `discard` or when the application ends.
     """
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, purpose)
-    rows.write.options(**(options or {})).parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder, partitionBy=partitions)
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
     staged = spark.read.schema(rows.schema).parquet(folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.clock import day_start
 from stayscope.functions.literals import sql_name
-from stayscope.sources.storage import MARK_SUCCESS, column_names, is_file, require_path
+from stayscope.sources.storage import MARK_SUCCESS, column_names, is_file, local_table, require_path
 from stayscope.sources.versioned import newest_snapshot
 from stayscope.spec import CHURN, FeatureSpec
 
@@ -41,6 +41,10 @@ class Table:
         """Read the table from any source that `read_table` takes, failing if a column is missing."""
         return require_columns(read_table(spark, source, self.name), self.columns).selectExpr(*self.columns)
 
+    def read_or_empty(self, spark: SparkSession, source: str | None) -> DataFrame:
+        """Like `read`, for a table that a job can do without."""
+        return self.read(spark, source) if source else local_table(spark, [], self.schema)
+
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the files that arrive in a folder as a stream; a single file is a stream of one batch."""
         reader = spark.readStream.schema(self.schema)
