@@ -8,6 +8,9 @@ from stayscope.functions.literals import sql_literal
 # Up to this many keys are named to a scan, which then reads only the pages that can hold them.
 MAX_POINT_LOOKUPS = 500
 
+# The most Misra-Gries summaries that meet in the task that merges them.
+MAX_SUMMARIES = 2_048
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, small: bool, how: str = "inner", where: Column | None = None
@@ -27,6 +30,16 @@ def may_match(keys: DataFrame, key: str) -> Column:
     return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
 
 
+def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
+    """At most 1 / `share` values of `key`, among them all but null that have over that share of the rows.
+
+    `freqItems` keeps a Misra-Gries summary per task. On a large table a task runs through many splits with one
+    summary, so the merge does not grow with the table.
+    """
+    summary = rows.select(key).dropna().coalesce(MAX_SUMMARIES).freqItems([key], share)
+    return summary.select(F.explode(summary.columns[0]).alias(key))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -40,7 +53,7 @@ def salted_join(
     A first pass over the key column finds every key with at least `hot_share` of the rows; it returns at
     most 1 / `hot_share` keys. Their rows are dealt over all tasks, and their `lookup` rows go to each.
     """
-    hot_keys = facts.select(key).dropna().freqItems([key], hot_share).first()[0]
+    hot_keys = [value for (value,) in frequent_keys(facts, key, hot_share).collect()]
     # Null keys match nothing, but an outer join keeps them, so they are dealt out as well.
     is_hot = F.expr(f"{key} IS NULL OR {key} IN ({', '.join(map(sql_literal, hot_keys)) or 'null'})")
     n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
