@@ -1,12 +1,13 @@
 import random
 import re
-from collections import Counter
+import unicodedata
+from collections import Counter, defaultdict
 
 from stayscope.llm import queries, queries_sql
 from stayscope.llm.line_frequency import LineLimits, remove_frequent_lines
 from stayscope.llm.text_measures import measure_texts
 from tests.helpers import assert_matches_sql, rows_of
-from tests.llm.corpus import ODD_ROWS, assert_passed_through, documents, prose
+from tests.llm.corpus import ODD_ROWS, assert_passed_through, documents, prose, stored_documents
 
 
 def plain_measures(text: str) -> tuple:
@@ -24,6 +25,38 @@ def test_the_query_matches_its_sql(spark, generated_data):
     assert_matches_sql(queries.quality_verdicts(spark, generated_data), generated_data, queries_sql.QUALITY_VERDICTS)
 
 
+def plain_verdicts(docs: list[dict], limits: LineLimits = LineLimits()) -> dict[int, tuple]:
+    def keyed_lines(doc: dict) -> list[tuple]:
+        lines = [line for line in (doc["text"] or "").split("\n") if any(map(str.isalpha, line))]
+        letters = ("".join(char for char in line if unicodedata.category(char)[0] in "LM") for line in lines)
+        return [((doc["source"], key.lower()), len(line)) for key, line in zip(letters, lines)]
+
+    lines = {doc["doc_id"]: keyed_lines(doc) for doc in docs}
+    on_host, with_line = defaultdict(set), defaultdict(set)
+    for doc in docs:
+        for key, _ in lines[doc["doc_id"]]:
+            on_host[doc["source"]].add(doc["text"])
+            with_line[key].add(doc["text"])
+
+    def is_frequent(key: tuple) -> bool:
+        n = len(with_line[key])
+        return n > limits.max_documents or (n >= limits.min_documents and n > limits.max_share * len(on_host[key[0]]))
+
+    verdicts = {}
+    for doc in docs:
+        text, removed = doc["text"] or "", [size for key, size in lines[doc["doc_id"]] if is_frequent(key)]
+        depleted = removed and len(text) - sum(removed) < max(limits.min_chars, limits.min_kept_share * len(text))
+        verdicts[doc["doc_id"]] = len(removed), sum(removed), not depleted and not plain_measures(text)[-1]
+    return verdicts
+
+
+def test_removed_lines_and_verdicts_equal_a_plain_count(spark, generated_data):
+    judged = rows_of(queries.quality_verdicts(spark, generated_data))
+    found = {row["doc_id"]: (row["n_removed_lines"], row["removed_chars"], row["kept"]) for row in judged}
+    assert found == plain_verdicts(stored_documents(generated_data))
+    assert any(n_removed for n_removed, _, _ in found.values())
+
+
 def test_measures_equal_a_plain_count(spark):
     rng = random.Random(0)
     pieces = ["a", "b", "ab", "😀", "#", "<|", "\xa0", " ", " ", " ", "\n", "\r\n", "\x0b"]
