@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.llm.frames import look_up
-from stayscope.sources.storage import stage
+from stayscope.operators.joins import lookup_join
+from stayscope.sources.storage import discard, is_small, stage
 
 
 def _downhill(links: DataFrame) -> DataFrame:
@@ -18,16 +18,20 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A node's parent is its smallest neighbour below it. In each round the link to the parent is moved on to the
     grandparent, and every other link is replaced by one between the parents of its ends. That keeps the
-    components, never adds a link and halves long chains, until only stars are left. Each round is stored.
+    components, never adds a link and halves long chains, until only stars are left. Each round is stored, and
+    removed once the next one is.
     """
-    edges = _downhill(links.withColumn("moved", F.lit(True)))
+    edges, spent = _downhill(links.withColumn("moved", F.lit(True))), ()
     while True:
         edges = stage(edges.groupBy("node", "lower").agg(F.max("moved").alias("moved")), "links")
+        discard(*spent)
         if edges.where("moved").isEmpty():
             return edges.select("node", F.col("lower").alias("root"))
-        parents = edges.groupBy("node").agg(F.min("lower").alias("parent"))
+        parents = stage(edges.groupBy("node").agg(F.min("lower").alias("parent")), "parents")
+        spent = edges, parents
         # Many links end in the centre of a large star, so that end is the one with hot keys.
-        ends = look_up(edges, parents.toDF("lower", "beyond"), "lower", "left").join(parents, "node")
+        lower_ends = lookup_join(edges, parents.toDF("lower", "beyond"), "lower", is_small(parents), "left")
+        ends = lower_ends.join(parents, "node")
         to_parent = F.col("lower") == F.col("parent")
         edges = _downhill(
             ends.select(
