@@ -6,15 +6,17 @@ id exactly one stays.
 
 A Misra-Gries summary names every digest that may hold more than `heavy_share` of the rows. A second pass
 counts these candidates exactly and finds their winners, which are broadcast, so that their copies are
-decided where they are read. All other digests are shuffled, and none of them has more than that share.
+decided where they are read. All other digests are counted by an ordinary shuffle, in which no task holds a
+group's rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.llm.expressions import lower_ascii, text_or_empty
-from stayscope.llm.frames import first_of_each, unused_name
-from stayscope.sources.storage import materialize, stage
+from stayscope.llm.removal import keep_winners
+from stayscope.operators.joins import frequent_keys
+from stayscope.sources.storage import discard, materialize, stage
 
 HEAVY_SHARE = 0.001
 
@@ -29,16 +31,14 @@ def _stored_digests(docs: DataFrame) -> DataFrame:
     return stage(docs.select(text_digest().alias("digest"), row.alias("row")), "digests")
 
 
+def _groups(digests: DataFrame) -> DataFrame:
+    return digests.groupBy("digest").agg(F.count("*").alias("size"), F.max("row").alias("winner"))
+
+
 def _heavy_groups(digests: DataFrame, heavy_share: float) -> DataFrame:
     """`digest`, `size` and `winner` of each group above the share: fewer than `1 / heavy_share` rows."""
-    # `freqItems` is Spark's Misra-Gries summary, with `1 / heavy_share` counters in each task.
-    summary = digests.freqItems(["digest"], heavy_share)
-    candidates = materialize(summary.select(F.explode("digest_freqItems").alias("digest")))
-    groups = (
-        digests.join(F.broadcast(candidates), "digest", "left_semi")
-        .groupBy("digest")
-        .agg(F.count("*").alias("size"), F.max("row").alias("winner"))
-    )
+    candidates = materialize(frequent_keys(digests, "digest", heavy_share))
+    groups = _groups(digests.join(F.broadcast(candidates), "digest", "left_semi"))
     return materialize(groups.where(F.col("size") > max(1.0, heavy_share * digests.count())))
 
 
@@ -49,9 +49,11 @@ def mark_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """
     digests = _stored_digests(docs)
     heavy = F.broadcast(_heavy_groups(digests, heavy_share))
-    group = Window.partitionBy("digest")
-    shuffled = digests.join(heavy, "digest", "left_anti").withColumns(
-        {"size": F.count("*").over(group), "winner": F.max("row").over(group)}
+    light = digests.join(heavy, "digest", "left_anti")
+    # Both sides of the join are plain scans: rows stream past their group, and Spark can split a crowded partition.
+    copied = stage(_groups(light).where(F.col("size") > 1), "copy-groups")
+    shuffled = light.join(copied, "digest", "left").withColumns(
+        {"size": F.coalesce("size", F.lit(1)), "winner": F.coalesce("winner", "row")}
     )
     decided = digests.join(heavy, "digest").unionByName(shuffled)
     return decided.select(
@@ -64,14 +66,13 @@ def mark_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
-    """The rows that stay, with all their columns. Copies in heavy groups are dropped before the shuffle."""
-    digest, winner = unused_name(docs, "digest"), unused_name(docs, "winner")
-    heavy = _heavy_groups(_stored_digests(docs), heavy_share)
-    winners = heavy.select(F.col("digest").alias(digest), F.col("winner").alias(winner))
-    undecided = (
-        docs.withColumn(digest, text_digest())
-        .join(F.broadcast(winners), digest, "left")
-        .where(F.col(winner).isNull() | F.col("doc_id").eqNullSafe(F.col(winner).doc_id))
-        .drop(winner)
-    )
-    return first_of_each(undecided, digest, F.desc_nulls_last("doc_id"), F.asc("text")).drop(digest)
+    """The rows that stay, with all their columns. Copies are dropped where they are read; see `keep_winners`."""
+
+    def key(digest: Column) -> Column:
+        return F.struct("doc_id", digest.alias("digest"))
+
+    marked = mark_copies(docs, heavy_share)
+    verdicts = stage(marked.select("doc_id", key(F.col("text_sha256")).alias("key"), "kept"), "verdicts")
+    staying = keep_winners(docs, key(text_digest()), verdicts)
+    discard(verdicts)
+    return staying

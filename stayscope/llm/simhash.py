@@ -21,10 +21,11 @@ from pyspark.sql.types import StructType
 
 from stayscope.llm.components import connected_components
 from stayscope.llm.expressions import text_or_empty
-from stayscope.llm.frames import first_of_each, in_small_batches, look_up, unused_name
+from stayscope.llm.frames import in_small_batches, look_up
 from stayscope.llm.kernels.hamming import majority_bits, spanning_links
 from stayscope.llm.kernels.shingles import shingle_hashes
-from stayscope.sources.storage import stage
+from stayscope.llm.removal import keep_winners
+from stayscope.sources.storage import discard, stage
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -143,9 +144,11 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """Exactly one row of each group, that with the smallest `doc_id`, with all its columns."""
-    key = unused_name(docs, "key")
     grouped = _grouped(docs, shingle_words, max_distance, tile_side)
-    staying = grouped.where(F.col("row") == F.col("first")).select(F.col("row").alias(key))
-    # With exactly the stored key's type, the join reuses the shuffle that drops repeated rows.
-    keyed = docs.withColumn(key, _row_key().cast(staying.schema[key].dataType))
-    return first_of_each(keyed, key, F.asc("doc_id")).join(staying, key, "left_semi").drop(key)
+    # A row that is repeated shares its key with its copies, so it gets a verdict to go beside that to stay.
+    counted = grouped.groupBy("row", (F.col("row") == F.col("first")).alias("is_first")).count()
+    kept = F.explode(F.expr("if(is_first AND count > 1, array(true, false), array(is_first))")).alias("kept")
+    verdicts = stage(counted.select("row.doc_id", F.col("row").alias("key"), kept), "verdicts")
+    staying = keep_winners(docs, _row_key(), verdicts)
+    discard(verdicts)
+    return staying
