@@ -22,8 +22,8 @@ from stayscope.sources.tables import (
     feature_table_scan,
     read_traffic_days,
     read_written,
+    replace_days,
     replace_partitions,
-    replace_table,
 )
 from stayscope.sources.versioned import VersionedTable
 from stayscope.spec import CHURN, FeatureSpec
@@ -67,9 +67,9 @@ def monitor_drift(
     `baseline` is a feature table or a saved baseline. With `day`, only that day is judged, and only it and
     the day before are read.
 
-    `<output>/metrics` is replaced day by day, and `<output>/alerts` always holds those of its rows that alert.
-    A day that has not ended is `provisional` in both. `<output>/notifications` is only added to: it gets each
-    alert of a finished day once, so whatever delivers alerts can follow it.
+    `<output>/metrics` and `<output>/alerts`, which holds the rows that alert, are organised by day, and only the
+    judged days are replaced. A day that has not ended is `provisional` in both. `<output>/notifications` is only
+    added to: it gets each alert of a finished day once, so whatever delivers alerts can follow it.
     """
     loaded = load_model(spark, model)
     expected = load_baseline(spark, baseline).require_values().stored()
@@ -162,12 +162,11 @@ def _notify_once(alerts: DataFrame, keys: list[str], output: str) -> None:
 
 
 def _judge(metrics: DataFrame, output: str, thresholds: str | None, min_rows: int, open_day: date) -> DataFrame:
-    spark, judged = metrics.sparkSession, _with_alerts(metrics, thresholds, min_rows)
+    judged = _with_alerts(metrics, thresholds, min_rows)
     marked = judged.withColumn("provisional", F.col("day") >= open_day)
     replace_partitions(marked, f"{output}/metrics")
-    # Taken anew from all stored metrics, the alerts also lose those that a rerun has withdrawn.
-    alerts = read_written(spark, f"{output}/metrics", marked).where("alert").drop("alert")
-    replace_table(alerts.hint("rebalance"), f"{output}/alerts")
+    days = [row.day for row in judged.select("day").distinct().collect()]
+    replace_days(marked.where("alert").drop("alert"), f"{output}/alerts", days)
 
     news = marked.where("alert AND NOT provisional").drop("alert", "provisional")
     _notify_once(news, ["day", "feature", "metric"], output)

@@ -1,7 +1,7 @@
 """The tables that the jobs read, with their schemas, and the plain ways to write one."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.clock import day_start
 from stayscope.functions.literals import sql_name
-from stayscope.sources.storage import MARK_SUCCESS, column_names, is_file, local_table, require_path
+from stayscope.sources.storage import MARK_SUCCESS, column_names, is_file, local_table, matching_names, require_path
 from stayscope.sources.versioned import newest_snapshot
 from stayscope.spec import CHURN, FeatureSpec
 
@@ -140,6 +140,20 @@ def replace_partitions(
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def replace_days(rows: DataFrame, path: str, days: Collection[date]) -> None:
+    """Make `rows` all that a table organised by day holds for `days`. No file of another day is opened.
+
+    A day without rows loses those it had, which `replace_partitions` alone would leave. `rows` is read twice.
+    """
+    replace_partitions(rows, path)
+    stored = set(matching_names(rows.sparkSession, f"{path}/day=*"))
+    filled = {row.day for row in rows.select("day").distinct().collect()}
+    empty = [f"day={day}" for day in sorted(set(days) - filled)]
+    # A table that has never had a row gets one empty file, from which readers take its columns.
+    for folder in stored.intersection(empty) if stored else empty[:1]:
+        replace_table(rows.drop("day").limit(0), f"{path}/{folder}")
+
+
 def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read back a Parquet table written from `like`, with its columns in order even if it is empty."""
     return spark.read.schema(like.schema).parquet(path).selectExpr(*map(sql_name, like.columns))

@@ -20,6 +20,12 @@ from tests.helpers import assert_matches_sql, assert_same_rows, at, rows_of, wri
 from tests.odd_tables import customers, odd_tables, write_odd_tables
 
 
+def day_first(spark, path: str):
+    """A stored table in the order of its columns; Spark lists a partition column last."""
+    table = spark.read.parquet(path)
+    return table.select("day", *table.drop("day").columns)
+
+
 @pytest.fixture
 def monitor(spark, odd_data, tmp_path):
     def run(baseline: str = CUSTOMER_FEATURES.path_in(odd_data), **options):
@@ -36,10 +42,27 @@ def test_daily_runs_and_reruns_replace_metrics_and_repeat_no_alert(spark, odd_da
     monitor(day=date(2025, 3, 4))
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/metrics").select(*one_day.columns), odd_data, DAILY_METRICS)
     alerts = f"SELECT * EXCLUDE (alert) FROM ({DAILY_METRICS}) WHERE alert"
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/alerts").drop("provisional"), odd_data, alerts)
+    assert_matches_sql(day_first(spark, f"{tmp_path}/out/alerts").drop("provisional"), odd_data, alerts)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/notifications"), odd_data, alerts)
 
 
+def test_a_daily_run_withdraws_its_own_alerts_and_touches_no_other_day(spark, odd_data, tmp_path, monitor):
+    day, output = date(2025, 3, 7), tmp_path / "out"
+
+    def files_of_other_days(table: str) -> dict:
+        files = (output / table).glob("day=*/part-*")
+        return {file: file.stat().st_mtime_ns for file in files if file.parent.name != f"day={day}"}
+
+    assert not monitor().where(f"alert AND day = '{day}'").isEmpty()
+    before = files_of_other_days("alerts")
+    for file in files_of_other_days("metrics"):
+        file.write_text("made unreadable for the test")
+    monitor(day=day, min_rows=1000)
+    assert before and files_of_other_days("alerts") == before
+    alerts = f"SELECT * EXCLUDE (alert) FROM ({DAILY_METRICS}) WHERE alert AND day != '{day}'"
+    assert_matches_sql(day_first(spark, f"{output}/alerts").drop("provisional"), odd_data, alerts)
+
+
 def test_alerts_follow_changed_data_and_an_open_day_notifies_nobody(spark, tmp_path):
     table = customers(300)
     data_dir, output = write_odd_tables(tmp_path / "data", customer_features=table), f"{tmp_path}/out"
@@ -54,7 +77,7 @@ def test_alerts_follow_changed_data_and_an_open_day_notifies_nobody(spark, tmp_p
         write_rows(tmp_path / "log" / f"{name}.parquet", TRAFFIC_LOG.schema, rows)
         monitor_stream(spark, f"{tmp_path}/log", *inputs, output, rate=1).awaitTermination()
         judged = monitoring.judge_summaries(spark, f"{output}/summaries", *inputs, output)
-        alerts, notified = (spark.read.parquet(f"{output}/{name}") for name in ("alerts", "notifications"))
+        alerts, notified = (day_first(spark, f"{output}/{name}") for name in ("alerts", "notifications"))
         assert_same_rows(rows_of(alerts.drop("provisional")), rows_of(judged.where("alert").drop("alert")))
         keys = [(row.day.day, row.feature, row.metric) for row in notified.collect()]
         assert len(keys) == len(set(keys))
@@ -72,8 +95,9 @@ def test_a_saved_baseline_stands_in_for_the_feature_table(spark, odd_data, tmp_p
     assert spark.read.parquet(f"{saved}/profile").count() == 13
 
 
-def test_thin_days_can_be_kept_from_alerting(monitor):
+def test_thin_days_can_be_kept_from_alerting(spark, tmp_path, monitor):
     assert monitor(min_rows=1000).where("alert").isEmpty()
+    assert day_first(spark, f"{tmp_path}/out/alerts").isEmpty()
 
 
 def test_a_feature_without_baseline_values_fails_bins_but_not_attributions(spark, tmp_path, monitor):
