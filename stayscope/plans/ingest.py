@@ -1,6 +1,7 @@
 """Jobs that bring raw CSV exports into the feature table."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,15 +43,18 @@ def load_feature_table(
     options: Options | None = None,
     spec: FeatureSpec = CHURN,
     refusals: str | None = None,
+    keep: Sequence[str] = (),
 ) -> LoadReport:
     """Replace the feature table with the rows of all valid exports, in any format and with its options.
 
     Every file with a faulty header is listed, with the headers that it lacks or repeats, in the table `refusals`, by
     default `<target>_refused`. If no file is valid, the job fails and the feature table is left as it was.
+
+    `keep` names columns that say where a row came from, such as `file_id` and `line_no`, to be stored with it.
     """
-    found = read_exports(spark, exports, numbered=False)
+    found = read_exports(spark, exports, numbered="line_no" in keep)
     n_refused = _refuse_invalid_files(found, refusals or f"{target.rstrip('/')}_refused", spec)
-    rows = export_rows(found, spec).selectExpr(*spec.columns)
+    rows = export_rows(found, spec).selectExpr(*keep, *spec.columns)
     return _replace_and_report(rows, target, file_format, options, n_refused)
 
 

@@ -22,6 +22,7 @@ from stayscope.sources.versioned import next_snapshot
 log = logging.getLogger(__name__)
 
 _LOAD_REPORT = "snapshot string, schema string, n_rows bigint, n_refused_files bigint"
+_LINE = ("file_id", "line_no")
 
 
 def release(
@@ -38,7 +39,8 @@ def release(
 
     `workspace` holds the `feature_table`, the registers `churn_models` and `model_deployments`, which start
     as copies of `models` and `deployments`, and `runs/<run_id>` with this run's model, scores and baseline.
-    Each run loads a new snapshot of the feature table and keeps to it, whatever later runs load.
+    Each run loads a new snapshot of the feature table and keeps to it, whatever later runs load. Its rows and the
+    stored scores carry their `file_id` and `line_no`; the split goes by those, so it shuffles no row.
 
     A failed stage stops the run, and so does a fit that has not converged or a model that answers its
     validation rows differently as JSON requests. Started again with the same `run_id`, the run goes on after
@@ -56,7 +58,7 @@ def release(
 
     def load() -> None:
         snapshot = next_snapshot(spark, f"{workspace}/feature_table")
-        report = load_feature_table(spark, exports, snapshot, refusals=f"{run}/refused_files")
+        report = load_feature_table(spark, exports, snapshot, refusals=f"{run}/refused_files", keep=_LINE)
         row = (snapshot.rpartition("/")[2], report.schema, report.n_rows, report.n_refused_files)
         replace_table(local_table(spark, [row], _LOAD_REPORT), f"{run}/load_report")
 
@@ -66,7 +68,7 @@ def release(
     saved_model = cache(lambda: load_model(spark, f"{run}/model"))
 
     def train() -> None:
-        training = train_churn_model(spark, feature_table, f"{run}/model", max_iter=max_iter)
+        training = train_churn_model(spark, feature_table, f"{run}/model", max_iter=max_iter, key=_LINE)
         if not training.converged:
             raise RuntimeError(f"The fit has not converged in {max_iter} iterations; nothing was registered")
         _require_same_answers(training.scored.where("split = 'validation'"), saved_model())
@@ -78,7 +80,7 @@ def release(
     model_id = register_model(spark, saved_model(), workspace, run_id, models)
     deployment_id = record_deployment(spark, model_id, endpoint, workspace, run_id, deployments)
     log.info("Model %d serves %s as deployment %d", model_id, endpoint, deployment_id)
-    return spark.read.parquet(f"{run}/scores").withColumn("model_id", F.lit(model_id).cast("bigint"))
+    return spark.read.parquet(f"{run}/scores").drop(*_LINE).withColumn("model_id", F.lit(model_id).cast("bigint"))
 
 
 def _require_same_answers(scored: DataFrame, model: Model) -> None:

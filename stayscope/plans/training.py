@@ -70,20 +70,22 @@ def train_churn_model(
     spec: FeatureSpec = CHURN,
     file_format: str = "parquet",
     options: Options | None = None,
+    key: Sequence[str] | None = None,
 ) -> Training:
     """Split the feature table by class, fit on the training rows, report accuracy and save the model.
 
-    The table is read in the format and with the options it was loaded with. Fails if it is empty, or if a
-    class or a side of the split has under two rows.
+    The table is read in the format and with the options it was loaded with. The split goes by the unique `key`, by
+    default the table's row key if it has one. Fails if the table is empty, or if a class or a side of the split has
+    under two rows.
     """
-    table = feature_table_scan(spark, feature_table, spec, file_format, options)
+    table = feature_table_scan(spark, feature_table, spec, file_format, options, key)
     counts = training_verdict(table, spec, test_size).first()
     if not counts.n_rows:
         require_rows(table)
     n_set_aside = counts.n_incomplete + counts.n_bad_label
     log.info("Read %d rows and set %d aside as unusable", counts.n_rows, n_set_aside)
 
-    key = [spec.key] if spec.key in table.columns else None
+    key = [name for name in table.columns if name not in spec.columns]
     rows = stratified_split(table.where(is_usable(spec)), spec.label.name, key, test_size, seed)
     fit = fit_logistic(rows.where("split = 'train'"), spec, c, max_iter)
     scored = score(rows, fit.model)

@@ -165,8 +165,10 @@ def feature_table_scan(
     spec: FeatureSpec = CHURN,
     file_format: str = "parquet",
     options: Options | None = None,
+    key: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The features and label of a feature table, after its row key if it has one."""
-    table = require_columns(read_table(spark, source, "feature table", file_format, options), spec.columns)
-    key = [spec.key] if spec.key in table.columns else []
-    return table.selectExpr(*key, *spec.columns)
+    """The features and label of a feature table, after the columns of `key`: by default its row key if it has one."""
+    table = read_table(spark, source, "feature table", file_format, options)
+    if key is None:
+        key = [spec.key] if spec.key in table.columns else []
+    return require_columns(table, [*key, *spec.columns]).selectExpr(*map(sql_name, key), *spec.columns)

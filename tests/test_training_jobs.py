@@ -139,6 +139,25 @@ def test_a_resumed_release_keeps_to_its_own_data(spark, odd_data, tmp_path, monk
     assert read_table(spark, f"{workspace}/feature_table").count() == 77
 
 
+def test_a_release_splits_equal_lines_by_their_place_and_traces_each_score(spark, tmp_path, monkeypatch, small_blocks):
+    lines = customers(60) + customers(1) * 40
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *map(csv_line, lines)]))
+    monkeypatch.setattr("stayscope.operators.split._number_copies", lambda _: pytest.fail("The rows were shuffled"))
+
+    def stored_scores(run_id: str) -> list[dict]:
+        scored = release(spark, f"{tmp_path}/export.csv", f"{tmp_path}/workspace", "north", run_id=run_id)
+        assert scored.columns == [*CHURN.columns, "split", "prediction", "probability_churn", "model_id"]
+        return rows_of(spark.read.parquet(f"{tmp_path}/workspace/runs/{run_id}/scores").orderBy("line_no"))
+
+    first = stored_scores("first")
+    assert [row["line_no"] for row in first] == list(range(2, 102))
+    assert [row["seconds_of_use"] for row in first] == [row["seconds_of_use"] for row in lines]
+    sides = [row["split"] for row in first]
+    assert sides.count("train") == 80 and set(sides[60:]) == {"train", "validation"}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    assert [row["split"] for row in stored_scores("second")] == sides
+
+
 def test_an_unfinished_fit_or_a_wrong_answer_registers_nothing(spark, odd_data, tmp_path, monkeypatch):
     with pytest.raises(RuntimeError, match="not converged"):
         release(spark, odd_data, str(tmp_path), "north", run_id="only", max_iter=1)
