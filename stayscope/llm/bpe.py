@@ -1,7 +1,8 @@
 """Encoding texts to token ids by byte-pair encoding, and decoding them. Neither needs a shuffle.
 
 The ids equal those of the `tokenizers` library without added special tokens; a special token spelled out in
-a text becomes its id, as it does there. Texts of any length are encoded whole, in steps of bounded size.
+a text becomes its id, as it does there. Texts of any length are encoded whole, in steps of bounded size. That holds
+for an unbroken word too, unless it repeats one pattern for megabytes; such a run is one step and must fit in a task.
 """
 
 from collections.abc import Iterator

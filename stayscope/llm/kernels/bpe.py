@@ -12,6 +12,9 @@ from stayscope.llm.kernels.arrays import binary_array, flat_bytes, list_sizes, o
 
 BYTES_PER_STEP = 2 << 20
 _REMEMBERED_CHUNKS = 1_000_000
+# A word takes a round for each distinct merge in it, so one of more bytes than this is merged in windows.
+LONG_WORD = 2048
+WINDOW_STRIDE = 128
 _NO_MERGE = np.iinfo(np.int32).max
 # No UTF-8 text holds this byte, so it tells a special token from a word.
 _SPECIAL = b"\xff"
@@ -51,15 +54,64 @@ def pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def merge_words(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of non-empty words, end to end, and how many each word has.
-
-    The symbols of all words lie in one flat array. In each round every word merges all occurrences of its
-    lowest-ranked pair, and the words that have no pair left drop out.
-    """
+    """The ids of non-empty words, end to end, and how many each word has."""
     data, offsets = flat_bytes(words)
     symbols, ends = vocabulary.byte_ids[data], offsets[1:] - 1
     symbols[ends] = vocabulary.last_byte_ids[data[ends]]
-    word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
+    sizes = np.diff(offsets)
+    is_short = sizes <= LONG_WORD
+    ids, counts = _merge_rounds(symbols[np.repeat(is_short, sizes)], sizes * is_short, vocabulary)
+    if not len(long := np.flatnonzero(~is_short)):
+        return ids, counts
+    places = offsets_of(counts)[long]
+    merged = [_merge_long_word(symbols[offsets[at] : offsets[at + 1]], vocabulary) for at in long]
+    counts[long] = list(map(len, merged))
+    return np.insert(ids, np.repeat(places, counts[long]), np.concatenate(merged)), counts
+
+
+def _merge_long_word(symbols: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Merge overlapping windows as if they were words, and join neighbours at a token that both have in one place.
+
+    That is exact: tokens are the encoding of a word if every two neighbours are the encoding of their own bytes, and
+    here every two neighbours come from one window. Windows that share no token, as in a long run of one pattern that
+    they enter out of step, are widened, at the worst to the whole word.
+    """
+    stride = WINDOW_STRIDE
+    while (ids := _merge_windows(symbols, stride, vocabulary)) is None:
+        stride *= 8
+    return ids
+
+
+def _merge_windows(symbols: np.ndarray, stride: int, vocabulary: Vocabulary) -> np.ndarray | None:
+    """A word's ids from windows that begin every `stride` bytes, or None if two neighbours share no token."""
+    overlap = stride // 4
+    starts = np.arange(0, max(len(symbols) - overlap, 1), stride)
+    sizes = np.minimum(stride + overlap, len(symbols) - starts)
+    steps = (
+        _merge_rounds(symbols[ranges(starts[part], sizes[part])], sizes[part], vocabulary)
+        for part in parts(sizes, BYTES_PER_STEP)
+    )
+    ids, counts = map(np.concatenate, zip(*steps))
+    window = np.repeat(np.arange(len(starts)), counts)
+    bytes_before = offsets_of(np.diff(vocabulary.token_offsets)[ids])
+    place = bytes_before[:-1] + (starts - bytes_before[offsets_of(counts)[:-1]])[window]
+
+    tokens, is_odd = pair_key(place, ids), window % 2 == 1
+    shared = np.intersect1d(tokens[is_odd], tokens[~is_odd], assume_unique=True) >> 32
+    seams = shared[np.unique(shared // stride, return_index=True)[1]]
+    if len(seams) < len(starts) - 1:
+        return None
+    bounds = np.concatenate(([0], seams, [len(symbols)]))
+    return ids[(bounds[window] <= place) & (place < bounds[window + 1])]
+
+
+def _merge_rounds(symbols: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Merge words of the given sizes, whose symbols lie in one flat array; the array is used up.
+
+    In each round every word merges all occurrences of its lowest-ranked pair, and the words that have no pair left
+    drop out.
+    """
+    word = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     rank, stale = np.empty(len(symbols), np.int32), np.ones(len(symbols), bool)
     done_words, done_symbols = [word[:0]], [symbols[:0]]
     while len(symbols):
@@ -87,7 +139,7 @@ def merge_words(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np
         kept = np.flatnonzero(stays)
         symbols, word, rank, stale = symbols[kept], word[kept], rank[kept], stale[kept]
     word = np.concatenate(done_words)
-    return np.concatenate(done_symbols)[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+    return np.concatenate(done_symbols)[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(sizes))
 
 
 class Encoder:

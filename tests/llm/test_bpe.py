@@ -1,6 +1,7 @@
 import hashlib
 import json
 import random
+import string
 from functools import cache
 from pathlib import Path
 
@@ -42,9 +43,40 @@ def test_random_texts_get_the_ids_of_the_library(monkeypatch, name, step):
     pieces += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'ll", "  "] * 12
     rng = random.Random(step)
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 30))) for _ in range(1000)] + ["a" * 501, "", " ", "a  ", "b"]
+    assert_encoded_as_in_the_library(name, texts)
+
+
+def assert_encoded_as_in_the_library(name: str, texts: list[str]) -> None:
     ids, offsets = bpe.Encoder(vocabulary(name)).encode(pa.array(texts))
     for text, start, end in zip(texts, offsets, offsets[1:]):
-        assert ids[start:end].tolist() == library_ids(name, text), repr(text)
+        assert ids[start:end].tolist() == library_ids(name, text), repr(text[:200])
+
+
+@pytest.mark.parametrize("name", [REVERSIBLE, PACKING])
+@pytest.mark.parametrize("stride", [4, 21, bpe.WINDOW_STRIDE])
+def test_words_merged_in_windows_get_the_ids_of_the_library(monkeypatch, name, stride):
+    monkeypatch.setattr(bpe, "LONG_WORD", 5)
+    monkeypatch.setattr(bpe, "WINDOW_STRIDE", stride)
+    rng = random.Random(stride)
+    alphabets = [string.ascii_letters, "ab", "aaaab", "0123456789", "=-*", "漢字語", "😀😁", ["the", "ing", "a" * 33]]
+    texts = ["".join(rng.choices(letters, k=rng.randint(1, 300))) for letters in alphabets for _ in range(6)]
+    runs = [f"{start}{unit * 700} end" for start in ("", " ", "x") for unit in ("a", "=", "ha", "abc", "0")]
+    assert_encoded_as_in_the_library(name, [*texts, *runs, "a<|endoftext|>b", " ".join(texts[:9])])
+
+
+@pytest.mark.parametrize("name", [REVERSIBLE, PACKING])
+def test_an_unbroken_word_is_merged_in_bounded_steps(monkeypatch, name):
+    step_sizes, merge_rounds = [], bpe._merge_rounds
+
+    def recorded(symbols, *others):
+        step_sizes.append(len(symbols))
+        return merge_rounds(symbols, *others)
+
+    monkeypatch.setattr(bpe, "BYTES_PER_STEP", 30_000)
+    monkeypatch.setattr(bpe, "_merge_rounds", recorded)
+    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=200_000))
+    assert_encoded_as_in_the_library(name, [f"before {word} after"])
+    assert max(step_sizes) <= 30_000
 
 
 def test_odd_rows_make_the_round_trip(spark):
