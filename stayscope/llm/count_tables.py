@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.llm.frames import stage_and_free
 from stayscope.llm.kernels.arrays import offsets_of
 from stayscope.llm.kernels.packets import DistinctKeys, Part, pack, parts_in
-from stayscope.sources.storage import session_settings, stage
 
 ENTRIES_PER_PART = 900_000
 _MAX_PARTS_PER_TASK = 8
@@ -32,7 +32,6 @@ _LARGE_ROWS = {
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Keys = list[np.ndarray]
 Values = dict[str, np.ndarray]
@@ -69,9 +68,8 @@ def shards_for(spark: SparkSession, n_entries: int) -> int:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write parts to the shared folder. The shuffle files behind them are then of no more use, and are freed."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return stage(rows, purpose, _LARGE_ROWS)
+    """Write parts to the shared folder, and free the shuffle files behind them."""
+    return stage_and_free(rows, purpose, _LARGE_ROWS)
 
 
 def _key_names(width: int) -> list[str]:

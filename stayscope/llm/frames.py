@@ -1,15 +1,16 @@
 """Steps on DataFrames that several operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.once import with_column_once
 from stayscope.operators.joins import lookup_join
-from stayscope.sources.storage import is_small, stage
+from stayscope.sources.storage import is_small, session_settings, stage
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
@@ -45,6 +46,12 @@ def where_once(rows: DataFrame, value: Column, condition: Callable[[Column], Col
     return with_column_once(rows, name, value).where(condition(F.col(name))).drop(name)
 
 
+def stage_and_free(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Like `stage`. The shuffle files behind the rows are then of no more use, and are freed."""
+    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return stage(rows, purpose, options)
+
+
 def look_up(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join narrow rows with hot keys to a table: by broadcast if a count shows it to be small, else salted.
 

@@ -2,7 +2,7 @@
 
 A tree is given by links `(tree_id, message_id, parent_id, score)`; a root has no parent. Self-joins double
 the reach of every message's pointer to an ancestor, so a depth of n takes log n rounds. They carry ids and
-sums only. The texts are joined once, to the paths that were chosen.
+sums only. The texts are shuffled once, by tree; a large tree first sheds those that are on no chosen path.
 
 A null `tree_id` or `message_id` is an id like any other. A message whose parent is missing starts a path, and
 messages that lead into a cycle are on none. Of several links for one message, the smallest parent and the
@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from stayscope.llm.chat_template import ChatTemplate
 from stayscope.llm.expressions import text_or_empty
-from stayscope.sources.storage import stage
+from stayscope.llm.frames import stage_and_free
+from stayscope.sources.storage import discard, is_small
+
+# A tree of up to this many rows goes to one task whole. Of a larger one, only the chosen paths do.
+MAX_TREE_ROWS = 10_000
 
 
 def _node(message: str) -> Column:
@@ -63,7 +67,7 @@ def _ancestor_tables(links: DataFrame) -> list[DataFrame]:
     )
     tables, n_open_before = [], None
     while True:
-        tables.append(stage(reach, "ancestors"))
+        tables.append(stage_and_free(reach, "ancestors"))
         n_open = tables[-1].where(F.col("above").isNotNull()).count()
         # In a tree every round closes some path, so what stays open hangs on a cycle.
         if n_open in (0, n_open_before):
@@ -97,7 +101,40 @@ def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
             .select("branch", "path_score", F.inline(F.array(stay, climb)))
             .where(F.col("depth") >= 0)
         )
-    return members.select("node.tree_id", "branch", "path_score", "node.message_id", "depth")
+    paths = stage_and_free(members.select("node.tree_id", "branch", "path_score", "node.message_id", "depth"), "paths")
+    discard(*tables)
+    return paths
+
+
+def _prune_large_trees(messages: DataFrame, paths: DataFrame) -> DataFrame:
+    """Drop the messages of large trees that are on no path. They are shuffled by message, so a tree is shared out."""
+    sizes = messages.groupBy(F.col("tree_id").alias("large_tree")).count()
+    large = stage_and_free(sizes.where(F.col("count") > MAX_TREE_ROWS).drop("count"), "large-trees")
+    if large.isEmpty():
+        return messages
+    chosen, is_chosen = paths.select(_node("message_id").alias("node")), _node("message_id") == F.col("node")
+    if not is_small(large):
+        return messages.join(chosen, is_chosen, "left_semi")
+    is_large = F.col("tree_id").eqNullSafe(F.col("large_tree"))
+    of_large, of_others = (messages.join(F.broadcast(large), is_large, how) for how in ("left_semi", "left_anti"))
+    return of_others.unionByName(of_large.join(chosen, is_chosen, "left_semi"))
+
+
+def _turns_by_tree(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each message with its `branch`, `path_score` and `depth`, once for every path that it is on.
+
+    A join would partition by message, and the texts would be shuffled again to meet their conversation. A window
+    hands them their places within the tree's partition.
+    """
+    places = paths.select("tree_id", "message_id", F.struct("branch", "path_score", "depth").alias("place"))
+    return (
+        _prune_large_trees(messages, paths)
+        .unionByName(places, allowMissingColumns=True)
+        .repartition("tree_id")
+        .withColumn("places", F.collect_list("place").over(Window.partitionBy("tree_id", "message_id")))
+        .where("place IS NULL")
+        .select("tree_id", "role", "text", F.inline("places"))
+    )
 
 
 def format_paths(
@@ -110,10 +147,8 @@ def format_paths(
     and cover exactly the texts of `loss_role`. A conversation is one value, so it must fit in a task; a tree
     need not.
     """
-    contents = messages.select(
-        _node("message_id").alias("node"), text_or_empty("role").alias("role"), text_or_empty().alias("text")
-    )
-    turns = paths.withColumn("node", _node("message_id")).join(contents, "node")
+    contents = text_or_empty("role").alias("role"), text_or_empty().alias("text")
+    turns = _turns_by_tree(paths, messages.select("tree_id", "message_id", *contents))
     path = Window.partitionBy("tree_id", "branch").orderBy("depth", "role", "text")
     size = F.length("header") + F.length("body") + len(template.turn_end)
     turns = turns.withColumns({"header": template.header(F.col("role")), "body": template.escape(F.col("text"))})

@@ -6,13 +6,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from stayscope.llm import reply_trees
 from stayscope.llm.chat_template import COMMON_CONTROLS, ChatTemplate
 from stayscope.llm.reply_trees import audit_conversations, best_paths, format_conversations, format_reply_trees
 from stayscope.llm.tables import CONVERSATIONS
+from stayscope.sources import storage
 from stayscope.sources.storage import local_table
 from tests.helpers import rows_of
 
 LINKS = "tree_id long, message_id long, parent_id long, score double"
+MESSAGES = f"{LINKS}, role string, text string"
 
 
 def sha256(text: str) -> str:
@@ -51,13 +54,44 @@ def test_orphans_start_a_path_and_cycles_are_left_out(spark):
         (3, 8, 7, 1.0, "user", "and round"),
         (3, 9, 8, 1.0, "user", "off the cycle"),
     ]
-    messages = local_table(spark, rows, f"{LINKS}, role string, text string").withColumn("node", F.lit("extra"))
+    messages = local_table(spark, rows, MESSAGES).withColumn("node", F.lit("extra"))
     first, second = rows_of(format_reply_trees(messages).orderBy("tree_id"))
     assert first["formatted"] == "<|turn|>user<|text|>Hi<|end|><|turn|>assistant<|text|>Hello 😀<|end|>"
     assert first["loss_spans"] == [{"start": 54, "length": 7}] and first["path_score"] == 0.9
     assert second["formatted"] == "<|turn|>user<|text|>lost<|end|><|turn|>assistant<|text|>found<|end|>"
 
 
+def questions_with_replies(spark, n_replies: dict):
+    """A question per tree, with replies whose score is their id."""
+    rows = [(tree, 0, None, None, "user", f"ask {tree}") for tree in n_replies]
+    for tree, count in n_replies.items():
+        rows += [(tree, reply, 0, float(reply), "assistant", f"say {reply}") for reply in range(1, count + 1)]
+    return local_table(spark, rows, MESSAGES)
+
+
+@pytest.mark.parametrize("broadcast_rows", [100, 1], ids=["few large trees", "many large trees"])
+def test_only_the_chosen_paths_of_a_large_tree_meet_in_a_task(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(reply_trees, "MAX_TREE_ROWS", 50)
+    monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", broadcast_rows)
+    n_replies = {None: 300, 1: 200, 2: 5}
+    messages = questions_with_replies(spark, n_replies)
+    paths = best_paths(messages, branches=2)
+    sizes = dict(reply_trees._prune_large_trees(messages, paths).groupBy("tree_id").count().collect())
+    assert sizes[None] == sizes[1] == 3
+    found = reply_trees.format_paths(paths, messages).select("tree_id", "branch", "formatted").collect()
+    expected = {
+        (tree, rank + 1, f"<|turn|>user<|text|>ask {tree}<|end|><|turn|>assistant<|text|>say {best - rank}<|end|>")
+        for tree, best in n_replies.items()
+        for rank in (0, 1)
+    }
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
+def test_texts_are_shuffled_once(spark):
+    plan = format_reply_trees(questions_with_replies(spark, {1: 3, 2: 5}))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange") == 1
+
+
 def test_any_turns_are_read_back_exactly_and_forge_no_control_string(spark):
     pieces = [*COMMON_CONTROLS, "<|turn|>", "<|text|>", "<|end|>", "&#60;", "&#38;", *"&#<|[\\$\n😀", "60;", "end|>"]
     rng = random.Random(0)
