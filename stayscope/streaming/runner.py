@@ -3,9 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stayscope.session import STATE_ON_DISK, STATE_PROVIDER
 from stayscope.sources.storage import session_settings
 from stayscope.streaming.seen_keys import SeenKeys
 
@@ -36,10 +37,19 @@ def start(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_checkpoint")
     # Old state is dropped by the next batch that has rows, so an empty one would only write empty tables.
-    with session_settings(stream.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", **_state_settings(stream.sparkSession)}
+    with session_settings(stream.sparkSession, settings):
         return writer.trigger(**trigger).foreachBatch(write_batch).start()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep state on disk unless the session names a store. Spark's default holds every key in the heap, and copies
+    them all in every batch. A stream that is resumed keeps the store that it began with."""
+    if spark.conf.get(STATE_PROVIDER, None):
+        return {}
+    return {key: spark.conf.get(key, None) or value for key, value in STATE_ON_DISK.items()}
+
+
 def start_without_copies(
     stream: DataFrame, key: str, write_batch: Callable[[DataFrame, int], None], output: str, pace: Pace
 ) -> StreamingQuery:

@@ -3,6 +3,8 @@
 from datetime import date, timedelta
 from pathlib import Path
 
+import pytest
+
 from stayscope.operators import joins
 from stayscope.streaming import seen_keys
 from stayscope.streaming.runner import Pace, start_without_copies
@@ -55,3 +57,19 @@ def test_recent_copies_read_no_stored_keys(spark, tmp_path, monkeypatch):
     feed.deliver(range(50), remember_hours=24)
     feed.deliver(range(40, 60), remember_hours=24)
     assert feed.batches == {0: list(range(50)), 1: list(range(50, 60))}
+
+
+@pytest.mark.parametrize("named, on_disk", [(None, True), ("HDFSBackedStateStoreProvider", False)])
+def test_keys_are_kept_on_disk_unless_the_session_names_a_store(spark, tmp_path, named, on_disk):
+    session, provider = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    session.conf.unset(provider)
+    if named:
+        session.conf.set(provider, f"org.apache.spark.sql.execution.streaming.state.{named}")
+    before = session.conf.get(provider, None)
+    feed = Feed(session, tmp_path)
+    feed.deliver(range(5), remember_hours=24)
+    assert session.conf.get(provider, None) == before
+    session.conf.unset(provider)
+    feed.deliver(range(3, 8), remember_hours=24)
+    assert feed.batches == {0: [0, 1, 2, 3, 4], 1: [5, 6, 7]}
+    assert bool(list(tmp_path.glob("out/_checkpoint/state/0/*/2.delta"))) != on_disk
