@@ -1,5 +1,6 @@
 """Drift across all features at once, measured by how well a classifier tells traffic from the baseline."""
 
+import math
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
@@ -13,12 +14,15 @@ from stayscope.functions.features import is_complete
 from stayscope.functions.sampling import SEED
 from stayscope.operators.evaluation import area_under_curve
 from stayscope.operators.traffic import drop_copies
-from stayscope.sources.storage import materialize, stage
+from stayscope.sources.storage import materialize, session_settings, stage
 from stayscope.spec import CHURN, FeatureSpec
 
 HOLD_OUT_EVERY = 5
 N_PAIRS = 3
 
+# The learner's binned copy of a row is some ten times its size in Parquet, so its tasks are cut by rows, not bytes.
+ROWS_PER_TASK = 400_000
+
 
 def classify_origin(
     traffic: DataFrame, table: DataFrame, n_trees: int = 10, depth: int = 6, spec: FeatureSpec = CHURN
@@ -39,17 +43,24 @@ def classify_origin(
         predictionCol="score", numTrees=n_trees, maxDepth=depth, minInstancesPerNode=5, seed=SEED
     )
     # The learner caches its own binned copy, so the rows themselves go to the shared folder and not to memory.
-    both = stage(both, "origins")
+    both = stage(both, "origins", {"maxRecordsPerFile": str(ROWS_PER_TASK)})
     products = _changed_relations(both.where(~held_out), spec.names)
     assembler = VectorAssembler(inputCols=[*spec.names, *products], outputCol="features")
     vectors = assembler.transform(both.withColumns(products))
-    predicted = learner.fit(vectors.where(~held_out)).transform(vectors.where(held_out))
-    scored = materialize(predicted.select("label", "row_id", "score"))
+    with session_settings(both.sparkSession, _small_splits(both)):
+        predicted = learner.fit(vectors.where(~held_out)).transform(vectors.where(held_out))
+        scored = materialize(predicted.select("label", "row_id", "score"))
     auc = area_under_curve(scored, [], "score", "label").first().auc
     origin = F.when(F.col("label") == 1, "traffic").otherwise("baseline")
     return scored.select(origin.alias("origin"), "row_id", "score", F.lit(auc).cast("double").alias("auc"))
 
 
+def _small_splits(staged: DataFrame) -> dict[str, str]:
+    """The settings under which a task reads about `ROWS_PER_TASK` of the rows; none if it reads no more anyway."""
+    n_tasks = math.ceil(staged.count() / ROWS_PER_TASK)
+    return {"spark.sql.files.minPartitionNum": str(n_tasks)} if n_tasks > staged.rdd.getNumPartitions() else {}
+
+
 def _changed_relations(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
     """Centred products of the feature pairs whose correlation differs most between the two labels.
 

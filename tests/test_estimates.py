@@ -6,8 +6,10 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stayscope import CHURN
+from stayscope.operators import two_sample
 from stayscope.operators.baseline import Baseline
 from stayscope.operators.root_cause import explain_alerts
 from stayscope.operators.traffic import customer_estimates
@@ -125,6 +127,22 @@ def test_the_classifier_finds_a_changed_relation_and_nothing_where_nothing_chang
     assert classify_origin(tied, table).first().auc > 0.7
 
 
+def test_the_classifier_learns_from_all_rows_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    traffic, table, _ = planted(spark, tmp_path, lambda row: {})
+    fit, sizes = two_sample.RandomForestRegressor.fit, []
+
+    def count_and_fit(learner, rows):
+        sizes.append([size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(learner, rows)
+
+    monkeypatch.setattr(two_sample.RandomForestRegressor, "fit", count_and_fit)
+    classify_origin(traffic, table, depth=1)
+    monkeypatch.setattr(two_sample, "ROWS_PER_TASK", 200, raising=False)
+    classify_origin(traffic, table, depth=1)
+    assert max(sizes[1]) <= 2 * 200 < max(sizes[0])
+    assert sum(sizes[1]) == sum(sizes[0])
+
+
 def test_alerts_are_traced_to_the_slices_that_were_altered(spark, tmp_path):
     def faults(row):
         changes = {"age": row["age"] + 40}
