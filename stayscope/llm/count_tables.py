@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from stayscope.llm.frames import stage_and_free
 from stayscope.llm.kernels.arrays import offsets_of
-from stayscope.llm.kernels.packets import DistinctKeys, Part, pack, parts_in
+from stayscope.llm.kernels.packets import DistinctKeys, Part, one_list, pack, parts_in
+from stayscope.sources.storage import discard
 
 ENTRIES_PER_PART = 900_000
 _MAX_PARTS_PER_TASK = 8
@@ -35,6 +36,7 @@ _LARGE_ROWS = {
 
 Keys = list[np.ndarray]
 Values = dict[str, np.ndarray]
+Derived = Mapping[str, Callable[[int, Values], np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -80,36 +82,83 @@ def _packed(names: Iterable[str]) -> str:
     return ", ".join(f"{name} binary" for name in names)
 
 
-def add_up(
+def _cuts(shard: Part) -> np.ndarray:
+    """Where the keys of each sender begin among those that a shard has received, and where the last ones end."""
+    return offsets_of(shard.column("size").to_numpy())
+
+
+def _summed_shards(
     source: Parts,
     entries: Callable[[Part], tuple[Keys, Values]],
     width: int,
     names: Sequence[str],
     n_shards: int,
-    derived: Mapping[str, Callable[[int, Values], np.ndarray]] | None = None,
-    n_waves: int = 1,
-) -> Parts:
-    """A stored table with the sums of the values `names` for each distinct key of `width` columns.
-
-    Each of `derived` adds or replaces a column, given the number and the sums of a shard.
-    """
-    derived = derived or {}
+    derived: Derived,
+    wave: tuple[int, int],
+    wanted: Mapping[str, str],
+) -> DataFrame:
+    """The stored shards of one wave. With anything `wanted`, each also has a list of `answers` to its senders."""
 
-    def send(wave: int, part: Part) -> dict:
+    def send(part: Part) -> dict:
         keys, values = entries(part)
-        distinct = DistinctKeys(keys, n_shards, (wave, n_waves))
+        distinct = DistinctKeys(keys, n_shards, wave)
         return distinct.packets(part.number, distinct.columns() | {name: distinct.sums(values[name]) for name in names})
 
     def total(shard: Part) -> dict:
         distinct = DistinctKeys(shard.keys(width))
         sums = {name: distinct.sums(shard[name]) for name in names}
         columns = distinct.columns() | sums | {name: derive(shard.number, sums) for name, derive in derived.items()}
-        return {"part": np.int32([shard.number])} | {name: pack(values) for name, values in columns.items()}
+        packed = {"part": np.int32([shard.number])} | {name: pack(values) for name, values in columns.items()}
+        if wanted:
+            row = distinct.of_rows()
+            values = [pack(columns[column].take(row), _cuts(shard)) for column in wanted.values()]
+            answers = pa.StructArray.from_arrays([shard.column("sender"), *values], ["part", *wanted])
+            packed["answers"] = one_list(answers)
+        return packed
 
     sent = f"part int, sender int, size long, {_packed([*_key_names(width), *names])}"
     kept = f"part int, {_packed(dict.fromkeys([*_key_names(width), *names, *derived]))}"
-    waves = (Parts(source.map(partial(send, wave), sent), n_shards).receive() for wave in range(n_waves))
-    return Parts(reduce(DataFrame.union, [store(shards.map(total, kept), "counts") for shards in waves]), n_shards)
+    if wanted:
+        kept += f", answers array<struct<part int, {_packed(wanted)}>>"
+    return store(Parts(source.map(send, sent), n_shards).receive().map(total, kept), "counts")
+
+
+def add_up(
+    source: Parts,
+    entries: Callable[[Part], tuple[Keys, Values]],
+    width: int,
+    names: Sequence[str],
+    n_shards: int,
+    derived: Derived | None = None,
+    n_waves: int = 1,
+) -> Parts:
+    """A stored table with the sums of the values `names` for each distinct key of `width` columns.
+
+    Each of `derived` adds or replaces a column, given the number and the sums of a shard.
+    """
+    summed = partial(_summed_shards, source, entries, width, names, n_shards, derived or {}, wanted={})
+    return Parts(reduce(DataFrame.union, [summed((wave, n_waves)) for wave in range(n_waves)]), n_shards)
+
+
+def add_up_and_answer(
+    source: Parts,
+    entries: Callable[[Part], tuple[Keys, Values]],
+    width: int,
+    names: Sequence[str],
+    n_shards: int,
+    derived: Derived | None = None,
+    **wanted: str,
+) -> tuple[Parts, DataFrame]:
+    """The table of `add_up`, and the packets that `look_up` would give `source` for the keys that it has added.
+
+    A shard answers while it still holds the keys of its senders, so they are sent and sorted once and not twice.
+    Table and packets are stored apart, so that either can be discarded.
+    """
+    shards = _summed_shards(source, entries, width, names, n_shards, derived or {}, (0, 1), wanted)
+    answers = store(shards.select(F.col("part").alias("sender"), F.inline("answers")), "answers")
+    table = store(shards.drop("answers"), "counts")
+    discard(shards)
+    return Parts(table, n_shards), answers
 
 
 def look_up(
@@ -128,7 +177,7 @@ def look_up(
         return distinct.packets(part.number, distinct.columns())
 
     def answer(shard: Part) -> dict:
-        askers, cuts = shard.column("sender"), offsets_of(shard.column("size").to_numpy())
+        askers, cuts = shard.column("sender"), _cuts(shard)
         # The shard's own row comes first, so its keys are followed by those that are asked for.
         held, asked = np.split(DistinctKeys(shard.keys(width)).of_rows(), [len(shard["key_0"]) - cuts[-1]])
         row = np.full(len(held) + len(asked), len(held), np.int32)

@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.llm.count_tables import Keys, Parts, Values, add_up, look_up, shards_for, store
+from stayscope.llm.count_tables import Keys, Parts, Values, add_up, add_up_and_answer, look_up, shards_for, store
 from stayscope.llm.expressions import valid_text
 from stayscope.llm.frames import in_small_batches
 from stayscope.llm.kernels import ngrams
@@ -41,11 +41,13 @@ class KatzModel:
 
     By order: `counts` has every n-gram, and `losses` what a count gives up. `contexts` has each context's `total`,
     and its backoff weight as whole numbers: the units that its n-grams have `freed`, and those that the same words
-    have `covered` in the shorter context. `training` has the texts that were counted, as ids.
+    have `covered` in the shorter context. `training` has the texts that were counted, as ids, and
+    `training_counts` the packets with the counts of their longest n-grams.
     """
 
     vocabulary: Parts
     training: Parts
+    training_counts: DataFrame
     counts: Mapping[int, Parts]
     contexts: Mapping[int, Parts]
     losses: Mapping[int, np.ndarray]
@@ -66,16 +68,15 @@ def _word_blocks(docs: DataFrame, first_part: int = 0) -> Iterator[tuple[Parts,
     discard(blocks)
 
 
-def _count_words(blocks: Parts, n_shards: int) -> Parts:
+def _count_words(blocks: Parts, n_shards: int) -> tuple[Parts, DataFrame]:
     def uses(block: Part) -> tuple[Keys, Values]:
         return ngrams.word_keys(block), {"count": np.bincount(block["tokens"])}
 
     ids = {"id": lambda shard, sums: ngrams.word_ids(shard, sums["count"], n_shards)}
-    return add_up(blocks, uses, 2, ["count"], n_shards, ids)
+    return add_up_and_answer(blocks, uses, ngrams.WORD_KEY_WIDTH, ["count"], n_shards, ids, id="id", count="count")
 
 
-def _id_blocks(blocks: Parts, vocabulary: Parts, order: int) -> Parts:
-    answers = look_up(blocks, ngrams.word_keys, vocabulary, id="id", count="count")
+def _id_blocks(blocks: Parts, vocabulary: Parts, order: int, *answers: DataFrame) -> Parts:
     encode = partial(ngrams.with_ids, order=order, n_shards=vocabulary.count)
     encoded = store(blocks.receive(*answers).map(encode, ngrams.ID_BLOCK), "ids")
     discard(*answers)
@@ -87,8 +88,11 @@ def _waves_at(n: int, order: int) -> int:
     return 2 if n == order else 1
 
 
-def _count_ngrams(blocks: Parts, order: int, n_shards: int) -> dict[int, Parts]:
-    """Every token ends one n-gram of each order, so the shorter ones are counted from the table of the longer."""
+def _count_ngrams(blocks: Parts, order: int, n_shards: int) -> tuple[dict[int, Parts], dict[int, DataFrame]]:
+    """Every token ends one n-gram of each order, so the shorter ones are counted from the table of the longer.
+
+    By order, the table and its answers: the `count` for the blocks, or the `shorter` count for the longer n-grams.
+    """
 
     def occurrences(block: Part) -> tuple[Keys, Values]:
         keys = ngrams.open_ngrams(block, order)
@@ -97,10 +101,12 @@ def _count_ngrams(blocks: Parts, order: int, n_shards: int) -> dict[int, Parts]:
     def endings(shard: Part, n: int) -> tuple[Keys, Values]:
         return ngrams.endings(shard, n), {"count": shard["count"]}
 
-    counts = {order: add_up(blocks, occurrences, order, ["count"], n_shards)}
+    counts, answers = {}, {}
+    counts[order], answers[order] = add_up_and_answer(blocks, occurrences, order, ["count"], n_shards, count="count")
     for n in range(order - 1, 0, -1):
-        counts[n] = add_up(counts[n + 1], partial(endings, n=n), n, ["count"], n_shards)
-    return counts
+        entries = partial(endings, n=n)
+        counts[n], answers[n] = add_up_and_answer(counts[n + 1], entries, n, ["count"], n_shards, shorter="count")
+    return counts, answers
 
 
 def _counts_of_counts(counts: Mapping[int, Parts], highest: int) -> dict[int, dict[int, int]]:
@@ -117,7 +123,7 @@ def _counts_of_counts(counts: Mapping[int, Parts], highest: int) -> dict[int, di
     return found
 
 
-def _weigh_contexts(counts: Mapping[int, Parts], losses: Mapping[int, np.ndarray], n: int) -> Parts:
+def _weigh_contexts(counts: Mapping[int, Parts], shorter: DataFrame, losses: Mapping[int, np.ndarray], n: int) -> Parts:
     n_shards, n_waves = counts[n].count, _waves_at(n, len(counts))
 
     def masses(shard: Part) -> tuple[Keys, Values]:
@@ -129,10 +135,9 @@ def _weigh_contexts(counts: Mapping[int, Parts], losses: Mapping[int, np.ndarray
         "total": lambda _, sums: sums["total"] + (sums["freed"] == 0),
         "freed": lambda _, sums: np.where(sums["freed"] == 0, ngrams.UNIT, sums["freed"]),
     }
-    answers = look_up(counts[n], partial(ngrams.endings, n=n - 1), counts[n - 1], shorter="count")
     names = ["total", "freed", "covered"]
-    table = add_up(counts[n].receive(*answers), masses, n - 1, names, n_shards, seen_once_more, n_waves)
-    discard(*answers)
+    table = add_up(counts[n].receive(shorter), masses, n - 1, names, n_shards, seen_once_more, n_waves)
+    discard(shorter)
     return table
 
 
@@ -145,19 +150,24 @@ def fit_katz(docs: DataFrame, order: int = ORDER, discount_limit: int = DISCOUNT
     if order < 1 or discount_limit < 0:
         raise ValueError(f"The order must be at least 1 and the limit at least 0, not {order} and {discount_limit}")
     with _word_blocks(docs) as (words, n_tokens, n_block_words):
-        vocabulary = _count_words(words, shards_for(docs.sparkSession, n_block_words))
-        blocks = _id_blocks(words, vocabulary, order)
-    counts = _count_ngrams(blocks, order, shards_for(docs.sparkSession, n_tokens))
+        vocabulary, ids = _count_words(words, shards_for(docs.sparkSession, n_block_words))
+        blocks = _id_blocks(words, vocabulary, order, ids)
+    counts, answers = _count_ngrams(blocks, order, shards_for(docs.sparkSession, n_tokens))
     tallies = _counts_of_counts(counts, discount_limit + 2)
     losses = {n: ngrams.good_turing_losses(tally, discount_limit) for n, tally in tallies.items()}
-    contexts = {n: _weigh_contexts(counts, losses, n) for n in range(order, 1, -1)}
+    contexts = {n: _weigh_contexts(counts, answers[n - 1], losses, n) for n in range(order, 1, -1)}
     freed = sum(tallies[1].get(count, 0) * loss for count, loss in enumerate(losses[1].tolist()))
-    return KatzModel(vocabulary, blocks, counts, contexts, losses, n_tokens, sum(tallies[1].values()), freed)
+    n_words = sum(tallies[1].values())
+    return KatzModel(vocabulary, blocks, answers[order], counts, contexts, losses, n_tokens, n_words, freed)
 
 
-def _score_at_order(blocks: Parts, model: KatzModel, n: int) -> Parts:
+def _score_at_order(blocks: Parts, model: KatzModel, n: int, with_training: bool = False) -> Parts:
+    """`with_training` adds the model's own blocks. They need not ask for the counts of their longest n-grams."""
     n_waves = _waves_at(n, len(model.counts))
     answers = look_up(blocks, partial(ngrams.open_ngrams, n=n), model.counts[n], n_waves, count="count")
+    known = [model.training_counts] if with_training else []
+    if with_training:
+        blocks = Parts(blocks.rows.union(model.training.rows), blocks.count)
     if n in model.contexts:
         answers += look_up(blocks, partial(ngrams.open_contexts, n=n), model.contexts[n], total="total")
     if n + 1 in model.contexts:
@@ -165,16 +175,16 @@ def _score_at_order(blocks: Parts, model: KatzModel, n: int) -> Parts:
         answers += look_up(blocks, partial(ngrams.open_contexts, n=n + 1), model.contexts[n + 1], **weight)
     root = (model.n_tokens, model.freed_by_words) if model.freed_by_words else (model.n_tokens + 1, ngrams.UNIT)
     step = partial(ngrams.score_at_order, n=n, losses=model.losses, n_shards=model.counts[n].count, root=root)
-    still_open = store(blocks.receive(*answers).map(step, ngrams.ID_BLOCK), "open-tokens")
+    still_open = store(blocks.receive(*answers, *known).map(step, ngrams.ID_BLOCK), "open-tokens")
     discard(*answers)
     return Parts(still_open, blocks.count)
 
 
-def _scored_down_to(blocks: Parts, model: KatzModel, n: int) -> Parts:
+def _scored_down_to(blocks: Parts, model: KatzModel, n: int, with_training: bool) -> Parts:
     """The blocks after every token that has a known n-gram of this order or a higher one has been scored."""
     if n == len(model.counts):
-        return _score_at_order(blocks, model, n)
-    backing_off = _scored_down_to(blocks, model, n + 1)
+        return _score_at_order(blocks, model, n, with_training)
+    backing_off = _scored_down_to(blocks, model, n + 1, with_training)
     scored = _score_at_order(backing_off, model, n)
     discard(backing_off.rows)
     return scored
@@ -190,9 +200,9 @@ def score_texts(docs: DataFrame, model: KatzModel, with_training: bool = False)
     A text of any length is scored whole; one of over 6 MB is a block of its own and must fit in a task.
     """
     with _word_blocks(docs, model.training.count if with_training else 0) as (words, _, _):
-        new = _id_blocks(words, model.vocabulary, len(model.counts))
-    blocks = Parts(new.rows.union(model.training.rows), new.count) if with_training else new
-    scored = _scored_down_to(blocks, model, 1).rows.select(F.inline(F.arrays_zip(*ngrams.PER_TEXT)))
+        ids = look_up(words, ngrams.word_keys, model.vocabulary, id="id", count="count")
+        new = _id_blocks(words, model.vocabulary, len(model.counts), *ids)
+    scored = _scored_down_to(new, model, 1, with_training).rows.select(F.inline(F.arrays_zip(*ngrams.PER_TEXT)))
     discard(new.rows)
     unigram_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.n_tokens + model.n_words + 1)
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))

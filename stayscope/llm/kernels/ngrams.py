@@ -13,14 +13,17 @@ from pyspark import TaskContext
 from xxhash import xxh3_128_digest
 
 from stayscope.llm.kernels.arrays import byte_sizes, list_sizes, offsets_of, parts
-from stayscope.llm.kernels.packets import DistinctKeys, Part, pack
+from stayscope.llm.kernels.packets import DistinctKeys, Part, one_list, pack
 
 UNIT = 1 << 14
 # A lookup gives 0 for a word that it lacks. This id stands before a text, and those of the words follow it.
 START = 1
 
+# A word's key is an 84-bit hash, in three columns of 28 bits.
+WORD_KEY_WIDTH = 3
 WORD_BLOCK = (
-    "task long, place long, doc_id array<long>, n_tokens array<long>, n_words long, words string, tokens binary"
+    "task long, place long, doc_id array<long>, n_tokens array<long>, n_words long, "
+    "key_0 binary, key_1 binary, key_2 binary, tokens binary"
 )
 _PER_TEXT = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "log_counts": "double", "score": "double"}
 PER_TEXT = list(_PER_TEXT)
@@ -31,10 +34,6 @@ ID_BLOCK = "part int, ids binary, is_open binary, n_open binary, " + ", ".join(
 _BLOCK_BYTES = 6 << 20
 
 
-def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays([0, len(values)], values)
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
@@ -45,9 +44,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
+def _hashed(words: pa.Array) -> dict[str, pa.Array]:
+    spaced = pc.binary_join(one_list(words), " ").cast(pa.binary())[0].as_py()
+    quarters = np.frombuffer(b"".join(map(xxh3_128_digest, spaced.split(b" "))), "<i4")
+    return {f"key_{place}": pack(quarters[place::4] & (1 << 28) - 1) for place in range(WORD_KEY_WIDTH)}
+
+
 def split_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows of `doc_id` and `text`, blocks with their distinct `words`, most frequent first, and their `tokens`
-    as places in that list. Every text ends in the empty word."""
+    """For rows of `doc_id` and `text`, blocks with the keys of their distinct words, most frequent first, and their
+    `tokens` as places in that list. Every text ends in the empty word."""
     for place, block in enumerate(_blocks(batches)):
         trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(block["text"].cast(pa.string())))
         texts = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, "", " ")))
@@ -58,10 +63,10 @@ def split_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             {
                 "task": [TaskContext.get().partitionId()],
                 "place": [place],
-                "doc_id": _one_list(block["doc_id"]),
-                "n_tokens": _one_list(list_sizes(texts).astype(np.int64)),
+                "doc_id": one_list(block["doc_id"]),
+                "n_tokens": one_list(list_sizes(texts).astype(np.int64)),
                 "n_words": [len(by_use)],
-                "words": pc.binary_join(_one_list(encoded.dictionary.take(by_use)), " "),
+                **_hashed(encoded.dictionary.take(by_use)),
                 "tokens": pack(np.argsort(by_use).astype(np.int32)[tokens]),
             }
         )
@@ -69,10 +74,7 @@ def split_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def word_keys(block: Part) -> list[np.ndarray]:
-    """An 84-bit hash of each of the block's distinct words, as two columns."""
-    words = block.column("words").cast(pa.binary())[0].as_py().split(b" ")
-    halves = np.frombuffer(b"".join(map(xxh3_128_digest, words)), "<i8")
-    return [halves[side::2] & (1 << 42) - 1 for side in (0, 1)]
+    return block.keys(WORD_KEY_WIDTH)
 
 
 def word_ids(shard: int, counts: np.ndarray, n_shards: int) -> np.ndarray:
@@ -94,16 +96,16 @@ def with_ids(block: Part, order: int, n_shards: int) -> dict:
         "n_open": pack(n_tokens),
         "doc_id": block.column("doc_id"),
         "n_tokens": block.column("n_tokens"),
-        "n_known": _one_list(np.add.reduceat((counts > 0)[tokens], starts, dtype=np.int64)),
-        "log_counts": _one_list(np.add.reduceat(np.log10(counts + 1.0)[tokens], starts)),
-        "score": _one_list(np.zeros(len(n_tokens))),
+        "n_known": one_list(np.add.reduceat((counts > 0)[tokens], starts, dtype=np.int64)),
+        "log_counts": one_list(np.add.reduceat(np.log10(counts + 1.0)[tokens], starts)),
+        "score": one_list(np.zeros(len(n_tokens))),
     }
 
 
 def open_ngrams(block: Part, n: int, back: int = 0) -> list[np.ndarray]:
     """The `n` ids that end `back` places before each open token."""
-    ids, is_open = block["ids"], block["is_open"] > 0
-    return [ids[: len(ids) - shift][is_open[shift:]] for shift in reversed(range(back, back + n))]
+    ids, firsts = block["ids"], np.flatnonzero(block["is_open"][back + n - 1 :] > 0)
+    return [ids[place:].take(firsts, mode="clip") for place in range(n)]
 
 
 def open_contexts(block: Part, n: int) -> list[np.ndarray]:
@@ -179,5 +181,5 @@ def score_at_order(block: Part, n: int, losses: Mapping[int, np.ndarray], n_shar
         "is_open": pack(is_open[is_needed]),
         "n_open": pack(np.bincount(text[unseen], minlength=len(scores))),
         **{name: block.column(name) for name in PER_TEXT},
-        "score": _one_list(scores + np.bincount(text, np.log10(factor), len(scores))),
+        "score": one_list(scores + np.bincount(text, np.log10(factor), len(scores))),
     }

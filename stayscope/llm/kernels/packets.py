@@ -1,33 +1,86 @@
 """Columns of whole numbers, none negative, packed into bytes and dealt to shards by the hash of a key."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from stayscope.llm.kernels.arrays import binary_array, flat_bytes, offsets_of, ranges
+from stayscope.llm.kernels.arrays import binary_array, flat_bytes, ranges
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
 _COMMON_BITS = 14
+# Long columns are worked on in steps, so that the temporary arrays stay in the processor's cache.
+_STEP = 1 << 15
+# Four bytes of a varint are handled as one 32-bit *lane*. Each has seven bits of the value, and a flag if more follow.
+_LANE_BITS, _DIGITS, _FLAGS = 28, 0x7F7F7F7F, 0x80808080
+
+
+def _steps(length: int, size: int) -> Iterator[slice]:
+    return (slice(start, min(start + size, length)) for start in range(0, length, size))
+
+
+def _lanes(values: np.ndarray, n_lanes: int) -> np.ndarray:
+    """A row of lanes for each value: its varint, followed by zero bytes."""
+    lanes = np.empty((len(values), n_lanes), "<u4")
+    for place in range(n_lanes):
+        lane = values.astype(np.uint32)
+        lane = lane & 0x3FFF | lane << 2 & 0x3FFF0000
+        lane += lane & 0x3F803F80
+        lane |= (lane >> 8 | lane >> 16 | lane >> 24) + _DIGITS & _FLAGS
+        if place + 1 < n_lanes:
+            values = values >> _LANE_BITS
+            lane |= (values > 0) * np.uint32(_FLAGS)
+        lanes[:, place] = lane
+    return lanes
+
+
+def _varints(values: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the values, and where the cuts fall among them."""
+    n_bits = int(values.max()).bit_length()
+    if n_bits <= 7:
+        return values.astype(np.uint8), cuts
+    padded = _lanes(values, -(-n_bits // _LANE_BITS)).view(np.uint8)
+    is_used = padded != 0
+    is_used[:, 0] = True
+    used = np.flatnonzero(is_used)
+    return padded.take(used, mode="clip"), np.searchsorted(used, cuts * padded.shape[1])
 
 
 def pack(values: np.ndarray, cuts: np.ndarray | None = None) -> pa.Array:
     """The values between neighbouring cuts as base-128 varints, so that a small number takes one byte."""
-    n_bits, cuts = int(values.max(initial=0)).bit_length(), np.asarray((0, len(values)) if cuts is None else cuts)
-    if n_bits <= 7:
-        return binary_array(values.astype(np.uint8), cuts).cast(pa.binary())
-    values, sizes = values.astype(np.int32 if n_bits < 32 else np.int64, copy=False), np.ones(len(values), np.uint8)
-    for shift in range(7, n_bits, 7):
-        sizes += values >= 1 << shift
-    offsets = offsets_of(sizes)
-    data, place = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(values):
-        goes_on = values > 127
-        data[place] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
-        longer = np.flatnonzero(goes_on)
-        place, values = place[longer] + 1, values[longer] >> 7
-    return binary_array(data, offsets[cuts]).cast(pa.binary())
+    cuts = np.asarray((0, len(values)) if cuts is None else cuts)
+    pieces, offsets, size = [np.empty(0, np.uint8)], np.zeros(len(cuts), np.int64), 0
+    for step in _steps(len(values), _STEP):
+        inside = slice(*np.searchsorted(cuts, (step.start, step.stop), side="right"))
+        piece, ends = _varints(values[step], cuts[inside] - step.start)
+        pieces.append(piece)
+        offsets[inside] = size + ends
+        size += len(piece)
+    return binary_array(np.concatenate(pieces), offsets).cast(pa.binary())
+
+
+def _values_at(lanes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The varints that start at some bytes, given the lane that starts at every byte."""
+    lane = lanes.take(starts, mode="clip")
+    last_bytes = ~lane & _FLAGS
+    lane &= (last_bytes ^ last_bytes - 1) & _DIGITS
+    lane -= lane >> 1 & 0x3F803F80
+    values = (lane & 0x3FFF | lane >> 2 & 0xFFFC000).view(np.int32)
+    if not last_bytes.all():
+        longer, values = np.flatnonzero(last_bytes == 0), values.astype(np.int64)
+        values[longer] |= _values_at(lanes, starts[longer] + 4).astype(np.int64, copy=False) << _LANE_BITS
+    return values
+
+
+def _values_in(data: np.ndarray, is_first: np.ndarray, step: slice) -> np.ndarray:
+    """The varints that start in a step of the bytes. The last of them may reach two lanes beyond it."""
+    piece = data[step.start : step.stop + 8]
+    if is_first[step.start] and piece.max() < 128:
+        return data[step]
+    padded = np.concatenate((piece, np.zeros(3, np.uint8)))
+    return _values_at(np.ndarray(len(piece), "<u4", padded, strides=1).copy(), np.flatnonzero(is_first[step]))
 
 
 def unpack(packed: pa.Array) -> np.ndarray:
@@ -35,20 +88,21 @@ def unpack(packed: pa.Array) -> np.ndarray:
     data, _ = flat_bytes(packed)
     if data.max(initial=0) < 128:
         return data.astype(np.int32)
-    place = np.flatnonzero(data < 128)
-    values = data[place].astype(np.int32)
-    place -= 1
-    longer = np.flatnonzero(data[place] >= 128)
-    place, n_bits = place[longer], 14
-    while len(longer):
-        values = values.astype(np.int32 if n_bits < 32 else np.int64, copy=False)
-        values[longer] = values[longer] << 7 | data[place] & 127
-        place -= 1
-        goes_on = np.flatnonzero(data[place] >= 128)
-        longer, place, n_bits = longer[goes_on], place[goes_on], n_bits + 7
+    is_first = np.ones(len(data), bool)
+    np.less(data[:-1], 128, out=is_first[1:])
+    values, count = np.empty(np.count_nonzero(is_first), np.int32), 0
+    for step in _steps(len(data), 2 * _STEP):
+        found = _values_in(data, is_first, step)
+        values = values.astype(np.result_type(values, found), copy=False)
+        values[count : count + len(found)] = found
+        count += len(found)
     return values
 
 
+def one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 class Part:
     """The rows with one `part` number. A packed column is read across all the rows that have it, in their order."""
 
@@ -88,23 +142,35 @@ class DistinctKeys:
 
     def __init__(self, keys: Sequence[np.ndarray], n_shards: int = 1, wave: tuple[int, int] = (0, 1)):
         self._shard_shift = 63 - n_shards.bit_length()
-        rank, n_bits = self._ranks(keys, n_shards), len(keys[0]).bit_length()
+        place_mask = (1 << len(keys[0]).bit_length()) - 1
         # Sorting the ranks with each row's place in their low bits is many times faster than `np.lexsort`.
-        tagged = rank & -1 << n_bits
-        tagged |= np.arange(len(tagged))
-        if wave[1] > 1:
-            tagged = tagged[np.flatnonzero((tagged >> self._shard_shift) * wave[1] // n_shards == wave[0])]
+        tagged = self._tagged_ranks(keys, n_shards, wave, place_mask)
         tagged.sort()
-        order = tagged & (1 << n_bits) - 1
+        order = tagged & place_mask
         tagged -= order
         self._arrange(keys, order)
         # The few different keys whose ranks agree but for those bits are then put in order exactly.
         clashing = np.unique(tagged[1:][self._is_first[1:] & (tagged[1:] == tagged[:-1])])
         starts = np.searchsorted(tagged, clashing)
         places = ranges(starts, np.searchsorted(tagged, clashing, side="right") - starts)
-        self._rearrange(keys, places, order[places][np.lexsort([column[order[places]] for column in (*keys, rank)])])
-        self._starts = np.flatnonzero(self._is_first)
-        self._shard = tagged[self._starts] >> self._shard_shift
+        clashed = [column[order[places]] for column in keys]
+        self._rearrange(keys, places, order[places][np.lexsort([*clashed, self._ranks(clashed, n_shards)])])
+        self._shard_starts = np.searchsorted(tagged, np.arange(n_shards + 1) << self._shard_shift)
+
+    def _tagged_ranks(
+        self, keys: Sequence[np.ndarray], n_shards: int, wave: tuple[int, int], place_mask: int
+    ) -> np.ndarray:
+        low, high = (-(-i * n_shards // wave[1]) << self._shard_shift for i in (wave[0], wave[0] + 1))
+        tagged, count = np.empty(len(keys[0]), np.int64), 0
+        for step in _steps(len(tagged), _STEP):
+            rank = self._ranks([column[step] for column in keys], n_shards)
+            rank &= ~place_mask
+            rank |= np.arange(step.start, step.stop)
+            if wave[1] > 1:
+                rank = rank.compress((low <= rank) & (rank < high))
+            tagged[count : count + len(rank)] = rank
+            count += len(rank)
+        return tagged[:count]
 
     def _ranks(self, keys: Sequence[np.ndarray], n_shards: int) -> np.ndarray:
         """A key's shard, then its first column if that is small, so that packets compress well, then its hash."""
@@ -123,7 +189,7 @@ class DistinctKeys:
         return rank
 
     def _arrange(self, keys: Sequence[np.ndarray], order: np.ndarray) -> None:
-        self._order, self._ordered = order, [column[order] for column in keys]
+        self._order, self._ordered = order, [column.take(order, mode="clip") for column in keys]
         self._is_first = _differs_from_previous(self._ordered)
 
     def _rearrange(self, keys: Sequence[np.ndarray], places: np.ndarray, rows: np.ndarray) -> None:
@@ -132,30 +198,45 @@ class DistinctKeys:
             ordered[places] = column[rows]
         self._is_first[places] = _differs_from_previous([column[rows] for column in keys])
 
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        return np.flatnonzero(self._is_first)
+
     def of_rows(self) -> np.ndarray:
         """For each of the given rows, the place of its key among the distinct ones."""
-        places = np.empty(len(self._order), np.int32)
-        places[self._order] = np.cumsum(self._is_first, dtype=np.int32) - 1
+        places, in_order = np.empty(len(self._order), np.int32), self._is_first.astype(np.int32)
+        in_order[:1] = 0
+        places[self._order] = np.cumsum(in_order, out=in_order)
         return places
 
     def columns(self) -> dict[str, np.ndarray]:
-        return {f"key_{place}": column[self._starts] for place, column in enumerate(self._ordered)}
+        return {f"key_{place}": column.take(self._starts, mode="clip") for place, column in enumerate(self._ordered)}
 
     def sums(self, values: np.ndarray) -> np.ndarray:
-        return np.diff(offsets_of(values[self._order])[np.append(self._starts, len(self._order))])
+        running = np.zeros(len(self._order) + 1, np.int64)
+        running[1:] = values.take(self._order, mode="clip")
+        np.cumsum(running, out=running)
+        sums = running.take(self._starts, mode="clip")
+        np.subtract(sums[1:], sums[:-1], out=sums[:-1])
+        sums[-1:] = running[-1] - sums[-1:]
+        return sums
 
     def packets(self, sender: int, columns: Mapping[str, np.ndarray]) -> dict[str, pa.Array]:
         """Columns with a value per distinct key, as one row for each shard that has any of the keys."""
-        cuts = np.append(np.flatnonzero(_differs_from_previous([self._shard])), len(self._shard))
+        starts = np.searchsorted(self._starts, self._shard_starts)
+        shards = np.flatnonzero(np.diff(starts))
+        cuts = np.append(starts[shards], starts[-1])
         header = {
-            "part": self._shard[cuts[:-1]].astype(np.int32),
-            "sender": np.full(len(cuts) - 1, sender, np.int32),
+            "part": shards.astype(np.int32),
+            "sender": np.full(len(shards), sender, np.int32),
             "size": np.diff(cuts),
         }
         return header | {name: pack(values, cuts) for name, values in columns.items()}
 
 
 def _differs_from_previous(columns: Sequence[np.ndarray]) -> np.ndarray:
-    differs = np.ones(len(columns[0]), bool)
-    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    differs = np.zeros(len(columns[0]), bool)
+    differs[:1] = True
+    for column in columns:
+        differs[1:] |= column[1:] != column[:-1]
     return differs

@@ -2,9 +2,11 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stayscope.llm import count_tables
+from stayscope.llm import count_tables, katz
 from stayscope.llm.katz import fit_katz, score_texts
 from stayscope.llm.kernels import ngrams, packets
 from stayscope.llm.kernels.packets import DistinctKeys, pack, unpack
@@ -153,3 +155,49 @@ def test_keys_with_the_same_hash_stay_apart_and_waves_keep_their_order(monkeypat
     assert distinct.shape[1] == len(set(zip(*keys))) and (distinct[:, whole.of_rows()] == keys).all()
     waves = [np.stack(list(DistinctKeys(keys, 4, (wave, 2)).columns().values())) for wave in (0, 1)]
     assert all(wave.size for wave in waves) and (np.hstack(waves) == distinct).all()
+
+
+def test_training_texts_are_scored_without_asking_again_for_what_they_have_counted(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "_BLOCK_BYTES", 3_000)
+    asked = []
+
+    def look_up(asking, keys_of, table, *args, **wanted):
+        asked.append((table, {part for (part,) in asking.rows.select("part").collect()}))
+        return count_tables.look_up(asking, keys_of, table, *args, **wanted)
+
+    monkeypatch.setattr(katz, "look_up", look_up)
+    training, new = list(enumerate(zipf_texts(4, 200))), list(enumerate(zipf_texts(5, 30, 400), 200))
+    model = fit_katz(documents(spark, training), order=2)
+    assert not asked
+    rows = rows_of(score_texts(documents(spark, new), model, with_training=True).drop("perplexity"))
+    assert_same_rows(rows, PlainKatz((text for _, text in training), order=2).rows([*training, *new]))
+    (askers,) = [parts for table, parts in asked if table is model.counts[2]]
+    assert min(askers) >= model.training.count
+
+
+def plain_varint(value: int) -> bytes:
+    return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + plain_varint(value >> 7)
+
+
+@pytest.mark.parametrize("step", [1, 3, 64, 1 << 15])
+def test_varints_of_every_length_across_steps_and_cuts(monkeypatch, step):
+    monkeypatch.setattr(packets, "_STEP", step)
+    edges = [value for bits in range(63) for value in ((1 << bits) - 1, 1 << bits, (2 << bits) - 1)]
+    values = [*edges, *[0] * 200, *random.Random(0).choices(edges, k=500), *range(128), 2**63 - 1]
+    cuts = [0, 0, 1, 64, 64, 192, 700, len(values), len(values)]
+    packed = pack(np.array(values), np.array(cuts))
+    assert packed.to_pylist() == [b"".join(map(plain_varint, values[start:stop])) for start, stop in pairwise(cuts)]
+    assert unpack(packed).tolist() == values
+    assert unpack(packed[3:6]).tolist() == values[64:700]
+
+
+def test_a_long_column_is_packed_and_unpacked_without_temporaries_of_many_times_its_size():
+    values = np.random.default_rng(0).integers(0, 1 << 21, 1_000_000, np.int32)
+    pack(values[:10])
+    tracemalloc.start()
+    try:
+        unpacked = unpack(pack(values))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (unpacked == values).all() and peak < 4 * values.nbytes
